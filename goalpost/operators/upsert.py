@@ -1,0 +1,36 @@
+"""Merging changed rows into a stored table, rewriting only the partitions they fall in."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from goalpost.operators.rows import is_one_of, last_per_key
+from goalpost.sources.table import Table
+
+
+def partition_values(df: DataFrame, column: str) -> list:
+    """The values of a partition column that occur in ``df``: one per folder it would write."""
+    return [row[0] for row in df.select(column).distinct().collect()]
+
+
+def upsert(
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    newest_by: Sequence[str] = (),
+    position: int | None = None,
+) -> None:
+    """Keep per key the row that is last by ``newest_by``; on a tie a change beats the stored row.
+
+    The table must exist, and its partition column must follow from the key.
+    """
+    stored = table.read()
+    if table.partition_by:
+        touched = partition_values(changes, table.partition_by)
+        stored = stored.where(is_one_of(table.partition_by, touched))
+    rivals = stored.withColumn("_is_change", F.lit(False)).unionByName(
+        changes.withColumn("_is_change", F.lit(True))
+    )
+    merged = last_per_key(rivals, key, [*newest_by, "_is_change"]).drop("_is_change")
+    table.revise(merged, position)
