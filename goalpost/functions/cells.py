@@ -69,31 +69,30 @@ def strip(text: Column | str) -> Column:
 
 
 def parse_number(name: str) -> Column:
-    """Read a finite ASCII decimal, with optional padding, sign and exponent, as a double.
-
-    Nearly all cells hold just digits and a point. They skip the full pattern, which more
-    than halves the cost of typing a table.
-    """
+    """Read a finite ASCII decimal, with optional padding, sign and exponent, as a double."""
     cell = sql_name(name)
-    plain = rf"{cell} RLIKE r'\A[0-9.]{{1,30}}+\z'"
-    return F.expr(f"IF({plain}, try_cast({cell} AS DOUBLE), {_any_number(cell)})")
+    # Nearly all cells hold just digits and a point, and can skip the full pattern.
+    is_unusual = rf"{cell} NOT RLIKE r'\A[0-9.]++\z'"
+    value = f"try_cast(IF({is_unusual}, {_number_text(cell)}, {cell}) AS DOUBLE)"
+    # Zero times an overflowed value is NaN. Using the value twice also makes Spark give it a
+    # method of its own; inlined, a wide table's code would be too long for the JVM to compile.
+    return F.expr(f"nanvl({value} + 0 * {value}, NULL)")
 
 
 def parse_whole_number(name: str) -> Column:
     """Read a number that is whole and fits 64 bits: '2023.0' is 2023 and '2.5' is null."""
     cell = sql_name(name)
-    number = _any_number(cell)
+    value = f"try_cast({_number_text(cell)} AS DOUBLE)"
     return F.expr(
         rf"""CASE WHEN {cell} RLIKE r'\A-?[0-9]++\z' THEN try_cast({cell} AS BIGINT)
-                  WHEN {number} % 1 = 0 THEN try_cast(try_cast({number} AS DECIMAL(19)) AS BIGINT)
+                  WHEN {value} % 1 = 0 THEN try_cast(try_cast({value} AS DECIMAL(19)) AS BIGINT)
              END"""
     )
 
 
-def _any_number(cell: str) -> str:
-    # The remainder by infinity keeps a finite value and turns an overflowed one into NaN.
-    value = f"try_cast(regexp_extract({cell}, r'{_NUMBER}', 1) AS DOUBLE)"
-    return f"IF({cell} RLIKE '[0-9]', nanvl({value} % double('infinity'), NULL), NULL)"
+def _number_text(cell: str) -> str:
+    """Cells without a digit give null at once, because a cast that fails is slow."""
+    return f"IF({cell} RLIKE '[0-9]', regexp_extract({cell}, r'{_NUMBER}', 1), NULL)"
 
 
 def pad_identifier(name: str, width: int = ENTITY_ID_WIDTH) -> Column:

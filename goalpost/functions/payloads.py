@@ -1,9 +1,11 @@
 """Strict, type-aware reading of JSON objects through Spark's variant type.
 
-``from_json`` cannot tell the text "50" from an absent field, and it accepts single quotes and
+``from_json`` alone cannot tell the text "50" from the number, and it accepts single quotes and
 repeated keys. A variant keeps each value's JSON type, so a rule can say what was wrong.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,60 +18,45 @@ _JSON_TYPES = {
 }
 
 
-def with_json_object(lines: DataFrame, text: str, name: str) -> DataFrame:
+def with_json_object(lines: DataFrame, text: str, name: str, fields: Iterable[str]) -> DataFrame:
     """Add the variant column ``name``: null unless ``text`` is exactly one standard JSON object.
 
     The variant parser stops after the first value and ignores what follows. The text is
     therefore parsed as the first element of an array whose second is the text's own hash;
     trailing junk either breaks the array or displaces the hash.
+
+    The texts of ``fields`` come in a struct beside it, since a variant would rewrite 1.0 as 1.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_alone = F.try_variant_get(name, "$[1]", "string") == seal
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    first = F.try_variant_get(name, "$[0]", "variant")
-    return lines.withColumn(name, sealed).withColumn(name, F.when(is_alone & is_object, first))
+    is_object = F.col(text).rlike(r"\A\s*+\{")
+    texts = F.from_json(text, ", ".join(f"{field} string" for field in fields))
+    return (
+        lines.withColumn(name, sealed)
+        .withColumn(name, F.when(is_alone & is_object, F.try_variant_get(name, "$[0]", "variant")))
+        .withColumn(f"{name}_texts", F.when(F.isnotnull(name), texts))
+    )
 
 
 class JsonField:
-    """One top-level field of a parsed object, read only as the JSON type it really has."""
+    """One top-level field of the object that ``with_json_object`` added as ``parsed``."""
 
     def __init__(self, parsed: str, field: str):
-        self._path = f"$.{field}"
-        self._get = f"try_variant_get({parsed}, '{self._path}', '{{}}')".format
-        self._kind = f"schema_of_variant({self._get('variant')})"
-
-    def is_missing(self) -> Column:
-        """Whether the field is absent or JSON null."""
-        return F.expr(f"{self._get('string')} IS NULL")
-
-    def string(self) -> Column:
-        """The decoded content of a JSON string."""
-        return self._only_if("= 'STRING'", "string")
+        self._text = f"{parsed}_texts.{field}"
+        self._kind = f"schema_of_variant(try_variant_get({parsed}, '$.{field}'))"
 
-    def string_or_integer(self) -> Column:
-        """The content of a JSON string, or the digits of a JSON integer."""
-        return self._only_if("IN ('STRING', 'BIGINT')", "string")
+    def text(self) -> Column:
+        """A string's decoded content or another value's JSON text; null if absent or null."""
+        return F.col(self._text)
 
     def integer(self) -> Column:
         """A JSON integer that fits 64 bits; 2028.0 and "2028" are not integers."""
-        return self._only_if("= 'BIGINT'", "bigint")
+        return F.expr(f"IF({self._kind} = 'BIGINT', try_cast({self._text} AS BIGINT), NULL)")
 
     def number(self) -> Column:
         """Any JSON number, as a double."""
-        return self._only_if("RLIKE '^(DECIMAL|BIGINT|DOUBLE)'", "double")
-
-    def text(self, source: str) -> Column:
-        """A string's content, or any other value's JSON text.
-
-        A variant reorders keys and drops trailing zeros, so the rare values that are neither
-        strings nor integers are taken from the ``source`` text again.
-        """
-        from_source = F.when(~self.is_missing(), F.get_json_object(source, self._path))
-        return F.coalesce(self.string_or_integer(), from_source)
-
-    def _only_if(self, kind_test: str, data_type: str) -> Column:
-        return F.expr(f"IF({self._kind} {kind_test}, {self._get(data_type)}, NULL)")
+        return F.expr(f"IF({self._kind} != 'STRING', try_cast({self._text} AS DOUBLE), NULL)")
 
 
 def json_type(value: Column | str) -> Column:

@@ -26,9 +26,9 @@ PROFILES_PER_CELL = 512
 
 _SAMPLED_PER_CELL = 16
 _MAX_DEPTH = 16
-_VISITORS_AT_ONCE = 256
+_VISITORS_AT_ONCE = 128
 
-# Covers the rounding error of rotating a profile, so that no cell is missed by a hair.
+# Covers rounding errors, so that no cell or profile is missed by a hair.
 _SLACK = 1e-9
 
 _PEER_SCHEMA = "entity_id string, peer_rank bigint, peer_id string, distance double"
@@ -160,19 +160,24 @@ def _closest(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(visitor, resident, distance) for each visitor's closest residents within its radius.
 
-    They come by visitor, nearest first; of equally near residents the earlier one wins.
+    They come by visitor, nearest first; of equally near residents the earlier one wins. One
+    matrix product, with a margin for its rounding, rules out nearly all residents beforehand.
     """
+    last = min(wanted, len(residents)) - 1
     found = []
     for start in range(0, len(visitors), _VISITORS_AT_ONCE):
         block = slice(start, start + _VISITORS_AT_ONCE)
-        squares = (np.subtract.outer(own, other) ** 2 for own, other in zip(visitors[block].T, residents.T))
-        distances = np.sqrt(sum(squares))
-        last = min(wanted, len(residents)) - 1
-        limit = np.minimum(radii[block], np.partition(distances, last, axis=1)[:, last])
-        rows, columns = np.nonzero(distances <= limit[:, None])
-        order = np.lexsort((distances[rows, columns], rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
-        found.append((start + rows[best], columns[best], distances[rows[best], columns[best]]))
+        lengths = np.add.outer((visitors[block] ** 2).sum(axis=1), (residents**2).sum(axis=1))
+        rough, margin = lengths - 2 * visitors[block] @ residents.T, lengths * _SLACK
+        limit = radii[block] ** 2
+        if np.isinf(limit).any():
+            limit = np.minimum(limit, np.partition(rough + margin, last, axis=1)[:, last])
+        rows, columns = np.nonzero(~(rough - margin > limit[:, None]))
+        rows += start
+        distances = np.sqrt(sum((visitors[rows] - residents[columns]).T ** 2))
+        position = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = np.lexsort((distances, rows))[position < wanted]
+        found.append((rows[best], columns[best], distances[best]))
     return tuple(map(np.concatenate, zip(*found)))
 
 

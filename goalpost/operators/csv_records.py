@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+from goalpost.functions.csv_lines import split_cells
 
-# After a comma: a quoted cell with its inner quotes doubled, or anything up to the next comma.
-_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def split_records(files: DataFrame, columns: Sequence[str], text: str = "csv_text") -> DataFrame:
@@ -39,16 +38,3 @@ def split_records(files: DataFrame, columns: Sequence[str], text: str = "csv_tex
         "size(_cells) > _width AS overlong",
         *[f"get(_cells, _layout[{slot}] - 1) AS {name}" for slot, name in enumerate(columns)],
     )
-
-
-def split_cells(line: Column) -> Column:
-    """The cells of one CSV line, unquoted and untrimmed."""
-
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.like('"%"'), inner).otherwise(cell)
-
-    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
-    return F.when(line.contains('"'), F.transform(quoted_cells, unquote)).otherwise(
-        F.split(line, ",")
-    )

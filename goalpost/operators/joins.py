@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalpost.operators.rows import stack_labelled
+from goalpost.operators.rows import row_salt, stack_labelled
 from goalpost.sources.scratch import pin
 from goalpost.vocabulary import AREA_CODE_WIDTH, UNKNOWN
 
@@ -101,17 +101,13 @@ def _hot_keys(
 def _salted(
     df: DataFrame, hot_keys: DataFrame, on: Sequence[str], own: str, other: str
 ) -> DataFrame:
-    """Deal a hot key's rows over its own salts and copy them to each salt of the other side.
-
-    The salt depends on a row's values and input partition, never on its position, so a task
-    that is run again deals its rows the same way.
-    """
-    dealt = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), F.col(f"_{own}_salts"))
+    """Deal a hot key's rows over its own salts and copy them to each salt of the other side."""
+    salt = f"_{own}_salt"
     copied = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_salts") - 1))
     return (
-        equi_join(df, F.broadcast(hot_keys), on, "left")
+        equi_join(df.withColumn(salt, row_salt()), F.broadcast(hot_keys), on, "left")
         .fillna(1, ["_left_salts", "_right_salts"])
-        .withColumn(f"_{own}_salt", dealt)
+        .withColumn(salt, F.pmod(salt, f"_{own}_salts"))
         .withColumn(f"_{other}_salt", copied)
     )
 

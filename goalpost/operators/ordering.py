@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from goalpost.operators.rows import row_salt
 from goalpost.sources.scratch import pin
 
 
 def sort_by_key(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort a whole table; a column given by name sorts ascending with nulls last.
 
-    Ties are broken by input partition, so that a third of all rows may share one sort key and
-    still be spread over many tasks.
+    Ties are broken by a salt, so that a third of all rows may share one sort key and still be
+    spread over many tasks.
     """
     keys = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
-    return df.withColumn("_tie", F.spark_partition_id()).orderBy(*keys, "_tie").drop("_tie")
+    return df.withColumn("_tie", row_salt()).orderBy(*keys, "_tie").drop("_tie")
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:

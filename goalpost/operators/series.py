@@ -112,7 +112,7 @@ class OrderedSeries:
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column per scan to any rows of these series.
 
-        The result may have a ``_slice`` column, with which a further scan needs no new shuffle.
+        The result may have helper columns, with which a further scan needs no new shuffle.
         """
         if self._cuts is None:
             return rows.withColumns(self._along_rows(scans, self._key))
@@ -121,7 +121,7 @@ class OrderedSeries:
         position = F.struct(*self._order)
         along_slices = Window.partitionBy(*self._key).orderBy("_slice")
         beyond = (
-            sliced.where(F.isnotnull("_slice"))
+            sliced.where(F.isnotnull("_cut_count"))
             .groupBy(*slice_key)
             .agg(*[scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()])
             .withColumns({name: scan.over(F.col(name), along_slices) for name, scan in scans.items()})
@@ -153,19 +153,23 @@ class OrderedSeries:
             .withColumn("_is_cut", sampled_no % step == 0)
             .where("_is_cut")
             .groupBy(*self._key)
-            .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
+            .agg(
+                F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"),
+                F.count("*").alias("_cut_count"),
+            )
         )
         return None if cuts.isEmpty() else cuts
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search of the cuts; null in an uncut series."""
-        position = F.struct(*self._order)
-        strides = [2**power for power in range(self._max_cuts.bit_length(), -1, -1)]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at("_cuts", passed + stride) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
+        """Add the series' ``_cut_count``, null if it is uncut, and each row's ``_slice``.
 
-        cuts_passed = F.when(F.isnotnull("_cuts"), F.aggregate(F.lit(strides), F.lit(0), advance))
-        with_cuts = equi_join(rows, F.broadcast(self._cuts), self._key, "left")
-        return with_cuts.withColumn("_slice", cuts_passed).drop("_cuts")
+        The binary search is written out step by step, which keeps it in compiled code.
+        """
+        position = f"struct({', '.join(self._order)})"
+        rows = equi_join(rows, F.broadcast(self._cuts), self._key, "left")
+        rows = rows.selectExpr("*", "0 AS _slice")
+        for power in reversed(range(self._max_cuts.bit_length() + 1)):
+            ahead = f"_slice + {2**power}"
+            step = f"IF(try_element_at(_cuts, {ahead}) <= {position}, {ahead}, _slice)"
+            rows = rows.withColumn("_slice", F.expr(step))
+        return rows.drop("_cuts")

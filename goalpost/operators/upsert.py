@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.operators.rows import is_one_of, last_per_key
+from goalpost.sources.scratch import cached
 from goalpost.sources.table import Table
 
 
@@ -23,14 +24,16 @@ def upsert(
 ) -> None:
     """Keep per key the row that is last by ``newest_by``; on a tie a change beats the stored row.
 
-    The table must exist, and its partition column must follow from the key.
+    The table must exist, and its partition column must follow from the key. ``changes`` is
+    cached meanwhile, so reduce it to one row per key first if keys repeat a lot.
     """
-    stored = table.read()
-    if table.partition_by:
-        touched = partition_values(changes, table.partition_by)
-        stored = stored.where(is_one_of(table.partition_by, touched))
-    rivals = stored.withColumn("_is_change", F.lit(False)).unionByName(
-        changes.withColumn("_is_change", F.lit(True))
-    )
-    merged = last_per_key(rivals, key, [*newest_by, "_is_change"]).drop("_is_change")
-    table.revise(merged, position)
+    with cached(changes):
+        stored = table.read()
+        if table.partition_by:
+            touched = partition_values(changes, table.partition_by)
+            stored = stored.where(is_one_of(table.partition_by, touched))
+        rivals = stored.withColumn("_is_change", F.lit(False)).unionByName(
+            changes.withColumn("_is_change", F.lit(True))
+        )
+        merged = last_per_key(rivals, key, [*newest_by, "_is_change"]).drop("_is_change")
+        table.revise(merged, position)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalpost.functions.cells import sql_name
+from goalpost.operators.rows import row_salt
 from goalpost.session import side_by_side
 from goalpost.sources import files
-from goalpost.sources.csv_files import csv_text_scan, null_missing_cells
+from goalpost.sources.csv_files import csv_text_scan, file_name, null_missing_cells
 from goalpost.sources.lake import Lake
 from goalpost.sources.table import Table
 from goalpost.vocabulary import SOURCE_YEAR, SOURCES
@@ -25,11 +26,14 @@ LANDING_SCHEMA = """
     partitioned boolean
 """
 
-# Text that can name a folder on any file system. Other text is kept inside the files.
-_FOLDER_NAME = r"\A[0-9A-Za-z .+-]{1,24}\z"
-_OVERFLOW_FOLDER = "_other"
+# Only a plain year names a folder. Other spellings are rare, endless and not always legal in
+# a path, so they share one folder and keep their exact text in a column of its files.
+_FOLDER_NAME = r"\A[0-9]{4}\z"
+_OVERFLOW_FOLDER = "other"
 _OVERFLOW_COLUMN = "_partition_text"
 
+_MIN_WRITERS_PER_FOLDER = 4
+
 
 def find_sources(spark: SparkSession, folder: str, names: Iterable[str] = SOURCES) -> dict:
     """Where each source lies in a delivery: the file ``<name>.csv``, else the folder ``<name>``."""
@@ -68,8 +72,7 @@ def land(delivered: DataFrame, table: Table) -> dict:
 
 def audit_columns(ingested_at: datetime) -> dict[str, Column]:
     """For a file scan: the base name of each row's file, and one time for the whole load."""
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return {"_source_file": F.url_decode(encoded), "_ingested_at": F.lit(ingested_at)}
+    return {"_source_file": file_name(), "_ingested_at": F.lit(ingested_at)}
 
 
 def adaptive_partition_write(
@@ -92,8 +95,10 @@ def adaptive_partition_write(
             _OVERFLOW_COLUMN: F.when(unfit, F.col(by)),
         }
     )
-    # Rebalancing gathers each rare spelling into one file and splits a large year over tasks.
-    stored = table.partitioned(by).overwrite(filed.hint("rebalance", by), **measures)
+    # Rebalancing sizes the files: it merges the pieces of a rare year and splits a large one.
+    salted = filed.withColumn("_writer", F.pmod(row_salt(), F.lit(_MIN_WRITERS_PER_FOLDER)))
+    balanced = salted.hint("rebalance", by, "_writer").drop("_writer")
+    stored = table.partitioned(by).overwrite(balanced, **measures)
     return {**stored, "partitioned": True}
 
 

@@ -137,11 +137,20 @@ def bronze_land_result_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored entity results after the re-delivered files were merged into them."""
+    return redelivery.merged_results(_upserted(spark, folder))
+
+
+def redelivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The re-delivered records that could not be merged and why, for the senders to correct."""
+    return redelivery.unused_records(_upserted(spark, folder))
+
+
+def _upserted(spark: SparkSession, folder: str) -> Lake:
     exports, lake = Exports(spark, folder), Lake.scratch(spark)
     silver.store_standardized(lake, exports.raw_tables(), ["entity_result"])
     redelivery.land_result_files(lake, exports.result_files())
     redelivery.upsert_redeliveries(lake)
-    return redelivery.merged_results(lake)
+    return lake
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,6 +115,13 @@ def merged_results(lake: Lake) -> DataFrame:
     )
 
 
+def unused_records(lake: Lake) -> DataFrame:
+    """File, number and ``reason`` of each record that the last landing or upsert left out."""
+    overlong = lake.quarantine(OVERLONG).read().withColumn("reason", F.lit("too_many_cells"))
+    unused = union_all([overlong, lake.quarantine(SET_ASIDE).read()])
+    return unused.selectExpr("_source_file AS delivery_file", "record_no", "reason")
+
+
 def refresh_target_mart(lake: Lake, areas: DataFrame) -> None:
     """Recompute the target mart for the years and entities of the last upsert only.
 

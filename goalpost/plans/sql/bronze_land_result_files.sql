@@ -1,25 +1,3 @@
-WITH lines AS (
-    SELECT file_name, delivered_at, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS no
-    FROM (
-        SELECT *, list_filter(string_split_regex(ltrim(csv_text, chr(65279)), '\r?\n'),
-                              lambda line: line <> '') AS lines
-        FROM result_files
-    )
-), split AS (
-    SELECT *, list_transform(
-                  regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-                  lambda cell: if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell)) AS cells
-    FROM lines
-), named AS (
-    SELECT r.file_name, r.no, r.delivered_at, h.cells AS names,
-           list_transform(r.cells, lambda cell: if(
-               cell IN ('', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null',
-                        'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN',
-                        '-1.#QNAN'), NULL, cell)) AS cells
-    FROM split r
-    JOIN split h ON h.file_name = r.file_name AND h.no = 0
-    WHERE r.no > 0 AND len(r.cells) <= len(h.cells)
-)
 SELECT file_name AS _source_file, no AS record_no, timezone('UTC', delivered_at) AS delivered_at,
        cells[list_position(names, 'ano')] AS ano,
        cells[list_position(names, 'id_municipio')] AS id_municipio,
@@ -37,4 +15,5 @@ SELECT file_name AS _source_file, no AS record_no, timezone('UTC', delivered_at)
        cells[list_position(names, 'proporcao_aluno_nivel_7')] AS proporcao_aluno_nivel_7,
        cells[list_position(names, 'proporcao_aluno_nivel_8')] AS proporcao_aluno_nivel_8,
        cells[list_position(names, 'observacao')] AS observacao
-FROM named
+FROM {{file_records}}
+WHERE NOT overlong

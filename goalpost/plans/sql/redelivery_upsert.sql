@@ -1,19 +1,9 @@
-WITH records AS MATERIALIZED (
-    SELECT row_number() OVER (ORDER BY delivered_at, _source_file, record_no) AS no, *
-    FROM {{bronze_land_result_files}}
-), typed AS (
-    WITH raw_entity_result AS (
-        SELECT no::VARCHAR AS delivery_no,
-               * EXCLUDE (no, _source_file, record_no, delivered_at, observacao)
-        FROM records
-    )
-    FROM {{typed_rows}}
-), winners AS MATERIALIZED (
+WITH winners AS MATERIALIZED (
     SELECT year, entity_id, grade, segment_code, rate AS observed_rate, mean_score,
-           COLUMNS('^level_'), _source_file AS delivery_file
-    FROM typed JOIN records ON no = delivery_no
+           COLUMNS('^level_'), delivery_file
+    FROM {{typed_records}}
     WHERE year IS NOT NULL AND entity_id IS NOT NULL AND grade IS NOT NULL AND segment_code <> -1
-    QUALIFY no = max(no) OVER (PARTITION BY year, entity_id, grade, segment_code)
+    QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY year, entity_id, grade, segment_code)
 ), stored AS MATERIALIZED {{silver_entity_result}},
 compared AS (
     SELECT year, entity_id, grade, segment_code,

@@ -12,14 +12,15 @@ from goalpost.functions.cells import sql_literal
 from goalpost.operators.rows import presence, union_all
 from goalpost.quality.checks import ERROR, WARN, Check
 from goalpost.quality.reconciliation import municipal_pairs, pivot_segments
+from goalpost.session import side_by_side
 from goalpost.sources.lake import Lake
-from goalpost.sources.reports import log_report
+from goalpost.sources.reports import report_frame
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "quality"
 
-# Tables that a check may name besides the stored ones; each relates several silver tables or rows.
+# Tables that a check may name besides the stored ones; each relates several tables or rows.
 DERIVED_TABLES = {
     "area_presence": lambda silver: presence(
         ["area"], result=silver["area_result"], target=silver["area_target"]
@@ -28,6 +29,11 @@ DERIVED_TABLES = {
     "rate_pairs": lambda silver: municipal_pairs(silver["entity_target"], silver["entity_result"]),
 }
 
+_OUTCOME_SCHEMA = """
+    check_no int, category string, test string, severity string, passed boolean, observed double,
+    detail string, applies boolean
+"""
+
 _VERDICT_COUNTS = {
     "checks": "count(*)",
     "passes": "count_if(passed)",
@@ -35,6 +41,9 @@ _VERDICT_COUNTS = {
     "failed_errors": f"count_if(NOT passed AND severity = '{ERROR}')",
 }
 
+# The checks that one aggregation answers, each with its position in the suite.
+_Scan = tuple[tuple[int, Check], ...]
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -53,13 +62,7 @@ class Verdict:
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check that applies, numbered in the given order. A failure stops nothing."""
-    scans = []
-    for (name, _), numbered in _shared_scans(checks).items():
-        table = DERIVED_TABLES[name](tables) if name in DERIVED_TABLES else tables[name]
-        scans.append(_evaluate(table, numbered))
-    # The window holds one row per check.
-    check_no = F.row_number().over(Window.orderBy("check_no")).cast("bigint")
-    return union_all(scans).where("applies").drop("applies").withColumn("check_no", check_no)
+    return _numbered(union_all(_evaluate(tables, scan) for scan in _shared_scans(checks)))
 
 
 def quality_verdict(report: DataFrame) -> DataFrame:
@@ -69,43 +72,67 @@ def quality_verdict(report: DataFrame) -> DataFrame:
 
 
 def check_silver(lake: Lake, checks: Sequence[Check]) -> Verdict:
-    """Run the checks on stored silver, store their report in the lake and return the verdict."""
-    table = lake.report(REPORT_TABLE)
+    """Run the checks on stored silver, store their ``quality_report`` and return the verdict.
+
+    Each scan is a job of its own and returns one row per check; a dozen small plans are
+    optimised in half the time of their union.
+    """
+    tables = lake.silver_tables()
+    scans = side_by_side(
+        lake.spark, lambda scan: _evaluate(tables, scan).collect(), _shared_scans(checks)
+    )
+    outcomes = sorted(outcome for of_scan in scans.values() for outcome in of_scan)
+    for outcome in outcomes:
+        if outcome.applies and not outcome.passed:
+            log.warning("%s %s: %s", outcome.severity, outcome.test, outcome.detail)
+
+    report = report_frame(lake.spark, [outcome.asDict() for outcome in outcomes], _OUTCOME_SCHEMA)
     measures = {name: F.expr(count) for name, count in _VERDICT_COUNTS.items()}
-    counts = table.overwrite(quality_report(lake.silver_tables(), checks), **measures)
+    counts = lake.report(REPORT_TABLE).overwrite(_numbered(report), **measures)
     verdict = Verdict(**{name: counts[name] for name in measures})
-    failed = table.read().where("NOT passed").select("severity", "test", "detail")
-    log_report("failed checks", failed, logging.WARNING)
-    log.log(logging.INFO if verdict.approved else logging.ERROR, "%s", verdict)
+    log.log(logging.INFO if verdict.approved else logging.WARNING, "%s", verdict)
     return verdict
 
 
-def _shared_scans(checks: Sequence[Check]) -> dict[tuple, dict[int, Check]]:
-    """Group the numbered checks into one aggregation per table and distinct key.
+def _shared_scans(checks: Sequence[Check]) -> list[_Scan]:
+    """Group the checks into one aggregation per table and distinct key.
 
     Two distinct keys in one aggregation would copy every row for each. Checks that count no
     distinct values join the scan with the shortest key, whose shuffle has the fewest rows.
     """
-    scans = defaultdict(dict)
+    scans = defaultdict(list)
     for number, check in enumerate(checks):
         keys = [other.distinct for other in checks if other.table == check.table and other.distinct]
         key = check.distinct or min(keys, key=len, default=())
-        scans[check.table, key][number] = check
-    return scans
+        scans[check.table, key].append((number, check))
+    return list(map(tuple, scans.values()))
 
 
-def _evaluate(table: DataFrame, numbered: Mapping[int, Check]) -> DataFrame:
+def _evaluate(tables: Mapping[str, DataFrame], scan: _Scan) -> DataFrame:
+    (name,) = {check.table for _, check in scan}
+    table = DERIVED_TABLES[name](tables) if name in DERIVED_TABLES else tables[name]
     outcomes = ", ".join(
         f"""struct({number} AS check_no, {sql_literal(check.category)} AS category,
                    {sql_literal(check.test)} AS test, {sql_literal(check.severity)} AS severity,
                    double({check.observed}) AS observed, {check.detail} AS detail,
                    {check.applies} AS applies)"""
-        for number, check in numbered.items()
+        for number, check in scan
     )
-    rules = " ".join(f"WHEN {number} THEN {check.passes}" for number, check in numbered.items())
-    passed = f"coalesce(CASE check_no {rules} END, false) AS passed"
-    return (
-        table.selectExpr(f"array({outcomes}) AS outcomes")
-        .selectExpr("inline(outcomes)")
-        .selectExpr("check_no", "category", "test", "severity", passed, "observed", "detail", "applies")
+    rules = " ".join(f"WHEN {number} THEN {check.passes}" for number, check in scan)
+    measured = table.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
+    return measured.selectExpr(
+        "check_no",
+        "category",
+        "test",
+        "severity",
+        f"coalesce(CASE check_no {rules} END, false) AS passed",
+        "observed",
+        "detail",
+        "applies",
     )
+
+
+def _numbered(outcomes: DataFrame) -> DataFrame:
+    """Leave out what does not apply and close the gaps; the window holds one row per check."""
+    check_no = F.row_number().over(Window.orderBy("check_no")).cast("bigint")
+    return outcomes.where("applies").drop("applies").withColumn("check_no", check_no)

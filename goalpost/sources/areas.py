@@ -49,3 +49,9 @@ def area_dimension(
     """
     schema = ", ".join(f"{name} string" for name in AREA_COLUMNS)
     return report_frame(spark, [dict(zip(AREA_COLUMNS, row)) for row in rows], schema)
+
+
+def read_areas(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dimension that was exported as Parquet under the sources' column names."""
+    exported = "codigo_uf string, sigla_uf string, nome_uf string, regiao string"
+    return spark.read.schema(exported).parquet(path).toDF(*AREA_COLUMNS)

@@ -2,19 +2,50 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from goalpost.functions.cells import MISSING_MARKERS, null_if_missing
+from goalpost.functions.cells import MISSING_MARKERS, null_if_missing, sql_name
+from goalpost.functions.csv_lines import count_cells
 
 
 def csv_text_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a CSV file, folder or glob with every column as text, so leading zeros survive.
 
-    Files whose headers disagree fail the read instead of being mislabelled. A file that may
-    hold quoted line breaks is read by one task; pass ``multiline=False`` for a source that has
-    none, and Spark splits large files.
+    A short record is filled up with nulls. Files whose headers disagree and records with too many
+    cells fail the read, since their cells would be mislabelled or lost.
+
+    A file that may hold quoted line breaks is read by one task. Pass ``multiline=False`` for a
+    source that has none, and Spark splits large files.
     """
-    return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(
+        header=True,
+        escape='"',
+        multiLine=multiline,
+        enforceSchema=False,
+        columnNameOfCorruptRecord="_misfit",
+    )
+    header = reader.csv(path).schema
+    first, width = header.names[0], len(header)
+    scan = reader.schema(header.add("_misfit", "string")).csv(path)
+    misfit = F.btrim("_misfit", F.lit("\r\n"))
+    failure = F.raise_error(F.concat(F.lit(f"a record of {path} has too many cells: "), misfit))
+    checked = F.when(count_cells(misfit) > width, failure).otherwise(F.col(sql_name(first)))
+    return scan.withColumn(first, checked).drop("_misfit")
+
+
+def whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row of ``file_name``, ``delivered_at`` and ``csv_text`` per file, whatever its header."""
+    return spark.read.text(path, wholetext=True).select(
+        file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("csv_text"),
+    )
+
+
+def file_name() -> Column:
+    """In a file scan: the base name of each row's file, which Spark gives percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def null_missing_cells(

@@ -7,12 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalpost.sources.areas import AREA_COLUMNS
+from goalpost.sources.areas import read_areas
 from goalpost.sources.lake import Tables
 from goalpost.sources.topic import Topic, stream_parquet
 from goalpost.vocabulary import EVENT_FIELDS
 
-AREA_SCHEMA = "codigo_uf string, sigla_uf string, nome_uf string, regiao string"
 RESULT_FILE_SCHEMA = "file_name string, delivered_at timestamp, csv_text string"
 UPDATE_SCHEMA = """
     arrival_no bigint, evento_id string, publicado_em timestamp, tipo string, ano bigint,
@@ -35,7 +34,7 @@ class Exports:
 
     def areas(self) -> DataFrame:
         """The area dimension."""
-        return self._read("area_dim", AREA_SCHEMA).toDF(*AREA_COLUMNS)
+        return read_areas(self.spark, self._path("area_dim"))
 
     def result_files(self) -> DataFrame:
         """Re-delivered CSV files of entity results, one row per file."""

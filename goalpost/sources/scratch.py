@@ -1,6 +1,8 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,3 +41,12 @@ def pin(df: DataFrame) -> DataFrame:
     """Fix a result, with its partitions and row order, in a reliable checkpoint."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a result on the executors for the length of a block; lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -14,6 +14,7 @@ from goalpost.sources import files
 from goalpost.sources.batch_log import BatchLog
 from goalpost.sources.lake import Lake
 from goalpost.sources.reports import report_frame
+from goalpost.sources.scratch import cached
 from goalpost.sources.topic import Topic
 from goalpost.streaming.runner import POLL_SECONDS, run_stream
 from goalpost.streaming.validation import (
@@ -74,6 +75,14 @@ def quarantined_events(lake: Lake) -> BatchLog:
     return BatchLog(lake.spark, lake.path("quarantine", "events"), REJECT_SCHEMA, "json")
 
 
+def as_updates(events: DataFrame) -> DataFrame:
+    """Landed events in the shape that the update jobs take. Their topic must have offsets."""
+    timed = events.withColumn("published_at", F.try_to_timestamp("published_at"))
+    return timed.selectExpr(
+        "line_offset AS arrival_no", *EVENT_FIELDS.values(), "_ingested_at AS arrived_at"
+    )
+
+
 def consume(
     topic: Topic,
     lake: Lake,
@@ -93,15 +102,16 @@ def consume(
     latest = _Run.all(lake)[-1:]
     run = latest[0] if latest and not replay else _Run.begin(lake)
     before = run.tally()
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            run.store(batch, batch_no, batch_size)
+
     if _appears(topic, idle_seconds):
-        lines = validate_lines(topic.stream(files_per_batch))
-        decoded = lines.withColumns({**decoded_fields(), "_ingested_at": F.current_timestamp()})
-        run_stream(
-            decoded.drop("event", "appended_at"),
-            lambda batch, batch_no: run.store(batch, batch_no, batch_size),
-            f"{run.folder}/position",
-            idle_seconds,
-        )
+        fields = {**decoded_fields(), "_ingested_at": F.current_timestamp()}
+        lines = validate_lines(topic.stream(files_per_batch)).withColumns(fields)
+        judged = lines.select("line_offset", "payload", "outcome", *fields)
+        run_stream(judged, store, f"{run.folder}/position", idle_seconds)
     tally = run.tally().plus(before, sign=-1)
     log.info("%s", tally)
     return tally

@@ -60,13 +60,12 @@ def monitor_rejects(
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Which top-level fields occur with which JSON type, how often and since when."""
-    # The outer variant keeps the optimiser from parsing each line again just to filter it.
-    members = lines.sparkSession.tvf.variant_explode_outer(F.col("event").outer())
+    # Invalid lines have no members; filtering them out first would parse every line twice.
+    members = lines.sparkSession.tvf.variant_explode(F.col("event").outer())
     return (
         validation.parse_lines(lines)
         .select("appended_at", "event")
         .lateralJoin(members)
-        .where(F.isnotnull("key"))
         .groupBy(F.col("key").alias("field_name"), json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
@@ -84,18 +83,13 @@ def repair_rejects(rejects: DataFrame, areas: DataFrame) -> DataFrame:
     text, also with a decimal comma. An event is ``recovered`` if both fields can be read.
     """
     repairable = filter_slice(rejects, reason=(validation.BAD_ENTITY_ID, validation.BAD_RATE))
-    rate = F.coalesce("rate", cells.parse_number("rate_text"))
     is_known = cells.is_entity_id(F.col("entity_id")) & F.isnotnull("area")
     return (
         validation.parse_lines(repairable.withColumnRenamed("content", "payload"))
-        .withColumns(
-            {
-                **validation.decoded_fields(),
-                "entity_id": cells.strip(validation.ENTITY_ID.string_or_integer()),
-                "rate_text": F.translate(validation.RATE.string(), ",", "."),
-            }
-        )
-        .withColumns({"entity_id": cells.pad_identifier("entity_id"), "rate": rate})
+        .withColumns(validation.decoded_fields(numbers=["mean_score"]))
+        .withColumns({"entity_id": cells.strip("entity_id"), "rate": F.translate("rate", ",", ".")})
+        .withColumn("entity_id", cells.pad_identifier("entity_id"))
+        .withColumn("rate", cells.parse_number("rate"))
         .transform(enrich_by_prefix, areas)
         .withColumn("entity_id", F.when(is_known, F.col("entity_id")))
         .withColumn("rate", F.when(F.col("rate").between(*RATE_RANGE), F.col("rate")))

@@ -84,7 +84,8 @@ def upsert_results(
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         set_aside.append(batch.where(~usable), batch_no)
-        upsert(table, as_results(batch.where(usable)), key, _NEWEST, batch_no)
+        newest = last_per_key(as_results(batch.where(usable)), key, _NEWEST)
+        upsert(table, newest, key, _NEWEST, batch_no)
 
     return maintain(table, updates, revise, idle_seconds).drop("arrival_no")
 
@@ -119,7 +120,7 @@ def track_target_status(
         )
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        upsert(table, materialize(statuses(batch)), key, _NEWEST, batch_no)
+        upsert(table, statuses(batch), key, _NEWEST, batch_no)
 
     table = Table(spark, path, partition_by="year")
     table.ensure(statuses(empty_frame(spark, reported.schema)).schema)
@@ -150,7 +151,8 @@ def alert_on_jumps(
             "rate - previous.rate AS jump",
         )
         alerts.append(jumps.where(F.abs("jump") > limit), batch_no)
-        upsert(last_readings, batch, SERIES_KEY, ["arrival_no"], batch_no)
+        newest = last_per_key(batch, SERIES_KEY, ["arrival_no"])
+        upsert(last_readings, newest, SERIES_KEY, position=batch_no)
 
     maintain(last_readings, readings, revise, idle_seconds)
     return alerts.read()

@@ -35,15 +35,8 @@ def run_stream(
     under the same number, and ``handle`` must allow for that.
     """
 
-    def handle_cached(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_no)
-        finally:
-            batch.unpersist()
-
     def start(**trigger) -> StreamingQuery:
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached)
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
         with _defaults(stream.sparkSession, _STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 

@@ -1,6 +1,6 @@
 """Judging the lines of a topic. The same rules serve streams and stored lines."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +19,24 @@ BAD_RATE = "bad_rate"
 # The fields that an event must have, in the order in which they are checked.
 REQUIRED_FIELDS = ("evento_id", "publicado_em", "tipo", "ano", "id_municipio", "taxa_alfabetizacao")
 
-ENTITY_ID = JsonField("event", "id_municipio")
-RATE = JsonField("event", "taxa_alfabetizacao")
-
 _INTEGER_COLUMNS = ("year", "segment_code")
 _NUMBER_COLUMNS = ("rate", "mean_score")
 
 
-def parse_lines(lines: DataFrame, text: str = "payload") -> DataFrame:
-    """Add ``event``: the line as a JSON object, or null if it is anything else."""
-    return with_json_object(lines, text, "event")
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add ``event``: the ``payload`` as a JSON object, or null if it is anything else."""
+    return with_json_object(lines, "payload", "event", EVENT_FIELDS)
 
 
 def default_rules() -> dict[str, Column]:
     """Each reason to reject a parsed line, with the condition under which it applies."""
+    has_entity_id = is_entity_id(_field("id_municipio").text())
+    has_rate = _field("taxa_alfabetizacao").number().between(*RATE_RANGE)
     return {
         INVALID_JSON: F.isnull("event"),
-        **{MISSING_PREFIX + name: JsonField("event", name).is_missing() for name in REQUIRED_FIELDS},
-        BAD_ENTITY_ID: ~is_entity_id(ENTITY_ID.string_or_integer()).eqNullSafe(True),
-        BAD_RATE: ~RATE.number().between(*RATE_RANGE).eqNullSafe(True),
+        **{MISSING_PREFIX + name: F.isnull(_field(name).text()) for name in REQUIRED_FIELDS},
+        BAD_ENTITY_ID: ~has_entity_id,
+        BAD_RATE: ~has_rate.eqNullSafe(True),
     }
 
 
@@ -54,12 +53,16 @@ def is_rejected() -> Column:
     return ~F.col("outcome").isin(BLANK, ACCEPTED)
 
 
-def decoded_fields() -> dict[str, Column]:
+def decoded_fields(numbers: Sequence[str] = _NUMBER_COLUMNS) -> dict[str, Column]:
     """The declared fields of a parsed line by English name; a number of the wrong type is null."""
 
     def decode(field: JsonField, name: str) -> Column:
         if name in _INTEGER_COLUMNS:
             return field.integer()
-        return field.number() if name in _NUMBER_COLUMNS else field.text("payload")
+        return field.number() if name in numbers else field.text()
+
+    return {name: decode(_field(field), name) for field, name in EVENT_FIELDS.items()}
+
 
-    return {name: decode(JsonField("event", field), name) for field, name in EVENT_FIELDS.items()}
+def _field(name: str) -> JsonField:
+    return JsonField("event", name)

@@ -5,16 +5,19 @@ tally. A short tally is screened within its row. A group with too many distinct
 stays spread over the cluster and is screened by one aggregation per pass, with the same result.
 """
 
-from collections.abc import Callable
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.operators.joins import balanced_join, left_join_flagged
 from goalpost.operators.rows import complete_cases, filter_slice
+from goalpost.session import ship_with_tasks
 from goalpost.sources.scratch import materialize
 from goalpost.vocabulary import MUNICIPAL
 
+ship_with_tasks(__name__)
+
 MAX_DEVIATIONS = 3.5
 MAX_RATES_IN_A_ROW = 20_000
 
@@ -22,6 +25,7 @@ MAX_RATES_IN_A_ROW = 20_000
 _LIMIT = MAX_DEVIATIONS * (1 + 1e-12)
 
 _KEY = ["entity_id", "year"]
+_OUTCOME = "rounds bigint, kept bigint, robust_mean double, kept_min double, kept_max double"
 
 
 def screen_outliers(updates: DataFrame, max_rates_in_a_row: int = MAX_RATES_IN_A_ROW) -> DataFrame:
@@ -49,61 +53,42 @@ def screen_outliers(updates: DataFrame, max_rates_in_a_row: int = MAX_RATES_IN_A
 
 
 def _screen_within_rows(tallies: DataFrame) -> DataFrame:
-    def state(tally: Column, rounds: Column, settled: Column) -> Column:
-        return F.struct(tally.alias("tally"), rounds.alias("rounds"), settled.alias("settled"))
-
-    def next_state(before: Column, _: Column) -> Column:
-        def note(kept: Column) -> Column:
-            shrank = F.size(kept) < F.size(before.tally)
-            return state(kept, before.rounds + shrank.cast("bigint"), ~shrank)
-
-        return F.when(before.settled, before).otherwise(_let(_without_outliers(before.tally), note))
-
-    # Every pass but the last removes a rate, so one step per rate is always enough.
-    start = state(F.col("tally"), F.lit(0).cast("bigint"), F.lit(False))
-    kept = F.col("end.tally")
+    tally = F.sort_array(F.collect_list(F.struct("rate", "copies"))).alias("tally")
+    screen = F.pandas_udf(_screen_tallies, _OUTCOME)
     return (
         tallies.groupBy(*_KEY)
-        .agg(
-            F.sum("copies").alias("updates"),
-            F.sort_array(F.collect_list(F.struct("rate", "copies"))).alias("tally"),
-        )
-        .withColumn("end", F.aggregate("tally", start, next_state))
-        .select(
-            *_KEY,
-            "updates",
-            "end.rounds",
-            _copies(kept).alias("kept"),
-            _mean(kept, lambda rate: rate).alias("robust_mean"),
-            F.array_min(kept.rate).alias("kept_min"),
-            F.array_max(kept.rate).alias("kept_max"),
-        )
+        .agg(F.sum("copies").alias("updates"), tally)
+        .withColumn("outcome", screen("tally.rate", "tally.copies"))
+        .select(*_KEY, "updates", "outcome.*")
     )
 
 
-def _without_outliers(tally: Column) -> Column:
-    def around(mean: Column) -> Column:
-        deviation = F.sqrt(_mean(tally, lambda rate: (rate - mean) * (rate - mean)))
-        return _let(
-            deviation * _LIMIT,
-            lambda reach: F.filter(tally, lambda entry: F.abs(entry.rate - mean) <= reach),
-        )
-
-    return _let(_mean(tally, lambda rate: rate), around)
-
-
-def _mean(tally: Column, of_rate: Callable[[Column], Column]) -> Column:
-    total = F.aggregate(tally, F.lit(0.0), lambda so_far, e: so_far + e.copies * of_rate(e.rate))
-    return total / _copies(tally)
-
-
-def _copies(tally: Column) -> Column:
-    return F.aggregate(tally, F.lit(0).cast("bigint"), lambda so_far, e: so_far + e.copies)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once; named inside an array function, it would be computed per element."""
-    return F.transform(F.array(value), use)[0]
+def _screen_tallies(sorted_rates: pd.Series, copies: pd.Series) -> pd.DataFrame:
+    """Screen a batch of groups at once, on flat arrays with one entry per group and rate."""
+    group = np.repeat(np.arange(len(sorted_rates)), sorted_rates.map(len))
+    rate, weight = np.concatenate(sorted_rates.to_numpy()), np.concatenate(copies.to_numpy())
+    rounds = np.zeros(len(sorted_rates), dtype=np.int64)
+    while True:
+        kept = np.bincount(group, weight)
+        mean = np.bincount(group, weight * rate) / kept
+        distance = np.abs(rate - mean[group])
+        reach = _LIMIT * np.sqrt(np.bincount(group, weight * distance**2) / kept)
+        stays = (distance <= reach[group]) | (reach[group] == 0)
+        if stays.all():
+            break
+        rounds[np.unique(group[~stays])] += 1
+        group, rate, weight = group[stays], rate[stays], weight[stays]
+    sizes = np.bincount(group)
+    ends = np.cumsum(sizes)
+    return pd.DataFrame(
+        {
+            "rounds": rounds,
+            "kept": kept.astype(np.int64),
+            "robust_mean": mean,
+            "kept_min": rate[ends - sizes],
+            "kept_max": rate[ends - 1],
+        }
+    )
 
 
 def _unscreened() -> list[Column]:
