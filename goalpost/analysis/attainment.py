@@ -51,7 +51,9 @@ def yearly_gaps(result: DataFrame, target: DataFrame) -> DataFrame:
         union_all([rates, own_year_targets(target)])
         .transform(filter_slice, year=list(TARGET_COLUMNS))
         .groupBy(*key)
-        .agg(F.max("observed_rate").alias("observed_rate"), F.min("year_target").alias("year_target"))
+        .agg(
+            F.max("observed_rate").alias("observed_rate"), F.min("year_target").alias("year_target")
+        )
         .transform(complete_cases, "entity_id", "observed_rate", "year_target")
         .withColumn("gap", scoring.gap_to_target(F.col("observed_rate"), F.col("year_target")))
     )
@@ -98,7 +100,8 @@ def prioritize(
         join_known_areas(yearly_gaps(result, target).where("gap < 0"), areas)
         .withColumn("priority", F.row_number().over(worst_first))
         .where(F.col("priority") <= per_area)
-        .selectExpr("year", "area", "bigint(priority) AS priority", "entity_id", "observed_rate", "gap")
+        .withColumn("priority", F.col("priority").cast("bigint"))
+        .select("year", "area", "priority", "entity_id", "observed_rate", "gap")
     )
     # Repeated target rows may round to the same gap; the highest of them is shown.
     gives_gap = scoring.gap_to_target(F.col("observed_rate"), F.col("year_target")) == F.col("gap")
@@ -138,7 +141,7 @@ def track_nation(silver: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def band_moves(gaps: DataFrame) -> DataFrame:
-    """Each yearly verdict's ``band``, that of the next calendar year, and whether it is the last."""
+    """Each yearly verdict's ``band``, that of the next calendar year, and if it is the latest."""
     by_year = Window.partitionBy("entity_id").orderBy("year")
     next_year = F.lead("year").over(by_year)
     return gaps.withColumn("band", scoring.band_of_gap(F.col("gap"))).select(

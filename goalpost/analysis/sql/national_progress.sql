@@ -1,6 +1,7 @@
 WITH nation AS (
     SELECT year, max(reference_rate) AS national_rate,
-           max(if(year >= 2024, list_extract([*COLUMNS('^target_')], year - 2023), NULL)) AS year_target
+           max(list_extract([*COLUMNS('^target_')], year - 2023)) FILTER (year >= 2024)
+               AS year_target
     FROM {{silver_national_target}}
     WHERE segment_code = 5 AND year IS NOT NULL
     GROUP BY year

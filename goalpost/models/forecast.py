@@ -30,11 +30,13 @@ def forecast_rates(rates: DataFrame, areas: DataFrame, year: int) -> DataFrame:
     rate = F.col("rate")
     forecast, half_width = rate, RATE_RANGE[1]
     if not past.isEmpty():
-        pulls = {f"to_{name}": F.col(name) - rate for name in ("usual_rate", "recent_rate", "area_rate")}
+        anchors = ("usual_rate", "recent_rate", "area_rate")
+        pulls = {f"to_{name}": F.col(name) - rate for name in anchors}
         features = {**pulls, "headroom": RATE_RANGE[1] - F.col("area_rate")}
         learner = LinearRegression(solver="normal", regParam=_RIDGE)
         model = learner.fit(examples(past, features, F.col("next_rate") - rate))
-        forecast = clamp(rate + linear_score(features, model.coefficients, model.intercept), *RATE_RANGE)
+        change = linear_score(features, model.coefficients, model.intercept)
+        forecast = clamp(rate + change, *RATE_RANGE)
         # Rounded errors take at most 10,001 values, which keeps their exact percentile cheap.
         error = F.round(F.abs(F.col("next_rate") - forecast), 2)
         half_width = past.agg(F.percentile(error, INTERVAL_COVERAGE)).first()[0]

@@ -1,6 +1,7 @@
 """Projecting the performance bands to the final target year, as a Markov chain."""
 
 import numpy as np
+from numpy.linalg import matrix_power
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def project_bands(gaps: DataFrame, areas: DataFrame) -> DataFrame:
     chances = [
         {"year": year, "band": BANDS[start], "final_band": BANDS[end], "chance": chance}
         for year in TARGET_COLUMNS
-        for (start, end), chance in np.ndenumerate(np.linalg.matrix_power(yearly, HORIZON_YEAR - year))
+        for (start, end), chance in np.ndenumerate(matrix_power(yearly, HORIZON_YEAR - year))
     ]
     schema = "year bigint, band string, final_band string, chance double"
     entities = F.col("entities")

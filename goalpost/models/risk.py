@@ -14,6 +14,8 @@ _RIDGE = 1e-3
 # Risks are ranked to this many decimals when their ROC curve is drawn.
 _ROC_DECIMALS = 5
 
+_OWN_RATES = ("rate", "recent_rate", "usual_rate")
+
 
 def score_miss_risk(gaps: DataFrame, rates: DataFrame, areas: DataFrame, year: int) -> DataFrame:
     """The probability that each entity compared in ``year`` misses its target.
@@ -39,7 +41,7 @@ def _with_history(gaps: DataFrame, rates: DataFrame, areas: DataFrame) -> DataFr
     """Each case with its area's level of the year before and the entity's last earlier record."""
     levels = area_levels(rates, areas)
     records = track_records(rates, levels, areas).selectExpr(
-        "entity_id AS recorded_id", "year AS recorded_in", "next_year", "rate", "recent_rate", "usual_rate"
+        "entity_id AS recorded_id", "year AS recorded_in", "next_year", *_OWN_RATES
     )
     is_last_before = F.expr(
         "entity_id = recorded_id AND year > recorded_in AND year <= coalesce(next_year, year)"
@@ -53,9 +55,6 @@ def _with_history(gaps: DataFrame, rates: DataFrame, areas: DataFrame) -> DataFr
     )
 
 
-_OWN_RATES = ("rate", "recent_rate", "usual_rate")
-
-
 def _features() -> dict[str, Column]:
     """How far the target lies above each known level; a newcomer is taken to be like its area."""
     climbs = {

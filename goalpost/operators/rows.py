@@ -51,11 +51,6 @@ def row_salt() -> Column:
     return F.expr("xxhash64(struct(*), spark_partition_id())")
 
 
-def distinct_keys(column: str, where: Column | None = None) -> Column:
-    """Aggregate: the exact number of different non-null values, optionally among some rows."""
-    return F.count_distinct(F.col(column) if where is None else F.when(where, F.col(column)))
-
-
 def surplus_rows(key: Sequence[str]) -> Column:
     """Aggregate: the rows beyond the first per key, with null equal to null."""
     return F.count("*") - F.count_distinct(F.struct(*key))

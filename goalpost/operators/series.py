@@ -123,15 +123,16 @@ class OrderedSeries:
         beyond = (
             sliced.where(F.isnotnull("_cut_count"))
             .groupBy(*slice_key)
-            .agg(*[scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()])
-            .withColumns({name: scan.over(F.col(name), along_slices) for name, scan in scans.items()})
+            .agg(*[s.summarize(s.value, position).alias(name) for name, s in scans.items()])
+            .withColumns({name: s.over(F.col(name), along_slices) for name, s in scans.items()})
             .withColumnsRenamed({name: f"_beyond_{name}" for name in scans})
         )
         within = sliced.withColumns(self._along_rows(scans, slice_key))
         # At most two summaries per cut, so the broadcast grows with the cluster, not the data.
         both = equi_join(within, F.broadcast(beyond), slice_key, "left")
         combined = {
-            name: scan.combine(F.col(name), F.col(f"_beyond_{name}")) for name, scan in scans.items()
+            name: scan.combine(F.col(name), F.col(f"_beyond_{name}"))
+            for name, scan in scans.items()
         }
         return both.withColumns(combined).select(*within.columns)
 

@@ -129,7 +129,8 @@ def integration_report(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Per integrated table: orphans, attainment, and the places it covers and misses."""
 
     def coverage(level: Level) -> DataFrame:
-        sides = presence([level.place], result=silver[level.table], target=silver[level.target.name])
+        integrated, targets = silver[level.table], silver[level.target.name]
+        sides = presence([level.place], result=integrated, target=targets)
         return complete_cases(sides, level.place).agg(
             F.count_if("result").alias("places"),
             F.count_if(~F.col("result")).alias("places_without_result"),

@@ -18,7 +18,7 @@ joined AS (
        OR (r.table_name = 'area_result' AND r.segment_code = 5)
 )
 SELECT *,
-       CASE WHEN year >= 2024 THEN list_extract([*COLUMNS('^target_')], year - 2023) END AS year_target,
+       if(year >= 2024, list_extract([*COLUMNS('^target_')], year - 2023), NULL) AS year_target,
        round_even((observed_rate - year_target) * 100, 0) / 100 + 0 AS gap,
        CASE WHEN NOT has_target THEN 'no_target'
             WHEN year < 2024 THEN 'before_trajectory'

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from goalpost.functions.cells import sql_literal
+
 ERROR = "ERROR"
 WARN = "WARN"
 
@@ -28,13 +30,14 @@ class Check:
 
 
 def _says(template: str, *aggregates: str) -> str:
-    return f"format_string('{template}', {', '.join(aggregates)})"
+    return f"format_string({sql_literal(template)}, {', '.join(aggregates)})"
 
 
 def check_rows(test: str, table: str, offends: str, complaint: str) -> Check:
     """No row meets the condition ``offends``; a row for which it is null does not offend."""
     count = f"count_if({offends})"
-    return Check(test, table, count, _says(f"%d of %d rows {complaint}", count, "count(*)"))
+    detail = _says("%d of %d rows %s", count, "count(*)", sql_literal(complaint))
+    return Check(test, table, count, detail)
 
 
 def check_unique(table: str, key: Sequence[str]) -> Check:
@@ -59,7 +62,7 @@ def report_null_share(table: str, column: str, year: int) -> Check:
 
 def check_length(test: str, table: str, column: str, length: int) -> Check:
     """Every value has exactly this many characters."""
-    complaint = f"have a {column} that is not {length} characters long"
+    complaint = f"have other than {length} characters in {column}"
     return check_rows(test, table, f"length({column}) != {length}", complaint)
 
 

@@ -22,7 +22,8 @@ from goalpost.vocabulary import (
 
 def coercion_losses(text: DataFrame) -> DataFrame:
     """Per numeric source column: the cells that were missing, were read, or were lost in typing."""
-    names = [name for name in text.columns if name not in (SOURCE_ENTITY, SOURCE_AREA, SOURCE_SEGMENT)]
+    labels = (SOURCE_ENTITY, SOURCE_AREA, SOURCE_SEGMENT)
+    names = [name for name in text.columns if name not in labels]
     column = F.col("column_name")
     value = F.when(column.isin(*WHOLE_NUMBER_COLUMNS), cells.parse_whole_number("cell")).otherwise(
         cells.parse_number("cell")

@@ -132,4 +132,5 @@ def segment_code_evidence(spark: SparkSession, folder: str) -> DataFrame:
 def published_rate_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's published rate against the rates of its own entities, network by network."""
     silver, areas = silver_of(spark, folder), Exports(spark, folder).areas()
-    return reconciliation.crosscheck_published(silver["entity_result"], silver["area_result"], areas)
+    result, published = silver["entity_result"], silver["area_result"]
+    return reconciliation.crosscheck_published(result, published, areas)

@@ -36,7 +36,8 @@ def rates_by_segment(rate: str) -> list[Column]:
 def pool_is_coherent(tolerance: float = POOL_TOLERANCE) -> Column:
     """Whether the public rate lies between the state and the municipal one; null if one lacks."""
     parts = ("rate_state", "rate_municipal")
-    within = F.col("rate_public").between(F.least(*parts) - tolerance, F.greatest(*parts) + tolerance)
+    low, high = F.least(*parts) - tolerance, F.greatest(*parts) + tolerance
+    within = F.col("rate_public").between(low, high)
     return F.when(F.isnotnull(parts[0]) & F.isnotnull(parts[1]), within)
 
 
@@ -107,7 +108,8 @@ def segment_evidence(target: DataFrame, result: DataFrame) -> DataFrame:
     """Which result segment each target segment describes, judged by how often their rates agree."""
     distance, pairs = F.col("distance"), F.col("pairs")
     # The window holds one row per result segment.
-    by_agreement = Window.partitionBy("target_segment").orderBy(F.desc("agreeing"), "result_segment")
+    rivals = Window.partitionBy("target_segment")
+    by_agreement = rivals.orderBy(F.desc("agreeing"), "result_segment")
     return (
         counted_pairs(target, result, null_safe=False)
         .where(distance.isNotNull())
@@ -149,7 +151,7 @@ def crosscheck_published(result: DataFrame, area_result: DataFrame, areas: DataF
     verdict = (
         F.when(F.isnull("published_rate"), "not_published")
         .when(F.col("entity_rows") == 0, "no_entities")
-        .when(F.col("published_rate").between(F.col("entity_min"), F.col("entity_max")), "plausible")
+        .when(F.expr("published_rate BETWEEN entity_min AND entity_max"), "plausible")
         .otherwise("outside")
     )
     both = published.join(entities, key, "full").fillna(0, "entity_rows")

@@ -24,7 +24,9 @@ YEAR_WITHOUT_LEVELS = 2023
 GAP_TOLERANCE = 0.011
 
 
-def default_suite(entity_ceiling: int = ENTITY_CEILING, area_count: int = AREA_COUNT) -> list[Check]:
+def default_suite(
+    entity_ceiling: int = ENTITY_CEILING, area_count: int = AREA_COUNT
+) -> list[Check]:
     """All checks in report order, for a country of this many entities and areas."""
     categories = {
         "duplicates": duplicate_checks(),
@@ -60,14 +62,18 @@ def key_checks() -> list[Check]:
         checks.check_length("id_length", table, "entity_id", ENTITY_ID_WIDTH),
         checks.check_digits("id_digits", table, "entity_id"),
         checks.check_known_codes("known_segments", table, "segment_code", UNKNOWN_SEGMENT),
-        checks.check_orphans("entities_have_target", "entity_integrated", "has_target", "entity_id"),
+        checks.check_orphans(
+            "entities_have_target", "entity_integrated", matched="has_target", key="entity_id"
+        ),
     ]
 
 
 def consistency_checks(area_count: int = AREA_COUNT) -> list[Check]:
     """Every area is covered, and tables that state the same figure agree."""
     return [
-        checks.check_coverage("area_result_coverage", "area_presence", "area", "result", area_count),
+        checks.check_coverage(
+            "area_result_coverage", "area_presence", "area", has="result", expected=area_count
+        ),
         checks.check_distinct_equals("area_target_coverage", "area_target", "area", area_count),
         checks.check_between_parts("public_between_parts", "segment_rates"),
         checks.check_reconciles("reference_matches_result", "rate_pairs", RATE_TOLERANCE),

@@ -52,4 +52,5 @@ def compact_updates(log: BatchLog) -> DataFrame:
             F.max("arrival_no").alias("last_arrival"),
         )
     )
-    return contents.join(files_before, "month_start").join(file_counts("files_after"), "month_start")
+    files_after = file_counts("files_after")
+    return contents.join(files_before, "month_start").join(files_after, "month_start")

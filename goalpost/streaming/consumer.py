@@ -37,7 +37,9 @@ EVENT_SCHEMA = """
     entity_id string, segment_code bigint, rate double, mean_score double, origin string,
     payload string, _origin string, _run bigint, _batch bigint, _ingested_at timestamp
 """
-REJECT_SCHEMA = "line_offset bigint, reason string, content string, received_at timestamp, _run bigint"
+REJECT_SCHEMA = """
+    line_offset bigint, reason string, content string, received_at timestamp, _run bigint
+"""
 TALLY_SCHEMA = """
     run_no bigint, lines_read bigint, blank bigint, accepted bigint, rejected bigint,
     last_offset bigint, batches bigint
@@ -211,7 +213,8 @@ class _Run:
         self._save(self.tally().plus(batch), batches_done=batch_no + 1)
 
     def _save(self, tally: Tally, batches_done: int) -> None:
-        files.publish_text(self.lake.spark, self._tally_path(batches_done), json.dumps(asdict(tally)))
+        text = json.dumps(asdict(tally))
+        files.publish_text(self.lake.spark, self._tally_path(batches_done), text)
 
     def _tally_path(self, batches_done: int) -> str:
         return f"{self.folder}/tally-{batches_done:010d}.json"

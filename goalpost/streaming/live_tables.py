@@ -136,7 +136,8 @@ def alert_on_jumps(
     in keyed stream state, which would pass a busy series through a single task.
     """
     spark = updates.sparkSession
-    readings = complete_cases(updates, *SERIES_KEY).select("arrival_no", "event_id", *SERIES_KEY, "rate")
+    keyed = complete_cases(updates, *SERIES_KEY)
+    readings = keyed.select("arrival_no", "event_id", *SERIES_KEY, "rate")
     last_readings = Table(spark, f"{path}/last_readings", "year").ensure(readings.schema)
     alerts = BatchLog(spark, f"{path}/alerts", ALERT_SCHEMA)
 

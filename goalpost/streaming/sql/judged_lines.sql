@@ -16,7 +16,8 @@ WITH objects AS MATERIALIZED (
     FROM objects
 )
 SELECT *,
-       list_filter(['evento_id', 'publicado_em', 'tipo', 'ano', 'id_municipio', 'taxa_alfabetizacao'],
+       list_filter(['evento_id', 'publicado_em', 'tipo', 'ano', 'id_municipio',
+                    'taxa_alfabetizacao'],
                    lambda field: json_extract_string(event, field) IS NULL)[1] AS first_missing,
        CASE WHEN regexp_full_match(payload, '[\t-\r\x85\pZ]*') THEN 'blank'
             WHEN event IS NULL THEN 'invalid_json'

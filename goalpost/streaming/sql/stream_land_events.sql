@@ -3,7 +3,8 @@ SELECT line_offset,
        event ->> 'evento_id' AS event_id,
        event ->> 'publicado_em' AS published_at,
        event ->> 'tipo' AS event_type,
-       if(json_type(event, 'ano') LIKE '%BIGINT', TRY_CAST(event ->> 'ano' AS BIGINT), NULL) AS year,
+       if(json_type(event, 'ano') LIKE '%BIGINT',
+          TRY_CAST(event ->> 'ano' AS BIGINT), NULL) AS year,
        event ->> 'id_municipio' AS entity_id,
        if(json_type(event, 'rede_codigo') LIKE '%BIGINT',
           TRY_CAST(event ->> 'rede_codigo' AS BIGINT), NULL) AS segment_code,

@@ -1,6 +1,7 @@
 WITH targets AS (
     SELECT year, entity_id, true AS has_target,
-           max(if(year >= 2024, list_extract([*COLUMNS('^target_')], year - 2023), NULL)) AS year_target
+           max(list_extract([*COLUMNS('^target_')], year - 2023)) FILTER (year >= 2024)
+               AS year_target
     FROM {{silver_entity_target}}
     WHERE segment_code = 3
     GROUP BY year, entity_id

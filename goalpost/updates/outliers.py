@@ -48,7 +48,13 @@ def screen_outliers(updates: DataFrame, max_rates_in_a_row: int = MAX_RATES_IN_A
             _screen_by_passes(materialize(flagged.where("is_long")), long_groups)
         )
     return screened.selectExpr(
-        *_KEY, "updates", "rounds", "updates - kept AS removed", "robust_mean", "kept_min", "kept_max"
+        *_KEY,
+        "updates",
+        "rounds",
+        "updates - kept AS removed",
+        "robust_mean",
+        "kept_min",
+        "kept_max",
     )
 
 
@@ -109,6 +115,7 @@ def _screen_by_passes(tallies: DataFrame, groups: DataFrame) -> DataFrame:
     offset = F.col("rate") - F.col("centre")
     shift = F.sum(copies * offset) / F.sum(copies)
     variance = F.sum(copies * offset * offset) / F.sum(copies) - shift * shift
+    shrinks = F.expr("kept_min < kept_max AND (low > kept_min OR high < kept_max)")
     while True:
         remaining = balanced_join(tallies, groups, _KEY).where("rate BETWEEN low AND high")
         standing = materialize(
@@ -122,7 +129,7 @@ def _screen_by_passes(tallies: DataFrame, groups: DataFrame) -> DataFrame:
             )
             .withColumn("low", F.greatest("kept_min", F.col("robust_mean") - F.col("reach")))
             .withColumn("high", F.least("kept_max", F.col("robust_mean") + F.col("reach")))
-            .withColumn("shrinks", F.expr("kept_min < kept_max AND (low > kept_min OR high < kept_max)"))
+            .withColumn("shrinks", shrinks)
         )
         if standing.where("shrinks").isEmpty():
             return standing.drop("reach", "low", "high", "shrinks")

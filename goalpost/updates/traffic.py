@@ -67,7 +67,10 @@ def estimate_active_entities(updates: DataFrame, areas: DataFrame) -> DataFrame:
         .groupBy(period.alias("period"), "region")
         .agg(
             F.count("*").alias("updates"),
-            *[F.hll_sketch_agg(F.xxhash64(of), SKETCH_BITS).alias(name) for name, of in counted.items()],
+            *[
+                F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS).alias(name)
+                for name, column in counted.items()
+            ],
         )
         .cube("period", "region")
         .agg(
@@ -88,6 +91,6 @@ def estimate_rate_percentiles(updates: DataFrame, areas: DataFrame) -> DataFrame
             F.count("*").alias("updates"),
             F.percentile_approx("rate", shares, PERCENTILE_ACCURACY).alias("rates"),
         )
-        .withColumns({f"p{point:02d}": F.col("rates")[i] for i, point in enumerate(RATE_PERCENTILES)})
+        .withColumns({f"p{p:02d}": F.col("rates")[i] for i, p in enumerate(RATE_PERCENTILES)})
         .drop("rates")
     )

@@ -27,14 +27,15 @@ LEVELS = [f"proporcao_aluno_nivel_{level}" for level in range(9)]
 TARGETS = [f"meta_alfabetizacao_{year}" for year in range(2024, 2031)]
 
 ODD_NUMBERS = [
-    *(None, "", " ", "NA", " NA", "#N/A", "nan", "Infinity", "1e999", "55,3", "55%", "55d", "0x1p3"),
+    *(None, "", " ", "NA", " NA", "#N/A", "nan", "Infinity", "1e999", "55,3", "55%", "5d", "0x1p3"),
     *(".", "5.", ".5", "+7.25", "-0", "-1", "0", "100", "100.01", "5.5e1", "\xa061.125\t", "６０"),
     'see "note",\r\nsecond line\\',
 ]
 ODD_YEARS = [None, "NA", "2024.0", "02024", " 2025", "2.026e3", "2024.5", "20x4", "2031", "a/b=\n"]
-ODD_IDS = [None, "null", " ", "100001", " 0100002", "-12", "+12", "01000011", "01０００01"]
+ODD_IDS = [None, "null", " ", "100001", "\N{EM SPACE}0100002", "-12", "+12", "01000011", "01０0001"]
 ODD_AREAS = [None, "NA", " aa", "bb\xa0", "çc", "ZZ", ""]
-ODD_SEGMENTS = [None, "0", " 3", "Municipal", "municipal", "3.0", "Pública", "Pública", "NA"]
+DECOMPOSED = "Pu\N{COMBINING ACUTE ACCENT}blica"
+ODD_SEGMENTS = [None, "0", " 3", "Municipal", "municipal", "3.0", "Pública", DECOMPOSED, "NA"]
 
 _TIME = pa.timestamp("us", "UTC")
 
@@ -153,7 +154,7 @@ def _result_files(chance, stored):
     for _ in range(24):
         names = chance.sample([*stored[0], "observacao"], chance.choice([14, 16, 16]))
         text = io.StringIO()
-        text.write(chance.choice(["", "", "﻿", "\n"]))
+        text.write(chance.choice(["", "", "\N{BOM}", "\n"]))
         writer = csv.writer(
             text,
             lineterminator=chance.choice(["\n", "\r\n", "\n\n"]),
@@ -185,17 +186,17 @@ def _topic_lines(chance):
         "ano": [None, '"2028"', "2028.0", "-3", "123456789012345678901234"],
         "id_municipio": [None, "6100001", "100001", "6100001.0", '" 100001 "', '"01000011"'],
         "rede_codigo": [None, '"3"', "3.5"],
-        "taxa_alfabetizacao": [None, "0", "100", "100.01", "-1", "6.15e1", "true", '" 61,5"', "[1]"],
+        "taxa_alfabetizacao": [None, "0", "100", "100.01", "-1", "6.15e1", "true", '" 61,5"', "[]"],
         "media_portugues": [None, '"750"', "750", "NaN", "-Infinity"],
         "origem": [None, "null", '"NaN, }"'],
         "extra": ['{"a": 1, "a": 2}', '[{"ano": 1}]', "01", json.dumps("x" * 50_000)],
         "Ano": ["2028"],
-        r"ano": ["2027"],
+        f"\\u{ord('a'):04x}no": ["2027"],
     }
     payloads = [
         *("", " \t", "\xa0", "5", "null", '"text"', "[]", f"[{good}]", "{}", "{"),
         *(good[:-9], good + good, good + " x", good + ",1", good + "]", good[:-1] + ",}"),
-        *(good.replace('"', "'"), f" {good}\t", "\xa0" + good, "﻿" + good),
+        *(good.replace('"', "'"), f" {good}\t", "\xa0" + good, "\N{BOM}" + good),
         event_line(id_municipio='"9900001"', taxa_alfabetizacao='"50"'),
         event_line(id_municipio='"01０００01"', taxa_alfabetizacao='"5d"'),
         event_line(id_municipio='"0100001\\n"', tipo=None),

@@ -1,9 +1,10 @@
 import pytest
 
+from goalpost.plans.batch import run_batch
 from goalpost.session import get_session
 from goalpost.sources.areas import area_dimension
 from goalpost.sources.lake import Lake
-from tests import awkward_exports
+from tests import awkward_exports, clean_delivery
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,14 @@ def awkward(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def published(spark, tmp_path_factory):
+    """A lake after a batch run on the clean delivery. Tests only read it."""
+    folder = tmp_path_factory.mktemp("published")
+    run_batch(spark, clean_delivery.write(folder / "delivery"), str(folder / "lake"))
+    return Lake(spark, str(folder / "lake"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,13 +1,20 @@
-"""Comparing Spark results with DuckDB statements and with expected rows."""
+"""Building small tables, and comparing results with DuckDB statements and expected rows."""
 
+import io
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 EXPORTED_TABLES = (
     "raw_entity_result",
@@ -27,6 +34,31 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table that needs no Python worker; naive times are taken as UTC."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder, in name order, each with its time of last change."""
+    return {path: path.stat().st_mtime_ns for path in sorted(Path(folder).rglob("*.parquet"))}
+
+
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of a result's rows that its fullest partition holds."""
+    sizes = Counter(rows_of(df.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
