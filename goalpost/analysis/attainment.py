@@ -17,18 +17,21 @@ PRIORITIES_PER_AREA = 10
 
 WORKLIST_ORDER = ("year", "gap", "entity_id", "observed_rate", "year_target", "status")
 
+# Both lookups have at most one row per target year and known area, so they can be broadcast.
 THREE_LEVEL_COMPARISON = f"""
 WITH area_year AS (
     SELECT year, area, max(observed_rate) AS area_rate, max(gap) AS area_gap
-    FROM area_integrated
+    FROM area_integrated SEMI JOIN area_dim USING (area)
+    WHERE year IN {tuple(TARGET_COLUMNS)}
     GROUP BY year, area
 ), nation_year AS (
     SELECT year, max(reference_rate) AS national_rate
     FROM national_target
-    WHERE segment_code = {PUBLIC}
+    WHERE year IN {tuple(TARGET_COLUMNS)} AND segment_code = {PUBLIC}
     GROUP BY year
 )
-SELECT year, entity_id, area, observed_rate, gap, area_rate, area_gap, national_rate,
+SELECT /*+ BROADCAST(area_year, nation_year) */
+       year, entity_id, area, observed_rate, gap, area_rate, area_gap, national_rate,
        observed_rate > area_rate AS above_area,
        observed_rate > national_rate AS above_nation
 FROM entity_integrated
@@ -103,7 +106,8 @@ def prioritize(
         .withColumn("priority", F.col("priority").cast("bigint"))
         .select("year", "area", "priority", "entity_id", "observed_rate", "gap")
     )
-    # Repeated target rows may round to the same gap; the highest of them is shown.
+    # Repeated target rows may round to the same gap; the highest of them is shown. The shortlist
+    # can be broadcast, having at most ``per_area`` rows per target year and known area.
     gives_gap = scoring.gap_to_target(F.col("observed_rate"), F.col("year_target")) == F.col("gap")
     return (
         own_year_targets(target)

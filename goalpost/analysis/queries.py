@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalpost.analysis import attainment, progress, standings
 from goalpost.operators.rows import stack_labelled
+from goalpost.plans.from_exports import silver_of
 from goalpost.plans.gold import TARGET_VS_RESULT
-from goalpost.plans.queries import silver_of
 from goalpost.plans.silver import register_views
 from goalpost.sources.exports import Exports
 from goalpost.sources.lake import Lake

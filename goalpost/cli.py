@@ -1,8 +1,10 @@
 """Run a job on a lake. The exit code is 1 if the quality gate refuses or the job fails."""
 
 import logging
+import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from threading import Event
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +40,7 @@ def _batch(lake: Lake, options: Namespace) -> bool:
         _areas(lake, options),
         options.entity_ceiling,
         multiline=not options.single_line,
+        require_all=options.require_all,
     )
     _show(run.summary(lake.spark))
     return not run.published
@@ -46,7 +49,7 @@ def _batch(lake: Lake, options: Namespace) -> bool:
 def _ingest(lake: Lake, options: Namespace) -> None:
     """Land a CSV delivery in bronze."""
     sources = _sources(lake, options)
-    landings = bronze.ingest_sources(lake, sources, multiline=not options.single_line)
+    landings = bronze.ingest_sources(lake, sources, not options.single_line, options.require_all)
     _show(volume.compression_report(lake, sources, landings))
 
 
@@ -101,9 +104,16 @@ def _publish(lake: Lake, options: Namespace) -> None:
 
 
 def _consume(lake: Lake, options: Namespace) -> None:
-    """Land a topic's valid events in bronze and quarantine the others."""
+    """Land a topic's valid events in bronze and quarantine the others. Ctrl-C stops it cleanly."""
     topic = Topic(lake.spark, options.topic, options.format)
-    consumer.consume(topic, lake, options.batch_size, options.idle_seconds, options.replay)
+    stop = Event()
+    usual_handler = signal.signal(signal.SIGINT, lambda *_: stop.set())
+    try:
+        consumer.consume(
+            topic, lake, options.batch_size, options.idle_seconds, options.replay, stop=stop
+        )
+    finally:
+        signal.signal(signal.SIGINT, usual_handler)
     _show(consumer.stream_counts(lake))
 
 
@@ -133,6 +143,7 @@ _ARGUMENTS = {
         "help": "a source whose file in the delivery is not called NAME.csv",
     },
     "--single-line": {"action": "store_true", "help": "no cell has a line break: split the files"},
+    "--require-all": {"action": "store_true", "help": "fail instead of skipping a missing source"},
     "--areas": {"metavar": "PARQUET", "help": "the area dimension (default: Brazil's states)"},
     "--entity-ceiling": {"type": int, "default": ENTITY_CEILING, "help": "entities that exist"},
     "--year": {"type": int, "default": FIRST_TARGET_YEAR},
@@ -142,9 +153,11 @@ _ARGUMENTS = {
     "--replay": {"action": "store_true", "help": "read the topic again from its first line"},
 }
 
+_DELIVERY = ("delivery", "--source", "--single-line", "--require-all")
+
 _JOBS = {
-    "batch": (_batch, "delivery", "--source", "--single-line", "--areas", "--entity-ceiling"),
-    "ingest": (_ingest, "delivery", "--source", "--single-line"),
+    "batch": (_batch, *_DELIVERY, "--areas", "--entity-ceiling"),
+    "ingest": (_ingest, *_DELIVERY),
     "standardize": (_standardize,),
     "integrate": (_integrate,),
     "check": (_check, "--entity-ceiling"),

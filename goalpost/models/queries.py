@@ -6,7 +6,7 @@ from goalpost.analysis.attainment import yearly_gaps
 from goalpost.analysis.progress import yearly_rates
 from goalpost.models import forecast, outlook, peers, profiles, risk, year_effects
 from goalpost.operators.rows import filter_slice
-from goalpost.plans.queries import silver_of
+from goalpost.plans.from_exports import silver_of
 from goalpost.sources.exports import Exports
 from goalpost.sources.reports import log_report
 from goalpost.vocabulary import FIRST_TARGET_YEAR

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goalpost.functions.numbers import clamp
 from goalpost.operators.rows import row_salt, stack_labelled
+from goalpost.session import spread_width
 from goalpost.sources.scratch import pin
 from goalpost.vocabulary import AREA_CODE_WIDTH, UNKNOWN
 
@@ -45,7 +47,7 @@ def balanced_join(
     null_safe: bool = True,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An 'inner' or 'left' join in which no task gets much over ``rows_per_salt`` rows of a key.
+    """An 'inner' or 'left' join that spreads any key with over ``rows_per_salt`` rows over tasks.
 
     A small right side is broadcast. Otherwise a sample of the key columns is counted at once,
     and only the keys it shows to be hot are salted. Adaptive execution alone would not do: it
@@ -77,24 +79,26 @@ def balanced_join(
 def _hot_keys(
     left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: bool, rows_per_salt: int
 ) -> DataFrame:
-    """The heaviest keys, with the salts that each side needs. All other keys join unsalted."""
+    """The heaviest keys, with the salts that each side needs.
+
+    The limit bounds their broadcast. It loses no row: any other key simply joins unsalted.
+    """
     fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
     sides = {"left": left, "right": right}
     sampled = stack_labelled(
         "_side", {side: df.select(*on).sample(fraction, seed=0) for side, df in sides.items()}
     )
-    salts = [
-        F.greatest(
-            F.ceil(F.count_if(F.col("_side") == side) / (fraction * rows_per_salt)), F.lit(1)
-        ).alias(f"_{side}_salts")
-        for side in sides
-    ]
     if not null_safe:
         # Right rows with a null key match nothing, so left rows need no copies to meet them.
         filled = " AND ".join(f"{name} IS NOT NULL" for name in on)
         sampled = sampled.where(f"_side = 'left' OR ({filled})")
+
+    def salts(side: str) -> Column:
+        needed = F.ceil(F.count_if(F.col("_side") == side) / (fraction * rows_per_salt))
+        return clamp(needed, 1, spread_width(left.sparkSession)).alias(f"_{side}_salts")
+
     weight = F.col("_left_salts") * F.col("_right_salts")
-    counted = sampled.groupBy(*on).agg(*salts)
+    counted = sampled.groupBy(*on).agg(*map(salts, sides))
     return counted.where(weight > 1).orderBy(weight.desc()).limit(_MAX_SALTED_KEYS)
 
 

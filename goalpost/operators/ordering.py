@@ -22,14 +22,22 @@ def sort_by_key(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Sort a table and number its rows from 1 in a first column; partitions stay in that order.
 
-    Each sorted partition numbers its own rows and adds the sizes of those before it. The sort
-    is pinned first, because its range boundaries come from a sample and may differ next time.
+    The sort is pinned first, because its range boundaries come from a sample and may differ the
+    next time it is computed.
     """
-    positions = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    positions = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     placed = pin(sort_by_key(df, order).withColumns(positions))
-    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-    # One row per partition: that bounds both this window and the broadcast.
-    rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
-    shifts = parts.select("_part", (rows_before + 1 - F.col("first")).alias("_shift"))
-    number = (F.col("_row") + F.col("_shift")).alias(name)
-    return placed.join(F.broadcast(shifts), "_part").select(number, *df.columns)
+    return number_blocks(placed, name).select(name, *df.columns)
+
+
+def number_blocks(df: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Number rows through, given a sortable ``_block`` and a ``_row`` that counts up within it.
+
+    Each block adds the sizes of those before it, so no row moves. A block is a partition or a
+    file split, which bounds the window and the broadcast.
+    """
+    blocks = df.groupBy("_block").agg(F.count("*").alias("size"), F.min("_row").alias("start"))
+    rows_before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
+    shifts = blocks.select("_block", (first + rows_before - F.col("start")).alias("_shift"))
+    shifted = df.join(F.broadcast(shifts), "_block")
+    return shifted.withColumn(name, F.expr("_row + _shift")).drop("_block", "_row", "_shift")

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from goalpost.operators.joins import equi_join
+from goalpost.session import spread_width
 from goalpost.sources.scratch import pin
 
 MIN_SLICE_ROWS = 20_000
 
-_SLICES_PER_TASK = 4
 _SAMPLED_PER_SLICE = 40
 
 
@@ -104,9 +104,7 @@ class OrderedSeries:
         min_slice_rows: int | None = None,
     ):
         self._key, self._order = list(key), list(order)
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._max_cuts = _SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
+        self._max_cuts = spread_width(rows.sparkSession)
         self._cuts = self._find_cuts(rows, min_slice_rows or MIN_SLICE_ROWS)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:

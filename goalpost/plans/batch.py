@@ -99,20 +99,21 @@ def run_batch(
     areas: DataFrame | None = None,
     entity_ceiling: int = ENTITY_CEILING,
     multiline: bool = True,
+    require_all: bool = False,
 ) -> BatchRun:
     """Take a delivery, a source folder or CSV paths by source name, into the lake at ``root``.
 
     Each stage reads what the one before stored and replaces its own tables whole, so running
     again, also after a stop, never duplicates rows. A stage that fails raises and ends the run.
     A refusal by the gate is no exception: see ``published`` and ``verdict`` of the result. The
-    run record is written in every case.
+    run record is written in every case. For the last two options see ``ingest_sources``.
     """
     lake = Lake(spark, root)
     run = BatchRun()
     try:
         with run.stage("bronze") as stage:
             sources = find_sources(spark, delivery) if isinstance(delivery, str) else delivery
-            for landing in ingest_sources(lake, sources, multiline):
+            for landing in ingest_sources(lake, sources, multiline, require_all):
                 if landing["state"] == "landed":
                     stage.row_counts[landing["source"]] = landing["row_count"]
         with run.stage("standardize") as stage:

@@ -44,14 +44,20 @@ def find_sources(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE
     }
 
 
-def ingest_sources(lake: Lake, sources: Mapping[str, str], multiline: bool = True) -> list[dict]:
+def ingest_sources(
+    lake: Lake, sources: Mapping[str, str], multiline: bool = True, require_all: bool = False
+) -> list[dict]:
     """Land each named CSV source as the bronze table of that name, replacing it whole.
 
-    A source without files is reported and skipped. Returns one ``LANDING_SCHEMA`` row each.
+    A source without files is reported and skipped, and its earlier table stays. That is an error
+    only with ``require_all``, or if all are missing. Returns one ``LANDING_SCHEMA`` row each.
     """
+    missing = {name: path for name, path in sources.items() if not files.exists(lake.spark, path)}
+    if missing and (require_all or len(missing) == len(sources)):
+        raise FileNotFoundError(f"nothing was delivered at {', '.join(missing.values())}")
 
     def ingest(name: str) -> dict:
-        if not files.exists(lake.spark, sources[name]):
+        if name in missing:
             log.warning("source %s is missing at %s; skipped", name, sources[name])
             return {"source": name, "state": "missing"}
         delivered = csv_text_scan(lake.spark, sources[name], multiline)
@@ -62,17 +68,16 @@ def ingest_sources(lake: Lake, sources: Mapping[str, str], multiline: bool = Tru
 
 def land(delivered: DataFrame, table: Table) -> dict:
     """Store an all-text file scan as a bronze table and return what was stored."""
-    audited = delivered.withColumns(audit_columns(datetime.now(UTC)))
-    rows = null_missing_cells(audited, delivered.columns)
+    rows = null_missing_cells(with_audit_columns(delivered), delivered.columns)
     nulls = " + ".join(f"count_if({sql_name(name)} IS NULL)" for name in delivered.columns)
     stored = adaptive_partition_write(rows, table, null_cells=F.expr(nulls))
     log.info("%s: %d rows", table.path, stored["row_count"])
     return {**stored, "column_count": len(rows.columns)}
 
 
-def audit_columns(ingested_at: datetime) -> dict[str, Column]:
-    """For a file scan: the base name of each row's file, and one time for the whole load."""
-    return {"_source_file": file_name(), "_ingested_at": F.lit(ingested_at)}
+def with_audit_columns(scan: DataFrame) -> DataFrame:
+    """Add to a file scan the base name of each row's file, and one time for the whole load."""
+    return scan.withColumns({"_source_file": file_name(), "_ingested_at": F.lit(datetime.now(UTC))})
 
 
 def adaptive_partition_write(

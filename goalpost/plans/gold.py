@@ -40,11 +40,13 @@ class Mart:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Sort rows for writing, nulls last.
 
-        The partition column leads in Spark's default order, so the writer adds no sort of its own.
+        The large marts, those stored by year, are ordered within each file, which takes no
+        shuffle. The year leads in Spark's default order, so the writer adds no sort of its own.
         """
-        direction = F.desc_nulls_last if self.descending else F.asc_nulls_last
-        leading = [F.asc("year")] if self.by_year else []
-        return sort_by_key(rows, [*leading, *map(direction, self.order)])
+        order = list(map(F.desc_nulls_last if self.descending else F.asc_nulls_last, self.order))
+        if self.by_year:
+            return rows.sortWithinPartitions("year", *order)
+        return sort_by_key(rows, order)
 
 
 ENTITY_INDICATOR = Mart(

@@ -8,22 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from goalpost.operators import marts
 from goalpost.plans import bronze, gold, redelivery, silver
 from goalpost.plans.batch import run_batch
+from goalpost.plans.from_exports import lake_with_silver, silver_of, store_silver
 from goalpost.plans.withdrawal import withdraw_offenders
-from goalpost.session import side_by_side
+from goalpost.session import side_by_side, together
 from goalpost.sources.exports import Exports
-from goalpost.sources.lake import Lake, Tables
+from goalpost.sources.lake import Lake
 from goalpost.sources.reports import log_report
-from goalpost.vocabulary import AREA_CODE_WIDTH, AREA_COUNT, ENTITY_ID_WIDTH, SOURCES
+from goalpost.vocabulary import AREA_CODE_WIDTH, AREA_COUNT, ENTITY_ID_WIDTH, INTEGRATED, SOURCES
 
 # As many entities as the id format has room for.
 ID_SPACE = AREA_COUNT * 10 ** (ENTITY_ID_WIDTH - AREA_CODE_WIDTH)
 
 
-def silver_of(spark: SparkSession, folder: str) -> Tables:
-    """The silver tables as plans straight over the exports, with nothing stored."""
-    return silver.derive_silver(Exports(spark, folder).raw_tables())
-
-
 def batch_corrected_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Withdraw the rows that would shut the gate, run the whole batch and list what it wrote."""
     exports, lake = Exports(spark, folder), Lake.scratch(spark)
@@ -43,11 +39,7 @@ def silver_standardize_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_integrate_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Store both integrated tables; report their orphans, coverage and attainment."""
-    lake = Lake.scratch(spark)
-    needed = ["entity_result", "entity_target", "area_result", "area_target"]
-    silver.store_standardized(lake, Exports(spark, folder).raw_tables(), needed)
-    silver.integrate_levels(lake)
-    stored = lake.silver_tables()
+    stored = lake_with_silver(spark, folder, *INTEGRATED).silver_tables()
     log_report("areas with a target but no result", silver.areas_without_result(stored))
     return silver.integration_report(stored)
 
@@ -89,11 +81,8 @@ def area_integrated(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver, build the four marts from it and report their size and layout."""
-    exports, lake = Exports(spark, folder), Lake.scratch(spark)
-    needed = ["entity_result", "entity_target", "area_result"]
-    silver.store_standardized(lake, exports.raw_tables(), needed)
-    silver.integrate_levels(lake, ["entity_integrated"])
-    gold.build_marts(lake, exports.areas())
+    lake = lake_with_silver(spark, folder, "entity_integrated", "area_result")
+    gold.build_marts(lake, Exports(spark, folder).areas())
     return gold.mart_report(lake)
 
 
@@ -146,20 +135,25 @@ def redelivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _upserted(spark: SparkSession, folder: str) -> Lake:
-    exports, lake = Exports(spark, folder), Lake.scratch(spark)
-    silver.store_standardized(lake, exports.raw_tables(), ["entity_result"])
-    redelivery.land_result_files(lake, exports.result_files())
+    lake = Lake.scratch(spark)
+    together(
+        spark,
+        lambda: store_silver(lake, folder, "entity_result"),
+        lambda: redelivery.land_result_files(lake, Exports(spark, folder).result_files()),
+    )
     redelivery.upsert_redeliveries(lake)
     return lake
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored target mart after it was brought up to date with the re-delivered files."""
-    exports, lake = Exports(spark, folder), Lake.scratch(spark)
-    silver.store_standardized(lake, exports.raw_tables(), ["entity_result", "entity_target"])
-    silver.integrate_levels(lake, ["entity_integrated"])
-    gold.publish_mart(lake, gold.TARGET_VS_RESULT, lake.silver_tables(), exports.areas())
-    redelivery.land_result_files(lake, exports.result_files())
+    exports, lake, mart = Exports(spark, folder), Lake.scratch(spark), gold.TARGET_VS_RESULT
+
+    def first_build() -> None:
+        store_silver(lake, folder, *mart.inputs)
+        gold.publish_mart(lake, mart, lake.silver_tables(), exports.areas())
+
+    together(spark, first_build, lambda: redelivery.land_result_files(lake, exports.result_files()))
     redelivery.upsert_redeliveries(lake)
     redelivery.refresh_target_mart(lake, exports.areas())
-    return gold.TARGET_VS_RESULT.table(lake).read()
+    return mart.table(lake).read()

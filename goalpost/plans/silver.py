@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.operators.integrate import integrate, integration_counts
+from goalpost.operators.joins import broadcast_if_small
 from goalpost.operators.ordering import sort_by_key
 from goalpost.operators.rows import (
     complete_cases,
@@ -153,4 +154,4 @@ def register_views(silver: Mapping[str, DataFrame], areas: DataFrame) -> None:
     """Let ``spark.sql`` use the seven silver tables by name, and the dimension as ``area_dim``."""
     for name in SILVER_TABLES:
         silver[name].createOrReplaceTempView(name)
-    areas.createOrReplaceTempView("area_dim")
+    broadcast_if_small(areas).createOrReplaceTempView("area_dim")

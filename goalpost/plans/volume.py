@@ -17,7 +17,7 @@ _KILOBYTE = 1024
 def layer_volume(lake: Lake, layers: Sequence[str] = LAYERS) -> DataFrame:
     """Per layer that exists: its Parquet files at any depth and their kilobytes."""
     sizes = {
-        layer: _parquet_sizes(lake.spark, lake.path(layer, "*"))
+        layer: _parquet_sizes(lake.spark, lake.path(layer))
         for layer in layers
         if files.exists(lake.spark, lake.path(layer, "*"))
     }
@@ -81,10 +81,10 @@ def compression_report(
     )
 
 
-def _parquet_sizes(spark: SparkSession, tables: str) -> DataFrame:
-    """Spark's listing skips folders that start with '_', so revisions are named separately."""
-    revisions = f"{tables}/_revisions/*"
-    paths = [tables, revisions] if files.exists(spark, revisions) else [tables]
+def _parquet_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's listing skips folders that start with '_', so a layer's revisions are named too."""
+    revisions = f"{folder}/*/_revisions/*"
+    paths = [folder, revisions] if files.exists(spark, revisions) else [folder]
     return _file_sizes(spark, paths, "*.parquet")
 
 

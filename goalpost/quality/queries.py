@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalpost.operators.rows import stack_labelled
 from goalpost.operators.standardize import unmapped_codes
-from goalpost.plans.queries import silver_of
-from goalpost.plans.silver import integrate_levels, store_standardized
+from goalpost.plans.from_exports import lake_with_silver, silver_of
 from goalpost.quality import profiles, reconciliation, report, suite
 from goalpost.quality.checks import Check
 from goalpost.quality.offenders import find_offenders
 from goalpost.sources.exports import Exports
-from goalpost.sources.lake import Lake
-from goalpost.vocabulary import INTEGRATED, SOURCES, TARGET
+from goalpost.sources.reports import log_report
+from goalpost.sources.scratch import materialize
+from goalpost.vocabulary import INTEGRATED, SILVER_TABLES, SOURCES, TARGET
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver and run the whole suite on it: one numbered row per check."""
-    lake = Lake.scratch(spark)
-    store_standardized(lake, Exports(spark, folder).raw_tables())
-    integrate_levels(lake)
+    lake = lake_with_silver(spark, folder, *SILVER_TABLES)
     report.check_silver(lake, suite.default_suite())
     return lake.report(report.REPORT_TABLE).read()
 
@@ -61,7 +59,8 @@ def quality_invariants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, folder: str, checks: Sequence[Check]) -> DataFrame:
-    outcomes = report.quality_report(silver_of(spark, folder), checks)
+    outcomes = materialize(report.quality_report(silver_of(spark, folder), checks))
+    log_report("details", outcomes.select("test", "detail"))
     return outcomes.select("test", "severity", "passed", "observed")
 
 

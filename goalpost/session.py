@@ -34,10 +34,16 @@ def get_session(local_cores: int | None = None, **overrides: str) -> SparkSessio
     return builder.config(map=overrides).getOrCreate()
 
 
+def spread_width(spark: SparkSession) -> int:
+    """Into how many pieces a hot key is worth cutting: a few for each task of a shuffle."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]
 ) -> dict[Item, Outcome]:
-    """Submit ``job`` for all items at once, so that small tables do not queue behind large ones.
+    """Submit ``job`` for all items at once, so that their planning and their tasks overlap.
 
     Every job runs to its end; the first failure, in the order of ``items``, is then raised.
     """
@@ -47,6 +53,11 @@ def side_by_side(
     return {item: future.result() for item, future in zip(items, running)}
 
 
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run different jobs ``side_by_side``."""
+    side_by_side(spark, lambda job: job(), jobs)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -16,7 +16,8 @@ class Topic:
     """An event topic whose lines come as ``line_offset``, ``appended_at`` and ``payload``.
 
     A 'parquet' topic stores those three columns, as a broker's export would. A 'text' topic
-    holds plain JSON-lines files: a line has no offset there, and the time is its file's.
+    holds plain JSON-lines files. Its lines have their file's time and no offset yet; instead
+    ``_block`` tells which part of which file they are in, so that the consumer can number them.
     Spark reads each file once, so producers add files and never append to one.
     """
 
@@ -72,4 +73,7 @@ def _as_lines(text: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("line_offset"),
         F.col("_metadata.file_modification_time").alias("appended_at"),
         F.col("value").alias("payload"),
+        F.struct(
+            "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"
+        ).alias("_block"),
     )

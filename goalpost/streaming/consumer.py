@@ -4,11 +4,14 @@ import json
 import logging
 import time
 from dataclasses import asdict, dataclass
+from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.functions.cells import strip
+from goalpost.operators.ordering import number_blocks
 from goalpost.operators.rows import union_all
 from goalpost.sources import files
 from goalpost.sources.batch_log import BatchLog
@@ -78,7 +81,7 @@ def quarantined_events(lake: Lake) -> BatchLog:
 
 
 def as_updates(events: DataFrame) -> DataFrame:
-    """Landed events in the shape that the update jobs take. Their topic must have offsets."""
+    """The landed events of one run, in the shape that the update jobs take."""
     timed = events.withColumn("published_at", F.try_to_timestamp("published_at"))
     return timed.selectExpr(
         "line_offset AS arrival_no", *EVENT_FIELDS.values(), "_ingested_at AS arrived_at"
@@ -92,11 +95,13 @@ def consume(
     idle_seconds: float | None = IDLE_SECONDS,
     replay: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
+    stop: Event | None = None,
 ) -> Tally:
     """Consume the lines that were not read yet, and return what this call did with them.
 
     It stops when no line has come for ``idle_seconds``, also if the topic never appears; 0 means
-    never, and None as soon as it has caught up. ``batch_size`` limits the events per written file.
+    never, and None as soon as it has caught up. Setting ``stop`` makes it write what remains and
+    return. ``batch_size`` limits the events per written file.
 
     A *run* is one pass over the topic, over any number of restarts. ``replay`` abandons the saved
     position and begins the next run at the first line. Earlier output stays, marked with its run.
@@ -104,16 +109,17 @@ def consume(
     latest = _Run.all(lake)[-1:]
     run = latest[0] if latest and not replay else _Run.begin(lake)
     before = run.tally()
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            run.store(batch, batch_no, batch_size)
-
-    if _appears(topic, idle_seconds):
+    if _appears(topic, idle_seconds, stop or Event()):
+        lines = topic.stream(files_per_batch)
         fields = {**decoded_fields(), "_ingested_at": F.current_timestamp()}
-        lines = validate_lines(topic.stream(files_per_batch)).withColumns(fields)
-        judged = lines.select("line_offset", "payload", "outcome", *fields)
-        run_stream(judged, store, f"{run.folder}/position", idle_seconds)
+        judged = validate_lines(lines).withColumns(fields)
+        run_stream(
+            judged.select(*lines.columns, "outcome", *fields),
+            partial(run.store, batch_size=batch_size),
+            f"{run.folder}/position",
+            idle_seconds,
+            stop,
+        )
     tally = run.tally().plus(before, sign=-1)
     log.info("%s", tally)
     return tally
@@ -138,13 +144,13 @@ def stored_outcomes(lake: Lake) -> DataFrame:
     )
 
 
-def _appears(topic: Topic, idle_seconds: float | None) -> bool:
+def _appears(topic: Topic, idle_seconds: float | None, stop: Event) -> bool:
     waiting_since = time.monotonic()
     while not topic.exists():
-        if idle_seconds is None or 0 < idle_seconds <= time.monotonic() - waiting_since:
+        is_overdue = idle_seconds is None or 0 < idle_seconds <= time.monotonic() - waiting_since
+        if is_overdue or stop.wait(POLL_SECONDS):
             log.warning("there is no topic at %s", topic.path)
             return False
-        time.sleep(POLL_SECONDS)
     return True
 
 
@@ -180,6 +186,14 @@ class _Run:
         """Write a micro-batch to both sinks, and only then count it as done."""
         if files.exists(self.lake.spark, self._tally_path(batch_no + 1)):
             return
+        so_far = self.tally()
+        with cached(lines.withColumn("_row", F.monotonically_increasing_id())) as lines:
+            if "_block" in lines.columns:
+                lines = number_blocks(lines, "line_offset", first=so_far.lines_read + 1)
+            written = self._write(lines, batch_no, batch_size)
+        self._save(so_far.plus(written), batches_done=batch_no + 1)
+
+    def _write(self, lines: DataFrame, batch_no: int, batch_size: int) -> Tally:
         is_accepted = F.col("outcome") == ACCEPTED
         counts = lines.agg(
             F.count("*").alias("lines_read"),
@@ -209,8 +223,7 @@ class _Run:
                 F.expr(run),
             )
             quarantined_events(self.lake).append(rejects, self.number, batch_no)
-        batch = Tally(self.number, batches=int(counts.accepted > 0), **counts.asDict())
-        self._save(self.tally().plus(batch), batches_done=batch_no + 1)
+        return Tally(self.number, batches=int(counts.accepted > 0), **counts.asDict())
 
     def _save(self, tally: Tally, batches_done: int) -> None:
         text = json.dumps(asdict(tally))

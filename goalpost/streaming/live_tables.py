@@ -19,7 +19,7 @@ from goalpost.sources.batch_log import BatchLog
 from goalpost.sources.reports import empty_frame
 from goalpost.sources.scratch import materialize
 from goalpost.sources.table import Table
-from goalpost.streaming.runner import maintain, run_stream
+from goalpost.streaming.runner import STATE_ON_DISK, maintain, run_stream
 from goalpost.vocabulary import MUNICIPAL, SERIES_KEY
 
 JUMP_LIMIT = 15.0
@@ -51,7 +51,8 @@ def deduplicate(updates: DataFrame, path: str, idle_seconds: float | None = None
         .select("event_id", "first.*")
     )
     events = BatchLog(updates.sparkSession, path, first_copies.schema)
-    run_stream(first_copies, events.append, f"{path}/_checkpoint", idle_seconds)
+    checkpoint = f"{path}/_checkpoint"
+    run_stream(first_copies, events.append, checkpoint, idle_seconds, settings=STATE_ON_DISK)
     return events.read()
 
 

@@ -5,8 +5,7 @@ Each reads its table as a stream to the end, into a new scratch folder, and retu
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalpost.plans.queries import silver_of
-from goalpost.plans.silver import store_standardized
+from goalpost.plans.from_exports import lake_with_silver, silver_of
 from goalpost.sources.exports import Exports
 from goalpost.sources.lake import Lake
 from goalpost.sources.scratch import scratch_folder
@@ -46,8 +45,7 @@ def _consumed(spark: SparkSession, folder: str) -> Lake:
 
 def publish_baseline_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the complete 2024 municipal results from stored silver, and read the topic back."""
-    lake = Lake.scratch(spark)
-    store_standardized(lake, Exports(spark, folder).raw_tables(), ["entity_result"])
+    lake = lake_with_silver(spark, folder, "entity_result")
     topic = Topic(spark, lake.path("topic"))
     producer.publish_baseline(lake, topic.path)
     events = validation.parse_lines(topic.read()).withColumns(validation.decoded_fields())

@@ -1,8 +1,9 @@
 """Running a stream until its source is exhausted or has fallen idle."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +15,8 @@ POLL_SECONDS = 0.5
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Unless the session says otherwise, state lives on disk and only its changes are uploaded.
-_STATE_SETTINGS = {
+# Settings for a stream with much state: keep it off the heap and upload only its changes.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,27 +24,36 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark would list an idle source a hundred times a second.
+_CALM_POLLING = {"spark.sql.streaming.pollingDelay": f"{POLL_SECONDS * 1000:.0f}ms"}
+
 
 def run_stream(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, idle_seconds: float | None = None
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    idle_seconds: float | None = None,
+    stop: Event | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass each micro-batch's new or changed rows to ``handle``, resuming from ``checkpoint``.
 
-    By default the stream stops when it has read what its source holds now. With
-    ``idle_seconds`` it follows the source until nothing has come for that long, or for ever if 0.
+    By default the stream ends when it has read what its source holds now. With ``idle_seconds``
+    it follows the source until nothing has come for that long (0: never) or ``stop`` is set.
     The position is saved after ``handle`` returns, so after a crash the last batch comes again
-    under the same number, and ``handle`` must allow for that.
+    under the same number, and ``handle`` must allow for that. ``settings`` apply to this stream
+    unless the session has its own.
     """
 
     def start(**trigger) -> StreamingQuery:
         writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        with _defaults(stream.sparkSession, {**_CALM_POLLING, **(settings or {})}):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     if idle_seconds is not None:
-        query = start(processingTime=f"{POLL_SECONDS} seconds")
+        query = start(processingTime="0 seconds")
         try:
-            _wait_until_idle(query, idle_seconds)
+            _wait_until_idle(query, idle_seconds, stop or Event())
         finally:
             query.stop()
     # This also completes a batch that began just as the idle query was stopped.
@@ -84,14 +94,18 @@ def maintain_by_key(
     return maintain(table.ensure(aggregate.schema), aggregate, revise, idle_seconds)
 
 
-def _wait_until_idle(query: StreamingQuery, idle_seconds: float) -> None:
+def _wait_until_idle(query: StreamingQuery, idle_seconds: float, stop: Event) -> None:
     position, quiet_since = None, time.monotonic()
     while not query.awaitTermination(POLL_SECONDS / 5):
         progress = query.lastProgress
         reached = progress and [source.endOffset for source in progress.sources]
-        if not progress or reached != position or query.status["isDataAvailable"]:
+        has_advanced = reached != position
+        is_busy = not progress or query.status["isDataAvailable"]
+        if stop.is_set() and (has_advanced or not is_busy):
+            return
+        if has_advanced or is_busy:
             position, quiet_since = reached, time.monotonic()
-        elif idle_seconds and time.monotonic() - quiet_since >= idle_seconds:
+        elif 0 < idle_seconds <= time.monotonic() - quiet_since:
             return
 
 

@@ -72,5 +72,15 @@ def test_a_missing_source_is_skipped_and_sizes_match_the_files(lake, tmp_path):
     assert_same_rows(volume.layer_inventory(lake), [("bronze", 1, 1, 1, round(size / 1024, 1))])
 
 
+def test_an_empty_or_if_asked_an_incomplete_delivery_is_an_error(lake, tmp_path):
+    sources = {name: str(tmp_path / f"{name}.csv") for name in ("gone", "here")}
+    with pytest.raises(FileNotFoundError, match="gone.csv, .*here.csv"):
+        bronze.ingest_sources(lake, sources)
+    (tmp_path / "here.csv").write_text("ano\n2024\n")
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        bronze.ingest_sources(lake, sources, require_all=True)
+    assert not lake.bronze("here").exists()
+
+
 def test_an_empty_lake_has_no_layers(lake):
     assert volume.layer_inventory(lake).count() == 0

@@ -10,6 +10,7 @@ def test_every_job_runs_and_the_gate_sets_the_exit_code(spark, lake, tmp_path, c
         return capsys.readouterr().out.replace(" ", "")
 
     monkeypatch.setattr("goalpost.cli.get_session", lambda cores: spark)
+    monkeypatch.setattr("logging.basicConfig", lambda **options: None)
     delivery, late, topic = tmp_path / "delivery", tmp_path / "late", tmp_path / "topic"
     clean_delivery.write(delivery)
     (delivery / "area_target.csv").rename(delivery / "states.csv")
@@ -27,6 +28,6 @@ def test_every_job_runs_and_the_gate_sets_the_exit_code(spark, lake, tmp_path, c
     assert "|gold|" in run("volume")
 
     run("publish", topic)
-    assert "|1|4|0|4|0|NULL|1|" in run("consume", topic, "--idle-seconds", 0.1)
+    assert "|1|4|0|4|0|4|1|" in run("consume", topic, "--idle-seconds", 0.1)
     assert "recovered" in run("recover")
     assert "batch=" in run("compact")

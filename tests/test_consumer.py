@@ -2,6 +2,7 @@
 
 import json
 import threading
+import time
 import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -63,20 +64,30 @@ def test_a_line_gets_the_first_reason_that_applies(spark):
 
 def test_a_restart_reads_only_new_lines_and_a_replay_reads_all(topic, lake):
     send(topic, *[GOOD] * 5, "", " { ")
-    assert consume(topic, lake, batch_size=2, idle_seconds=None) == Tally(1, 7, 1, 5, 1, None, 1)
+    assert consume(topic, lake, batch_size=2, idle_seconds=None) == Tally(1, 7, 1, 5, 1, 7, 1)
     assert len(data_files(consumer.landed_events(lake).path)) == 3
     (reject_file,) = Path(consumer.quarantined_events(lake).path).rglob("*.json")
     reject = json.loads(reject_file.read_text())
     assert (reject["reason"], reject["content"]) == ("invalid_json", "{") and reject["received_at"]
 
     send(topic, "5")
-    assert consume(topic, lake, idle_seconds=None) == Tally(1, lines_read=1, rejected=1)
-    assert consume(topic, lake, idle_seconds=None) == Tally(1)
+    assert consume(topic, lake, idle_seconds=None) == Tally(1, 1, rejected=1, last_offset=8)
+    assert consume(topic, lake, idle_seconds=None) == Tally(1, last_offset=8)
     assert stored_rows(lake) == (5, 2)
 
     consume(topic, lake, idle_seconds=None, replay=True, files_per_batch=1)
     assert stored_rows(lake) == (10, 4)
-    assert rows_of(consumer.stream_counts(lake)) == [(run, 8, 1, 5, 2, None, 1) for run in (1, 2)]
+    assert rows_of(consumer.stream_counts(lake)) == [(run, 8, 1, 5, 2, 8, 1) for run in (1, 2)]
+
+
+def test_text_lines_are_numbered_through_files_and_their_splits(topic, lake, configure):
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    for first in (1, 101, 201):
+        send(topic, *[event_line(evento_id=str(n)) for n in range(first, first + 100)])
+        time.sleep(0.02)
+    consume(topic, lake, idle_seconds=None, files_per_batch=2)
+    landed = consumer.landed_events(lake).read().select("line_offset", "event_id")
+    assert_same_rows(landed, [(number, str(number)) for number in range(1, 301)])
 
 
 def test_a_batch_redone_after_a_crash_adds_no_duplicates(topic, lake, monkeypatch):
@@ -92,7 +103,7 @@ def test_a_batch_redone_after_a_crash_adds_no_duplicates(topic, lake, monkeypatc
         consume(topic, lake, idle_seconds=None)
     assert stored_rows(lake) == (2, 1)
     send(topic, GOOD)
-    assert consume(topic, lake, idle_seconds=None) == Tally(1, 4, 0, 3, 1, None, 2)
+    assert consume(topic, lake, idle_seconds=None) == Tally(1, 4, 0, 3, 1, 4, 2)
     assert stored_rows(lake) == (3, 1)
 
 
@@ -105,7 +116,15 @@ def test_the_consumer_waits_for_a_topic_follows_it_and_stops_when_idle(topic, la
     assert consume(topic, lake, idle_seconds=0.1) == Tally(1)
     monkeypatch.setattr(BatchLog, "append", send_more_once)
     threading.Timer(0.5, send, [topic, GOOD]).start()
-    assert consume(topic, lake, idle_seconds=3) == Tally(1, lines_read=3, accepted=3, batches=2)
+    assert consume(topic, lake, idle_seconds=3) == Tally(1, 3, accepted=3, last_offset=3, batches=2)
+
+
+def test_a_consumer_that_is_told_to_stop_first_writes_what_remains(topic, lake):
+    stop = threading.Event()
+    stop.set()
+    assert consume(topic, lake, idle_seconds=0, stop=stop) == Tally(1)
+    send(topic, GOOD)
+    assert consume(topic, lake, idle_seconds=0, stop=stop).accepted == 1
 
 
 def test_recovery_releases_repaired_events_and_leaves_the_quarantine_alone(topic, lake, areas):

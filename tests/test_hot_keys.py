@@ -1,16 +1,26 @@
 """Joins, windows and sorts give the plain result, and stay spread out when one key is hot."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from goalpost import duckdb_sql
+from goalpost.analysis.attainment import export_worklist
 from goalpost.analysis.queries import entity_rankings, rate_spread_by_area
 from goalpost.operators import joins, series
 from goalpost.operators.ordering import number_rows, sort_by_key
+from goalpost.plans.from_exports import silver_of
 from goalpost.streaming.queries import stream_rate_jump_alerts
 from goalpost.updates.queries import indicator_history, revision_vs_measurement, update_lateness
-from tests.support import assert_matches_sql, assert_same_rows, largest_share, plan_of, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    largest_share,
+    plan_of,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -97,11 +107,18 @@ def test_sliced_series_equal_plain_windows(spark, as_if_large, hot_key):
 )
 def test_queries_do_not_change_when_their_series_are_sliced(spark, awkward, monkeypatch, query):
     monkeypatch.setattr(series, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(series, "_SLICES_PER_TASK", 50)
+    monkeypatch.setattr(series, "spread_width", lambda spark: 200)
     result = query(spark, awkward)
     assert_matches_sql(result, duckdb_sql.statement(query.__name__), awkward)
 
 
+def test_the_worklist_files_follow_the_line_numbers(spark, awkward, lake, as_if_large):
+    integrated, export = silver_of(spark, awkward)["entity_integrated"], lake.report("worklist")
+    export_worklist(integrated, export)
+    parts = [pq.read_table(path)["line_no"].to_pylist() for path in data_files(export.path)]
+    assert len(parts) > 4 and sum(parts, []) == list(range(1, integrated.count() + 1))
+
+
 def test_a_third_of_all_rows_may_be_copies_and_still_sort_in_many_tasks(spark, as_if_large):
     rows = keyed(spark, "7", "no").select("key")
     assert largest_share(sort_by_key(rows, ["key"])) < 0.2

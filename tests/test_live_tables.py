@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from goalpost import duckdb_sql
-from goalpost.plans.queries import silver_of
+from goalpost.plans.from_exports import silver_of
 from goalpost.sources.batch_log import BatchLog
 from goalpost.sources.exports import Exports
 from goalpost.sources.table import Table

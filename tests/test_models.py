@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from goalpost.analysis.attainment import yearly_gaps
 from goalpost.analysis.progress import yearly_rates
 from goalpost.models import forecast, peers, profiles, queries, risk, year_effects
-from goalpost.plans.queries import silver_of
+from goalpost.plans.from_exports import silver_of
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
 RATE_SCHEMA = "entity_id string, year bigint, rate double"
