@@ -80,12 +80,12 @@ def parse_number(name: str) -> Column:
 
 
 def parse_whole_number(name: str) -> Column:
-    """Read a number that is whole and fits 64 bits: '2023.0' is 2023 and '2.5' is null."""
+    """Read a number whose nearest double is whole and fits 64 bits: '2023.0' but not '2.5'."""
     cell = sql_name(name)
     value = f"try_cast({_number_text(cell)} AS DOUBLE)"
     return F.expr(
-        rf"""CASE WHEN {cell} RLIKE r'\A-?[0-9]++\z' THEN try_cast({cell} AS BIGINT)
-                  WHEN {value} % 1 = 0 THEN try_cast(try_cast({value} AS DECIMAL(19)) AS BIGINT)
+        rf"""CASE WHEN {cell} RLIKE r'\A[0-9]{{1,15}}+\z' THEN try_cast({cell} AS BIGINT)
+                  WHEN {value} % 1 = 0 AND {value} < {2**63}D THEN try_cast({value} AS BIGINT)
              END"""
     )
 

@@ -18,7 +18,8 @@ def integrate(result: DataFrame, target: DataFrame, level: Level) -> DataFrame:
     without one stays, flagged. Null keys match each other and repeated keys multiply: both
     are defects for the quality checks to report, not for the join to hide.
     """
-    key = level.target.key
+    # Both sides are of one segment. The place leads, as a sort compares the first key fastest.
+    key = [level.place, "year"]
     carried = [name for name in _CARRIED if name in target.columns]
     joined = left_join_flagged(
         filter_slice(result, segment_code=level.segment),

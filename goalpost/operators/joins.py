@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.functions.numbers import clamp
-from goalpost.operators.rows import row_salt, stack_labelled
+from goalpost.operators.rows import all_filled, row_salt, stack_labelled
 from goalpost.session import spread_width
 from goalpost.sources.scratch import pin
 from goalpost.vocabulary import AREA_CODE_WIDTH, UNKNOWN
@@ -90,8 +90,7 @@ def _hot_keys(
     )
     if not null_safe:
         # Right rows with a null key match nothing, so left rows need no copies to meet them.
-        filled = " AND ".join(f"{name} IS NOT NULL" for name in on)
-        sampled = sampled.where(f"_side = 'left' OR ({filled})")
+        sampled = sampled.where((F.col("_side") == "left") | all_filled(*on))
 
     def salts(side: str) -> Column:
         needed = F.ceil(F.count_if(F.col("_side") == side) / (fraction * rows_per_salt))

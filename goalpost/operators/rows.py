@@ -24,7 +24,12 @@ def is_one_of(name: str, values: Sequence) -> Column:
 
 def complete_cases(df: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows in which all the columns are filled; unlike ``dropna`` it reaches the scan."""
-    return df.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    return df.where(all_filled(*columns))
+
+
+def all_filled(*columns: str) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

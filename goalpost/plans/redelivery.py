@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from goalpost.operators.csv_records import split_records
 from goalpost.operators.integrate import integrate
-from goalpost.operators.joins import left_join_flagged
+from goalpost.operators.joins import balanced_join, left_join_flagged
 from goalpost.operators.marts import target_vs_result
 from goalpost.operators.rows import filter_slice, last_per_key, union_all
 from goalpost.operators.standardize import standardize_table
 from goalpost.operators.upsert import partition_values
 from goalpost.plans.bronze import adaptive_partition_write, read_bronze
 from goalpost.plans.gold import TARGET_VS_RESULT
+from goalpost.session import side_by_side
 from goalpost.sources.csv_files import null_missing_cells
 from goalpost.sources.lake import Lake
 from goalpost.sources.scratch import materialize
-from goalpost.vocabulary import ENTITY_LEVEL, ENTITY_RESULT, LEVEL_COLUMNS, UNKNOWN_SEGMENT
+from goalpost.vocabulary import (
+    ENTITY_LEVEL,
+    ENTITY_RESULT,
+    ENTITY_TARGET,
+    LEVEL_COLUMNS,
+    UNKNOWN_SEGMENT,
+    TableSpec,
+)
 
 # The columns that a re-delivered file may have; 'observacao' is a free remark.
 FILE_COLUMNS = (
@@ -36,8 +44,8 @@ OVERLONG = "overlong_records"
 SET_ASIDE = "unkeyed_records"
 CHANGES = "result_changes"
 
-_KEY = list(ENTITY_RESULT.key)
-_PLACE_YEAR = ["year", "entity_id"]
+_PLACE_YEAR = ["entity_id", "year"]
+_KEY = [*_PLACE_YEAR, "grade", "segment_code"]
 
 
 def land_result_files(lake: Lake, files: DataFrame) -> DataFrame:
@@ -63,56 +71,52 @@ def upsert_redeliveries(lake: Lake) -> DataFrame:
     """Merge the landed re-deliveries into the stored entity results; the latest record wins.
 
     Only the years they touch are rewritten, in one atomic revision. Records without a usable
-    key go to the quarantine. Returns the winning records, each with its ``action``: 'inserted',
-    'confirmed' or 'updated'. They are also stored, for ``refresh_target_mart``.
+    key go to the quarantine. Returns each changed key with its ``delivery_file`` and ``action``:
+    'inserted', 'confirmed' or 'updated'. That list is also stored, for ``refresh_target_mart``.
     """
     records = standardize_table(read_bronze(lake.bronze(REDELIVERED)), ENTITY_RESULT)
     reason = F.coalesce(
-        *[F.when(F.isnull(name), f"null_{name}") for name in _KEY],
+        *[F.when(F.isnull(name), f"null_{name}") for name in ENTITY_RESULT.key],
         F.when(F.col("segment_code") == UNKNOWN_SEGMENT, "unknown_segment"),
     )
     unusable = records.withColumn("reason", reason).where("reason IS NOT NULL")
     lake.quarantine(SET_ASIDE).overwrite(unusable)
+    precedence = ["delivered_at", "_source_file", "record_no"]
+    winners = materialize(last_per_key(records.where(reason.isNull()), _KEY, precedence))
 
-    usable = records.where(reason.isNull())
     table = lake.silver(ENTITY_RESULT.name)
-    stored = filter_slice(table.read(), year=partition_values(usable, "year"))
-    winners = last_per_key(usable, _KEY, ["delivered_at", "_source_file", "record_no"])
-    lake.report(CHANGES).overwrite(_with_action(winners, stored))
-    changes = lake.report(CHANGES).read()
-
-    merged = union_all([_without_keys(stored, changes.select(*_KEY)), changes])
-    table.revise(merged.to(stored.schema).sortWithinPartitions(*_KEY))
-    return changes
-
-
-def _with_action(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """Compare each winner with the stored rows of its key, which are first reduced to one."""
-    figures = ("observed_rate", "mean_score")
-    # Infinity stands in for null: typing never yields it, and it lets min and max see the nulls.
-    known = {name: F.coalesce(name, F.lit(float("inf"))) for name in figures}
-    before = stored.groupBy(*_KEY).agg(
-        *[F.min(value).alias(f"_min_{name}") for name, value in known.items()],
-        *[F.max(value).alias(f"_max_{name}") for name, value in known.items()],
+    stored = filter_slice(table.read(), year=partition_values(winners, "year"))
+    lake.report(CHANGES).overwrite(_actions(winners, stored))
+    merged = union_all([_without_keys(stored, winners.select(*_KEY)), winners])
+    in_key_order = ["year", *map(F.asc_nulls_last, _KEY)]
+    table.revise(merged.to(stored.schema).sortWithinPartitions(*in_key_order))
+    return lake.report(CHANGES).read()
+
+
+def _actions(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per key of a winning record: what it does to the stored rows, and from which file."""
+    figures = F.struct("observed_rate", "mean_score")
+    agreement = (
+        balanced_join(
+            stored.select(*_KEY, figures.alias("stored")),
+            winners.select(*_KEY, figures.alias("delivered")),
+            _KEY,
+        )
+        .groupBy(*_KEY)
+        .agg(F.expr("bool_and(stored = delivered) AS agrees"))
     )
-    delivered = F.array(*known.values())
-    lowest, highest = (F.array(*[f"_{end}_{name}" for name in figures]) for end in ("min", "max"))
-    action = (
-        F.when(F.isnull(lowest[0]), "inserted")
-        .when((lowest == delivered) & (highest == delivered), "confirmed")
-        .otherwise("updated")
+    return winners.join(agreement, _KEY, "left").selectExpr(
+        *_KEY,
+        "IF(agrees IS NULL, 'inserted', IF(agrees, 'confirmed', 'updated')) AS action",
+        "_source_file AS delivery_file",
     )
-    return winners.join(before, _KEY, "left").select(*winners.columns, action.alias("action"))
 
 
 def merged_results(lake: Lake) -> DataFrame:
     """The stored entity results, with what the last upsert did to each row and from which file."""
-    changes = lake.report(CHANGES).read()
-    outcome = changes.select(*_KEY, "action", F.col("_source_file").alias("delivery_file"))
-    marked = left_join_flagged(lake.silver(ENTITY_RESULT.name).read(), outcome, _KEY, "_changed")
-    return marked.fillna("kept", "action").select(
-        *_KEY, "observed_rate", "mean_score", *LEVEL_COLUMNS, "action", "delivery_file"
-    )
+    stored, changes = lake.silver(ENTITY_RESULT.name).read(), lake.report(CHANGES).read()
+    results = stored.select(*ENTITY_RESULT.key, "observed_rate", "mean_score", *LEVEL_COLUMNS)
+    return balanced_join(results, changes, _KEY, "left").fillna("kept", "action")
 
 
 def unused_records(lake: Lake) -> DataFrame:
@@ -125,25 +129,23 @@ def unused_records(lake: Lake) -> DataFrame:
 def refresh_target_mart(lake: Lake, areas: DataFrame) -> None:
     """Recompute the target mart for the years and entities of the last upsert only.
 
-    The result equals a full rebuild, and the files of other years are not touched.
+    The result equals a full rebuild, and the files of other years are not touched. The new files
+    replace the old ones only once all are written; should that last step fail, rebuild the marts.
     """
     changes = filter_slice(lake.report(CHANGES).read(), segment_code=ENTITY_LEVEL.segment)
     changed = materialize(changes.select(*_PLACE_YEAR).distinct())
     years = partition_values(changed, "year")
-    silver = lake.silver_tables()
-    result, target = (
-        _with_keys(filter_slice(silver[spec.name], year=years), changed)
-        for spec in (ENTITY_LEVEL.result, ENTITY_LEVEL.target)
-    )
+
+    def changed_rows(spec: TableSpec) -> DataFrame:
+        in_years = filter_slice(lake.silver(spec.name).read(), year=years)
+        return materialize(balanced_join(in_years, changed, _PLACE_YEAR))
+
+    result, target = side_by_side(lake.spark, changed_rows, [ENTITY_RESULT, ENTITY_TARGET]).values()
     recomputed = target_vs_result(integrate(result, target, ENTITY_LEVEL), areas)
     table = TARGET_VS_RESULT.table(lake)
     untouched = _without_keys(filter_slice(table.read(), year=years), changed)
     table.overwrite_partitions(TARGET_VS_RESULT.arrange(untouched.unionByName(recomputed)))
 
 
-def _with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
-    return left_join_flagged(df, keys, keys.columns, "_listed").where("_listed").drop("_listed")
-
-
 def _without_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     return left_join_flagged(df, keys, keys.columns, "_listed").where("NOT _listed").drop("_listed")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.functions.cells import is_entity_id
-from goalpost.operators.rows import place_of, stack_labelled
+from goalpost.operators.rows import all_filled, place_of, stack_labelled
 from goalpost.quality.reconciliation import pool_is_coherent, rates_by_segment
 from goalpost.vocabulary import (
     ENTITY_RESULT,
@@ -54,7 +54,7 @@ def _evidence(spec: TableSpec) -> list[Column]:
     """A flag for each row rule that holds in the table, and the rate that the pool rule tests."""
     columns = {}
     if spec.required:
-        columns["null_required"] = F.expr(" OR ".join(f"{name} IS NULL" for name in spec.required))
+        columns["null_required"] = ~all_filled(*spec.required)
     if spec.role == RESULT:
         in_range = F.col("observed_rate").between(*RATE_RANGE)
         columns["out_of_range"] = ~in_range | ~F.col("mean_score").between(*SCORE_RANGE)

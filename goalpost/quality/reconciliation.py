@@ -15,13 +15,13 @@ POOL_TOLERANCE = 0.01
 RATE_TOLERANCE = 0.06
 CALIBRATION_TOLERANCES = (0.01, RATE_TOLERANCE, 1, 10)
 
-_PAIR_KEY = ["year", "entity_id"]
+_PAIR_KEY = ["entity_id", "year"]
 
 
 def pivot_segments(result: DataFrame) -> DataFrame:
     """Per year and entity: the mean rate of each segment, and whether the pool is ``coherent``."""
     rated = complete_cases(result, *_PAIR_KEY, "observed_rate")
-    rates = rated.groupBy(*_PAIR_KEY).agg(*rates_by_segment("observed_rate"))
+    rates = rated.groupBy("year", "entity_id").agg(*rates_by_segment("observed_rate"))
     return rates.withColumn("coherent", pool_is_coherent())
 
 
@@ -43,7 +43,8 @@ def pool_is_coherent(tolerance: float = POOL_TOLERANCE) -> Column:
 
 def pair_for_reconciliation(target: DataFrame, result: DataFrame) -> DataFrame:
     """Every target row beside each municipal result of its year and entity."""
-    stated = target.selectExpr(*_PAIR_KEY, "segment_code AS target_segment", "reference_rate")
+    segment = F.col("segment_code").alias("target_segment")
+    stated = target.select("year", "entity_id", segment, "reference_rate")
     measured = filter_slice(result, segment_code=MUNICIPAL).select(*_PAIR_KEY, "observed_rate")
     return balanced_join(measured, stated, _PAIR_KEY).select(*stated.columns, "observed_rate")
 

@@ -68,13 +68,13 @@ def track_sessions(updates: DataFrame, path: str, idle_seconds: float | None = N
         "rate AS min_rate",
         "rate AS max_rate",
     )
-    month = clock.utc_month("session_end").alias("month")
+    month = clock.month_number("session_end").alias("month")
     table = Table(updates.sparkSession, path, partition_by="month")
     table.ensure(single_updates.select("*", month).schema)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         reach = F.timestamp_micros(F.unix_micros(F.min("session_start")) - SESSION_PAUSE)
-        first_month = batch.agg(clock.utc_month(reach)).first()[0]
+        first_month = batch.agg(clock.month_number(reach)).first()[0]
         reachable = table.read().where(F.col("month") >= F.lit(first_month))
         sessions = merge_sessions(reachable.drop("month").unionByName(batch))
         emptied = partition_values(reachable, "month")

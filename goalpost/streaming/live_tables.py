@@ -12,7 +12,13 @@ from goalpost.analysis.attainment import own_year_targets
 from goalpost.functions.scoring import performance_band
 from goalpost.operators.integrate import judge
 from goalpost.operators.joins import enrich_by_prefix
-from goalpost.operators.rows import complete_cases, filter_slice, last_per_key, union_all
+from goalpost.operators.rows import (
+    all_filled,
+    complete_cases,
+    filter_slice,
+    last_per_key,
+    union_all,
+)
 from goalpost.operators.series import OrderedSeries, last_before
 from goalpost.operators.upsert import upsert
 from goalpost.sources.batch_log import BatchLog
@@ -66,7 +72,7 @@ def upsert_results(
     """
     spark = updates.sparkSession
     key = ["year", "entity_id", "segment_code"]
-    usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*key, "published_at")))
+    usable = all_filled(*key, "published_at")
 
     def as_results(rows: DataFrame) -> DataFrame:
         source = F.lit("stream").alias("source")
@@ -85,8 +91,8 @@ def upsert_results(
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         set_aside.append(batch.where(~usable), batch_no)
-        newest = last_per_key(as_results(batch.where(usable)), key, _NEWEST)
-        upsert(table, newest, key, _NEWEST, batch_no)
+        newest = last_per_key(as_results(batch.where(usable)), SERIES_KEY, _NEWEST)
+        upsert(table, newest, SERIES_KEY, _NEWEST, batch_no)
 
     return maintain(table, updates, revise, idle_seconds).drop("arrival_no")
 
@@ -100,7 +106,7 @@ def track_target_status(
 ) -> DataFrame:
     """Keep each entity's newest municipal rate of a year, judged against that year's target."""
     spark = updates.sparkSession
-    key = ["year", "entity_id"]
+    key = ["entity_id", "year"]
     targets = materialize(
         own_year_targets(target)
         .groupBy(*key)
@@ -110,6 +116,7 @@ def track_target_status(
     reported = municipal.select(*key, "rate", *_NEWEST)
 
     def statuses(rows: DataFrame) -> DataFrame:
+        verdict = ["year_target", "gap", "status", "band"]
         return (
             last_per_key(rows, key, _NEWEST)
             .join(targets, key, "left")
@@ -117,7 +124,7 @@ def track_target_status(
             .transform(judge, "rate")
             .transform(enrich_by_prefix, areas)
             .withColumn("band", performance_band())
-            .select(*key, "area", "rate", *_NEWEST, "year_target", "gap", "status", "band")
+            .select("year", "entity_id", "area", "rate", *_NEWEST, *verdict)
         )
 
     def revise(batch: DataFrame, batch_no: int) -> None:

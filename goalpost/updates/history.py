@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.functions import clock
-from goalpost.operators.rows import complete_cases, last_per_key
+from goalpost.operators.rows import all_filled, complete_cases, last_per_key
 from goalpost.operators.series import OrderedSeries, last_before, next_after, total_before
 from goalpost.sources.scratch import materialize
 from goalpost.vocabulary import MEASUREMENT, REVISION, SERIES_KEY
@@ -54,11 +54,11 @@ def match_revisions(updates: DataFrame) -> DataFrame:
     takes the last measurement before it.
     """
     moment = [*SERIES_KEY, "published_at"]
-    is_matchable = " AND ".join(f"{name} IS NOT NULL" for name in moment)
+    is_matchable = (F.col("event_type") == MEASUREMENT) & all_filled(*moment)
     events = materialize(
         first_copies(updates, *moment, "event_type", "rate")
         .withColumn("is_revision", F.col("event_type") == REVISION)
-        .where(f"is_revision OR (event_type = '{MEASUREMENT}' AND {is_matchable})")
+        .where(F.col("is_revision") | is_matchable)
         .drop("event_type")
     )
     series = OrderedSeries(events, SERIES_KEY, ["published_at", "is_revision", "arrival_no"])

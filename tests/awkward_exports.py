@@ -32,6 +32,7 @@ ODD_NUMBERS = [
     'see "note",\r\nsecond line\\',
 ]
 ODD_YEARS = [None, "NA", "2024.0", "02024", " 2025", "2.026e3", "2024.5", "20x4", "2031", "a/b=\n"]
+ODD_YEARS += ["-5", "1e18", str(2**63 - 1)]
 ODD_IDS = [None, "null", " ", "100001", "\N{EM SPACE}0100002", "-12", "+12", "01000011", "01０0001"]
 ODD_AREAS = [None, "NA", " aa", "bb\xa0", "çc", "ZZ", ""]
 DECOMPOSED = "Pu\N{COMBINING ACUTE ACCENT}blica"
@@ -237,4 +238,6 @@ def _updates(chance):
                 "ingerido_em": arrived,
             }
         )
+    for row, year in zip(rows[500:], (1, 1969, 9999)):
+        row["publicado_em"] = START.replace(year=year)
     return pa.Table.from_pylist(rows)

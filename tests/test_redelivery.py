@@ -34,9 +34,10 @@ def redelivered(spark, published, lake):
 
 
 def test_the_latest_record_wins_and_applying_it_again_changes_nothing(redelivered):
-    changes = redelivery.upsert_redeliveries(redelivered)
+    redelivery.upsert_redeliveries(redelivered)
+    changes = redelivery.merged_results(redelivered).where("action != 'kept'")
     assert_same_rows(
-        changes.select("entity_id", "observed_rate", "mean_score", "action", "_source_file"),
+        changes.select("entity_id", "observed_rate", "mean_score", "action", "delivery_file"),
         [
             ("1100015", 4.0, None, "updated", "b.csv"),
             ("1100015", 6.0, 750.0, "updated", "c.csv"),
