@@ -87,12 +87,14 @@ def adaptive_partition_write(
     min_rows: int = PARTITION_THRESHOLD,
     **measures: Column,
 ) -> dict:
-    """Replace a table: by the text column ``by`` from ``min_rows`` rows on, else as one file.
+    """Replace a table: as one file below ``min_rows`` rows, else by the text column ``by``.
 
     Read it back with ``read_bronze``. Returns what ``Table.overwrite`` does, and ``partitioned``.
     """
-    if by not in df.columns or len(df.select().take(min_rows)) < min_rows:
-        return {**table.overwrite(df.coalesce(1), **measures), "partitioned": False}
+    is_tiny = len(df.select().take(min_rows)) < min_rows
+    if is_tiny or by not in df.columns:
+        stored = table.overwrite(df.coalesce(1) if is_tiny else df, **measures)
+        return {**stored, "partitioned": False}
     unfit = ~F.col(by).rlike(_FOLDER_NAME)
     filed = df.withColumns(
         {

@@ -21,6 +21,8 @@ def csv_text_scan(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     reader = spark.read.options(
         header=True,
         escape='"',
+        # Left at its default this is NUL, which would then vanish from quoted cells.
+        charToEscapeQuoteEscaping='"',
         multiLine=multiline,
         enforceSchema=False,
         columnNameOfCorruptRecord="_misfit",

@@ -19,7 +19,7 @@ from goalpost.sources.lake import Lake
 from goalpost.sources.reports import report_frame
 from goalpost.sources.scratch import cached
 from goalpost.sources.topic import Topic
-from goalpost.streaming.runner import POLL_SECONDS, run_stream
+from goalpost.streaming.runner import FILES_PER_BATCH, POLL_SECONDS, run_stream
 from goalpost.streaming.validation import (
     ACCEPTED,
     BLANK,
@@ -33,7 +33,6 @@ log = logging.getLogger(__name__)
 
 IDLE_SECONDS = 20.0
 EVENTS_PER_FILE = 1_000_000
-FILES_PER_BATCH = 1000
 
 EVENT_SCHEMA = """
     line_offset bigint, event_id string, published_at string, event_type string, year bigint,

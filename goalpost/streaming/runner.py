@@ -13,6 +13,9 @@ from goalpost.sources.table import Table
 
 POLL_SECONDS = 0.5
 
+# A backlog is worked off in batches of this many files, so that a failure repeats only one.
+FILES_PER_BATCH = 1000
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 # Settings for a stream with much state: keep it off the heap and upload only its changes.

@@ -1,5 +1,7 @@
 """Landing CSV files. The corrupted cells and records are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -30,6 +32,17 @@ def test_every_cell_survives_even_in_the_partition_column(spark, lake, tmp_path)
     assert stored.select("_ingested_at").distinct().count() == 1
 
 
+def test_random_cells_survive_the_csv_round_trip(spark, tmp_path):
+    chance = random.Random(17)
+    letters = 'a",\\ \t\r\n#\x00\xa0😀'
+    rows = [
+        tuple("".join(chance.choices(letters, k=chance.randint(1, 5))) for _ in range(3))
+        for _ in range(5000)
+    ]
+    write_csv(frame(spark, "a string, b string, c string", rows), str(tmp_path / "csv"))
+    assert_same_rows(csv_text_scan(spark, str(tmp_path / "csv")), rows)
+
+
 def test_markers_and_short_records_give_nulls_and_rows_name_their_file(lake, tmp_path):
     text = '\N{BOM}ano,id,note\r\n2024,007,"x""y"\r\nNA,"", NA\r\n\r\n2025,"a,b,c"\r\n'
     _, stored = land_text(lake, tmp_path, text, name="a b+ç.csv")
@@ -58,6 +71,11 @@ def test_each_load_chooses_its_layout_and_replaces_the_last(lake, tmp_path):
         assert stored.count() == rows
 
 
+def test_a_large_table_without_a_year_is_still_written_by_many_tasks(spark, lake):
+    bronze.adaptive_partition_write(spark.range(1000, numPartitions=4), lake.bronze("source"))
+    assert len(data_files(lake.root)) == 4
+
+
 def test_a_missing_source_is_skipped_and_sizes_match_the_files(lake, tmp_path):
     (tmp_path / "here.csv").write_text("ano\n2024\n")
     sources = bronze.find_sources(lake.spark, str(tmp_path), ["gone", "here"])

@@ -1,6 +1,8 @@
 """The event consumer and producer. The corrupted lines are made up for the tests."""
 
 import json
+import random
+import re
 import threading
 import time
 import uuid
@@ -62,6 +64,41 @@ def test_a_line_gets_the_first_reason_that_applies(spark):
     assert dict(rows_of(validation.validate_lines(lines), "payload", "outcome")) == expected
 
 
+def judge_in_python(line):
+    def refuse(text):
+        raise ValueError(text)
+
+    def without_repeats(members):
+        return dict(members) if len(dict(members)) == len(members) else refuse(members)
+
+    try:
+        event = json.loads(line, parse_constant=refuse, object_pairs_hook=without_repeats)
+    except ValueError:
+        return "invalid_json"
+    for name in validation.REQUIRED_FIELDS:
+        if event.get(name) is None:
+            return f"missing_{name}"
+    if not re.fullmatch("[0-9]{7}", str(event["id_municipio"])):
+        return "bad_entity_id"
+    rate = event["taxa_alfabetizacao"]
+    return "accepted" if type(rate) in (int, float) and 0 <= rate <= 100 else "bad_rate"
+
+
+def test_randomly_damaged_lines_are_judged_as_a_strict_parser_would(spark):
+    chance = random.Random(11)
+    junk = [*'{}[]",:\\ \t\n\x00\xa0-+.eE019/#', "", "", "null", "true", "NaN", '"a":1,', "\\u0031"]
+    lines = set()
+    for _ in range(20_000):
+        line = chance.choice([GOOD, event_line(id_municipio="6100001", extra='[{"a": 1}]')])
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(line))
+            line = line[:at] + chance.choice(junk) + line[at + chance.choice([0, 0, 1, 4]) :]
+        lines.add(line)
+    judged = validation.validate_lines(frame(spark, "payload string", zip(lines)))
+    expected = [(line, judge_in_python(line)) for line in lines]
+    assert_same_rows(judged.select("payload", "outcome"), expected)
+
+
 def test_a_restart_reads_only_new_lines_and_a_replay_reads_all(topic, lake):
     send(topic, *[GOOD] * 5, "", " { ")
     assert consume(topic, lake, batch_size=2, idle_seconds=None) == Tally(1, 7, 1, 5, 1, 7, 1)

@@ -1,10 +1,14 @@
 """Merging re-delivered files into silver and gold. The faulty records are made up."""
 
+import csv
+import io
+import random
 import shutil
 from datetime import datetime
 
 import pytest
 
+from goalpost.operators.csv_records import split_records
 from goalpost.plans import redelivery
 from goalpost.plans.gold import TARGET_VS_RESULT
 from goalpost.plans.silver import integrate_levels
@@ -76,3 +80,21 @@ def test_refresh_equals_a_rebuild_and_spares_other_years(spark, redelivered):
         assert_same_rows(mart.read(), rebuilt)
     untouched = before.items() & data_files(mart.path).items()
     assert {path.parent.name for path, _ in untouched} == {"year=2023", "year=2024"}
+
+
+def test_any_cells_that_a_csv_writer_quotes_come_back_exactly(spark):
+    chance = random.Random(13)
+    files, expected = [], []
+    for number in range(200):
+        rows = [
+            ["".join(chance.choices('a", \\é\t', k=chance.randint(0, 5))) for _ in "xyz"]
+            for _ in range(10)
+        ]
+        rows[0][0] = '""long, ' * 50_000 * (number == 0)
+        text = io.StringIO()
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, quoting=quoting).writerows(["xyz", *rows])
+        files.append((number, text.getvalue()))
+        expected += [(number, position, *row) for position, row in enumerate(rows, start=1)]
+    records = split_records(frame(spark, "file bigint, csv_text string", files), list("xyz"))
+    assert_same_rows(records.drop("record", "overlong"), expected)
