@@ -109,12 +109,12 @@ def prioritize(
     # Repeated target rows may round to the same gap; the highest of them is shown. The shortlist
     # can be broadcast, having at most ``per_area`` rows per target year and known area.
     gives_gap = scoring.gap_to_target(F.col("observed_rate"), F.col("year_target")) == F.col("gap")
+    shown_target = F.max(F.when(gives_gap, F.col("year_target")))
     return (
         own_year_targets(target)
         .join(F.broadcast(shortlist), ["entity_id", "year"])
-        .where(gives_gap)
         .groupBy("year", "area", "priority", "entity_id", "observed_rate")
-        .agg(F.max("year_target").alias("year_target"), F.max("gap").alias("gap"))
+        .agg(shown_target.alias("year_target"), F.max("gap").alias("gap"))
         .withColumn("band", scoring.band_of_gap(F.col("gap")))
     )
 

@@ -8,6 +8,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame
 
+from goalpost.catalog import ready_made_queries
 from goalpost.plans import batch, bronze, gold, redelivery, silver, volume
 from goalpost.quality.report import REPORT_TABLE, check_silver
 from goalpost.quality.suite import default_suite
@@ -20,6 +21,7 @@ from goalpost.streaming import compaction, consumer, health, producer
 from goalpost.vocabulary import ENTITY_CEILING, FIRST_TARGET_YEAR
 
 _SHOWN_ROWS = 100
+_QUERIES = ready_made_queries()
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -93,6 +95,13 @@ def _sql(lake: Lake, options: Namespace) -> None:
     _show(lake.spark.sql(options.query))
 
 
+def _report(lake: Lake, options: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet exports and store it under reports/."""
+    table = lake.report(options.name)
+    table.overwrite(_QUERIES[options.name](lake.spark, options.exports))
+    _show(table.read())
+
+
 def _volume(lake: Lake, _: Namespace) -> None:
     """Show the files and kilobytes of each layer."""
     _show(volume.layer_volume(lake))
@@ -134,6 +143,8 @@ _ARGUMENTS = {
     "delivery": {"help": "folder with the delivered CSV files"},
     "topic": {"help": "folder of the topic"},
     "query": {"help": "Spark SQL"},
+    "exports": {"help": "folder with the exported tables"},
+    "name": {"choices": _QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--local": {"type": int, "metavar": "CORES", "help": "run on this machine"},
     "--source": {
         "nargs": 2,
@@ -164,6 +175,7 @@ _JOBS = {
     "marts": (_marts, "--areas"),
     "redeliver": (_redeliver, "delivery", "--areas"),
     "sql": (_sql, "query", "--areas"),
+    "report": (_report, "exports", "name"),
     "volume": (_volume,),
     "publish": (_publish, "topic", "--year"),
     "consume": (_consume, "topic", "--format", "--batch-size", "--idle-seconds", "--replay"),

@@ -71,9 +71,11 @@ def strip(text: Column | str) -> Column:
 def parse_number(name: str) -> Column:
     """Read a finite ASCII decimal, with optional padding, sign and exponent, as a double."""
     cell = sql_name(name)
-    # Nearly all cells hold just digits and a point, and can skip the full pattern.
+    # Nearly all cells are plain and skip the full pattern. Those without a digit skip the cast,
+    # which is slow when it fails.
     is_unusual = rf"{cell} NOT RLIKE r'\A[0-9.]++\z'"
-    value = f"try_cast(IF({is_unusual}, {_number_text(cell)}, {cell}) AS DOUBLE)"
+    extracted = f"IF({cell} RLIKE '[0-9]', {_number_text(cell)}, NULL)"
+    value = f"try_cast(IF({is_unusual}, {extracted}, {cell}) AS DOUBLE)"
     # Zero times an overflowed value is NaN. Using the value twice also makes Spark give it a
     # method of its own; inlined, a wide table's code would be too long for the JVM to compile.
     return F.expr(f"nanvl({value} + 0 * {value}, NULL)")
@@ -83,16 +85,16 @@ def parse_whole_number(name: str) -> Column:
     """Read a number whose nearest double is whole and fits 64 bits: '2023.0' but not '2.5'."""
     cell = sql_name(name)
     value = f"try_cast({_number_text(cell)} AS DOUBLE)"
+    # The cast takes 2**63 for the largest integer; adding one first turns that into null.
     return F.expr(
         rf"""CASE WHEN {cell} RLIKE r'\A[0-9]{{1,15}}+\z' THEN try_cast({cell} AS BIGINT)
-                  WHEN {value} % 1 = 0 AND {value} < {2**63}D THEN try_cast({value} AS BIGINT)
+                  WHEN {value} % 1 = 0 THEN try_add(try_cast({value} AS BIGINT), 1) - 1
              END"""
     )
 
 
 def _number_text(cell: str) -> str:
-    """Cells without a digit give null at once, because a cast that fails is slow."""
-    return f"IF({cell} RLIKE '[0-9]', regexp_extract({cell}, r'{_NUMBER}', 1), NULL)"
+    return f"regexp_extract({cell}, r'{_NUMBER}', 1)"
 
 
 def pad_identifier(name: str, width: int = ENTITY_ID_WIDTH) -> Column:

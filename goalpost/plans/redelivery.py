@@ -17,7 +17,7 @@ from goalpost.plans.gold import TARGET_VS_RESULT
 from goalpost.session import side_by_side
 from goalpost.sources.csv_files import null_missing_cells
 from goalpost.sources.lake import Lake
-from goalpost.sources.scratch import materialize
+from goalpost.sources.scratch import cached, materialize
 from goalpost.vocabulary import (
     ENTITY_LEVEL,
     ENTITY_RESULT,
@@ -79,10 +79,10 @@ def upsert_redeliveries(lake: Lake) -> DataFrame:
         *[F.when(F.isnull(name), f"null_{name}") for name in ENTITY_RESULT.key],
         F.when(F.col("segment_code") == UNKNOWN_SEGMENT, "unknown_segment"),
     )
-    unusable = records.withColumn("reason", reason).where("reason IS NOT NULL")
-    lake.quarantine(SET_ASIDE).overwrite(unusable)
     precedence = ["delivered_at", "_source_file", "record_no"]
-    winners = materialize(last_per_key(records.where(reason.isNull()), _KEY, precedence))
+    with cached(records.withColumn("reason", reason)) as judged:
+        lake.quarantine(SET_ASIDE).overwrite(judged.where("reason IS NOT NULL"))
+        winners = materialize(last_per_key(judged.where("reason IS NULL"), _KEY, precedence))
 
     table = lake.silver(ENTITY_RESULT.name)
     stored = filter_slice(table.read(), year=partition_values(winners, "year"))

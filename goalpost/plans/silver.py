@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.operators.integrate import integrate, integration_counts
@@ -105,7 +105,7 @@ def _key_of(table: DataFrame, spec: TableSpec) -> list[str]:
     return [name for name in spec.key if name in table.columns]
 
 
-def _unknown_segment_rows(table: DataFrame):
+def _unknown_segment_rows(table: DataFrame) -> Column:
     has_segments = "segment_code" in table.columns
     return F.count_if(F.col("segment_code") == UNKNOWN_SEGMENT if has_segments else F.lit(False))
 

@@ -1,6 +1,6 @@
 """Defects that no gate check sees: cells lost in typing, odd trajectories, gaps in coverage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.functions import cells
@@ -85,7 +85,7 @@ def find_coverage_gaps(result: DataFrame, target: DataFrame, level: Level) -> Da
         for side, table in (("result", result), ("target", target))
     }
 
-    def shortfall(side: str):
+    def shortfall(side: str) -> Column:
         year = F.when(~F.col(side), F.col("year"))
         return F.struct(
             F.lit(side).alias("lacking"),

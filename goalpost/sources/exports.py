@@ -55,7 +55,7 @@ class Exports:
         return stream.withColumnsRenamed(_UPDATE_NAMES)
 
     def _path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))

@@ -67,6 +67,7 @@ class Table:
 
         Returns ``row_count`` and the given aggregates, observed during the write.
         """
+        self._refuse_foreign_files()
         observed = self._write(df, self.path, "static", measures)
         self._commit(df.schema, revision=0, partition_by=self.partition_by, revised={})
         return observed
@@ -109,6 +110,12 @@ class Table:
         }
         self._commit(df.schema, revision, partition_by=column, revised=revised, position=position)
 
+    def _refuse_foreign_files(self) -> None:
+        """Only a table, or what an interrupted write left of one, may be replaced."""
+        names = [] if self.exists() else files.matching(self.spark, f"{self.path}/*")
+        if any(not name.startswith(("_", ".", "part-")) and "=" not in name for name in names):
+            raise FileExistsError(f"{self.path} holds files that belong to no table")
+
     def _write(self, df: DataFrame, folder: str, scope: str, measures: dict) -> dict:
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]

@@ -4,7 +4,9 @@ from goalpost.cli import main
 from tests import clean_delivery
 
 
-def test_every_job_runs_and_the_gate_sets_the_exit_code(spark, lake, tmp_path, capsys, monkeypatch):
+def test_every_job_runs_and_the_gate_sets_the_exit_code(
+    spark, lake, awkward, tmp_path, capsys, monkeypatch
+):
     def run(job, *arguments, exit_code=0):
         assert main([job, lake.root, *map(str, arguments)]) == exit_code
         return capsys.readouterr().out.replace(" ", "")
@@ -25,6 +27,7 @@ def test_every_job_runs_and_the_gate_sets_the_exit_code(spark, lake, tmp_path, c
     assert "|gold|period_evolution|written|4|" in run("batch", delivery, "--single-line")
     assert "|inserted|1|" in run("redeliver", late)
     assert "|37|" in run("sql", "SELECT count(*) FROM entity_result")
+    assert "|improved|" in run("report", awkward, "evolution_summary")
     assert "|gold|" in run("volume")
 
     run("publish", topic)

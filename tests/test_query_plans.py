@@ -58,7 +58,15 @@ def test_each_line_is_parsed_once_for_its_types_and_once_for_its_texts(spark, aw
     assert plan_of(event_field_census(spark, awkward)).count("parseJson") == 1
 
 
-@pytest.mark.parametrize("query", [plans.silver_entity_result, plans.entity_integrated])
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.silver_entity_result,
+        plans.entity_integrated,
+        analysis.level_profile_by_area,
+        analysis.priority_entities,
+    ],
+)
 def test_typing_methods_are_short_enough_for_the_jvm_to_compile(spark, awkward, configure, query):
     configure("spark.sql.adaptive.enabled", "false")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, awkward), "codegen"))

@@ -39,6 +39,22 @@ def test_overwrite_leaves_no_partition_or_revision_behind(spark, table):
     assert table.read().count() == 0 and not data_files(table.path)
 
 
+def test_overwrite_spares_a_folder_that_is_no_table(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).overwrite(frame(spark, SCHEMA, ROWS))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_an_interrupted_overwrite_counts_as_missing_and_can_be_redone(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_before_the_manifest(patch)
+        table.overwrite(frame(spark, SCHEMA, ROWS))
+    assert not table.exists()
+    table.overwrite(frame(spark, SCHEMA, ROWS))
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_a_missing_table_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingTableError, match="nowhere"):
         Table(spark, str(tmp_path / "nowhere")).read()
