@@ -26,6 +26,7 @@ def integrate(result: DataFrame, target: DataFrame, level: Level) -> DataFrame:
         filter_slice(target, segment_code=level.segment).select(*key, *carried),
         key,
         flag="has_target",
+        salt_by=("observed_rate", carried[0] if carried else "*"),
     )
     with_target = joined.withColumn("year_target", scoring.target_for_year(carried))
     return judge(with_target, "observed_rate")

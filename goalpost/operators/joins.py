@@ -46,12 +46,16 @@ def balanced_join(
     how: str = "inner",
     null_safe: bool = True,
     rows_per_salt: int = ROWS_PER_SALT,
+    salt_by: tuple[str, str] = ("*", "*"),
 ) -> DataFrame:
     """An 'inner' or 'left' join that spreads any key with over ``rows_per_salt`` rows over tasks.
 
     A small right side is broadcast. Otherwise a sample of the key columns is counted at once,
     and only the keys it shows to be hot are salted. Adaptive execution alone would not do: it
     cannot split the right side of a left join.
+
+    Rows are salted by all their columns, which then must all be read. For wide tables, name a
+    column of each side that varies within a key in ``salt_by``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a balanced join is 'inner' or 'left', not {how!r}")
@@ -61,6 +65,7 @@ def balanced_join(
     if hot_keys.isEmpty():
         return equi_join(left, right, on, how, null_safe)
 
+    left, right = (df.withColumn("_salt", row_salt(by)) for df, by in zip((left, right), salt_by))
     salts = ["_left_salt", "_right_salt"]
     widths = ["_left_salts", "_right_salts"]
     joined = equi_join(
@@ -105,21 +110,21 @@ def _salted(
     df: DataFrame, hot_keys: DataFrame, on: Sequence[str], own: str, other: str
 ) -> DataFrame:
     """Deal a hot key's rows over its own salts and copy them to each salt of the other side."""
-    salt = f"_{own}_salt"
     copied = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_salts") - 1))
     return (
-        equi_join(df.withColumn(salt, row_salt()), F.broadcast(hot_keys), on, "left")
+        equi_join(df, F.broadcast(hot_keys), on, "left")
         .fillna(1, ["_left_salts", "_right_salts"])
-        .withColumn(salt, F.pmod(salt, f"_{own}_salts"))
+        .withColumn(f"_{own}_salt", F.pmod("_salt", f"_{own}_salts"))
         .withColumn(f"_{other}_salt", copied)
+        .drop("_salt")
     )
 
 
 def left_join_flagged(
-    left: DataFrame, right: DataFrame, on: Sequence[str], flag: str, null_safe: bool = True
+    left: DataFrame, right: DataFrame, on: Sequence[str], flag: str, **options
 ) -> DataFrame:
-    """Left join with a ``flag`` that a right row matched, even one whose values are all null."""
-    joined = balanced_join(left, right.withColumn(flag, F.lit(True)), on, "left", null_safe)
+    """A left ``balanced_join`` with a ``flag`` that a right row matched, even one of nulls."""
+    joined = balanced_join(left, right.withColumn(flag, F.lit(True)), on, "left", **options)
     return joined.withColumn(flag, F.isnotnull(flag))
 
 

@@ -47,13 +47,13 @@ def place_of(spec: TableSpec) -> Column:
     return (F.col(spec.place) if spec.place else F.lit(NATION)).alias("place")
 
 
-def row_salt() -> Column:
+def row_salt(column: str = "*") -> Column:
     """A number by which to spread rows over tasks, even rows that are copies of each other.
 
     It depends on a row's values and input partition, never on its position or on chance, so a
     task that is run again after a lost executor sends every row the same way.
     """
-    return F.expr("xxhash64(struct(*), spark_partition_id())")
+    return F.xxhash64(F.struct(column), F.spark_partition_id())
 
 
 def surplus_rows(key: Sequence[str]) -> Column:

@@ -150,7 +150,9 @@ def _record(lake: Lake, run: BatchRun) -> None:
         "started_at": run.started_at.isoformat(),
         "seconds": round((datetime.now(UTC) - run.started_at).total_seconds(), 3),
         "published": run.published,
-        "volumes": [layer.asDict() for layer in layer_volume(lake).collect()],
     }
-    path = lake.path("runs", f"{run.started_at:%Y%m%dT%H%M%S%fZ}.json")
-    files.publish_text(lake.spark, path, json.dumps(record, indent=2))
+    try:
+        record["volumes"] = [layer.asDict() for layer in layer_volume(lake).collect()]
+    finally:
+        path = lake.path("runs", f"{run.started_at:%Y%m%dT%H%M%S%fZ}.json")
+        files.publish_text(lake.spark, path, json.dumps(record, indent=2))

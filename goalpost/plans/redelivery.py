@@ -129,20 +129,23 @@ def unused_records(lake: Lake) -> DataFrame:
 def refresh_target_mart(lake: Lake, areas: DataFrame) -> None:
     """Recompute the target mart for the years and entities of the last upsert only.
 
-    The result equals a full rebuild, and the files of other years are not touched. The new files
-    replace the old ones only once all are written; should that last step fail, rebuild the marts.
+    The result equals a full rebuild, and the files of other years are not touched. A changed year
+    that the mart lacks is computed whole, which also repairs a refresh that stopped in the moment
+    between dropping a year's old files and moving in the new ones.
     """
+    table, silver = TARGET_VS_RESULT.table(lake), lake.silver_tables()
     changes = filter_slice(lake.report(CHANGES).read(), segment_code=ENTITY_LEVEL.segment)
-    changed = materialize(changes.select(*_PLACE_YEAR).distinct())
-    years = partition_values(changed, "year")
+    years = partition_values(changes, "year")
+    lacking = [year for year in years if not table.has_partition(year)]
+    stale = union_all([changes, filter_slice(silver[ENTITY_RESULT.name], year=lacking)])
+    changed = materialize(stale.select(*_PLACE_YEAR).distinct())
 
     def changed_rows(spec: TableSpec) -> DataFrame:
-        in_years = filter_slice(lake.silver(spec.name).read(), year=years)
+        in_years = filter_slice(silver[spec.name], year=years)
         return materialize(balanced_join(in_years, changed, _PLACE_YEAR))
 
     result, target = side_by_side(lake.spark, changed_rows, [ENTITY_RESULT, ENTITY_TARGET]).values()
     recomputed = target_vs_result(integrate(result, target, ENTITY_LEVEL), areas)
-    table = TARGET_VS_RESULT.table(lake)
     untouched = _without_keys(filter_slice(table.read(), year=years), changed)
     table.overwrite_partitions(TARGET_VS_RESULT.arrange(untouched.unionByName(recomputed)))
 

@@ -72,6 +72,10 @@ class Table:
         self._commit(df.schema, revision=0, partition_by=self.partition_by, revised={})
         return observed
 
+    def has_partition(self, value: int) -> bool:
+        """Whether a table that is never revised has a folder for this partition value."""
+        return files.exists(self.spark, f"{self.path}/{self.partition_by}={value}")
+
     def overwrite_partitions(self, df: DataFrame) -> int:
         """Replace in place the partitions that ``df`` has rows for, and touch no others.
 

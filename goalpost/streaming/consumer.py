@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from threading import Event
 
@@ -62,11 +62,16 @@ class Tally:
     last_offset: int | None = None
     batches: int = 0
 
-    def plus(self, other: "Tally", sign: int = 1) -> "Tally":
-        """Add, or with a sign of -1 take away, another's counts; the higher offset stays."""
-        counts = {name: getattr(self, name) + sign * getattr(other, name) for name in _COUNTS}
-        offsets = [offset for offset in (self.last_offset, other.last_offset) if offset is not None]
-        return Tally(self.run_no, last_offset=max(offsets, default=None), **counts)
+    def plus(self, later: "Tally") -> "Tally":
+        """The account after the lines of ``later`` were read as well."""
+        counts = {name: getattr(self, name) + getattr(later, name) for name in _COUNTS}
+        offsets = {self.last_offset, later.last_offset} - {None}
+        return replace(self, last_offset=max(offsets, default=None), **counts)
+
+    def since(self, earlier: "Tally") -> "Tally":
+        """What was counted after ``earlier``; the offset remains the highest read at all."""
+        counts = {name: getattr(self, name) - getattr(earlier, name) for name in _COUNTS}
+        return replace(self, **counts)
 
 
 def landed_events(lake: Lake) -> BatchLog:
@@ -119,7 +124,7 @@ def consume(
             idle_seconds,
             stop,
         )
-    tally = run.tally().plus(before, sign=-1)
+    tally = run.tally().since(before)
     log.info("%s", tally)
     return tally
 
@@ -187,6 +192,7 @@ class _Run:
             return
         so_far = self.tally()
         with cached(lines.withColumn("_row", F.monotonically_increasing_id())) as lines:
+            # Only the lines of a text topic come in blocks, and without offsets.
             if "_block" in lines.columns:
                 lines = number_blocks(lines, "line_offset", first=so_far.lines_read + 1)
             written = self._write(lines, batch_no, batch_size)

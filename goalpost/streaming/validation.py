@@ -54,7 +54,11 @@ def is_rejected() -> Column:
 
 
 def decoded_fields(numbers: Sequence[str] = _NUMBER_COLUMNS) -> dict[str, Column]:
-    """The declared fields of a parsed line by English name; a number of the wrong type is null."""
+    """The declared fields of a parsed line by English name.
+
+    Year and segment must be JSON integers and ``numbers`` JSON numbers, or they are null. All
+    other fields come as text.
+    """
 
     def decode(field: JsonField, name: str) -> Column:
         if name in _INTEGER_COLUMNS:

@@ -11,6 +11,7 @@ from goalpost.analysis.queries import entity_rankings, rate_spread_by_area
 from goalpost.operators import joins, series
 from goalpost.operators.ordering import number_rows, sort_by_key
 from goalpost.plans.from_exports import silver_of
+from goalpost.sources.scratch import materialize
 from goalpost.streaming.queries import stream_rate_jump_alerts
 from goalpost.updates.queries import indicator_history, revision_vs_measurement, update_lateness
 from tests.support import (
@@ -55,6 +56,14 @@ def test_copies_on_the_right_leave_empty_salts_but_no_false_orphans(spark, as_if
     assert_same_rows(joined, [(0, None), (2, None), *[(1, "same")] * 500])
 
 
+def test_a_salted_join_reads_only_the_columns_that_are_used(spark, as_if_large):
+    left = materialize(keyed(spark, "7", "no").selectExpr("*", "-no AS unused"))
+    right = spark.range(9).toDF("key")
+    joined = joins.balanced_join(left, right, ["key"], rows_per_salt=10, salt_by=("no", "*"))
+    plan = plan_of(joined.select("key"))
+    assert "salt" in plan and "unused" not in plan
+
+
 def test_a_join_without_hot_keys_is_not_salted(spark, as_if_large):
     table = spark.range(1000)
     assert "salt" not in plan_of(joins.balanced_join(table, table, ["id"], rows_per_salt=10))

@@ -15,6 +15,7 @@ from goalpost.plans.silver import integrate_levels
 from goalpost.plans.volume import layer_volume
 from goalpost.sources.areas import area_dimension
 from goalpost.sources.exports import RESULT_FILE_SCHEMA
+from goalpost.sources.scratch import materialize
 from tests.support import assert_same_rows, data_files, frame, rows_of
 
 HEADER = "id_municipio,ano,serie,rede,taxa_alfabetizacao,media_portugues"
@@ -82,6 +83,16 @@ def test_refresh_equals_a_rebuild_and_spares_other_years(spark, redelivered):
     assert {path.parent.name for path, _ in untouched} == {"year=2023", "year=2024"}
 
 
+def test_refreshing_again_repairs_a_year_lost_in_the_final_swap(spark, redelivered):
+    areas, mart = area_dimension(spark), TARGET_VS_RESULT.table(redelivered)
+    redelivery.upsert_redeliveries(redelivered)
+    redelivery.refresh_target_mart(redelivered, areas)
+    refreshed = rows_of(mart.read())
+    mart.overwrite(materialize(mart.read().where("year != 2025")))
+    redelivery.refresh_target_mart(redelivered, areas)
+    assert_same_rows(mart.read(), refreshed)
+
+
 def test_any_cells_that_a_csv_writer_quotes_come_back_exactly(spark):
     chance = random.Random(13)
     files, expected = [], []
