@@ -24,12 +24,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tables are small: spread them over the cores, and describe plans only briefly.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def get_session(local_cores: int | None = None, **overrides: str) -> SparkSession:
     """Return a session for the cluster it was submitted to, or one on ``local_cores`` cores."""
     builder = SparkSession.builder.appName("goalpost").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=overrides).getOrCreate()
 
