@@ -1,26 +1,49 @@
 """Joins that stay balanced when one key holds a large share of either side."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalpost.functions.numbers import clamp
 from goalpost.operators.rows import all_filled, row_salt, stack_labelled
 from goalpost.session import spread_width
 from goalpost.sources.scratch import pin
 from goalpost.vocabulary import AREA_CODE_WIDTH, UNKNOWN
 
-BROADCAST_BYTES = 4 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 200_000
 
-_SAMPLED_PER_SALT = 50
+# A broadcast join multiplies rows in the task that read them, which is safe up to this factor.
+_BROADCAST_REPEATS = 32
+_SAMPLED_PER_SUSPECT = 20
 _MAX_SALTED_KEYS = 10_000
 
 
-def is_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Whether Spark's size estimate, which starts from the stored bytes, allows a broadcast."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def is_small(df: DataFrame, key: Sequence[str] = ()) -> bool:
+    """Whether a table may be broadcast: it is small in memory and repeats no ``key`` often.
+
+    Spark's estimate starts from compressed bytes, so it can only rule a table out. One that it
+    lets pass is measured, unless its rows are literals that the plan already holds.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if int(plan.stats().sizeInBytes()) > BROADCAST_BYTES:
+        return False
+    if not key and plan.nodeName() == "LocalRelation":
+        return True
+    groups = df.groupBy(*key).agg(F.count("*").alias("_rows"), F.sum(_row_bytes(df)).alias("_size"))
+    repeats, size = (groups.agg(F.max("_rows"), F.sum("_size")) if key else groups).first()
+    return not repeats or size <= BROADCAST_BYTES and (not key or repeats <= _BROADCAST_REPEATS)
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes in a hash table."""
+    varying = [
+        F.coalesce(F.octet_length(df[place].cast("string")).cast("long"), F.lit(0))
+        for place, (_, kind) in enumerate(df.dtypes)
+        if kind.startswith(("string", "binary", "array", "map", "struct", "variant"))
+    ]
+    return sum(varying, F.lit(16 + 8 * len(df.columns)))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -48,62 +71,90 @@ def balanced_join(
     rows_per_salt: int = ROWS_PER_SALT,
     salt_by: tuple[str, str] = ("*", "*"),
 ) -> DataFrame:
-    """An 'inner' or 'left' join that spreads any key with over ``rows_per_salt`` rows over tasks.
+    """An 'inner' or 'left' join that spreads any key yielding over ``rows_per_salt`` rows.
 
-    A small right side is broadcast. Otherwise a sample of the key columns is counted at once,
-    and only the keys it shows to be hot are salted. Adaptive execution alone would not do: it
-    cannot split the right side of a left join.
+    A right side that ``is_small`` is broadcast. Otherwise the key columns are sampled at once,
+    and only the keys found to be hot are salted. Adaptive execution alone would not do: it
+    cannot split the right side of a left join, and it does not see how far a key fans out.
 
     Rows are salted by all their columns, which then must all be read. For wide tables, name a
     column of each side that varies within a key in ``salt_by``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a balanced join is 'inner' or 'left', not {how!r}")
-    if is_small(right):
+    if is_small(right, on):
         return equi_join(left, F.broadcast(right), on, how, null_safe)
-    hot_keys = pin(_hot_keys(left, right, on, null_safe, rows_per_salt))
-    if hot_keys.isEmpty():
-        return equi_join(left, right, on, how, null_safe)
+    hot_keys = _hot_keys(left, right, on, null_safe, rows_per_salt)
+    if hot_keys is None:
+        # The hint keeps Spark from broadcasting, on its own estimate, the side just refused.
+        return equi_join(left, right.hint("merge"), on, how, null_safe)
 
     left, right = (df.withColumn("_salt", row_salt(by)) for df, by in zip((left, right), salt_by))
     salts = ["_left_salt", "_right_salt"]
     widths = ["_left_salts", "_right_salts"]
-    joined = equi_join(
-        _salted(left, hot_keys, on, own="left", other="right"),
-        _salted(right, hot_keys, on, own="right", other="left")
-        .drop(*widths)
-        .withColumn("_matched", F.lit(True)),
-        [*on, *salts],
-        how,
-        null_safe,
-    )
+    left = _salted(left, hot_keys, on, own="left", other="right")
+    right = _salted(right, hot_keys, on, own="right", other="left").drop(*widths)
+    right = right.withColumn("_matched", F.lit(True))
+    joined = _join_in_fixed_tasks(left, right, [*on, *salts], how, null_safe)
     # A key that is split on the right has a match, so a copy that met an empty salt is no orphan.
     return joined.where("_matched OR _right_salts = 1").drop("_matched", *salts, *widths)
 
 
+def _join_in_fixed_tasks(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    """A join whose tasks Spark may not merge for being small before their rows fan out."""
+    tasks = spread_width(left.sparkSession)
+    shared_types = left.select(*on).union(right.select(*on)).dtypes
+    tile = F.xxhash64(*[F.col(name).cast(kind) for name, kind in shared_types])
+    left, right = (df.withColumn("_tile", tile).repartition(tasks, "_tile") for df in (left, right))
+    # Only the tile may look like a join key to Spark, or it would shuffle both sides again.
+    renamed = {name: f"_right_{name}" for name in [*on, "_tile"]}
+    same_key = " AND ".join(f"{name} {'<=>' if null_safe else '='} {renamed[name]}" for name in on)
+    condition = F.expr(f"_tile = _right_tile AND coalesce(int({same_key}), 0) > 0")
+    joined = left.join(right.withColumnsRenamed(renamed).hint("merge"), condition, how)
+    return joined.drop("_tile", *renamed.values())
+
+
 def _hot_keys(
     left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: bool, rows_per_salt: int
-) -> DataFrame:
-    """The heaviest keys, with the salts that each side needs.
+) -> DataFrame | None:
+    """The keys that yield the most rows, with the salts that each side needs, if there are any.
 
-    The limit bounds their broadcast. It loses no row: any other key simply joins unsalted.
+    A product can only be large if a factor exceeds its square root. A sample finds the keys with
+    such a side, and just those are counted exactly. The limit bounds their broadcast. It loses
+    no row: any other key simply joins unsalted.
     """
-    fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-    sides = {"left": left, "right": right}
-    sampled = stack_labelled(
-        "_side", {side: df.select(*on).sample(fraction, seed=0) for side, df in sides.items()}
-    )
+    keys = stack_labelled("_side", {"left": left.select(*on), "right": right.select(*on)})
     if not null_safe:
         # Right rows with a null key match nothing, so left rows need no copies to meet them.
-        sampled = sampled.where((F.col("_side") == "left") | all_filled(*on))
-
-    def salts(side: str) -> Column:
-        needed = F.ceil(F.count_if(F.col("_side") == side) / (fraction * rows_per_salt))
-        return clamp(needed, 1, spread_width(left.sparkSession)).alias(f"_{side}_salts")
-
-    weight = F.col("_left_salts") * F.col("_right_salts")
-    counted = sampled.groupBy(*on).agg(*map(salts, sides))
-    return counted.where(weight > 1).orderBy(weight.desc()).limit(_MAX_SALTED_KEYS)
+        keys = keys.where((F.col("_side") == "left") | all_filled(*on))
+    fraction = min(1.0, _SAMPLED_PER_SUSPECT / math.sqrt(rows_per_salt))
+    suspects = pin(
+        keys.sample(fraction, seed=0)
+        .groupBy(*on)
+        .agg(F.count("*").alias("_sampled"))
+        .where(F.col("_sampled") > fraction * math.sqrt(rows_per_salt) / 2)
+        .orderBy(F.desc("_sampled"))
+        .limit(_MAX_SALTED_KEYS)
+    )
+    if suspects.isEmpty():
+        return None
+
+    def rows(side: str) -> Column:
+        return F.greatest(F.count_if(F.col("_side") == side), F.lit(1)).cast("double")
+
+    # The key's rectangle of pairs is cut into near squares, which copies the fewest rows.
+    needed = F.ceil(rows("left") * rows("right") / rows_per_salt)
+    tiles = F.least(needed, F.lit(spread_width(left.sparkSession)))
+    left_salts = F.least(F.ceil(F.sqrt(tiles * rows("left") / rows("right"))), tiles)
+    hot_keys = pin(
+        equi_join(keys, F.broadcast(suspects), on, "left_semi")
+        .groupBy(*on)
+        .agg(left_salts.alias("_left_salts"), F.ceil(tiles / left_salts).alias("_right_salts"))
+        .where("_left_salts * _right_salts > 1")
+    )
+    return None if hot_keys.isEmpty() else hot_keys
 
 
 def _salted(

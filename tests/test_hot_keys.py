@@ -27,7 +27,7 @@ from tests.support import (
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Nothing is broadcast or coalesced for being small."""
-    monkeypatch.setattr(joins, "is_small", lambda df: False)
+    monkeypatch.setattr(joins, "is_small", lambda df, key=(): False)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "16")
@@ -76,6 +76,24 @@ def test_only_a_small_side_is_broadcast(spark, configure):
     assert "Broadcast" not in plan_of(large.join(joins.broadcast_if_small(large), "id"))
 
 
+def test_millions_of_rows_that_compress_well_are_not_broadcast(spark):
+    repeated = materialize(spark.range(20_000_000, numPartitions=4).selectExpr("id DIV 9e6BD key"))
+    assert not joins.is_small(repeated)
+    joined = joins.balanced_join(spark.range(5).toDF("key"), repeated, ["key"], "left")
+    assert "SortMergeJoin LeftOuter" in plan_of(joined)
+
+
+def test_a_few_long_texts_that_compress_well_are_not_broadcast(spark):
+    assert not joins.is_small(materialize(spark.range(50).selectExpr("repeat('x', 1000000) text")))
+
+
+def test_a_key_that_is_modest_on_each_side_but_large_in_pairs_is_spread(spark):
+    left = spark.range(5000, numPartitions=1).selectExpr("7 AS key", "id AS a")
+    joined = joins.balanced_join(left, left.toDF("key", "b"), ["key"])
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 5000**2 and max(sizes) < 0.3 * sum(sizes)
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_sliced_series_equal_plain_windows(spark, as_if_large, hot_key):
     rows = keyed(spark, hot_key, "no").selectExpr(
