@@ -10,6 +10,7 @@ that failed once is never tried again and the time is linear in the text.
 import hashlib
 import math
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import pairwise
 
 import ahocorasick
@@ -24,6 +25,7 @@ from goalpost.llm.arrays import bounded_slices, list_parts, utf8_bytes
 from goalpost.llm.corpus import with_text_results
 from goalpost.llm.tokenizing import (
     ENCODING_SLICE_BYTES,
+    Cuts,
     UnitCache,
     append_id,
     cut_into_units,
@@ -32,6 +34,7 @@ from goalpost.llm.tokenizing import (
 
 SPACE_MARK = "▁"
 
+_VISIBLE, _SPACES, _BYTE, _CONTROL = range(4)
 _REMEMBERED_PAIRS = 250_000
 _PROBES = ("", " ", "  Two  spaces,\ta tab\nand 2024 é 😀 \U000e0100 <s> ")
 
@@ -47,7 +50,7 @@ class BacktrackingEncoder:
         for piece in scores:
             self._matcher.add_word(piece, piece)
             prefix = piece[:-1]
-            while prefix and prefix not in scores:
+            while len(prefix) > 1 and prefix not in scores:
                 prefix = prefix[:-1]
             self._shorter[piece] = prefix
         self._matcher.make_automaton()
@@ -119,16 +122,20 @@ class PieceTokenizer:
         library = self._library = sentencepiece.SentencePieceProcessor(model_proto=self._content)
         self.size, self.end_id = library.get_piece_size(), library.eos_id()
         self._ids, self._byte_ids, surfaces = {}, [None] * 256, [b""] * self.size
+        self._kinds = np.full(self.size, _VISIBLE, np.int8)
         for number, piece in enumerate(library.id_to_piece(list(range(self.size)))):
-            if library.is_byte(number):
-                surfaces[number] = bytes.fromhex(piece[3:5])
+            if library.is_control(number):
+                self._kinds[number] = _CONTROL
+            elif library.is_byte(number):
+                self._kinds[number], surfaces[number] = _BYTE, bytes.fromhex(piece[3:5])
                 self._byte_ids[surfaces[number][0]] = number
             elif library.is_unknown(number):
                 surfaces[number] = library.decode([number]).encode()
-            elif not library.is_control(number):
-                surfaces[number] = piece.replace(SPACE_MARK, " ").encode()
-                self._ids[piece] = number
+            else:
+                self._kinds[number] = _VISIBLE if piece.strip(SPACE_MARK) else _SPACES
+                self._ids[piece], surfaces[number] = number, piece.replace(SPACE_MARK, " ").encode()
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._surface_sizes = pc.binary_length(self._surfaces).to_numpy()
         scores = library.get_score(list(self._ids.values()))
         self._encoder = BacktrackingEncoder(dict(zip(self._ids, scores)))
         self._cuts, self._cache = _unmergeable_pairs(list(self._ids)), UnitCache()
@@ -143,10 +150,8 @@ class PieceTokenizer:
         """The text of each list of ids. Control ids vanish; stray bytes become U+FFFD each."""
         values, offsets = list_parts(ids)
         data, edges = utf8_bytes(self._surfaces.take(values))
-        return pa.array(
-            [self._finish(values[a:b], data, edges[a : b + 1]) for a, b in pairwise(offsets)],
-            pa.string(),
-        )
+        texts = [self._finish(values[a:b], data[edges[a] : edges[b]]) for a, b in pairwise(offsets)]
+        return pa.array(texts, pa.string())
 
     def _encode_unit(self, unit: str) -> list[int]:
         ids = []
@@ -157,31 +162,30 @@ class PieceTokenizer:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
         return ids
 
-    def _finish(self, ids: np.ndarray, data: np.ndarray, edges: np.ndarray) -> str:
-        """Turn joined surfaces into text, leaving the model's rules for odd spots to the library.
+    def _finish(self, ids: np.ndarray, joined: np.ndarray) -> str:
+        """Turn joined surfaces into text.
 
-        Those are the start, up to the first visible piece, and byte pieces that are not UTF-8.
+        How spaces at the start are dropped, and how byte pieces that are no UTF-8 or that a
+        control id interrupts are replaced, is the model's to say, so the library is asked there.
         """
-        raw = data[edges[0] : edges[-1]].tobytes()
-        head = min(np.searchsorted(edges, edges[-1] - len(raw.lstrip(b" ")), "right"), len(ids))
-        while head < len(ids) and (edges[head] == edges[-1] or data[edges[head]] & 0xC0 == 0x80):
-            head += 1
-        try:
-            rest = raw[edges[head] - edges[0] :].decode()
-        except UnicodeDecodeError:
-            head, rest = len(ids), ""
-        return self._library.decode(ids[:head].tolist()) + rest
-
-
-def _unmergeable_pairs(pieces: list[str]) -> np.ndarray:
-    """The pairs of bytes that meet at a character boundary and inside no piece."""
+        kinds = self._kinds[ids]
+        head = np.argmax(np.append(kinds == _VISIBLE, True)) + 1
+        skipped = self._surface_sizes[ids[:head]].sum()
+        with suppress(UnicodeDecodeError):
+            if not ((kinds[:-1] == _CONTROL) & (kinds[1:] == _BYTE)).any():
+                return self._library.decode(ids[:head].tolist()) + str(joined[skipped:], "utf-8")
+        return self._library.decode(ids.tolist())
+
+
+def _unmergeable_pairs(pieces: list[str]) -> Cuts:
+    """Cuts between two bytes that meet at a character boundary and inside no piece."""
     data, offsets = utf8_bytes(pa.array(pieces))
     inside = np.ones(len(data), bool)
     inside[offsets[:-1]] = False
     cuts = np.ones((256, 256), bool)
     cuts[data[:-1][inside[1:]], data[inside]] = False
     cuts[:, 0x80:0xC0] = False
-    return cuts
+    return lambda before, at, _: cuts.ravel()[before.astype(np.uint16) << 8 | at]
 
 
 def encode_pieces(docs: DataFrame, tokenizer: PieceTokenizer, add_end: bool = True) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 from goalpost.llm.arrays import offsets_of
 
 BLOCK_IDS = 4096
+ID_LIMIT = 1 << 24
 
 _HEADER = "<IHH"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -27,9 +28,12 @@ _WIDE_GAP = 255
 _DIGIT_BITS = 32
 _FULL_RANGE = 1 << 60
 _LOW_RANGE = _FULL_RANGE >> _DIGIT_BITS
-_PAIR_SLOTS = 4096
+_PAIR_SLOTS = 1024
 _SITUATIONS = 64
-_RECOUNT_AFTER = frozenset({64, 256, 512, 1024, 2048, 3072})
+_RECOUNT_AFTER = frozenset({64, 256, 512, 1024, 2048})
+
+# The weights of the three orders share one number, with 16 bits each.
+_ONE_WIN = 1 << 16 * np.arange(3)
 
 
 class CorruptBlockError(ValueError):
@@ -47,9 +51,9 @@ class _Mixture:
     """The probabilities of the next symbol in each lane: a weighted sum of three predictions.
 
     Order 0 is the symbols' frequencies so far, recounted now and then. Orders 1 and 2 each guess
-    the symbol that tends to follow the last one or two, with a confidence of 0 to 3. The weights
-    count how often each order was the highest to be right in the same situation: the two
-    confidences, whether the guesses agree, and whether order 2 was right last time.
+    the symbol that last followed the same one or two, and know how often in a row it did, up to
+    3. The weights count how often each order was the highest to be right in the same situation:
+    the two run lengths, whether the guesses agree, and whether order 2 was right last time.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
@@ -60,8 +64,8 @@ class _Mixture:
         self._slot_base = np.stack([self._first, offsets[-1] + lanes * _PAIR_SLOTS])
         self._successors = np.zeros(offsets[-1] + len(lanes) * _PAIR_SLOTS, np.int16)
         self._contexts = np.zeros((2, len(lanes)), np.int16)
-        self._weights = np.tile(np.array([3, 1, 1], np.int32), len(lanes) * _SITUATIONS)
-        self._weight_base = lanes * _SITUATIONS * 3 + np.arange(3)[:, None]
+        self._weights = np.full(len(lanes) * _SITUATIONS, _ONE_WIN @ [3, 1, 1], "<i8")
+        self._lanes = lanes
         self._was_right = np.zeros(len(lanes), bool)
         self._counts = np.ones(offsets[-1], np.int32)
         self._uncounted, self._steps = [], 0
@@ -74,8 +78,10 @@ class _Mixture:
         guesses = self._guesses = self._entries >> 2
         trust = self._trust = self._entries & 3
         situation = ((trust[0] * 4 + trust[1]) * 2 + (guesses[0] == guesses[1])) * 2
-        self._weight_slots = self._weight_base + (situation + self._was_right) * 3
-        weights = self._weights.take(self._weight_slots)
+        situation = (situation + self._was_right).astype(np.int64)
+        self._weight_slots = situation * len(self._lanes) + self._lanes
+        self._wins = self._weights.take(self._weight_slots)
+        weights = self._wins.view("<i2").reshape(-1, 4).T[:3].astype(np.int32, order="C")
         self._scale, self._boosts = weights[0], weights[1:] * self._count_total
         return self._scale * self._count_total + self._boosts[0] + self._boosts[1]
 
@@ -104,12 +110,9 @@ class _Mixture:
         return start, width
 
     def _learn(self, symbols: np.ndarray, places: np.ndarray, right: np.ndarray) -> None:
-        best_order = (right[0] | right[1]).view(np.int8) + right[1]
-        self._weights[self._weight_slots[0] + best_order] += 1
-        # A right guess gains confidence. A wrong one loses some, and gives way when it has little.
-        entries = self._entries + (right & (self._trust < 3)) - ~right
-        gives_way = (self._trust < 2) & ~right
-        self._successors[self._slots] = entries + gives_way * ((symbols << 2 | 1) - entries)
+        best_order = (right[0] | right[1]).view(np.int8) + right[1].view(np.int8)
+        self._weights[self._weight_slots] = self._wins + _ONE_WIN.take(best_order)
+        self._successors[self._slots] = (symbols << 2) + np.minimum(self._trust * right + 1, 3)
         self._contexts[1] = (self._contexts[0] * 1597 + symbols) & (_PAIR_SLOTS - 1)
         self._contexts[0] = symbols
         self._was_right = right[1]
@@ -138,30 +141,38 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     if not all(0 < length <= BLOCK_IDS for length in lengths):
         raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids")
     alphabets, symbols = [], np.zeros((len(blocks), lengths.max()), np.int16)
+    symbol_of = np.empty(ID_LIMIT, np.int16)
     for lane, block in enumerate(blocks):
-        alphabet, symbols[lane, : len(block)] = np.unique(block, return_inverse=True)
+        ordered = np.sort(block)
+        alphabet = np.append(ordered[:-1][ordered[1:] != ordered[:-1]], ordered[-1])
+        if not 0 <= alphabet[0] <= alphabet[-1] < ID_LIMIT:
+            raise ValueError(f"ids must lie from 0 to below {ID_LIMIT}")
+        symbol_of[alphabet] = np.arange(len(alphabet))
+        symbols[lane, : len(block)] = symbol_of.take(block)
         alphabets.append(alphabet)
 
     model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
     # A cell sums what is added to the interval's start between two shifts; carries come later.
-    first_cell = np.arange(len(blocks)) * (lengths.max() + 3)
-    cells = np.zeros(len(blocks) * (lengths.max() + 3), np.int64)
-    cell, last_cell, endings = first_cell + 1, first_cell.copy(), set(lengths.tolist())
-    low, span = np.zeros(len(blocks), np.int64), np.full(len(blocks), _FULL_RANGE)
+    lanes = len(blocks)
+    cells = np.zeros((lengths.max() + 2) * lanes, np.int64)
+    cell, digit_counts = lanes + np.arange(lanes), np.zeros(lanes, int)
+    low, span = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
+    endings = set(lengths.tolist())
     for done, column in enumerate(np.ascontiguousarray(symbols.T), start=1):
         unit = span // model.predict()
         start, width = model.take(column)
         cells[cell] = low = low + unit * start
         span = unit * width
-        narrow = span < _LOW_RANGE
+        narrow = (span < _LOW_RANGE).astype(np.int64)
         span <<= narrow * _DIGIT_BITS
-        low *= ~narrow
-        cell += narrow
+        low &= narrow - 1
+        cell += narrow * lanes
         if done in endings:
-            last_cell[lengths == done] = cell[lengths == done]
+            digit_counts[lengths == done] = cell[lengths == done] // lanes + 1
+    digits = _carry(cells.reshape(-1, lanes)[: cell.max() // lanes + 1])
     return [
-        _pack(block, alphabet, _carry(cells[first : end + 1])[: last + 1 - first])
-        for block, alphabet, first, last, end in zip(blocks, alphabets, first_cell, last_cell, cell)
+        _pack(block, alphabet, own[:count])
+        for block, alphabet, own, count in zip(blocks, alphabets, digits, digit_counts)
     ]
 
 
@@ -182,7 +193,7 @@ def decode_blocks(packed: Sequence[bytes]) -> list[np.ndarray]:
         column[:] = model.symbol_at((code // unit).astype(np.int32))
         start, width = model.take(column)
         span = unit * width
-        narrow = span < _LOW_RANGE
+        narrow = (span < _LOW_RANGE).astype(np.int64)
         shift = narrow * _DIGIT_BITS
         code = (code - unit * start) << shift | digits.take(place, mode="clip") * narrow
         span <<= shift
@@ -196,11 +207,10 @@ def decode_blocks(packed: Sequence[bytes]) -> list[np.ndarray]:
 
 
 def _carry(cells: np.ndarray) -> np.ndarray:
-    """The digits of the number whose places hold these sums, most significant first."""
-    while (carries := cells >> _DIGIT_BITS).any():
-        cells = cells - (carries << _DIGIT_BITS)
-        cells[:-1] += carries[1:]
-    return cells.astype("<u4")
+    """For each column, as a row, the digits of the number whose places hold these sums."""
+    for place in range(len(cells) - 1, 0, -1):
+        cells[place - 1] += cells[place] >> _DIGIT_BITS
+    return cells.T.astype("<u4", order="C")
 
 
 def _pack(ids: np.ndarray, alphabet: np.ndarray, digits: np.ndarray) -> bytes:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterable
 from itertools import product
 from pathlib import Path
@@ -17,7 +18,13 @@ IDS = pa.list_(pa.int32())
 ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 
 _CACHE_BYTES = 32 * 1024 * 1024
-_UNITS_AT_ONCE = 512
+_UNITS_AT_ONCE = 1024
+
+# Latin, Greek and Cyrillic letters; none of them combines with its neighbour when normalised.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+
+# Given the bytes before, at and after each position: whether a unit starts there.
+Cuts = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 class Tokenizer(Protocol):
@@ -40,11 +47,12 @@ def read_vocabulary(name: str) -> tuple[bytes, str]:
     return content, f"{path.stem}@{hashlib.sha256(content).hexdigest()[:12]}"
 
 
-def cut_into_units(texts: pa.Array, cuts: np.ndarray) -> pa.ListArray:
-    """Cut texts between each two bytes for which ``cuts[first, second]`` is true."""
+def cut_into_units(texts: pa.Array, cuts: Cuts) -> pa.ListArray:
+    """Cut texts where ``cuts`` says, except before a text's last byte."""
     data, offsets = utf8_bytes(texts)
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_edge[1:-2] = cuts(data[:-2], data[1:-1], data[2:])
+    is_edge[offsets - 1] = False
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge).astype(np.int32)
     units = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
@@ -86,31 +94,57 @@ class UnitCache:
 class JsonTokenizer:
     """A tokenizer file of the ``tokenizers`` library, giving that library's ids.
 
-    Texts are cut into words if the tokenizer is seen to treat those cuts as boundaries in every
-    short combination of character kinds; otherwise it gets them whole. With ``plain_specials``
-    the spelling of a special token in a text is ordinary text.
+    There are two shortcuts: texts are cut into words, and a word of plain letters is respelled
+    letter by letter and handed straight to the library's model. Each is taken only if it changes
+    no id in any short combination of character kinds, nor around any added token. With
+    ``plain_specials`` the spelling of a special token in a text is ordinary text.
     """
 
     def __init__(self, name: str, plain_specials: bool = False):
         self._content, self.version = read_vocabulary(name)
-        self._plain_specials = plain_specials
-        self._library, self._cache, self._cuts = None, UnitCache(), _word_cuts()
-        library = self._load()
-        probes = ["".join(kinds) for kinds in product("aé7.!' \n\t", repeat=4)]
-        probes += [f"a {token.content} a" for token in library.get_added_tokens_decoder().values()]
-        if self.encode(pa.array(probes)).to_pylist() != self._encode_whole(probes):
-            self._cuts = np.zeros_like(self._cuts)
+        self._plain_specials, self._library = plain_specials, None
+        probes = ["".join(kinds) for kinds in product("sSé7.!' \n", repeat=4)]
+        added = [token.content for token in self._load().get_added_tokens_decoder().values()]
+        probes += [f"a {token} a" for token in added]
+        expected = self._encode_whole(probes)
+        choices = [(_word_cuts, self._respellings()), (_word_cuts, {}), (lambda *_: False, {})]
+        for self._cuts, self._respelling in choices:
+            self._cache = UnitCache()
+            if self.encode(pa.array(probes)).to_pylist() == expected:
+                break
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_library": None, "_cache": UnitCache()}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
-        return self._cache.encode(cut_into_units(texts, self._cuts), self._encode_whole)
+        return self._cache.encode(cut_into_units(texts, self._cuts), self._encode_units)
+
+    def _encode_units(self, units: list[str]) -> list[list[int]]:
+        tokenize, respelling = self._load().model.tokenize, self._respelling
+        known = "".join(map(chr, respelling))
+        is_plain = re.compile(f"[{known}][{known.strip()}]+" if known.strip() else "(?!)").fullmatch
+        plain = list(map(is_plain, units))
+        others = iter(self._encode_whole([unit for unit, fits in zip(units, plain) if not fits]))
+        return [
+            [token.id for token in tokenize(unit.translate(respelling))] if fits else next(others)
+            for unit, fits in zip(units, plain)
+        ]
 
     def _encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self._load().encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _respellings(self) -> dict[int, str]:
+        """What the model gets for each letter within a word, and for a blank that opens one."""
+        library, respelling = self._load(), {}
+        for character in [" ", "\n", *_PLAIN_LETTERS]:
+            word = f"{character}x"
+            word = library.normalizer.normalize_str(word) if library.normalizer else word
+            parts = library.pre_tokenizer.pre_tokenize_str(word) if library.pre_tokenizer else []
+            if len(parts) == 1:
+                respelling[ord(character)] = parts[0][0].removesuffix("x")
+        return respelling
+
     def _load(self) -> tokenizers.Tokenizer:
         if self._library is None:
             # A task owns one core, so the library must not start a thread for each of the machine's.
@@ -122,10 +156,10 @@ class JsonTokenizer:
         return self._library
 
 
-def _word_cuts() -> np.ndarray:
-    """Cuts after a visible ASCII character and before white space, or between a word and a stop."""
-    cuts = np.zeros((256, 256), bool)
-    cuts[np.ix_(range(0x21, 0x7F), list(b" \n\t"))] = True
-    letters = [byte for byte in range(128) if chr(byte).isalpha()]
-    cuts[np.ix_(letters, list(b".,!?;:"))] = True
-    return cuts
+def _word_cuts(before: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A unit starts at the blank before a visible character, and at a mark after a letter."""
+    # The bytes C2 and E1 to E3 open, among others, the white space beyond ASCII.
+    is_visible = (after > 0x20) & (after != 0xC2) & (after - 0xE1 > 2)
+    is_letter = (before | 0x20) - ord("a") < 26
+    is_blank = (at == ord(" ")) | (at == ord("\n"))
+    return is_blank & is_visible | is_letter & (at >= ord("!")) & (at <= ord("/"))
