@@ -146,9 +146,9 @@ class LineIndex:
     def _merged(self, runs: Sequence[dict], state: dict) -> DataFrame:
         if not runs:
             return empty_frame(self.spark, _RUN_SCHEMA)
-        entries = union_all(self._read(run, state) for run in runs)
-        totals = [F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")]
-        return entries.groupBy("line_hash").agg(*totals)
+        # Totalling each run first changes no row. It keeps Spark from reading the runs as plain
+        # files under a union that it has already planned as bucketed, which splits equal hashes.
+        return _totalled(union_all(_totalled(self._read(run, state)) for run in runs))
 
     # Spark knows buckets only through its catalog. A run is registered as an external table for
     # the moment of the call, and dropping such a table leaves its files alone.
@@ -172,6 +172,11 @@ class LineIndex:
         return entries
 
 
+def _totalled(entries: DataFrame) -> DataFrame:
+    totals = [F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")]
+    return entries.groupBy("line_hash").agg(*totals)
+
+
 def _without_lines(texts: pa.Array, unwanted: pa.Array) -> list[list]:
     kept_texts, line_counts, drop_counts = [], [], []
     for text, hashes in zip(texts.cast(pa.binary()).to_pylist(), unwanted.to_pylist()):
