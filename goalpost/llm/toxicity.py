@@ -125,11 +125,38 @@ def train_chain(
 ) -> list[Link]:
     """Fit one link per category, a 0/1 column of ``labels``, in the order given.
 
-    The executors turn labelled documents into features, taking them in the order of a hash of
-    their ids up to ``max_examples`` documents or ``max_feature_values`` values of eight bytes
-    each. Only that sample is gathered for the fit. A null label leaves the example out for its
-    category, and of contradicting labels the positive holds. A category without any positive
-    example is never predicted.
+    The fit runs in one task, on the bounded ``training_sample``. A null label leaves an example
+    out for its category, and of contradicting labels the positive holds. A category without any
+    positive example is never predicted.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := list(filter(len, batches)):
+            sample = pa.concat_batches(sample)
+            buckets, offsets = list_parts(sample["buckets"])
+            features = Features(buckets, list_parts(sample["values"])[0], offsets)
+            targets = dict(zip(categories, np.array(sample["labels"].to_pylist(), float).T))
+            for link in fit_chain(features, targets, sample["text_hash"].to_numpy() % folds):
+                yield pa.record_batch({name: [value] for name, value in vars(link).items()})
+
+    sample = training_sample(docs, labels, categories, max_examples, max_feature_values)
+    schema = "category string, buckets array<long>, weights array<double>"
+    fitted = sample.coalesce(1).mapInArrow(fit, schema).collect() or [
+        (category, [], [0.0] * place + [-np.inf]) for place, category in enumerate(categories)
+    ]
+    return [Link(name, np.array(used, int), np.array(weights)) for name, used, weights in fitted]
+
+
+def training_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    max_examples: int = MAX_EXAMPLES,
+    max_feature_values: int = MAX_FEATURE_VALUES,
+) -> DataFrame:
+    """Features and ``labels`` of labelled documents, taken in the order of a hash of their ids.
+
+    It ends at ``max_examples`` documents or at ``max_feature_values`` values of eight bytes each.
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     verdicts = F.array(*[F.max(F.col(name).cast("int")) for name in categories])
@@ -146,9 +173,9 @@ def train_chain(
         buckets, values, offsets = text_features(texts)
         return [pa.ListArray.from_arrays(offsets, part) for part in (buckets, values)]
 
-    # Copies of a text share a fold, so none is predicted by a model that has seen another.
+    # The hash picks the fold, so no copy of a text is predicted by a model that has seen another.
     labelled = identified_texts(docs).join(F.broadcast(chosen), "doc_id")
-    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
+    labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
     examples = with_text_results(labelled, featurize, "buckets array<int>, values array<float>")
     examples = materialize(examples.drop("text").withColumn("size", F.size("buckets") + 1))
     affordable = (
@@ -157,11 +184,7 @@ def train_chain(
         .withColumn("spent", F.sum("size").over(Window.orderBy(*order)))
         .where(F.col("spent") <= max_feature_values)
     )
-    sample = examples.join(F.broadcast(affordable), "doc_id", "left_semi").toArrow()
-    buckets, offsets = list_parts(sample["buckets"].combine_chunks())
-    features = Features(buckets, list_parts(sample["values"].combine_chunks())[0], offsets)
-    targets = np.array(sample["labels"].to_pylist(), float).reshape(-1, len(categories))
-    return fit_chain(features, dict(zip(categories, targets.T)), sample["fold"].to_numpy())
+    return examples.join(F.broadcast(affordable), "doc_id", "left_semi")
 
 
 def fit_chain(features: Features, targets: dict[str, np.ndarray], folds: np.ndarray) -> list[Link]:
