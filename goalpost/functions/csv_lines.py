@@ -6,6 +6,22 @@ from pyspark.sql import functions as F
 # After a comma: a quoted cell with its inner quotes doubled, or anything up to the next comma.
 _CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
+# A record ends at a line end outside quotes. A quote that is not closed where a cell ends is text.
+_ANY_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+_RECORD = rf"({_ANY_CELL}(?:,{_ANY_CELL})*+)(?:\r?\n|\z)"
+
+
+def split_file(text: Column) -> Column:
+    """The non-empty records of a CSV file; line ends inside a quoted cell stay in it."""
+    records, lines = F.regexp_extract_all(text, F.lit(_RECORD)), F.split(text, r"\r?\n")
+    return F.array_remove(F.when(text.contains('"'), records).otherwise(lines), "")
+
+
+def is_whole_record(line: Column) -> Column:
+    """Whether a line closes every cell that it opens with a quote, and has a CR only at its end."""
+    cell = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|(?!")[^,\r]*+)'
+    return line.rlike(rf"\A{cell}(?:,{cell})*+\r?\z")
+
 
 def split_cells(record: Column) -> Column:
     """The cells of one record, unquoted and untrimmed."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalpost.functions.csv_lines import split_cells
+from goalpost.functions.csv_lines import split_cells, split_file
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -14,15 +14,14 @@ def split_records(files: DataFrame, columns: Sequence[str], text: str = "csv_tex
     """One row per record of each file, with the cells named by that file's own header.
 
     Adds ``record_no``, the ``record`` itself, whether it is ``overlong`` (has more cells than the
-    header), and the wanted ``columns``: null where the file or a short record lacks them. Every
-    non-empty line is one record, so a stray quote cannot swallow the records after it.
+    header), and the wanted ``columns``: null where the file or a short record lacks them.
     """
     carried = [name for name in files.columns if name != text]
     unmarked = F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
     header = F.col("_header")
     layout = F.array(*[F.array_position(header, name).cast("int") for name in columns])
     records = (
-        files.withColumn("_lines", F.array_remove(F.split(unmarked, r"\r?\n"), ""))
+        files.withColumn("_lines", split_file(unmarked))
         .withColumn("_header", split_cells(F.get("_lines", 0)))
         .withColumns({"_layout": layout, "_width": F.size(header)})
         .select(*carried, "_layout", "_width", F.posexplode_outer("_lines").alias("_no", "record"))

@@ -33,6 +33,7 @@ _OVERFLOW_FOLDER = "other"
 _OVERFLOW_COLUMN = "_partition_text"
 
 _MIN_WRITERS_PER_FOLDER = 4
+_SOURCE_FILE = "_source_file"
 
 
 def find_sources(spark: SparkSession, folder: str, names: Iterable[str] = SOURCES) -> dict:
@@ -60,7 +61,7 @@ def ingest_sources(
         if name in missing:
             log.warning("source %s is missing at %s; skipped", name, sources[name])
             return {"source": name, "state": "missing"}
-        delivered = csv_text_scan(lake.spark, sources[name], multiline)
+        delivered = csv_text_scan(lake.spark, sources[name], multiline, _SOURCE_FILE)
         return {"source": name, "state": "landed", **land(delivered, lake.bronze(name))}
 
     return list(side_by_side(lake.spark, ingest, sources).values())
@@ -68,8 +69,9 @@ def ingest_sources(
 
 def land(delivered: DataFrame, table: Table) -> dict:
     """Store an all-text file scan as a bronze table and return what was stored."""
-    rows = null_missing_cells(with_audit_columns(delivered), delivered.columns)
-    nulls = " + ".join(f"count_if({sql_name(name)} IS NULL)" for name in delivered.columns)
+    cells = delivered.drop(_SOURCE_FILE).columns
+    rows = null_missing_cells(with_audit_columns(delivered), cells)
+    nulls = " + ".join(f"count_if({sql_name(name)} IS NULL)" for name in cells)
     stored = adaptive_partition_write(rows, table, null_cells=F.expr(nulls))
     log.info("%s: %d rows", table.path, stored["row_count"])
     return {**stored, "column_count": len(rows.columns)}
@@ -77,7 +79,8 @@ def land(delivered: DataFrame, table: Table) -> dict:
 
 def with_audit_columns(scan: DataFrame) -> DataFrame:
     """Add to a file scan the base name of each row's file, and one time for the whole load."""
-    return scan.withColumns({"_source_file": file_name(), "_ingested_at": F.lit(datetime.now(UTC))})
+    source = {} if _SOURCE_FILE in scan.columns else {_SOURCE_FILE: file_name()}
+    return scan.withColumns({**source, "_ingested_at": F.lit(datetime.now(UTC))})
 
 
 def adaptive_partition_write(

@@ -2,8 +2,9 @@
 WITH lines AS (
     SELECT file_name, delivered_at, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS no
     FROM (
-        SELECT *, list_filter(string_split_regex(ltrim(csv_text, chr(65279)), '\r?\n'),
-                              lambda line: line <> '') AS lines
+        SELECT *, list_filter(regexp_extract_all(
+                      ltrim(csv_text, chr(65279)) || chr(10),
+                      '((?:"[^"]*"|[^\n])*?)\r?\n', 1), lambda line: line <> '') AS lines
         FROM result_files
     )
 ), split AS (

@@ -1,33 +1,69 @@
 """Header CSV files, read and written without interpreting any cell."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalpost.functions.cells import MISSING_MARKERS, null_if_missing, sql_name
-from goalpost.functions.csv_lines import count_cells
+from goalpost.functions.csv_lines import count_cells, is_whole_record
 
 
-def csv_text_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def csv_text_scan(
+    spark: SparkSession, path: str, multiline: bool = True, source_column: str | None = None
+) -> DataFrame:
     """Read a CSV file, folder or glob with every column as text, so leading zeros survive.
 
     A short record is filled up with nulls. Files whose headers disagree and records with too many
-    cells fail the read, since their cells would be mislabelled or lost.
+    cells fail the read, since their cells would be mislabelled or lost. ``source_column`` names a
+    further column for the base name of each row's file.
 
-    A file that may hold quoted line breaks is read by one task. Pass ``multiline=False`` for a
-    source that has none, and Spark splits large files.
+    A parallel pass first finds the files with line breaks inside cells. Only those are read by
+    one task each; all others are split. ``multiline=False`` skips that pass for a source that is
+    known to have none.
     """
+    unsplittable = _files_with_quoted_breaks(spark, path) if multiline else {}
+    source = {source_column: file_name()} if source_column else {}
+
+    def part(line_end: str | None) -> DataFrame:
+        own = [name for name, end in unsplittable.items() if line_end in (end, None)]
+        is_listed = F.col("_metadata.file_path").isin(own)
+        scan = _checked_scan(spark, path, line_end)
+        return scan.where(is_listed if line_end else ~is_listed).withColumns(source)
+
+    return reduce(DataFrame.union, map(part, [None, *sorted(set(unsplittable.values()))]))
+
+
+def _files_with_quoted_breaks(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each file in which some line is no whole record, with the line end of its header."""
+    lines = spark.read.text(path, lineSep="\n")
+    is_suspect = F.col("value").contains('"') | F.col("value").like("%\r_%")
+    broken = lines.where(is_suspect & ~is_whole_record(F.col("value")))
+    names = [row[0] for row in broken.select("_metadata.file_path").distinct().collect()]
+    if not names:
+        return {}
+    line_end = F.regexp_extract(F.concat("value", F.lit("\n")), r"\r\n|\r|\n", 0)
+    starts = lines.where(F.col("_metadata.file_path").isin(names))
+    starts = starts.where("_metadata.file_block_start = 0").select(
+        "_metadata.file_path", line_end.alias("end"), F.monotonically_increasing_id().alias("row")
+    )
+    return dict(starts.groupBy("file_path").agg(F.min_by("end", "row")).collect())
+
+
+def _checked_scan(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
+    """Read line by line or, given a ``line_end``, file by file with quoted breaks unchanged."""
     reader = spark.read.options(
         header=True,
         escape='"',
         # Left at its default this is NUL, which would then vanish from quoted cells.
         charToEscapeQuoteEscaping='"',
-        multiLine=multiline,
+        multiLine=bool(line_end),
         enforceSchema=False,
         columnNameOfCorruptRecord="_misfit",
     )
     header = reader.csv(path).schema
+    reader = reader.option("lineSep", line_end) if line_end else reader
     first, width = header.names[0], len(header)
     scan = reader.schema(header.add("_misfit", "string")).csv(path)
     misfit = F.btrim("_misfit", F.lit("\r\n"))

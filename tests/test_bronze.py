@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from goalpost.plans import bronze, volume
 from goalpost.sources.csv_files import csv_text_scan, write_csv
-from tests.support import assert_same_rows, data_files, frame, rows_of
+from tests.support import assert_same_rows, data_files, frame, largest_share, rows_of
 
 HARD_CELLS = [
     *("2024", "02024", " 2024", "2024\xa0", "other", "__HIVE_DEFAULT_PARTITION__", "../a=%20", "#"),
@@ -53,6 +53,22 @@ def test_markers_and_short_records_give_nulls_and_rows_name_their_file(lake, tmp
     ]
 
 
+def test_plain_files_are_split_and_quoted_line_breaks_survive(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "10000")
+    (tmp_path / "plain.csv").write_text("a,b\n" + '"x,""y",5" disk\n' * 5000)
+    assert largest_share(csv_text_scan(spark, str(tmp_path))) < 0.2
+
+    cells = ("x\r\ny", "p\nq\r")
+    line_ends = {"unix.csv": "\n", "dos 1.csv": "\r\n", "mac.csv": "\r"}
+    for name, end in line_ends.items():
+        (tmp_path / name).write_bytes(end.join(["a,b", '"%s","%s"' % cells, "1,2", ""]).encode())
+    expected = [(*row, name) for name in line_ends for row in (cells, ("1", "2"))]
+    assert_same_rows(
+        csv_text_scan(spark, str(tmp_path), source_column="file"),
+        [*expected, *[('x,"y', '5" disk', "plain.csv")] * 5000],
+    )
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_record_with_too_many_cells_fails_the_read(spark, tmp_path, multiline):
     (tmp_path / "long.csv").write_text("ano,rate\n2024,55\n2024,55,3\n")
