@@ -70,6 +70,7 @@ def balanced_join(
     null_safe: bool = True,
     rows_per_salt: int = ROWS_PER_SALT,
     salt_by: tuple[str, str] = ("*", "*"),
+    right_is_unique: bool = False,
 ) -> DataFrame:
     """An 'inner' or 'left' join that spreads any key yielding over ``rows_per_salt`` rows.
 
@@ -78,11 +79,12 @@ def balanced_join(
     cannot split the right side of a left join, and it does not see how far a key fans out.
 
     Rows are salted by all their columns, which then must all be read. For wide tables, name a
-    column of each side that varies within a key in ``salt_by``.
+    column of each side that varies within a key in ``salt_by``. ``right_is_unique`` promises
+    that no key repeats on the right, which spares counting them.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a balanced join is 'inner' or 'left', not {how!r}")
-    if is_small(right, on):
+    if is_small(right, () if right_is_unique else on):
         return equi_join(left, F.broadcast(right), on, how, null_safe)
     hot_keys = _hot_keys(left, right, on, null_safe, rows_per_salt)
     if hot_keys is None:
@@ -106,14 +108,11 @@ def _join_in_fixed_tasks(
     """A join whose tasks Spark may not merge for being small before their rows fan out."""
     tasks = spread_width(left.sparkSession)
     shared_types = left.select(*on).union(right.select(*on)).dtypes
-    tile = F.xxhash64(*[F.col(name).cast(kind) for name, kind in shared_types])
+    # Structs are equal also where their fields are null.
+    tile = F.struct(*[F.col(name).cast(kind).alias(name) for name, kind in shared_types])
+    right = right if null_safe else right.where(all_filled(*on))
     left, right = (df.withColumn("_tile", tile).repartition(tasks, "_tile") for df in (left, right))
-    # Only the tile may look like a join key to Spark, or it would shuffle both sides again.
-    renamed = {name: f"_right_{name}" for name in [*on, "_tile"]}
-    same_key = " AND ".join(f"{name} {'<=>' if null_safe else '='} {renamed[name]}" for name in on)
-    condition = F.expr(f"_tile = _right_tile AND coalesce(int({same_key}), 0) > 0")
-    joined = left.join(right.withColumnsRenamed(renamed).hint("merge"), condition, how)
-    return joined.drop("_tile", *renamed.values())
+    return left.join(right.drop(*on).hint("merge"), "_tile", how).drop("_tile")
 
 
 def _hot_keys(
@@ -179,6 +178,11 @@ def left_join_flagged(
     return joined.withColumn(flag, F.isnotnull(flag))
 
 
+def without_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key, the columns of ``keys``, is not listed; null equals null."""
+    return left_join_flagged(df, keys, keys.columns, "_listed").where("NOT _listed").drop("_listed")
+
+
 def enrich_by_prefix(df: DataFrame, areas: DataFrame) -> DataFrame:
     """Add each entity's ``area``, ``area_name`` and ``region``; null for an unknown prefix."""
     return _join_areas(df, areas, "left")
