@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from goalpost.functions.numbers import clamp
 from goalpost.models.features import area_levels, examples, linear_score, track_records
+from goalpost.operators.series import scan_whole, series_total, total_before
 from goalpost.sources.scratch import materialize
 from goalpost.vocabulary import RATE_RANGE
 
@@ -37,9 +38,7 @@ def forecast_rates(rates: DataFrame, areas: DataFrame, year: int) -> DataFrame:
         model = learner.fit(examples(past, features, F.col("next_rate") - rate))
         change = linear_score(features, model.coefficients, model.intercept)
         forecast = clamp(rate + change, *RATE_RANGE)
-        # Rounded errors take at most 10,001 values, which keeps their exact percentile cheap.
-        error = F.round(F.abs(F.col("next_rate") - forecast), 2)
-        half_width = past.agg(F.percentile(error, INTERVAL_COVERAGE)).first()[0]
+        half_width = _covering_error(past.select(F.abs(F.col("next_rate") - forecast)))
 
     return records.where(F.col("year") == year - 1).select(
         "entity_id",
@@ -51,6 +50,14 @@ def forecast_rates(rates: DataFrame, areas: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _covering_error(errors: DataFrame) -> float:
+    """The smallest of the errors that ``INTERVAL_COVERAGE`` of them do not exceed."""
+    cases, tallies = F.col("count"), errors.toDF("error").groupBy("error").count()
+    ranked = scan_whole(tallies, ["error"], below=total_before(cases), total=series_total(cases))
+    covers = F.col("below") + cases >= INTERVAL_COVERAGE * F.col("total")
+    return ranked.where(covers).agg(F.min("error")).first()[0]
+
+
 def forecast_quality(forecasts: DataFrame) -> DataFrame:
     """One row: the error on the held-out year, that of repeating the last rate, and coverage."""
     return forecasts.selectExpr(

@@ -1,8 +1,8 @@
-"""Each entity's nearest peers by proficiency profile: exact, without comparing all with all.
+"""Each entity's nearest peers by proficiency profile, at a fixed cost per entity.
 
 Equal profiles are searched once. The different ones are dealt into cells of about equal size by
 a k-d tree grown on a sample. A profile's own cell gives a radius within which its peers must
-lie, and the profile then visits only the cells which that radius reaches.
+lie, and of the cells that this radius reaches it visits the nearest few.
 """
 
 import math
@@ -22,10 +22,11 @@ from goalpost.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 PEER_COUNT = 5
-PROFILES_PER_CELL = 512
+PROFILES_PER_CELL = 2048
+CELLS_VISITED = 8
 
-_SAMPLED_PER_CELL = 16
-_MAX_DEPTH = 16
+_SAMPLED_PER_CELL = 8
+_MAX_DEPTH = 15
 _VISITORS_AT_ONCE = 128
 
 # Covers rounding errors, so that no cell or profile is missed by a hair.
@@ -35,9 +36,16 @@ _PEER_SCHEMA = "entity_id string, peer_rank bigint, peer_id string, distance dou
 
 
 def find_peers(
-    profiles: DataFrame, count: int = PEER_COUNT, profiles_per_cell: int = PROFILES_PER_CELL
+    profiles: DataFrame,
+    count: int = PEER_COUNT,
+    profiles_per_cell: int = PROFILES_PER_CELL,
+    cells_visited: int | None = CELLS_VISITED,
 ) -> DataFrame:
-    """For each row of ``entity_id`` and ``profile``, the nearest other entities; ties go by id."""
+    """For each row of ``entity_id`` and ``profile``, the nearest other entities; ties go by id.
+
+    Distances are true, but a nearer peer may lie in a cell beyond ``cells_visited``. With None
+    for that the search is exact, at a cost per profile that grows with their number.
+    """
     # One more than asked for, because the entity itself may be among them.
     wanted = count + 1
     profiles = materialize(profiles.select("entity_id", "profile"))
@@ -51,7 +59,8 @@ def find_peers(
         return empty_frame(profiles.sparkSession, _PEER_SCHEMA)
 
     tree = _grow_tree(points, point_count, profiles_per_cell)
-    candidates = _near_points(points, tree, wanted).withColumn("peer_id", F.explode("ids"))
+    candidates = _near_points(points, tree, wanted, cells_visited or 2**tree.depth)
+    candidates = candidates.withColumn("peer_id", F.explode("ids"))
     nearest = materialize(
         _first_per_profile(candidates, ["distance", "peer_id"], wanted)
         .groupBy("profile")
@@ -80,8 +89,10 @@ class _CellTree:
     cuts: np.ndarray
     depth: int
 
-    def reach(self, profiles: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each (row, cell) where the cell is the row's own or lies closer than its radius."""
+    def reach(
+        self, profiles: np.ndarray, radii: np.ndarray, most: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """(row, cell) for a row's own cell and the nearest within its radius, ``most`` in all."""
         rotated = profiles @ self.rotation
         rows = np.arange(len(profiles))
         nodes = np.ones_like(rows)
@@ -97,6 +108,9 @@ class _CellTree:
             rows = np.concatenate([rows, rows[crosses]])
             nodes = np.concatenate([near, near[crosses] ^ 1])
             outside = np.concatenate([outside, beyond[crosses]])
+            order = np.lexsort((np.linalg.norm(outside, axis=1), rows))
+            nearest = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < most]
+            rows, nodes, outside = rows[nearest], nodes[nearest], outside[nearest]
         return rows, nodes
 
 
@@ -121,8 +135,8 @@ def _grow_tree(points: DataFrame, point_count: int, profiles_per_cell: int) -> _
     return _CellTree(rotation, axes, cuts, depth)
 
 
-def _near_points(points: DataFrame, tree: _CellTree, wanted: int) -> DataFrame:
-    """Per profile, a superset of the ``wanted`` nearest points: their ``ids`` and ``distance``."""
+def _near_points(points: DataFrame, tree: _CellTree, wanted: int, visits: int) -> DataFrame:
+    """Per profile and visited cell: ``ids`` and ``distance`` of the ``wanted`` nearest points."""
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,7 +148,7 @@ def _near_points(points: DataFrame, tree: _CellTree, wanted: int) -> DataFrame:
         if len(profiles) >= wanted:
             _, _, distances = _closest(profiles, radii, profiles, wanted)
             radii = distances[wanted - 1 :: wanted]
-        rows, cells = tree.reach(profiles, radii * (1 + _SLACK) + _SLACK)
+        rows, cells = tree.reach(profiles, radii * (1 + _SLACK) + _SLACK, visits)
         return residents[["profile"]].iloc[rows].assign(radius=radii[rows], visited=cells)
 
     def meet(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
@@ -148,10 +162,10 @@ def _near_points(points: DataFrame, tree: _CellTree, wanted: int) -> DataFrame:
 
     point = "profile array<double>, ids array<string>"
     cells = materialize(points.mapInPandas(settle, f"{point}, cell bigint"))
-    visits = cells.groupBy("cell").applyInPandas(
+    visitors = cells.groupBy("cell").applyInPandas(
         send_out, "profile array<double>, radius double, visited bigint"
     )
-    by_cell = visits.groupBy("visited").cogroup(cells.groupBy("cell"))
+    by_cell = visitors.groupBy("visited").cogroup(cells.groupBy("cell"))
     return by_cell.applyInPandas(meet, f"{point}, distance double")
 
 

@@ -1,19 +1,17 @@
 """Learning from earlier years which entities are likely to miss their next target."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.models.features import area_levels, examples, linear_score, track_records
 from goalpost.operators.joins import balanced_join, label_territories
+from goalpost.operators.series import scan_whole, total_before
 from goalpost.sources.scratch import materialize
 
 # Just enough shrinkage to keep the fit finite when a small history separates the outcomes.
 _RIDGE = 1e-3
 
-# Risks are ranked to this many decimals when their ROC curve is drawn.
-_ROC_DECIMALS = 5
-
 _OWN_RATES = ("rate", "recent_rate", "usual_rate")
 
 
@@ -69,16 +67,14 @@ def _features() -> dict[str, Column]:
 def risk_quality(scored: DataFrame) -> DataFrame:
     """One row: the cases, the share missed, the area under the ROC curve and the squared error."""
     missed = F.col("missed")
-    steps = scored.groupBy(F.round("risk", _ROC_DECIMALS).alias("step")).agg(
+    steps = scored.groupBy("risk").agg(
         F.count_if(missed).alias("misses"),
         F.count_if(~missed).alias("hits"),
         F.sum(F.pow(F.col("risk") - missed.cast("double"), 2)).alias("squared_error"),
     )
-    # Rounding bounds the rows of this window, however many cases there are.
-    hits_below = F.sum("hits").over(Window.orderBy("step")) - F.col("hits") / 2
-    return steps.withColumn("hits_below", hits_below).selectExpr(
+    return scan_whole(steps, ["risk"], hits_below=total_before(F.col("hits"))).selectExpr(
         "coalesce(sum(misses + hits), 0) AS cases",
         "sum(misses) / sum(misses + hits) AS share_missed",
-        "try_divide(sum(misses * hits_below), double(sum(misses)) * sum(hits)) AS roc_area",
+        "try_divide(sum(misses * (hits_below + hits / 2)), 1D * sum(misses) * sum(hits)) roc_area",
         "sum(squared_error) / sum(misses + hits) AS mean_squared_error",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from goalpost.operators.joins import equi_join
 from goalpost.session import spread_width
-from goalpost.sources.scratch import pin
+from goalpost.sources.scratch import materialize, pin
 
 MIN_SLICE_ROWS = 20_000
 
@@ -172,3 +172,10 @@ class OrderedSeries:
             step = f"IF(try_element_at(_cuts, {ahead}) <= {position}, {ahead}, _slice)"
             rows = rows.withColumn("_slice", F.expr(step))
         return rows.drop("_cuts")
+
+
+def scan_whole(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Store a table and scan it as one series, which is still spread over many tasks."""
+    stored = materialize(rows.withColumn("_series", F.lit(0)))
+    scanned = OrderedSeries(stored, ["_series"], order).scan(stored, **scans)
+    return scanned.select(*rows.columns, *scans)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from goalpost.analysis.attainment import yearly_gaps
 from goalpost.analysis.progress import yearly_rates
 from goalpost.models import forecast, peers, profiles, queries, risk, year_effects
 from goalpost.plans.from_exports import silver_of
+from goalpost.vocabulary import LEVEL_COLUMNS
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
 RATE_SCHEMA = "entity_id string, year bigint, rate double"
@@ -36,10 +38,32 @@ def test_peers_are_the_exact_nearest_despite_ties_copies_and_outliers(spark, cou
     ]
     points = [(f"{chance.random():.9f}", shapes[n % 3]()) for n in range(count)]
     points += [("far", [1e6] * 9)] * (count > 3)
-    found = peers.find_peers(frame(spark, PROFILE_SCHEMA, points), profiles_per_cell=8)
+    table = frame(spark, PROFILE_SCHEMA, points)
+    found = peers.find_peers(table, profiles_per_cell=8, cells_visited=None)
     assert_same_rows(found, nearest_by_brute_force(points))
 
 
+@pytest.mark.parametrize("count", [30_000, 300_000])
+def test_few_cells_are_visited_and_they_hold_nearly_all_true_peers(spark, count):
+    points = 100 * np.random.default_rng(0).dirichlet([2, 3, 5, 8, 9, 8, 5, 3, 2], count)
+    table = spark.createDataFrame(pa.table({"profile": list(points)}))
+    tree = peers._grow_tree(table, count, peers.PROFILES_PER_CELL)
+    _, homes = tree.reach(points, np.zeros(count))
+    rows, cells = tree.reach(points[:150], np.full(150, np.inf), peers.CELLS_VISITED)
+    nearest = [np.argpartition(((points - one) ** 2).sum(axis=1), 6)[:6] for one in points[:150]]
+    found = [np.isin(homes[six], cells[rows == no]).sum() - 1 for no, six in enumerate(nearest)]
+    assert len(rows) == 150 * peers.CELLS_VISITED and np.mean(found) / 5 >= 0.95
+
+
+def test_the_peer_query_compares_the_municipal_profiles_of_2024(spark):
+    folder = data_folder("sf0.01")
+    result = silver_of(spark, folder)["entity_result"].where("year = 2024 AND segment_code = 3")
+    levels = result.select("entity_id", *LEVEL_COLUMNS).toPandas()
+    means = levels.dropna().groupby("entity_id").mean()
+    points = list(zip(means.index, means.to_numpy().tolist()))
+    assert_same_rows(queries.peer_entities(spark, folder), nearest_by_brute_force(points))
+
+
 def test_year_effects_equal_least_squares_on_dummies(spark, areas):
     chance = random.Random(5)
     panel = [
@@ -73,9 +97,11 @@ def test_year_effects_equal_least_squares_on_dummies(spark, areas):
     assert_same_rows(adjusted, expected)
 
 
-def test_clusters_are_settled_and_tighter_than_a_plain_split(spark):
+@pytest.mark.parametrize("outliers", [(), (9999.0, 999999.0), (99999.0, 1e9)])
+def test_clusters_are_settled_and_tighter_than_a_plain_split(spark, outliers):
     result = silver_of(spark, data_folder("sf0.01"))["entity_result"]
-    clustered = profiles.cluster_profiles(profiles.mean_profiles(result))
+    wild = frame(spark, PROFILE_SCHEMA, [("wild", [share] + [10.0] * 8) for share in outliers])
+    clustered = profiles.cluster_profiles(profiles.mean_profiles(result).drop("year").union(wild))
     rows = rows_of(clustered, "profile", "cluster_no", "distance")
     points, cluster, distance = map(np.array, zip(*rows))
     means = np.array([points[cluster == number].mean(axis=0) for number in range(5)])
@@ -90,6 +116,14 @@ def test_clusters_are_settled_and_tighter_than_a_plain_split(spark):
     )
 
 
+def test_the_types_describe_the_clusters(spark):
+    clustered = queries.level_profile_clusters(spark, data_folder("sf0.001"))
+    types = queries.level_profile_types(spark, data_folder("sf0.001"))
+    sizes = rows_of(clustered.groupBy("cluster_no").count())
+    assert len(sizes) == 5
+    assert_same_rows(types.select("cluster_no", "profiles"), sizes)
+
+
 @pytest.mark.parametrize("shares", [[], [1.0], [0.0, 0.001, 90.0], [0.0, 1e-6, 1e-3, 1.0, 90.0]])
 def test_few_different_profiles_each_get_a_cluster(spark, shares):
     points = [(str(n), [share] * 9) for n, share in enumerate(shares + shares[-1:] * 200)]
@@ -116,8 +150,13 @@ def test_risk_beats_last_years_gap_on_the_held_out_year(spark):
     share_missed = (gaps[gaps.year < 2028].gap < 0).mean()
     assert roc_area(known.risk, known.missed) > roc_area(-known.gap, known.missed)
     assert ((known.risk - known.missed) ** 2).mean() < ((share_missed - known.missed) ** 2).mean()
-    reported = risk.risk_quality(result).first()
-    assert reported.roc_area == pytest.approx(roc_area(scored.risk, scored.missed), abs=1e-4)
+    reported = queries.miss_target_risk_quality(spark, folder).first()
+    assert reported.roc_area == pytest.approx(roc_area(scored.risk, scored.missed), abs=1e-9)
+
+
+def test_the_roc_area_tells_nearly_equal_risks_apart(spark):
+    scored = frame(spark, "risk double, missed boolean", [(0.5, False), (0.5 + 1e-9, True)])
+    assert risk.risk_quality(scored).first().roc_area == 1
 
 
 def test_forecast_beats_the_last_rate_and_its_interval_covers(spark):
@@ -131,7 +170,7 @@ def test_forecast_beats_the_last_rate_and_its_interval_covers(spark):
     naive_error = (known.actual_rate - known.last_rate).abs().mean()
     coverage = known.actual_rate.between(known.forecast_low, known.forecast_high).mean()
     assert error < naive_error and 0.7 <= coverage <= 0.92
-    reported = forecast.forecast_quality(result)
+    reported = queries.rate_forecast_quality(spark, data_folder("sf0.1"))
     assert_same_rows(reported, [(len(known), error, naive_error, coverage)])
 
 
