@@ -9,7 +9,7 @@ from goalpost.functions import scoring
 from goalpost.functions.numbers import percentage, sum_if
 from goalpost.operators.joins import join_known_areas
 from goalpost.operators.ordering import number_rows
-from goalpost.operators.rows import complete_cases, filter_slice, union_all
+from goalpost.operators.rows import complete_cases, copies, filter_slice, union_all
 from goalpost.sources.table import Table
 from goalpost.vocabulary import ALL, MUNICIPAL, NATION, PUBLIC, RATE_RANGE, TARGET_COLUMNS, UNKNOWN
 
@@ -86,7 +86,7 @@ def roll_up_attainment(mart: DataFrame) -> DataFrame:
     # Only the counts are copied to the three levels, not the rows.
     return (
         mart.groupBy("year", "region", "area", "status", "band")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.sum(copies(mart)).alias("rows"))
         .select("*", F.explode(territories).alias("level", "territory"))
         .groupBy("year", "level", "territory")
         .agg(F.sum(rows).alias("row_count"), *counts, attainment.alias("attainment_pct"))
@@ -136,8 +136,8 @@ def track_nation(silver: Mapping[str, DataFrame]) -> DataFrame:
             silver[table]
             .groupBy("year")
             .agg(
-                F.count_if(scoring.was_compared()).alias(compared),
-                F.count_if(scoring.was_met()).alias(met),
+                sum_if(scoring.was_compared(), copies(silver[table])).alias(compared),
+                sum_if(scoring.was_met(), copies(silver[table])).alias(met),
             )
         )
         progress = progress.join(counts, "year", "left").fillna(0, [compared, met])
@@ -194,7 +194,7 @@ def missed_streaks(gaps: DataFrame, min_years: int = 2) -> DataFrame:
 
 def attainment_by_participation(mart: DataFrame) -> DataFrame:
     """Mean rate and attainment per year and region, by the share of pupils who were tested."""
-    tested = F.col("participation")
+    tested, rows = F.col("participation"), copies(mart)
     participation_class = (
         F.when(tested.isNull() | ~tested.between(*RATE_RANGE), UNKNOWN)
         .when(tested < 70, "under_70")
@@ -207,9 +207,9 @@ def attainment_by_participation(mart: DataFrame) -> DataFrame:
         .fillna(UNKNOWN, "region")
         .groupBy("year", "region", participation_class.alias("participation_class"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.avg("observed_rate").alias("mean_rate"),
-            scoring.attainment_rate().alias("attainment_pct"),
+            F.sum(rows).alias("row_count"),
+            (F.sum(F.col("observed_rate") * rows) / F.sum(rows)).alias("mean_rate"),
+            percentage(sum_if(scoring.was_met(), rows), F.sum(rows)).alias("attainment_pct"),
         )
     )
 

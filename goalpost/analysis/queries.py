@@ -1,12 +1,12 @@
-"""The analyses, ready to run on a folder of Parquet exports (see ``sources.exports``)."""
+"""The analyses, ready to run on a lake or a folder of Parquet exports (see ``sources.exports``)."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from goalpost.analysis import attainment, progress, standings
+from goalpost.operators.marts import target_vs_result
 from goalpost.operators.rows import stack_labelled
 from goalpost.plans.from_exports import silver_of
-from goalpost.plans.gold import TARGET_VS_RESULT
-from goalpost.plans.silver import register_views
+from goalpost.plans.silver import register_views, with_counted_levels
 from goalpost.sources.exports import Exports
 from goalpost.sources.lake import Lake
 from goalpost.vocabulary import (
@@ -37,7 +37,7 @@ def priority_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def national_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The nation against its yearly target, beside how many areas and entities met theirs."""
-    return attainment.track_nation(silver_of(spark, folder))
+    return attainment.track_nation(with_counted_levels(silver_of(spark, folder)))
 
 
 def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,4 +119,5 @@ def _gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _target_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return TARGET_VS_RESULT.build(silver_of(spark, folder), Exports(spark, folder).areas())
+    counted = with_counted_levels(silver_of(spark, folder))["entity_integrated"]
+    return target_vs_result(counted, Exports(spark, folder).areas(), "_copies")

@@ -18,6 +18,7 @@ from goalpost.sources.csv_files import whole_files
 from goalpost.sources.lake import Lake
 from goalpost.sources.topic import Topic
 from goalpost.streaming import compaction, consumer, health, producer
+from goalpost.streaming.provisional import ProvisionalMarts
 from goalpost.vocabulary import ENTITY_CEILING, FIRST_TARGET_YEAR
 
 _SHOWN_ROWS = 100
@@ -81,25 +82,29 @@ def _marts(lake: Lake, options: Namespace) -> None:
     _show(gold.mart_report(lake))
 
 
-def _redeliver(lake: Lake, options: Namespace) -> None:
-    """Merge re-delivered result files into silver and refresh the target mart."""
-    redelivery.land_result_files(lake, whole_files(lake.spark, options.delivery))
-    changes = redelivery.upsert_redeliveries(lake)
-    redelivery.refresh_target_mart(lake, _areas(lake, options))
-    _show(changes.groupBy("action").count())
+def _redeliver(lake: Lake, options: Namespace) -> bool:
+    """Merge new re-delivered result files into silver, and republish if the quality gate opens."""
+    files, checks = whole_files(lake.spark, options.delivery), default_suite(options.entity_ceiling)
+    run = redelivery.redeliver(lake, files, _areas(lake, options), checks, options.withhold)
+    _show(redelivery.result_changes(lake).groupBy("action").count())
+    return not run.published
 
 
 def _sql(lake: Lake, options: Namespace) -> None:
-    """Show the first rows of a query over the silver tables and area_dim."""
+    """Show the first rows of a query over the silver tables and area_dim; --store keeps all."""
     silver.register_views(lake.silver_tables(), _areas(lake, options))
-    _show(lake.spark.sql(options.query))
+    result = lake.spark.sql(options.query)
+    if options.store:
+        lake.store_report(options.store, result, logging.INFO)
+        result = lake.report(options.store).read()
+    _show(result)
 
 
 def _report(lake: Lake, options: Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet exports and store it under reports/."""
-    table = lake.report(options.name)
-    table.overwrite(_QUERIES[options.name](lake.spark, options.exports))
-    _show(table.read())
+    """Run a ready-made query on the lake's silver, or on exports, and store it under reports/."""
+    result = _QUERIES[options.name](lake.spark, options.exports or lake.root)
+    lake.store_report(options.name, result, logging.INFO)
+    _show(lake.report(options.name).read())
 
 
 def _volume(lake: Lake, _: Namespace) -> None:
@@ -118,9 +123,11 @@ def _consume(lake: Lake, options: Namespace) -> None:
     stop = Event()
     usual_handler = signal.signal(signal.SIGINT, lambda *_: stop.set())
     try:
-        consumer.consume(
-            topic, lake, options.batch_size, options.idle_seconds, options.replay, stop=stop
-        )
+        settings = {name: vars(options)[name] for name in ("batch_size", "idle_seconds", "replay")}
+        if options.provisional:
+            ProvisionalMarts(lake, _areas(lake, options)).follow(topic, stop=stop, **settings)
+        else:
+            consumer.consume(topic, lake, stop=stop, **settings)
     finally:
         signal.signal(signal.SIGINT, usual_handler)
     _show(consumer.stream_counts(lake))
@@ -138,12 +145,19 @@ def _compact(lake: Lake, _: Namespace) -> None:
         print(folder)
 
 
+def _superseded(lake: Lake, _: Namespace) -> None:
+    """List the revisions that later ones replaced and that retention may remove."""
+    for layer in ("bronze", "silver", "provisional", "dimensions"):
+        for table in lake.tables_in(layer):
+            for folder in table.superseded():
+                print(folder)
+
+
 _ARGUMENTS = {
     "lake": {"help": "root folder of the lake"},
     "delivery": {"help": "folder with the delivered CSV files"},
     "topic": {"help": "folder of the topic"},
     "query": {"help": "Spark SQL"},
-    "exports": {"help": "folder with the exported tables"},
     "name": {"choices": _QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--local": {"type": int, "metavar": "CORES", "help": "run on this machine"},
     "--source": {
@@ -153,7 +167,11 @@ _ARGUMENTS = {
         "metavar": ("NAME", "FILE"),
         "help": "a source whose file in the delivery is not called NAME.csv",
     },
-    "--single-line": {"action": "store_true", "help": "no cell has a line break: split the files"},
+    "--exports": {"metavar": "FOLDER", "help": "read these Parquet exports instead of the lake"},
+    "--store": {"metavar": "NAME", "help": "store the whole result under reports/NAME"},
+    "--withhold": {"action": "store_true", "help": "hold back records that would shut the gate"},
+    "--provisional": {"action": "store_true", "help": "keep the provisional marts up to date"},
+    "--single-line": {"action": "store_true", "help": "skip the search for quoted line breaks"},
     "--require-all": {"action": "store_true", "help": "fail instead of skipping a missing source"},
     "--areas": {"metavar": "PARQUET", "help": "the area dimension (default: Brazil's states)"},
     "--entity-ceiling": {"type": int, "default": ENTITY_CEILING, "help": "entities that exist"},
@@ -165,6 +183,7 @@ _ARGUMENTS = {
 }
 
 _DELIVERY = ("delivery", "--source", "--single-line", "--require-all")
+_CONSUMER = ("topic", "--format", "--batch-size", "--idle-seconds", "--replay")
 
 _JOBS = {
     "batch": (_batch, *_DELIVERY, "--areas", "--entity-ceiling"),
@@ -173,14 +192,15 @@ _JOBS = {
     "integrate": (_integrate,),
     "check": (_check, "--entity-ceiling"),
     "marts": (_marts, "--areas"),
-    "redeliver": (_redeliver, "delivery", "--areas"),
-    "sql": (_sql, "query", "--areas"),
-    "report": (_report, "exports", "name"),
+    "redeliver": (_redeliver, "delivery", "--areas", "--entity-ceiling", "--withhold"),
+    "sql": (_sql, "query", "--areas", "--store"),
+    "report": (_report, "name", "--exports"),
     "volume": (_volume,),
     "publish": (_publish, "topic", "--year"),
-    "consume": (_consume, "topic", "--format", "--batch-size", "--idle-seconds", "--replay"),
+    "consume": (_consume, *_CONSUMER, "--provisional", "--areas"),
     "recover": (_recover, "--areas"),
     "compact": (_compact,),
+    "superseded": (_superseded,),
 }
 
 

@@ -28,8 +28,3 @@ def utc_day(moment: Column | str) -> Column:
 def utc_month(moment: Column | str) -> Column:
     """The first day of a timestamp's UTC month."""
     return F.trunc(utc_day(moment), "month")
-
-
-def month_number(moment: Column | str) -> Column:
-    """The UTC month as YYYYMM. Unlike a date it passes through Python for any year."""
-    return F.year(utc_day(moment)) * 100 + F.month(utc_day(moment))

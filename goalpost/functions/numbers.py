@@ -4,10 +4,13 @@ Both roundings scale the double by 100 first, as dataframe and SQL tools commonl
 Spark's ``round(x, 2)`` rounds the decimal text instead and differs on values such as 1.005.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _AS_WRITTEN = "decimal(28, 15)"
+_LARGE = 1e13
 
 
 def round_half_even(value: Column) -> Column:
@@ -20,16 +23,35 @@ def round_half_away(value: Column) -> Column:
     return F.round(value * 100) / 100 + 0.0
 
 
-def exact_mean(value: Column) -> Column:
-    """Aggregate: the mean of the values as written in decimal, rounded to two decimals.
+def exact_sums(df: DataFrame, key: Sequence[str], *measures: str, **counts: Column) -> DataFrame:
+    """The first step of ``exact_mean``: per key, the ``counts`` and each measure's decimal sum.
 
-    A sum of doubles depends on row order, which can tip a mean across half a cent and change
-    a rank. Only a group with a value too large for the decimal type is averaged in doubles.
+    A sum of doubles depends on row order, which can tip a mean across half a cent and change a
+    rank. So values are added as written in decimal. Those too large for that are added apart,
+    by their power of ten, which gives a key with such values a few more rows.
     """
-    decimal_mean = F.try_divide(F.try_sum(value.try_cast(_AS_WRITTEN)), F.count(value))
-    all_fit = F.max(F.abs(value)).try_cast(_AS_WRITTEN).isNotNull()
-    exact = F.when(all_fit, F.round(decimal_mean, 2).cast("double"))
-    return F.coalesce(exact, round_half_away(F.avg(value)))
+    powers, sums = [], []
+    for name in measures:
+        is_large, written = F.abs(name) >= _LARGE, F.split(F.col(name).cast("string"), "E")
+        exponent = F.get(written, 1).cast("int")
+        rest = exponent % 10 + 1
+        scaled = F.concat_ws("E", written[0], rest).try_cast(_AS_WRITTEN)
+        digits = F.when(is_large, scaled).otherwise(F.col(name).try_cast(_AS_WRITTEN))
+        powers.append(F.when(is_large, exponent - rest).otherwise(0).alias(f"{name}_power"))
+        sums += [F.sum(digits).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
+    return df.groupBy(*key, *powers).agg(*sums, *[count.alias(n) for n, count in counts.items()])
+
+
+def exact_mean(measure: str) -> Column:
+    """Aggregate over ``exact_sums``: a measure's mean to two decimals, whatever the row order."""
+    power, total = F.col(f"{measure}_power"), F.col(f"{measure}_sum")
+    count, ordinary = F.sum(f"{measure}_count"), F.sum(F.when(power == 0, total))
+    large = F.collect_list(F.when((power > 0) & (total != 0), total * F.pow(10.0, power)))
+    large_sum = F.aggregate(F.sort_array(large), F.lit(0.0), lambda so_far, part: so_far + part)
+    ordinary_mean = F.try_divide(F.coalesce(ordinary, F.lit(0)), count)
+    exact = F.round(ordinary_mean, 2).cast("double")
+    with_large = round_half_away(F.try_divide(large_sum, count) + ordinary_mean)
+    return F.when(large_sum == 0, exact).otherwise(with_large)
 
 
 def percentage(part: Column, whole: Column) -> Column:

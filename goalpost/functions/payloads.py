@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goalpost.functions.outsized_json import SAFE_LENGTH, object_members
+
 _JSON_TYPES = {
     "STRING": "string",
     "BOOLEAN": "boolean",
@@ -19,23 +21,48 @@ _JSON_TYPES = {
 
 
 def with_json_object(lines: DataFrame, text: str, name: str, fields: Iterable[str]) -> DataFrame:
-    """Add the variant column ``name``: null unless ``text`` is exactly one standard JSON object.
+    """Parse ``text`` into helper columns under ``name``, for the other functions of this module.
 
     The variant parser stops after the first value and ignores what follows. The text is
     therefore parsed as the first element of an array whose second is the text's own hash;
     trailing junk either breaks the array or displaces the hash.
 
     The texts of ``fields`` come in a struct beside it, since a variant would rewrite 1.0 as 1.
+    Only a long text that the parser refuses leaves the JVM, to be read without its limits.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_alone = F.try_variant_get(name, "$[1]", "string") == seal
     is_object = F.col(text).rlike(r"\A\s*+\{")
     texts = F.from_json(text, ", ".join(f"{field} string" for field in fields))
+    may_be_outsized = F.isnull(name) & (F.octet_length(text) > SAFE_LENGTH)
     return (
         lines.withColumn(name, sealed)
         .withColumn(name, F.when(is_alone & is_object, F.try_variant_get(name, "$[0]", "variant")))
         .withColumn(f"{name}_texts", F.when(F.isnotnull(name), texts))
+        .withColumn(f"{name}_members", object_members(F.when(may_be_outsized, F.col(text))))
+    )
+
+
+def is_json_object(parsed: str) -> Column:
+    """Whether the text was exactly one standard JSON object."""
+    return F.isnotnull(parsed) | F.isnotnull(f"{parsed}_members")
+
+
+def json_members(lines: DataFrame, parsed: str, *kept: str) -> DataFrame:
+    """One row per top-level member of each object: its ``field_name`` and ``json_type``."""
+    # Invalid lines have no members; filtering them out first would parse every line twice.
+    ordinary = lines.sparkSession.tvf.variant_explode_outer(F.col(parsed).outer())
+    outsized = F.explode_outer(f"{parsed}_members").alias("name", "member")
+    kind = F.coalesce("member.kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
+    names = F.create_map(*[F.lit(part) for entry in _JSON_TYPES.items() for part in entry])
+    return (
+        lines.select(*kept, parsed, outsized)
+        .lateralJoin(ordinary)
+        .withColumn("field_name", F.coalesce("key", "name"))
+        .withColumn("json_type", F.coalesce(F.try_element_at(names, kind), F.lit("number")))
+        .where(F.isnotnull("field_name"))
+        .select(*kept, "field_name", "json_type")
     )
 
 
@@ -43,12 +70,14 @@ class JsonField:
     """One top-level field of the object that ``with_json_object`` added as ``parsed``."""
 
     def __init__(self, parsed: str, field: str):
-        self._text = f"{parsed}_texts.{field}"
-        self._kind = f"schema_of_variant(try_variant_get({parsed}, '$.{field}'))"
+        member = f"{parsed}_members['{field}']"
+        kind = f"schema_of_variant(try_variant_get({parsed}, '$.{field}'))"
+        self._text = f"coalesce({parsed}_texts.{field}, {member}.text)"
+        self._kind = f"coalesce({kind}, {member}.kind)"
 
     def text(self) -> Column:
         """A string's decoded content or another value's JSON text; null if absent or null."""
-        return F.col(self._text)
+        return F.expr(self._text)
 
     def integer(self) -> Column:
         """A JSON integer that fits 64 bits; 2028.0 and "2028" are not integers."""
@@ -57,10 +86,3 @@ class JsonField:
     def number(self) -> Column:
         """Any JSON number, as a double."""
         return F.expr(f"IF({self._kind} != 'STRING', try_cast({self._text} AS DOUBLE), NULL)")
-
-
-def json_type(value: Column | str) -> Column:
-    """The JSON name of a variant's type: string, number, boolean, null, array or object."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.create_map(*[F.lit(part) for entry in _JSON_TYPES.items() for part in entry])
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))

@@ -1,5 +1,7 @@
 """Setting results against the targets of their own year."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from goalpost.vocabulary import TARGET_COLUMNS, Level
 _CARRIED = ("reference_rate", *TARGET_COLUMNS.values(), "participation", "attainment_level")
 
 
-def integrate(result: DataFrame, target: DataFrame, level: Level) -> DataFrame:
+def integrate(
+    result: DataFrame, target: DataFrame, level: Level, carry: Sequence[str] = _CARRIED
+) -> DataFrame:
     """Join a level's results to their targets and add the year's target, gap and status.
 
     Trajectories get revised, so a result is judged by the target row of its own year. A result
@@ -20,7 +24,7 @@ def integrate(result: DataFrame, target: DataFrame, level: Level) -> DataFrame:
     """
     # Both sides are of one segment. The place leads, as a sort compares the first key fastest.
     key = [level.place, "year"]
-    carried = [name for name in _CARRIED if name in target.columns]
+    carried = [name for name in carry if name in target.columns]
     joined = left_join_flagged(
         filter_slice(result, segment_code=level.segment),
         filter_slice(target, segment_code=level.segment).select(*key, *carried),
@@ -32,6 +36,20 @@ def integrate(result: DataFrame, target: DataFrame, level: Level) -> DataFrame:
     return judge(with_target, "observed_rate")
 
 
+def integrate_counted(result: DataFrame, target: DataFrame, level: Level) -> DataFrame:
+    """The verdicts of ``integrate`` for jobs that only count them, with equal ones as ``_copies``.
+
+    Each side is tallied before the join, so rows that repeat on both sides are never multiplied.
+    """
+    key, stated = [*level.target.key], [*TARGET_COLUMNS.values(), "participation"]
+    stated = [name for name in stated if name in target.columns]
+    results = result.groupBy(*key, "observed_rate").agg(F.count("*").alias("_results"))
+    targets = target.groupBy(*key, *stated).agg(F.count("*").alias("_targets"))
+    counted = integrate(results, targets, level, [*stated, "_targets"])
+    copies = F.expr("_results * coalesce(_targets, 1)")
+    return counted.withColumn("_copies", copies).drop("_results", "_targets")
+
+
 def judge(df: DataFrame, rate: str) -> DataFrame:
     """Add ``gap`` and ``status`` to rows with a ``year``, ``has_target`` and ``year_target``."""
     gap = scoring.gap_to_target(F.col(rate), F.col("year_target"))

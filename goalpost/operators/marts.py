@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalpost.functions import scoring
-from goalpost.functions.numbers import exact_mean
+from goalpost.functions.numbers import exact_mean, exact_sums
 from goalpost.operators.joins import enrich_by_prefix, join_known_areas
 from goalpost.operators.rows import filter_slice
 from goalpost.vocabulary import HORIZON_YEAR, LEVEL_COLUMNS, MUNICIPAL, PUBLIC, TARGET_COLUMNS
@@ -29,9 +29,14 @@ def entity_indicator(result: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def area_indicator(result: DataFrame, area_result: DataFrame, areas: DataFrame) -> DataFrame:
-    """Areas ranked per year, with the published figure beside the mean of their entities."""
-    return attach_published(area_averages(result, areas), area_result).select(
+def area_indicator(
+    result: DataFrame, area_result: DataFrame, areas: DataFrame, **counts: Column
+) -> DataFrame:
+    """Areas ranked per year, with the published figure beside the mean of their entities.
+
+    ``counts`` are further counts over an area's entity rows, to be added as the last columns.
+    """
+    return attach_published(area_averages(result, areas, **counts), area_result).select(
         *_TERRITORY,
         "year",
         "published_rate",
@@ -40,16 +45,21 @@ def area_indicator(result: DataFrame, area_result: DataFrame, areas: DataFrame)
         "avg_rate",
         "avg_score",
         rank_within_year("avg_rate").alias("national_rank"),
+        *counts,
     )
 
 
-def area_averages(result: DataFrame, areas: DataFrame, segment: int = MUNICIPAL) -> DataFrame:
+def area_averages(
+    result: DataFrame, areas: DataFrame, segment: int = MUNICIPAL, **counts: Column
+) -> DataFrame:
     """Per known area and year: the number of entity rows and their unweighted means."""
+    key, counts = ["year", *_TERRITORY], {"entity_count": F.count("*"), **counts}
     placed = join_known_areas(filter_slice(result, segment_code=segment), areas)
-    return placed.groupBy("year", *_TERRITORY).agg(
-        F.count("*").alias("entity_count"),
-        exact_mean(F.col("observed_rate")).alias("avg_rate"),
-        exact_mean(F.col("mean_score")).alias("avg_score"),
+    sums = exact_sums(placed, key, "observed_rate", "mean_score", **counts)
+    return sums.groupBy(*key).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        exact_mean("observed_rate").alias("avg_rate"),
+        exact_mean("mean_score").alias("avg_score"),
     )
 
 
@@ -70,7 +80,7 @@ def rank_within_year(measure: str) -> Column:
     return F.rank().over(by_year).cast("bigint")
 
 
-def target_vs_result(integrated: DataFrame, areas: DataFrame) -> DataFrame:
+def target_vs_result(integrated: DataFrame, areas: DataFrame, *carried: str) -> DataFrame:
     """Which entities met the year's target, by how much, and how far the final one still is."""
     return enrich_by_prefix(integrated, areas).select(
         "year",
@@ -85,6 +95,7 @@ def target_vs_result(integrated: DataFrame, areas: DataFrame) -> DataFrame:
         scoring.distance_to_horizon(F.col("observed_rate")).alias(f"distance_to_{HORIZON_YEAR}"),
         scoring.performance_band().alias("band"),
         "participation",
+        *carried,
     )
 
 
@@ -122,8 +133,9 @@ def pivot_years(
 
 def trend_distribution(evolution: DataFrame) -> DataFrame:
     """The entities per trend, largest group first, beside the mean change over all of them."""
-    with_total = evolution.rollup("trend").agg(
-        F.count("*").alias("entities"), exact_mean(F.col("rate_change")).alias("mean_change")
+    sums = exact_sums(evolution, ["trend"], "rate_change", entities=F.count("*"))
+    with_total = sums.rollup("trend").agg(
+        F.sum("entities").alias("entities"), exact_mean("rate_change").alias("mean_change")
     )
     # The windows span the four trends and their total, which is the row without a trend.
     overall = F.max(F.when(F.isnull("trend"), F.col("mean_change"))).over(Window.partitionBy())

@@ -16,10 +16,11 @@ def filter_slice(df: DataFrame, **values) -> DataFrame:
     return df
 
 
-def is_one_of(name: str, values: Sequence) -> Column:
+def is_one_of(column: Column | str, values: Sequence) -> Column:
     """Like ``isin``, except that a None among the values selects the nulls."""
-    listed = F.col(name).isin([value for value in values if value is not None])
-    return listed | F.isnull(name) if None in values else listed
+    column = F.col(column) if isinstance(column, str) else column
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
 
 
 def complete_cases(df: DataFrame, *columns: str) -> DataFrame:
@@ -56,6 +57,11 @@ def row_salt(column: str = "*") -> Column:
     return F.xxhash64(F.struct(column), F.spark_partition_id())
 
 
+def copies(df: DataFrame) -> Column:
+    """How many equal rows a row stands for: its ``_copies`` in a tallied table, else 1."""
+    return F.col("_copies") if "_copies" in df.columns else F.lit(1)
+
+
 def surplus_rows(key: Sequence[str]) -> Column:
     """Aggregate: the rows beyond the first per key, with null equal to null."""
     return F.count("*") - F.count_distinct(F.struct(*key))

@@ -5,11 +5,14 @@ from pyspark.sql import SparkSession
 from goalpost.plans import bronze, silver
 from goalpost.sources.exports import Exports
 from goalpost.sources.lake import Lake, Tables
-from goalpost.vocabulary import INTEGRATED, SOURCES
+from goalpost.vocabulary import ENTITY_RESULT, INTEGRATED, SOURCES
 
 
 def silver_of(spark: SparkSession, folder: str) -> Tables:
-    """The silver tables as plans straight over the exports, with nothing stored."""
+    """The stored silver tables if the folder is a lake, else plans straight over its exports."""
+    lake = Lake(spark, folder)
+    if lake.silver(ENTITY_RESULT.name).exists():
+        return lake.silver_tables()
     return silver.derive_silver(Exports(spark, folder).raw_tables())
 
 

@@ -38,15 +38,12 @@ class Mart:
         return lake.gold(self.name).partitioned("year" if self.by_year else None)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Sort rows for writing, nulls last.
+        """Sort rows for writing, nulls last, so that the files read in name order are in order.
 
-        The large marts, those stored by year, are ordered within each file, which takes no
-        shuffle. The year leads in Spark's default order, so the writer adds no sort of its own.
+        The year leads in Spark's default order, so the writer adds no sort of its own.
         """
         order = list(map(F.desc_nulls_last if self.descending else F.asc_nulls_last, self.order))
-        if self.by_year:
-            return rows.sortWithinPartitions("year", *order)
-        return sort_by_key(rows, order)
+        return sort_by_key(rows, [F.asc("year"), *order] if self.by_year else order)
 
 
 ENTITY_INDICATOR = Mart(
@@ -97,7 +94,9 @@ def build_marts(lake: Lake, areas: DataFrame) -> dict[str, int]:
 
     def publish(name: str) -> int:
         row_count = publish_mart(lake, MARTS[name], silver, areas)
-        if name == PERIOD_EVOLUTION.name:
+        if name == ENTITY_INDICATOR.name:
+            lake.areas().revise(areas)
+        if name == PERIOD_EVOLUTION.name and log.isEnabledFor(logging.INFO):
             log_report("trends", marts.trend_distribution(lake.gold(name).read()))
         return row_count
 

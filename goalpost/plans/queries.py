@@ -6,14 +6,14 @@ Each takes a session and that folder. Jobs that store tables do so in a new scra
 from pyspark.sql import DataFrame, SparkSession
 
 from goalpost.operators import marts
-from goalpost.plans import bronze, gold, redelivery, silver
+from goalpost.operators.rows import stack_labelled
+from goalpost.plans import bronze, gold, publications, redelivery, silver
 from goalpost.plans.batch import run_batch
 from goalpost.plans.from_exports import lake_with_silver, silver_of, store_silver
 from goalpost.plans.withdrawal import withdraw_offenders
 from goalpost.session import side_by_side, together
 from goalpost.sources.exports import Exports
 from goalpost.sources.lake import Lake
-from goalpost.sources.reports import log_report
 from goalpost.vocabulary import AREA_CODE_WIDTH, AREA_COUNT, ENTITY_ID_WIDTH, INTEGRATED, SOURCES
 
 # As many entities as the id format has room for.
@@ -40,7 +40,6 @@ def silver_standardize_sources(spark: SparkSession, folder: str) -> DataFrame:
 def silver_integrate_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Store both integrated tables; report their orphans, coverage and attainment."""
     stored = lake_with_silver(spark, folder, *INTEGRATED).silver_tables()
-    log_report("areas with a target but no result", silver.areas_without_result(stored))
     return silver.integration_report(stored)
 
 
@@ -112,6 +111,21 @@ def _published(spark: SparkSession, folder: str, mart: gold.Mart) -> DataFrame:
     return mart.table(lake).read()
 
 
+def gold_ordered_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the two large marts; list each row's ordering columns and where it is stored."""
+    lake, areas = Lake.scratch(spark), Exports(spark, folder).areas()
+
+    def positions(name: str) -> DataFrame:
+        mart = gold.MARTS[name]
+        gold.publish_mart(lake, mart, silver_of(spark, folder), areas)
+        stored = publications.stored_positions(mart.table(lake))
+        return stored.select("year", "row_no", *mart.order, "file_name")
+
+    large = [name for name, mart in gold.MARTS.items() if mart.by_year]
+    listed = stack_labelled("mart", side_by_side(spark, positions, large))
+    return listed.select(*listed.drop("file_name").columns, "file_name")
+
+
 def evolution_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many entities improved, worsened, stayed or lack a year, and the mean change."""
     areas = Exports(spark, folder).areas()
@@ -157,3 +171,12 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     redelivery.upsert_redeliveries(lake)
     redelivery.refresh_target_mart(lake, exports.areas())
     return mart.table(lake).read()
+
+
+def gold_publication_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the re-delivered files changed in the target mart, and whose verdict they flipped."""
+    publish = [gold_target_vs_result, gold_incremental_refresh]
+    old, new = side_by_side(spark, lambda query: query(spark, folder), publish).values()
+    report = Lake.scratch(spark).report("publication_changes")
+    report.overwrite(publications.publication_changes(old, new))
+    return report.read()

@@ -1,5 +1,12 @@
-"""Late and corrected results: land the files, merge them into silver, refresh the target mart."""
+"""Late and corrected results: land the files, merge them into silver, publish past the gate.
 
+Bronze keeps every file ever received, one numbered table per call. Silver is always the batch
+table merged with all of them, so neither the order nor the grouping of the files matters. Silver
+and the target mart each record how many deliveries they hold, and a job that follows a stop or
+a refusal picks up whatever is still pending.
+"""
+
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -7,17 +14,23 @@ from pyspark.sql import functions as F
 
 from goalpost.operators.csv_records import split_records
 from goalpost.operators.integrate import integrate
-from goalpost.operators.joins import balanced_join, left_join_flagged
+from goalpost.operators.joins import balanced_join, without_keys
 from goalpost.operators.marts import target_vs_result
-from goalpost.operators.rows import filter_slice, last_per_key, union_all
+from goalpost.operators.ordering import sort_by_key
+from goalpost.operators.rows import filter_slice, is_one_of, last_per_key, union_all
 from goalpost.operators.standardize import standardize_table
-from goalpost.operators.upsert import partition_values
+from goalpost.plans.batch import BatchRun, gated_publish
 from goalpost.plans.bronze import adaptive_partition_write, read_bronze
 from goalpost.plans.gold import TARGET_VS_RESULT
-from goalpost.session import side_by_side
+from goalpost.plans.silver import integrate_levels
+from goalpost.quality.checks import Check
+from goalpost.quality.offenders import find_offenders
+from goalpost.session import side_by_side, together
+from goalpost.sources import files
 from goalpost.sources.csv_files import null_missing_cells
 from goalpost.sources.lake import Lake
-from goalpost.sources.scratch import cached, materialize
+from goalpost.sources.scratch import materialize
+from goalpost.sources.table import Table, filed_by_year, folder_values, year_folder
 from goalpost.vocabulary import (
     ENTITY_LEVEL,
     ENTITY_RESULT,
@@ -39,72 +52,127 @@ FILE_COLUMNS = (
     "observacao",
 )
 
+# Each of these is a folder of numbered tables, one per delivery.
 REDELIVERED = "redelivered_result"
 OVERLONG = "overlong_records"
 SET_ASIDE = "unkeyed_records"
-CHANGES = "result_changes"
+
+WITHHELD = "withheld_results"
 
 _PLACE_YEAR = ["entity_id", "year"]
 _KEY = [*_PLACE_YEAR, "grade", "segment_code"]
+_FILE = ["_source_file", "delivered_at"]
+_PRECEDENCE = ["delivered_at", "_source_file", "record_no"]
+_NOTHING_APPLIED = {"deliveries": 0, "withholding": False}
+
+
+def redeliver(
+    lake: Lake,
+    result_files: DataFrame,
+    areas: DataFrame,
+    checks: Sequence[Check],
+    withhold: bool = False,
+) -> BatchRun:
+    """Take new files through bronze and silver, and republish all marts if the gate opens.
+
+    After a refusal gold is exactly as it was; see ``published`` and ``verdict`` of the result.
+    For ``withhold`` see ``upsert_redeliveries``.
+    """
+    run = BatchRun()
+    with run.stage("bronze"):
+        land_result_files(lake, result_files)
+    with run.stage("standardize"):
+        upsert_redeliveries(lake, withhold)
+    with run.stage("integrate") as stage:
+        stage.row_counts = integrate_levels(lake, [ENTITY_LEVEL.table])
+    return gated_publish(lake, areas, checks, run)
 
 
-def land_result_files(lake: Lake, files: DataFrame) -> DataFrame:
-    """Land CSV files (``file_name``, ``delivered_at``, ``csv_text``) as one bronze table.
+def land_result_files(lake: Lake, result_files: DataFrame) -> DataFrame:
+    """Add CSV files (``file_name``, ``delivered_at``, ``csv_text``) to bronze; return all it holds.
 
-    A record with more cells than its header cannot be labelled and goes to the quarantine.
-    Returns the stored table.
+    A file whose name and time are known already is not landed again. A record with more cells
+    than its header cannot be labelled, and goes to the quarantine instead. One without a usable
+    key is landed, and also kept there with the reason why it will not be merged.
     """
-    records = split_records(files.withColumnRenamed("file_name", "_source_file"), FILE_COLUMNS)
+    number = _delivery_count(lake) + 1
+    new_files = result_files.withColumnRenamed("file_name", "_source_file")
+    if number > 1:
+        known = union_all([_landed(lake), quarantined(lake, OVERLONG)]).select(*_FILE).distinct()
+        new_files = without_keys(new_files, known)
+    records = split_records(new_files, FILE_COLUMNS)
     records = materialize(records.withColumn("record", F.when(F.col("overlong"), F.col("record"))))
     origin = ["_source_file", "record_no", "delivered_at"]
-    lake.quarantine(OVERLONG).overwrite(records.where("overlong").select(*origin, "record"))
+    overlong = records.where("overlong").select(*origin, "record")
     landed = (
         records.where("NOT overlong")
         .select(*origin, *FILE_COLUMNS, F.lit(datetime.now(UTC)).alias("_ingested_at"))
         .transform(null_missing_cells, FILE_COLUMNS)
     )
-    adaptive_partition_write(landed, lake.bronze(REDELIVERED))
-    return read_bronze(lake.bronze(REDELIVERED))
+    judged = materialize(_with_reason(standardize_table(landed, ENTITY_RESULT)))
+    unkeyed, usable = (judged.where(f"reason IS {test}") for test in ("NOT NULL", "NULL"))
+    together(
+        lake.spark,
+        lambda: lake.quarantine(_numbered(OVERLONG, number)).overwrite(overlong),
+        lambda: lake.quarantine(_numbered(SET_ASIDE, number)).overwrite(unkeyed),
+        lambda: lake.silver(_numbered(REDELIVERED, number)).overwrite(usable.drop("reason")),
+    )
+    # A delivery counts once its bronze table exists, so that is written last.
+    adaptive_partition_write(landed, lake.bronze(_numbered(REDELIVERED, number)))
+    return _landed(lake)
 
 
-def upsert_redeliveries(lake: Lake) -> DataFrame:
+def upsert_redeliveries(lake: Lake, withhold: bool = False) -> None:
     """Merge the landed re-deliveries into the stored entity results; the latest record wins.
 
-    Only the years they touch are rewritten, in one atomic revision. Records without a usable
-    key go to the quarantine. Returns each changed key with its ``delivery_file`` and ``action``:
-    'inserted', 'confirmed' or 'updated'. That list is also stored, for ``refresh_target_mart``.
+    Only the years with pending records are rewritten, in one atomic revision. With ``withhold``,
+    a re-delivered year and entity that would break an ERROR rule keeps its batch rows instead,
+    and is listed with those rules in the report ``withheld_results``. Its records stay in bronze
+    and are considered again each time.
     """
-    records = standardize_table(read_bronze(lake.bronze(REDELIVERED)), ENTITY_RESULT)
-    reason = F.coalesce(
-        *[F.when(F.isnull(name), f"null_{name}") for name in ENTITY_RESULT.key],
-        F.when(F.col("segment_code") == UNKNOWN_SEGMENT, "unknown_segment"),
-    )
-    precedence = ["delivered_at", "_source_file", "record_no"]
-    with cached(records.withColumn("reason", reason)) as judged:
-        lake.quarantine(SET_ASIDE).overwrite(judged.where("reason IS NOT NULL"))
-        winners = materialize(last_per_key(judged.where("reason IS NULL"), _KEY, precedence))
-
     table = lake.silver(ENTITY_RESULT.name)
-    stored = filter_slice(table.read(), year=partition_values(winners, "year"))
-    lake.report(CHANGES).overwrite(_actions(winners, stored))
-    merged = union_all([_without_keys(stored, winners.select(*_KEY)), winners])
-    in_key_order = ["year", *map(F.asc_nulls_last, _KEY)]
-    table.revise(merged.to(stored.schema).sortWithinPartitions(*in_key_order))
-    return lake.report(CHANGES).read()
+    position = {"deliveries": _delivery_count(lake), "withholding": withhold}
+    pending = _pending(lake, table, position)
+    if pending is None:
+        return
+    folders = folder_values(pending, year_folder())
+    in_folders = is_one_of(year_folder(), folders)
+    start = table.read(revised=False).where(in_folders)
+    winners = materialize(last_per_key(_usable(lake).where(in_folders), _KEY, _PRECEDENCE))
+
+    def merged_with(records: DataFrame) -> DataFrame:
+        return union_all([without_keys(start, records.select(*_KEY)), records]).to(start.schema)
+
+    merged = merged_with(winners)
+    if withhold or lake.report(WITHHELD).exists():
+        offenders = find_offenders({ENTITY_RESULT.name: merged}, [ENTITY_RESULT.name])
+        offenders = offenders.selectExpr("year", "place AS entity_id", "rule", "offences")
+        delivered = winners.select(*_PLACE_YEAR).distinct().where(F.lit(withhold))
+        lake.store_report(WITHHELD, balanced_join(offenders, delivered, _PLACE_YEAR))
+        merged = merged_with(_not_withheld(lake, winners))
+    in_key_order = sort_by_key(filed_by_year(merged), [F.asc("year"), *ENTITY_RESULT.key[1:]])
+    table.revise(in_key_order, position, emptied=folders)
+
 
+def result_changes(lake: Lake) -> DataFrame:
+    """Per re-delivered key: the winner's ``delivery_file`` and its ``action`` on the batch rows.
 
-def _actions(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per key of a winning record: what it does to the stored rows, and from which file."""
+    The action is 'inserted', 'confirmed' if they all had its rate and score, or else 'updated'.
+    """
+    winners = materialize(last_per_key(_usable(lake), _KEY, _PRECEDENCE))
+    start = lake.silver(ENTITY_RESULT.name).read(revised=False)
     figures = F.struct("observed_rate", "mean_score")
     agreement = (
         balanced_join(
-            stored.select(*_KEY, figures.alias("stored")),
+            start.select(*_KEY, figures.alias("stored")),
             winners.select(*_KEY, figures.alias("delivered")),
             _KEY,
         )
         .groupBy(*_KEY)
         .agg(F.expr("bool_and(stored = delivered) AS agrees"))
     )
+    if lake.report(WITHHELD).exists():
+        winners = _not_withheld(lake, winners)
     return winners.join(agreement, _KEY, "left").selectExpr(
         *_KEY,
         "IF(agrees IS NULL, 'inserted', IF(agrees, 'confirmed', 'updated')) AS action",
@@ -113,42 +181,102 @@ def _actions(winners: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merged_results(lake: Lake) -> DataFrame:
-    """The stored entity results, with what the last upsert did to each row and from which file."""
-    stored, changes = lake.silver(ENTITY_RESULT.name).read(), lake.report(CHANGES).read()
+    """The stored entity results, with what re-deliveries did to each row and from which file."""
+    stored = lake.silver(ENTITY_RESULT.name).read()
     results = stored.select(*ENTITY_RESULT.key, "observed_rate", "mean_score", *LEVEL_COLUMNS)
-    return balanced_join(results, changes, _KEY, "left").fillna("kept", "action")
+    return balanced_join(results, result_changes(lake), _KEY, "left").fillna("kept", "action")
+
+
+def quarantined(lake: Lake, name: str) -> DataFrame:
+    """The ``OVERLONG`` or the ``SET_ASIDE`` records of all deliveries."""
+    return _read_together([lake.quarantine(one) for one in _deliveries(lake, name)])
 
 
 def unused_records(lake: Lake) -> DataFrame:
-    """File, number and ``reason`` of each record that the last landing or upsert left out."""
-    overlong = lake.quarantine(OVERLONG).read().withColumn("reason", F.lit("too_many_cells"))
-    unused = union_all([overlong, lake.quarantine(SET_ASIDE).read()])
+    """File, number and ``reason`` of each re-delivered record that could not be merged."""
+    overlong = quarantined(lake, OVERLONG).withColumn("reason", F.lit("too_many_cells"))
+    unused = union_all([overlong, quarantined(lake, SET_ASIDE)])
     return unused.selectExpr("_source_file AS delivery_file", "record_no", "reason")
 
 
 def refresh_target_mart(lake: Lake, areas: DataFrame) -> None:
-    """Recompute the target mart for the years and entities of the last upsert only.
+    """Recompute the target mart for the years and entities merged since its last refresh.
 
-    The result equals a full rebuild, and the files of other years are not touched. A changed year
-    that the mart lacks is computed whole, which also repairs a refresh that stopped in the moment
-    between dropping a year's old files and moving in the new ones.
+    It does not ask the quality gate. The result equals a full rebuild, and the files of other
+    years are not touched. A changed year that the mart lacks is computed whole, which also repairs
+    a refresh that stopped between dropping a year's old files and moving in the new ones.
     """
     table, silver = TARGET_VS_RESULT.table(lake), lake.silver_tables()
-    changes = filter_slice(lake.report(CHANGES).read(), segment_code=ENTITY_LEVEL.segment)
-    years = partition_values(changes, "year")
-    lacking = [year for year in years if not table.has_partition(year)]
-    stale = union_all([changes, filter_slice(silver[ENTITY_RESULT.name], year=lacking)])
+    position = lake.silver(ENTITY_RESULT.name).position() or _NOTHING_APPLIED
+    pending = _pending(lake, table, position)
+    if pending is None:
+        return
+    changes = filter_slice(pending, segment_code=ENTITY_LEVEL.segment)
+    folders = folder_values(changes, year_folder())
+    in_folders = is_one_of(year_folder(), folders)
+    lacking = is_one_of(year_folder(), [year for year in folders if not table.has_partition(year)])
+    stale = union_all([changes, silver[ENTITY_RESULT.name].where(lacking)])
     changed = materialize(stale.select(*_PLACE_YEAR).distinct())
 
     def changed_rows(spec: TableSpec) -> DataFrame:
-        in_years = filter_slice(silver[spec.name], year=years)
-        return materialize(balanced_join(in_years, changed, _PLACE_YEAR))
+        return materialize(balanced_join(silver[spec.name].where(in_folders), changed, _PLACE_YEAR))
 
     result, target = side_by_side(lake.spark, changed_rows, [ENTITY_RESULT, ENTITY_TARGET]).values()
     recomputed = target_vs_result(integrate(result, target, ENTITY_LEVEL), areas)
-    untouched = _without_keys(filter_slice(table.read(), year=years), changed)
-    table.overwrite_partitions(TARGET_VS_RESULT.arrange(untouched.unionByName(recomputed)))
+    stored = table.read().where(in_folders)
+    rows = without_keys(stored, changed).unionByName(recomputed)
+    vanished = stored.select("year").subtract(rows.select("year"))
+    if position["withholding"] and not vanished.isEmpty():
+        # Withholding took back all the rows of a year, and only a whole write drops its folder.
+        others = table.read().where(~in_folders.eqNullSafe(True))
+        table.overwrite(TARGET_VS_RESULT.arrange(materialize(others.unionByName(rows))))
+    else:
+        table.overwrite_partitions(TARGET_VS_RESULT.arrange(rows), position)
+
+
+def _with_reason(records: DataFrame) -> DataFrame:
+    reason = F.coalesce(
+        *[F.when(F.isnull(name), f"null_{name}") for name in ENTITY_RESULT.key],
+        F.when(F.col("segment_code") == UNKNOWN_SEGMENT, "unknown_segment"),
+    )
+    return records.withColumn("reason", reason)
+
+
+def _not_withheld(lake: Lake, records: DataFrame) -> DataFrame:
+    return without_keys(records, lake.report(WITHHELD).read().select(*_PLACE_YEAR).distinct())
+
+
+def _pending(lake: Lake, table: Table, wanted: dict) -> DataFrame | None:
+    """The records whose keys may differ between a table's position and the wanted one, if any."""
+    reached = table.position() or _NOTHING_APPLIED
+    if reached == wanted or not wanted["deliveries"]:
+        return None
+    # What is withheld depends on all records, so it can change for those of any delivery.
+    after = 0 if reached["withholding"] or wanted["withholding"] else reached["deliveries"]
+    return _usable(lake, after)
+
+
+def _numbered(name: str, number: int) -> str:
+    return f"{name}/delivery-{number:06d}"
+
+
+def _delivery_count(lake: Lake) -> int:
+    return len(files.matching(lake.spark, f"{lake.bronze(REDELIVERED).path}/*/_manifest-*"))
+
+
+def _deliveries(lake: Lake, name: str, after: int = 0) -> list[str]:
+    return [_numbered(name, number + 1) for number in range(after, _delivery_count(lake))]
+
+
+def _landed(lake: Lake) -> DataFrame:
+    return union_all(read_bronze(lake.bronze(one)) for one in _deliveries(lake, REDELIVERED))
+
+
+def _usable(lake: Lake, after: int = 0) -> DataFrame:
+    return _read_together([lake.silver(one) for one in _deliveries(lake, REDELIVERED, after)])
 
 
-def _without_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
-    return left_join_flagged(df, keys, keys.columns, "_listed").where("NOT _listed").drop("_listed")
+def _read_together(tables: list[Table]) -> DataFrame:
+    """Plain tables of one schema in a single scan, so that the plan does not grow with them."""
+    reader = tables[0].spark.read.schema(tables[0].read().schema)
+    return reader.parquet(*[table.path for table in tables])

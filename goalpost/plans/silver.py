@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalpost.operators.integrate import integrate, integration_counts
+from goalpost.operators.integrate import integrate, integrate_counted, integration_counts
 from goalpost.operators.joins import broadcast_if_small
 from goalpost.operators.ordering import sort_by_key
 from goalpost.operators.rows import (
@@ -20,7 +20,7 @@ from goalpost.operators.standardize import standardize_table, unmapped_codes
 from goalpost.plans.bronze import read_bronze
 from goalpost.session import side_by_side
 from goalpost.sources.lake import Lake, Tables
-from goalpost.sources.reports import log_report
+from goalpost.sources.table import filed_by_year
 from goalpost.vocabulary import (
     AREA_LEVEL,
     ENTITY_RESULT,
@@ -47,6 +47,17 @@ def derive_silver(raw: Mapping[str, DataFrame]) -> Tables:
     return silver
 
 
+def with_counted_levels(silver: Mapping[str, DataFrame]) -> Tables:
+    """The same tables, with ``integrate_counted`` in place of the two integrated ones."""
+
+    def load(name: str) -> DataFrame:
+        if level := INTEGRATED.get(name):
+            return integrate_counted(silver[level.result.name], silver[level.target.name], level)
+        return silver[name]
+
+    return Tables(load)
+
+
 def integrate_level(silver: Mapping[str, DataFrame], level: Level) -> DataFrame:
     """A level's integrated table, from its standardised results and targets."""
     return integrate(silver[level.result.name], silver[level.target.name], level)
@@ -55,7 +66,7 @@ def integrate_level(silver: Mapping[str, DataFrame], level: Level) -> DataFrame:
 def standardize_sources(lake: Lake) -> dict[str, int]:
     """Replace each standardised table from its bronze table; a missing one is reported and skipped.
 
-    Returns the rows stored per table.
+    Segment spellings that the code map lacks are stored as a report. Returns the rows per table.
     """
     landed = [name for name in SOURCES if lake.bronze(name).exists()]
     for name in SOURCES.keys() - landed:
@@ -77,11 +88,12 @@ def _store(lake: Lake, text: DataFrame, spec: TableSpec) -> int:
     if spec is ENTITY_RESULT and "year" in order:
         # Re-deliveries revise this table, and should rewrite only the years they touch.
         table, order = table.partitioned("year"), [F.asc("year"), *order[1:]]
+        typed = filed_by_year(typed)
     stored = table.overwrite(sort_by_key(typed, order), unknown=_unknown_segment_rows(typed))
     log.info("%s: %d rows", table.path, stored["row_count"])
-    if stored["unknown"]:
-        commonest = unmapped_codes(text).orderBy(F.desc("row_count"))
-        log_report(f"unmapped segment values in {spec.name}", commonest, logging.WARNING)
+    report = f"unmapped_segments_{spec.name}"
+    if stored["unknown"] or lake.report(report).exists():
+        lake.store_report(report, unmapped_codes(text))
     return stored["row_count"]
 
 
@@ -113,6 +125,7 @@ def _unknown_segment_rows(table: DataFrame) -> Column:
 def integrate_levels(lake: Lake, names: Iterable[str] = INTEGRATED) -> dict[str, int]:
     """Replace the integrated tables from stored silver and return the rows stored for each.
 
+    The areas that have a target but no result are stored as a report.
     Raises ``MissingTableError`` if a result or target table has not been standardised.
     """
     silver = lake.silver_tables()
@@ -121,6 +134,8 @@ def integrate_levels(lake: Lake, names: Iterable[str] = INTEGRATED) -> dict[str,
         table = lake.silver(name)
         row_count = table.overwrite(integrate_level(silver, INTEGRATED[name]))["row_count"]
         log.info("%s: %d rows", table.path, row_count)
+        if name == AREA_LEVEL.table:
+            lake.store_report("areas_without_result", areas_without_result(lake.silver_tables()))
         return row_count
 
     return side_by_side(lake.spark, store, names)
@@ -147,7 +162,7 @@ def integration_report(silver: Mapping[str, DataFrame]) -> DataFrame:
 def areas_without_result(silver: Mapping[str, DataFrame]) -> DataFrame:
     """The areas that have a target but appear nowhere in the integrated area table."""
     targets, integrated = silver[AREA_LEVEL.target.name], silver[AREA_LEVEL.table]
-    return missing_keys(targets, integrated, "area").orderBy("area")
+    return missing_keys(targets, integrated, "area").coalesce(1).sortWithinPartitions("area")
 
 
 def register_views(silver: Mapping[str, DataFrame], areas: DataFrame) -> None:

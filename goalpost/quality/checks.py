@@ -15,7 +15,8 @@ class Check:
 
     ``observed``, ``detail`` and ``applies`` are SQL aggregates, and ``passes`` is a condition on
     the number ``observed``. A check that does not apply is left out of the report. ``distinct``
-    names the columns whose different values the check counts: the key of its shuffle.
+    names the columns whose different values the check counts: the key of its shuffle. Each row
+    stands for as many equal rows as its column ``_copies`` says; see ``rows_where``.
     """
 
     test: str
@@ -33,17 +34,22 @@ def _says(template: str, *aggregates: str) -> str:
     return f"format_string({sql_literal(template)}, {', '.join(aggregates)})"
 
 
+def rows_where(condition: str = "true") -> str:
+    """Aggregate: how many rows meet a condition, copies included."""
+    return f"coalesce(sum(IF({condition}, _copies, 0)), 0)"
+
+
 def check_rows(test: str, table: str, offends: str, complaint: str) -> Check:
     """No row meets the condition ``offends``; a row for which it is null does not offend."""
-    count = f"count_if({offends})"
-    detail = _says("%d of %d rows %s", count, "count(*)", sql_literal(complaint))
+    count = rows_where(offends)
+    detail = _says("%d of %d rows %s", count, rows_where(), sql_literal(complaint))
     return Check(test, table, count, detail)
 
 
 def check_unique(table: str, key: Sequence[str]) -> Check:
     """No two rows share the key, with null equal to null."""
     columns = ", ".join(key)
-    surplus = f"count(*) - count(DISTINCT struct({columns}))"
+    surplus = f"{rows_where()} - count(DISTINCT struct({columns}))"
     detail = _says(f"%d surplus rows by {columns}", surplus)
     return Check(f"{table}.unique", table, surplus, detail, distinct=tuple(key))
 
@@ -55,8 +61,10 @@ def check_not_null(table: str, column: str) -> Check:
 
 def report_null_share(table: str, column: str, year: int) -> Check:
     """Always passes: the percentage of a year's rows without a column that is known to be late."""
-    share = f"100 * avg(IF(year = {year}, double({column} IS NULL), NULL))"
-    detail = _says(f"percent of the %d rows of {year} without {column}", f"count_if(year = {year})")
+    of_year = rows_where(f"year = {year}")
+    lacking = rows_where(f"year = {year} AND isnull({column})")
+    share = f"100 * try_divide({lacking}, {of_year})"
+    detail = _says(f"percent of the %d rows of {year} without {column}", of_year)
     return Check(f"{table}.{column}.null_share", table, share, detail, "true", WARN)
 
 
@@ -85,7 +93,7 @@ def check_range(test: str, table: str, column: str, bounds: tuple[float, float])
 
 def check_orphans(test: str, table: str, matched: str, key: str) -> Check:
     """Warns of rows whose flag ``matched`` is false, and tells how many keys they belong to."""
-    rows, keys = f"count_if(NOT {matched})", f"count(DISTINCT IF({matched}, NULL, {key}))"
+    rows, keys = rows_where(f"NOT {matched}"), f"count(DISTINCT IF({matched}, NULL, {key}))"
     detail = _says(f"%d rows of %d distinct {key} values have no target", rows, keys)
     return Check(test, table, rows, detail, severity=WARN, distinct=(key,))
 
@@ -125,25 +133,23 @@ def check_between_parts(test: str, table: str) -> Check:
     return Check(test, table, outside, detail, applies=applies)
 
 
-def check_reconciles(test: str, table: str, tolerance: float) -> Check:
-    """In a table of ``counted_pairs``, warns of rates further apart than the tolerance."""
-    divergent = f"coalesce(sum(IF(distance > {tolerance}, pairs, 0)), 0)"
-    detail = _says(
-        f"%d of %d pairs differ by more than {tolerance}", divergent, "coalesce(sum(pairs), 0)"
-    )
+def check_reconciles(test: str, table: str) -> Check:
+    """In a table of ``count_pairs`` for one tolerance, warns of rates that are further apart."""
+    divergent, pairs = "coalesce(sum(beyond), 0)", "coalesce(sum(pairs), 0)"
+    detail = _says("%d of %d pairs differ by more than %s", divergent, pairs, "max(tolerance)")
     return Check(test, table, divergent, detail, severity=WARN)
 
 
 def check_exists(test: str, table: str, condition: str) -> Check:
     """At least one row meets the condition."""
-    count = f"count_if({condition})"
-    detail = _says("%d of %d rows qualify", count, "count(*)")
+    count = rows_where(condition)
+    detail = _says("%d of %d rows qualify", count, rows_where())
     return Check(test, table, count, detail, "observed > 0")
 
 
 def check_share_plausible(test: str, table: str, part: str, whole: str) -> Check:
     """Some but not all of the ``whole`` rows are ``part``; it does not apply without any."""
-    parts, wholes = f"count_if({part})", f"count_if({whole})"
+    parts, wholes = rows_where(part), rows_where(whole)
     return Check(
         test,
         table,

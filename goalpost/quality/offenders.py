@@ -1,6 +1,6 @@
 """Tracing the gate's ERROR checks back to the years and places that fail them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from goalpost.vocabulary import (
 _ROW_RULES = ("null_required", "bad_id", "unknown_segment", "out_of_range")
 
 
-def find_offenders(silver: Mapping[str, DataFrame]) -> DataFrame:
+def find_offenders(silver: Mapping[str, DataFrame], names: Collection[str] = SOURCES) -> DataFrame:
     """Per standardised table, year, place and ``rule``: how many ``offences`` there are.
 
     Each table is scanned once, and its rows shrink to one per segment before the first shuffle.
@@ -30,6 +30,7 @@ def find_offenders(silver: Mapping[str, DataFrame]) -> DataFrame:
     flagged = {
         name: silver[name].select("year", place_of(spec), "segment_code", *_evidence(spec))
         for name, spec in SOURCES.items()
+        if name in names
     }
     per_segment = (
         stack_labelled("table_name", flagged)

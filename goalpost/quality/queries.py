@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from goalpost.operators.rows import stack_labelled
 from goalpost.operators.standardize import unmapped_codes
 from goalpost.plans.from_exports import lake_with_silver, silver_of
+from goalpost.plans.silver import with_counted_levels
 from goalpost.quality import profiles, reconciliation, report, suite
 from goalpost.quality.checks import Check
 from goalpost.quality.offenders import find_offenders
 from goalpost.sources.exports import Exports
-from goalpost.sources.reports import log_report
-from goalpost.sources.scratch import materialize
+from goalpost.sources.lake import Lake
 from goalpost.vocabulary import INTEGRATED, SILVER_TABLES, SOURCES, TARGET
 
 
@@ -59,9 +59,11 @@ def quality_invariants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, folder: str, checks: Sequence[Check]) -> DataFrame:
-    outcomes = materialize(report.quality_report(silver_of(spark, folder), checks))
-    log_report("details", outcomes.select("test", "detail"))
-    return outcomes.select("test", "severity", "passed", "observed")
+    """The checks' outcomes; their details are stored, at a path that is logged."""
+    lake = Lake.scratch(spark)
+    outcomes = report.quality_report(with_counted_levels(silver_of(spark, folder)), checks)
+    lake.store_report(report.REPORT_TABLE, outcomes)
+    return lake.report(report.REPORT_TABLE).read().select("test", "severity", "passed", "observed")
 
 
 def quality_offenders(spark: SparkSession, folder: str) -> DataFrame:

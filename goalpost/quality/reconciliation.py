@@ -1,11 +1,14 @@
 """Whether tables that state the same figure agree: pooled rates, targets and published means."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalpost.functions.numbers import sum_if
-from goalpost.operators.joins import balanced_join, equi_join, join_known_areas
+from goalpost.operators.joins import balanced_join, join_known_areas
 from goalpost.operators.rows import complete_cases, filter_slice
+from goalpost.quality.rate_pairs import count_pairs
 from goalpost.vocabulary import MUNICIPAL, PUBLIC, RATE_RANGE, SEGMENT_NAMES, STATE
 
 # A pooled rate may lie this far outside its two parts, since all three are rounded.
@@ -58,67 +61,45 @@ def rate_divergences(
     return pairs.withColumn("difference", difference).where(F.abs("difference") > tolerance)
 
 
-def counted_pairs(target: DataFrame, result: DataFrame, null_safe: bool = True) -> DataFrame:
-    """How many ``pairs`` of a target and a result of one year and entity lie a ``distance`` apart.
-
-    Equal rows are counted before the join and their counts multiplied after it, so a key that
-    repeats on both sides never produces its pairs one by one.
-    """
-
-    def tally(table: DataFrame, side: str, rate: str) -> DataFrame:
-        segment = F.col("segment_code").alias(f"{side}_segment")
-        return table.groupBy(*_PAIR_KEY, segment, rate).agg(F.count("*").alias(f"{side}_rows"))
-
-    stated = tally(target, "target", "reference_rate")
-    measured = tally(result, "result", "observed_rate")
-    return equi_join(measured, stated, _PAIR_KEY, "inner", null_safe).selectExpr(
-        "year",
-        "target_segment",
-        "result_segment",
-        "abs(reference_rate - observed_rate) AS distance",
-        "target_rows * result_rows AS pairs",
-    )
-
-
-def municipal_pairs(target: DataFrame, result: DataFrame) -> DataFrame:
-    """The ``counted_pairs`` of ``pair_for_reconciliation``."""
-    return counted_pairs(target, filter_slice(result, segment_code=MUNICIPAL))
+def municipal_pairs(
+    target: DataFrame, result: DataFrame, tolerances: Sequence[float] = (RATE_TOLERANCE,)
+) -> DataFrame:
+    """The ``count_pairs`` of the pairs that ``pair_for_reconciliation`` would form."""
+    return count_pairs(target, filter_slice(result, segment_code=MUNICIPAL), tolerances)
 
 
 def calibrate_tolerance(target: DataFrame, result: DataFrame) -> DataFrame:
     """Per year, the pairs that diverge at each tolerance: rounding falls away, errors remain."""
-    distance, pairs = F.col("distance"), F.col("pairs")
+    tolerance = F.col("tolerance")
+    at_usual = tolerance == RATE_TOLERANCE
     beyond = [
-        sum_if(distance > tolerance, pairs).alias(f"over_{tolerance}".replace(".", "_"))
-        for tolerance in CALIBRATION_TOLERANCES
+        sum_if(tolerance == limit, F.col("beyond")).alias(f"over_{limit}".replace(".", "_"))
+        for limit in CALIBRATION_TOLERANCES
     ]
     return (
-        municipal_pairs(target, result)
+        municipal_pairs(target, result, CALIBRATION_TOLERANCES)
         .groupBy("year")
         .agg(
-            F.sum(pairs).alias("pairs"),
-            sum_if(distance.isNull(), pairs).alias("null_pairs"),
+            sum_if(at_usual, F.col("pairs")).alias("pairs"),
+            sum_if(at_usual, F.col("pairs") - F.col("rated_pairs")).alias("null_pairs"),
             *beyond,
-            F.max(distance).alias("max_distance"),
-            F.max(F.when(distance <= RATE_TOLERANCE, distance)).alias("max_tolerated"),
+            F.max("max_distance").alias("max_distance"),
+            F.max(F.when(at_usual, F.col("max_tolerated"))).alias("max_tolerated"),
         )
     )
 
 
 def segment_evidence(target: DataFrame, result: DataFrame) -> DataFrame:
     """Which result segment each target segment describes, judged by how often their rates agree."""
-    distance, pairs = F.col("distance"), F.col("pairs")
     # The window holds one row per result segment.
     rivals = Window.partitionBy("target_segment")
     by_agreement = rivals.orderBy(F.desc("agreeing"), "result_segment")
     return (
-        counted_pairs(target, result, null_safe=False)
-        .where(distance.isNotNull())
+        count_pairs(target, result, [RATE_TOLERANCE], null_safe=False)
         .groupBy("target_segment", "result_segment")
-        .agg(
-            F.sum(pairs).alias("pairs"), sum_if(distance <= RATE_TOLERANCE, pairs).alias("agreeing")
-        )
-        .withColumn("agreement", F.col("agreeing") / pairs)
+        .agg(F.expr("sum(rated_pairs) AS pairs"), F.expr("sum(rated_pairs - beyond) AS agreeing"))
+        .where("pairs > 0")
+        .withColumn("agreement", F.col("agreeing") / F.col("pairs"))
         .withColumn("best_match", F.row_number().over(by_agreement) == 1)
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalpost.functions.cells import sql_literal
-from goalpost.operators.rows import presence, union_all
+from goalpost.operators.rows import copies, presence, union_all
 from goalpost.quality.checks import ERROR, WARN, Check
 from goalpost.quality.reconciliation import municipal_pairs, pivot_segments
 from goalpost.session import side_by_side
@@ -111,6 +111,7 @@ def _shared_scans(checks: Sequence[Check]) -> list[_Scan]:
 def _evaluate(tables: Mapping[str, DataFrame], scan: _Scan) -> DataFrame:
     (name,) = {check.table for _, check in scan}
     table = DERIVED_TABLES[name](tables) if name in DERIVED_TABLES else tables[name]
+    table = table.withColumn("_copies", copies(table))
     outcomes = ", ".join(
         f"""struct({number} AS check_no, {sql_literal(check.category)} AS category,
                    {sql_literal(check.test)} AS test, {sql_literal(check.severity)} AS severity,

@@ -5,7 +5,6 @@ from dataclasses import replace
 from goalpost.functions.scoring import BELOW, MET, UNCLASSIFIED
 from goalpost.quality import checks
 from goalpost.quality.checks import Check
-from goalpost.quality.reconciliation import RATE_TOLERANCE
 from goalpost.vocabulary import (
     AREA_COUNT,
     ENTITY_CEILING,
@@ -76,7 +75,7 @@ def consistency_checks(area_count: int = AREA_COUNT) -> list[Check]:
         ),
         checks.check_distinct_equals("area_target_coverage", "area_target", "area", area_count),
         checks.check_between_parts("public_between_parts", "segment_rates"),
-        checks.check_reconciles("reference_matches_result", "rate_pairs", RATE_TOLERANCE),
+        checks.check_reconciles("reference_matches_result", "rate_pairs"),
     ]
 
 

@@ -30,6 +30,11 @@ LOCAL_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Without its native library Hadoop starts a process per file written; vfork makes that cheaper.
+LOCAL_JVM = "-XX:+UseParallelGC"
+if sys.platform == "linux":
+    LOCAL_JVM += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def get_session(local_cores: int | None = None, **overrides: str) -> SparkSession:
     """Return a session for the cluster it was submitted to, or one on ``local_cores`` cores."""
@@ -37,6 +42,7 @@ def get_session(local_cores: int | None = None, **overrides: str) -> SparkSessio
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config("spark.driver.extraJavaOptions", LOCAL_JVM)
     return builder.config(map=overrides).getOrCreate()
 
 

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from goalpost.sources.areas import read_areas
-from goalpost.sources.lake import Tables
-from goalpost.sources.topic import Topic, stream_parquet
+from goalpost.sources.lake import Lake, Tables
+from goalpost.sources.topic import Topic, stream_in_order, stream_parquet
 from goalpost.vocabulary import EVENT_FIELDS
 
 RESULT_FILE_SCHEMA = "file_name string, delivered_at timestamp, csv_text string"
@@ -33,7 +33,10 @@ class Exports:
         return Tables(lambda name: self.spark.read.parquet(self._path(f"raw_{name}")))
 
     def areas(self) -> DataFrame:
-        """The area dimension."""
+        """The area dimension. In a lake it is the one that the marts were last built with."""
+        stored = Lake(self.spark, self.folder).areas()
+        if stored.exists():
+            return stored.read()
         return read_areas(self.spark, self._path("area_dim"))
 
     def result_files(self) -> DataFrame:
@@ -54,6 +57,12 @@ class Exports:
         stream = stream_parquet(self.spark, path, UPDATE_SCHEMA, files_per_batch)
         return stream.withColumnsRenamed(_UPDATE_NAMES)
 
+    def updates_in_arrival_order(self) -> DataFrame:
+        """The present ``updates`` as a stream in order of arrival, however the files lie."""
+        path = self._path("landed_updates")
+        stream = stream_in_order(self.spark, path, UPDATE_SCHEMA, "arrival_no")
+        return stream.withColumnsRenamed(_UPDATE_NAMES)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -36,6 +36,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def set_time(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set a file's time of last change, in seconds since 1970."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, 1000 * seconds, -1)
+    if file_system.getFileStatus(location).getModificationTime() != 1000 * seconds:
+        raise OSError(f"the file system of {path} does not let file times be set")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

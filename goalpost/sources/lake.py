@@ -1,5 +1,6 @@
 """The folder layout of a lake: bronze, silver and gold, with quarantine and reports beside them."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from goalpost.sources import files
 from goalpost.sources.scratch import scratch_folder
 from goalpost.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -59,6 +62,16 @@ class Lake:
         """What a job found or changed, as of its last run."""
         return Table(self.spark, self.path("reports", name))
 
+    def areas(self) -> Table:
+        """The area dimension that the marts were last built with."""
+        return Table(self.spark, self.path("dimensions", "areas"))
+
+    def store_report(self, name: str, findings: DataFrame, level: int = logging.WARNING) -> None:
+        """Store findings whole as a ``report``, and log where they are if there are any."""
+        table = self.report(name)
+        if row_count := table.overwrite(findings)["row_count"]:
+            log.log(level, "%s: %d rows in %s", name, row_count, table.path)
+
     def tables_in(self, layer: str) -> list[Table]:
         """The completely written tables of a layer."""
         names = files.matching(self.spark, self.path(layer, "*"))

@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger("goalpost")
 
-_LOGGED_ROWS = 50
-
 
 def report_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A handful of figures as a DataFrame; columns that a row lacks are null.
@@ -28,10 +26,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> None:
-    """Log a report for whoever watches the job; nothing is logged if it has no rows."""
-    rows = report.take(_LOGGED_ROWS + 1)
+    """Log a summary of a fixed, small number of rows; see ``Lake.store_report`` for findings."""
+    rows = report.collect()
     lines = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in rows]
-    if len(lines) > _LOGGED_ROWS:
-        lines[-1] = "and more"
     if lines:
         log.log(level, "%s:\n  %s", title, "\n  ".join(lines))

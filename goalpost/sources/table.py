@@ -12,6 +12,31 @@ from pyspark.sql.types import StructType
 from goalpost.sources import files
 from goalpost.sources.reports import empty_frame
 
+# Years are not validated, so only these get a folder each and all others share one.
+PLAUSIBLE_YEARS = (1990, 2100)
+ODD_YEARS_FOLDER = -1
+
+_ODD_YEAR = "_odd_year"
+
+Position = int | str | dict | None
+
+
+def year_folder() -> Column:
+    """The value that names the folder of a row's ``year``."""
+    year = F.col("year")
+    return F.when(~year.between(*PLAUSIBLE_YEARS), ODD_YEARS_FOLDER).otherwise(year)
+
+
+def filed_by_year(df: DataFrame) -> DataFrame:
+    """Rows to be stored by ``year_folder``. ``Table.read`` gives them their own year back."""
+    odd_year = F.when(year_folder() == ODD_YEARS_FOLDER, F.col("year"))
+    return df.withColumns({_ODD_YEAR: odd_year, "year": year_folder()})
+
+
+def folder_values(df: DataFrame, folder: Column | str) -> list:
+    """The different values of a partition column, of which there must be a bounded number."""
+    return [row[0] for row in df.select(folder).distinct().collect()]
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that no earlier job has written."""
@@ -39,28 +64,43 @@ class Table:
         """Whether a write has completed here."""
         return files.exists(self.spark, f"{self.path}/_manifest-*")
 
-    def read(self) -> DataFrame:
-        """The table as of its last completed write."""
+    def read(self, revised: bool = True) -> DataFrame:
+        """The table as of its last completed write, or else as it was last replaced whole."""
         manifest = self._manifest()
         if not manifest:
             raise MissingTableError(f"no table at {self.path}; run the stage that writes it")
         schema = StructType.fromJson(manifest["schema"])
+        live = self._live_folders(manifest if revised else {"revised": {}})
         scans = [
             self.spark.read.schema(schema).option("basePath", base).parquet(*folders).to(schema)
-            for base, folders in self._live_folders(manifest).items()
+            for base, folders in live.items()
             if folders
         ]
-        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
-
-    def position(self) -> int | str | None:
+        rows = reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
+        if _ODD_YEAR not in schema.names:
+            return rows
+        odd = f"year={ODD_YEARS_FOLDER}"
+        if odd not in manifest["revised"] and not files.exists(self.spark, f"{self.path}/{odd}"):
+            return rows.drop(_ODD_YEAR)
+        # Two scans, so that a filter on the year still skips the folders of other years.
+        is_odd = F.col("year").eqNullSafe(ODD_YEARS_FOLDER)
+        odd_rows = rows.where(is_odd).withColumn("year", F.col(_ODD_YEAR))
+        return rows.where(~is_odd).union(odd_rows).drop(_ODD_YEAR)
+
+    def position(self) -> Position:
         """How far its input had been applied at the last revision; see ``revise``."""
         return self._manifest().get("position")
 
-    def ensure(self, schema: StructType) -> "Table":
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self._commit(schema, revision=0, partition_by=self.partition_by, revised={})
-        return self
+    def superseded(self) -> list[str]:
+        """The revised partitions that later revisions replaced. Retention may remove them."""
+        manifest = self._manifest()
+        return [
+            folder
+            for revision in range(1, manifest.get("revision", 0))
+            for name, live in manifest["revised"].items()
+            if live != revision
+            and files.exists(self.spark, folder := f"{self._revision_folder(revision)}/{name}")
+        ]
 
     def overwrite(self, df: DataFrame, **measures: Column) -> dict:
         """Replace the whole table, leaving no earlier file or partition behind.
@@ -76,17 +116,20 @@ class Table:
         """Whether a table that is never revised has a folder for this partition value."""
         return files.exists(self.spark, f"{self.path}/{self.partition_by}={value}")
 
-    def overwrite_partitions(self, df: DataFrame) -> int:
+    def overwrite_partitions(self, df: DataFrame, position: Position = None) -> None:
         """Replace in place the partitions that ``df`` has rows for, and touch no others.
 
         For tables that outside tools read without the manifest and that are never revised.
+        ``position`` is saved afterwards, so work that a stop interrupted still shows as undone.
         """
-        return self._write(df, self.path, "dynamic", {})["row_count"]
+        self._write(df, self.path, "dynamic", {})
+        entries = {"partition_by": self.partition_by, "revised": {}, "position": position}
+        self._commit(df.schema, self._manifest()["revision"] + 1, **entries)
 
     def revise(
         self,
         df: DataFrame,
-        position: int | str | None = None,
+        position: Position = None,
         emptied: Iterable = (),
         expected_rows: int | None = None,
     ) -> None:

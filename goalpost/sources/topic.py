@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from goalpost.sources import files
+from goalpost.sources.scratch import scratch_folder
 
 LINE_SCHEMA = "line_offset bigint, appended_at timestamp, payload string"
 
+# A backlog is worked off in batches of about this size, so that a failure repeats only one.
+BYTES_PER_BATCH = 8 * 1024**3
+
+# Spark skips files that are a week older than the newest it has seen, unless told otherwise.
+_NEVER_TOO_OLD = "3650000d"
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -39,6 +46,11 @@ class Topic:
         """The lines as a stream; the reading query's checkpoint remembers which were consumed."""
         if self.file_format == "parquet":
             return stream_parquet(self.spark, self.path, LINE_SCHEMA, files_per_batch)
+        if files.is_file(self.spark, self.path):
+            raise NotADirectoryError(
+                f"{self.path} is a single file, and lines appended to it would never be read; "
+                "a topic is a folder to which producers add whole files"
+            )
         reader = _stream_reader(self.spark, files_per_batch)
         return _as_lines(reader.text(_watchable(self.spark, self.path)))
 
@@ -51,13 +63,32 @@ def publish_events(events: DataFrame, topic_folder: str) -> None:
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a Parquet file or folder as a stream, oldest files first."""
+    """Read a Parquet file or folder as a stream, oldest files first.
+
+    Every file is read once, however old. A batch is bounded in bytes, unless in files.
+    """
     return _stream_reader(spark, files_per_batch).schema(schema).parquet(_watchable(spark, path))
 
 
+def stream_in_order(spark: SparkSession, path: str, schema: str, order: str) -> DataFrame:
+    """Stream the rows now at ``path`` in bounded batches that ascend in the column ``order``.
+
+    More than one batch of them is first sorted into the shared folder, with file times to match.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    if files.total_bytes(spark, path) > BYTES_PER_BATCH:
+        path = scratch_folder(spark, "sorted-feed")
+        rows.orderBy(order).write.parquet(path)
+        for second, name in enumerate(files.matching(spark, f"{path}/*.parquet"), start=1):
+            files.set_time(spark, f"{path}/{name}", second)
+    return stream_parquet(spark, path, schema)
+
+
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

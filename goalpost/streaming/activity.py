@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from goalpost.functions import clock
 from goalpost.operators.joins import label_territories
 from goalpost.operators.rows import complete_cases
-from goalpost.operators.upsert import partition_values
+from goalpost.sources.live_table import LiveTable
 from goalpost.sources.reports import empty_frame
-from goalpost.sources.table import Table
 from goalpost.streaming.runner import maintain, maintain_by_key
 from goalpost.vocabulary import REVISION
 
@@ -43,7 +42,7 @@ def rolling_area_windows(
             F.max("rate").alias("max_rate"),
         )
     )
-    stored = maintain_by_key(Table(updates.sparkSession, path), days, ["day", "area"], idle_seconds)
+    stored = maintain_by_key(path, days, ["day", "area"], idle_seconds)
     window_start = F.window("day", f"{WINDOW_DAYS} days", "1 day").start.alias("window_start")
     return stored.groupBy(window_start, "area").agg(
         F.sum("updates").alias("updates"),
@@ -57,8 +56,8 @@ def rolling_area_windows(
 def track_sessions(updates: DataFrame, path: str, idle_seconds: float | None = None) -> DataFrame:
     """Keep each entity's reporting sessions: its updates with no pause of over 30 minutes.
 
-    A late update may extend or join stored sessions. They are stored by the month in which they
-    end, and a batch rewrites only the months that its earliest update can reach.
+    A batch stores the sessions among its own updates. Merging those with the earlier ones lets a
+    late update extend or join sessions, so the order of the batches does not matter.
     """
     single_updates = complete_cases(updates, "published_at").selectExpr(
         "entity_id",
@@ -68,19 +67,8 @@ def track_sessions(updates: DataFrame, path: str, idle_seconds: float | None = N
         "rate AS min_rate",
         "rate AS max_rate",
     )
-    month = clock.month_number("session_end").alias("month")
-    table = Table(updates.sparkSession, path, partition_by="month")
-    table.ensure(single_updates.select("*", month).schema)
-
-    def revise(batch: DataFrame, batch_no: int) -> None:
-        reach = F.timestamp_micros(F.unix_micros(F.min("session_start")) - SESSION_PAUSE)
-        first_month = batch.agg(clock.month_number(reach)).first()[0]
-        reachable = table.read().where(F.col("month") >= F.lit(first_month))
-        sessions = merge_sessions(reachable.drop("month").unionByName(batch))
-        emptied = partition_values(reachable, "month")
-        table.revise(sessions.select("*", month), batch_no, emptied)
-
-    return maintain(table, single_updates, revise, idle_seconds).drop("month")
+    table = LiveTable(updates.sparkSession, path, single_updates.schema, merge_sessions)
+    return maintain(table, single_updates, idle_seconds=idle_seconds)
 
 
 def merge_sessions(pieces: DataFrame) -> DataFrame:
@@ -123,18 +111,16 @@ def track_busiest_entities(
             "count(*) AS total_updates",
         )
 
-    def revise(batch: DataFrame, batch_no: int) -> None:
-        both = table.read().unionByName(sketch_of(batch))
-        merged = both.selectExpr(
+    def combined(sketches: DataFrame) -> DataFrame:
+        return sketches.selectExpr(
             f"approx_top_k_combine(sketch, {TRACKED_ENTITIES}) AS sketch",
             "sum(total_updates) AS total_updates",
         )
-        table.revise(merged, batch_no)
 
-    table = Table(spark, path).ensure(sketch_of(empty_frame(spark, senders.schema)).schema)
+    table = LiveTable(spark, path, sketch_of(empty_frame(spark, senders.schema)).schema, combined)
     estimates = f"inline(approx_top_k_estimate(sketch, {TRACKED_ENTITIES}))"
     return (
-        maintain(table, senders, revise, idle_seconds)
+        maintain(table, senders, lambda batch, _: sketch_of(batch), idle_seconds)
         .selectExpr(f"{estimates} AS (entity_id, updates_estimate)", "total_updates")
         .where(F.col("updates_estimate") >= F.col("total_updates") * BUSY_SHARE)
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from goalpost.functions.clock import utc_month
 from goalpost.operators.rows import is_one_of
-from goalpost.operators.upsert import partition_values
 from goalpost.sources import files
 from goalpost.sources.batch_log import MONTH, BatchLog
+from goalpost.sources.table import folder_values
 
 
 def compact(log: BatchLog, time_column: str) -> list[str]:
@@ -25,7 +25,7 @@ def compact(log: BatchLog, time_column: str) -> list[str]:
     table = log.compacted()
     rows = log.scan(folders).withColumn(MONTH, utc_month(time_column))
     if table.exists():
-        rows = rows.unionByName(table.read().where(is_one_of(MONTH, partition_values(rows, MONTH))))
+        rows = rows.unionByName(table.read().where(is_one_of(MONTH, folder_values(rows, MONTH))))
     table.revise(rows.hint("rebalance", MONTH), position=folders[-1], expected_rows=rows.count())
     return [f"{log.path}/{folder}" for folder in folders]
 

@@ -3,8 +3,8 @@
 import json
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from goalpost.sources.lake import Lake
 from goalpost.sources.reports import report_frame
 from goalpost.sources.scratch import cached
 from goalpost.sources.topic import Topic
-from goalpost.streaming.runner import FILES_PER_BATCH, POLL_SECONDS, run_stream
+from goalpost.streaming.runner import POLL_SECONDS, run_stream
 from goalpost.streaming.validation import (
     ACCEPTED,
     BLANK,
@@ -98,14 +98,16 @@ def consume(
     batch_size: int = EVENTS_PER_FILE,
     idle_seconds: float | None = IDLE_SECONDS,
     replay: bool = False,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     stop: Event | None = None,
+    after_batch: Callable[[], None] = lambda: None,
 ) -> Tally:
     """Consume the lines that were not read yet, and return what this call did with them.
 
     It stops when no line has come for ``idle_seconds``, also if the topic never appears; 0 means
     never, and None as soon as it has caught up. Setting ``stop`` makes it write what remains and
-    return. ``batch_size`` limits the events per written file.
+    return. ``batch_size`` limits the events per written file. ``after_batch`` is called when a
+    micro-batch is in both sinks, and again if that batch is redone.
 
     A *run* is one pass over the topic, over any number of restarts. ``replay`` abandons the saved
     position and begins the next run at the first line. Earlier output stays, marked with its run.
@@ -113,13 +115,18 @@ def consume(
     latest = _Run.all(lake)[-1:]
     run = latest[0] if latest and not replay else _Run.begin(lake)
     before = run.tally()
+
+    def store(lines: DataFrame, batch_no: int) -> None:
+        run.store(lines, batch_no, batch_size)
+        after_batch()
+
     if _appears(topic, idle_seconds, stop or Event()):
         lines = topic.stream(files_per_batch)
         fields = {**decoded_fields(), "_ingested_at": F.current_timestamp()}
         judged = validate_lines(lines).withColumns(fields)
         run_stream(
             judged.select(*lines.columns, "outcome", *fields),
-            partial(run.store, batch_size=batch_size),
+            store,
             f"{run.folder}/position",
             idle_seconds,
             stop,

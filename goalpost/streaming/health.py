@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.functions import cells
-from goalpost.functions.clock import utc_month
-from goalpost.functions.payloads import json_type
+from goalpost.functions.payloads import json_members
 from goalpost.operators.joins import enrich_by_prefix
 from goalpost.operators.rows import filter_slice
 from goalpost.sources.lake import Lake
-from goalpost.sources.table import Table
 from goalpost.streaming import validation
 from goalpost.streaming.consumer import quarantined_events
 from goalpost.streaming.runner import maintain_by_key
@@ -51,22 +49,16 @@ def monitor_rejects(
             *kinds,
             F.try_divide(rejected, judged).alias("reject_share"),
             (rejected > judged * alert_share).alias("alert"),
-            utc_month("window.start").alias("month"),
         )
     )
-    table = Table(lines.sparkSession, path, partition_by="month")
-    return maintain_by_key(table, hours, ["hour_start"], idle_seconds).drop("month")
+    return maintain_by_key(path, hours, ["hour_start"], idle_seconds)
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Which top-level fields occur with which JSON type, how often and since when."""
-    # Invalid lines have no members; filtering them out first would parse every line twice.
-    members = lines.sparkSession.tvf.variant_explode(F.col("event").outer())
     return (
-        validation.parse_lines(lines)
-        .select("appended_at", "event")
-        .lateralJoin(members)
-        .groupBy(F.col("key").alias("field_name"), json_type("value").alias("json_type"))
+        json_members(validation.parse_lines(lines), "event", "appended_at")
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("line_count"),
             F.min("appended_at").alias("first_seen"),

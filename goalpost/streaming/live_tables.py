@@ -5,13 +5,15 @@ and returns the stored table. No job has a watermark, so no update is dropped fo
 For ``idle_seconds`` see ``run_stream``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.analysis.attainment import own_year_targets
 from goalpost.functions.scoring import performance_band
 from goalpost.operators.integrate import judge
-from goalpost.operators.joins import enrich_by_prefix
+from goalpost.operators.joins import balanced_join, enrich_by_prefix
 from goalpost.operators.rows import (
     all_filled,
     complete_cases,
@@ -20,8 +22,8 @@ from goalpost.operators.rows import (
     union_all,
 )
 from goalpost.operators.series import OrderedSeries, last_before
-from goalpost.operators.upsert import upsert
 from goalpost.sources.batch_log import BatchLog
+from goalpost.sources.live_table import LiveTable
 from goalpost.sources.reports import empty_frame
 from goalpost.sources.scratch import materialize
 from goalpost.sources.table import Table
@@ -41,24 +43,25 @@ _NEWEST = ["published_at", "arrival_no"]
 def deduplicate(updates: DataFrame, path: str, idle_seconds: float | None = None) -> DataFrame:
     """Append the first copy of each event, however much later the others come.
 
-    Batches must come in order of arrival. ``dropDuplicates`` would keep any one copy of a batch,
-    and would send all copies to one task. An aggregation keeps the first, and an id is new when
-    its state has seen only one batch time.
+    Batches must come in order of arrival. The stream's state holds each id with two batch times
+    and no payload; the id is new while both are the same. Unlike ``dropDuplicates`` these are
+    aggregations, which keep the first copy of a batch and do not send all copies to one task.
     """
     others = [name for name in updates.columns if name != "event_id"]
-    first_copies = (
-        updates.withColumn("batch_time", F.current_timestamp())
+    sightings = (
+        updates.select("event_id", F.current_timestamp().alias("batch_time"))
         .groupBy("event_id")
-        .agg(
-            F.min_by(F.struct(*others), "arrival_no").alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("event_id", "first.*")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    events = BatchLog(updates.sparkSession, path, first_copies.schema)
-    checkpoint = f"{path}/_checkpoint"
-    run_stream(first_copies, events.append, checkpoint, idle_seconds, settings=STATE_ON_DISK)
+    events = BatchLog(updates.sparkSession, path, updates.select("event_id", *others).schema)
+
+    def append_first_copies(batch: DataFrame, batch_no: int) -> None:
+        first = F.min_by(F.struct(*others), "arrival_no").alias("first")
+        by_id = batch.groupBy("event_id").agg(first, F.bool_or("is_new").alias("is_new"))
+        events.append(by_id.where("is_new").select("event_id", "first.*"), batch_no)
+
+    both, checkpoint = union_all([updates, sightings]), f"{path}/_checkpoint"
+    run_stream(both, append_first_copies, checkpoint, idle_seconds, settings=STATE_ON_DISK)
     return events.read()
 
 
@@ -78,23 +81,24 @@ def upsert_results(
         source = F.lit("stream").alias("source")
         return rows.select(*key, "rate", "mean_score", source, "event_id", *_NEWEST)
 
-    table = Table(spark, f"{path}/current", partition_by="year")
-    if not table.exists():
-        start = (
+    start = Table(spark, f"{path}/start")
+    if not start.exists():
+        start.overwrite(
             complete_cases(result, *key)
             .groupBy(*key)
             .agg(F.max("observed_rate").alias("rate"), F.max("mean_score").alias("mean_score"))
             .withColumn("source", F.lit("batch"))
         )
-        table.overwrite(union_all([start, as_results(empty_frame(spark, updates.schema))]))
     set_aside = BatchLog(spark, f"{path}/set_aside", updates.schema)
 
-    def revise(batch: DataFrame, batch_no: int) -> None:
+    def changes(batch: DataFrame, batch_no: int) -> DataFrame:
         set_aside.append(batch.where(~usable), batch_no)
-        newest = last_per_key(as_results(batch.where(usable)), SERIES_KEY, _NEWEST)
-        upsert(table, newest, SERIES_KEY, _NEWEST, batch_no)
+        return as_results(batch.where(usable))
 
-    return maintain(table, updates, revise, idle_seconds).drop("arrival_no")
+    newest = partial(last_per_key, key=SERIES_KEY, order=_NEWEST)
+    table = LiveTable(spark, f"{path}/streamed", as_results(updates).schema, newest)
+    maintain(table, updates, changes, idle_seconds)
+    return newest(union_all([start.read(), table.unresolved()])).drop("arrival_no")
 
 
 def track_target_status(
@@ -127,12 +131,10 @@ def track_target_status(
             .select("year", "entity_id", "area", "rate", *_NEWEST, *verdict)
         )
 
-    def revise(batch: DataFrame, batch_no: int) -> None:
-        upsert(table, statuses(batch), key, _NEWEST, batch_no)
-
-    table = Table(spark, path, partition_by="year")
-    table.ensure(statuses(empty_frame(spark, reported.schema)).schema)
-    return maintain(table, reported, revise, idle_seconds).drop("arrival_no")
+    schema = statuses(empty_frame(spark, reported.schema)).schema
+    table = LiveTable(spark, path, schema, partial(last_per_key, key=key, order=_NEWEST))
+    current = maintain(table, reported, lambda batch, _: statuses(batch), idle_seconds)
+    return current.drop("arrival_no")
 
 
 def alert_on_jumps(
@@ -146,12 +148,15 @@ def alert_on_jumps(
     spark = updates.sparkSession
     keyed = complete_cases(updates, *SERIES_KEY)
     readings = keyed.select("arrival_no", "event_id", *SERIES_KEY, "rate")
-    last_readings = Table(spark, f"{path}/last_readings", "year").ensure(readings.schema)
+    latest = partial(last_per_key, key=SERIES_KEY, order=["arrival_no"])
+    last_readings = LiveTable(spark, f"{path}/last_readings", readings.schema, latest)
     alerts = BatchLog(spark, f"{path}/alerts", ALERT_SCHEMA)
 
-    def revise(batch: DataFrame, batch_no: int) -> None:
+    def alert(batch: DataFrame, batch_no: int) -> DataFrame:
+        touched = batch.select(*SERIES_KEY).distinct()
+        remembered = latest(balanced_join(last_readings.unresolved(), touched, SERIES_KEY))
         # A remembered reading comes first in its series, so it cannot alert a second time.
-        rows = last_readings.read().unionByName(batch)
+        rows = remembered.unionByName(batch)
         series = OrderedSeries(batch, SERIES_KEY, ["arrival_no"])
         jumps = series.scan(rows, previous=last_before(F.struct("arrival_no", "rate"))).selectExpr(
             *batch.columns,
@@ -160,8 +165,7 @@ def alert_on_jumps(
             "rate - previous.rate AS jump",
         )
         alerts.append(jumps.where(F.abs("jump") > limit), batch_no)
-        newest = last_per_key(batch, SERIES_KEY, ["arrival_no"])
-        upsert(last_readings, newest, SERIES_KEY, position=batch_no)
+        return batch
 
-    maintain(last_readings, readings, revise, idle_seconds)
+    maintain(last_readings, readings, alert, idle_seconds)
     return alerts.read()

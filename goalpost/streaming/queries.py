@@ -1,8 +1,6 @@
 """The streaming jobs, ready to run on a folder of Parquet exports (see ``sources.exports``).
 
 Each reads its table as a stream to the end, into a new scratch folder, and returns what it stored.
-An export's files need not be in order of arrival, so jobs that rely on that order take them all
-in one batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +11,6 @@ from goalpost.sources.lake import Lake
 from goalpost.sources.scratch import scratch_folder
 from goalpost.sources.topic import Topic
 from goalpost.streaming import activity, consumer, health, live_tables, producer, validation
-from goalpost.streaming.runner import FILES_PER_BATCH
 from goalpost.vocabulary import EVENT_FIELDS
 
 
@@ -57,7 +54,7 @@ def publish_baseline_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's outcomes per hour, with an alert where over a quarter was rejected."""
-    lines = Exports(spark, folder).topic().stream(FILES_PER_BATCH)
+    lines = Exports(spark, folder).topic().stream()
     return health.monitor_rejects(lines, scratch_folder(spark, "reject-monitor"))
 
 
@@ -68,13 +65,13 @@ def event_field_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_updates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per event, out of updates that were delivered at least once."""
-    updates = Exports(spark, folder).update_stream().drop("arrived_at")
+    updates = Exports(spark, folder).updates_in_arrival_order().drop("arrived_at")
     return live_tables.deduplicate(updates, scratch_folder(spark, "unique-events"))
 
 
 def stream_upsert_results(spark: SparkSession, folder: str) -> DataFrame:
     """The current result per entity, year and network: batch figures overwritten by updates."""
-    updates = Exports(spark, folder).update_stream(FILES_PER_BATCH)
+    updates = Exports(spark, folder).update_stream()
     result = silver_of(spark, folder)["entity_result"]
     return live_tables.upsert_results(updates, result, scratch_folder(spark, "current-results"))
 
@@ -82,20 +79,20 @@ def stream_upsert_results(spark: SparkSession, folder: str) -> DataFrame:
 def stream_target_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each entity's newest reported rate meets that year's target."""
     exports, target = Exports(spark, folder), silver_of(spark, folder)["entity_target"]
-    updates, path = exports.update_stream(FILES_PER_BATCH), scratch_folder(spark, "target-status")
+    updates, path = exports.update_stream(), scratch_folder(spark, "target-status")
     return live_tables.track_target_status(updates, target, exports.areas(), path)
 
 
 def stream_rate_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The updates whose rate is more than 15 points from the one received just before."""
-    updates = Exports(spark, folder).update_stream()
+    updates = Exports(spark, folder).updates_in_arrival_order()
     return live_tables.alert_on_jumps(updates, scratch_folder(spark, "jump-alerts"))
 
 
 def stream_area_weekly_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling seven-day counts and rates of updates per area, by time of publication."""
     exports, path = Exports(spark, folder), scratch_folder(spark, "area-days")
-    updates = exports.update_stream(FILES_PER_BATCH)
+    updates = exports.update_stream()
     return activity.rolling_area_windows(updates, exports.areas(), path)
 
 
@@ -107,5 +104,5 @@ def stream_update_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_busiest_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The few entities that flood the stream, with their estimated numbers of updates."""
-    updates = Exports(spark, folder).update_stream(FILES_PER_BATCH)
+    updates = Exports(spark, folder).update_stream()
     return activity.track_busiest_entities(updates, scratch_folder(spark, "busiest"))

@@ -3,19 +3,18 @@
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from goalpost.operators.upsert import upsert
-from goalpost.sources.table import Table
+from goalpost.operators.rows import last_per_key
+from goalpost.sources.live_table import LiveTable
 
 POLL_SECONDS = 0.5
 
-# A backlog is worked off in batches of this many files, so that a failure repeats only one.
-FILES_PER_BATCH = 1000
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 # Settings for a stream with much state: keep it off the heap and upload only its changes.
@@ -68,33 +67,35 @@ def run_stream(
 
 
 def maintain(
-    table: Table, stream: DataFrame, revise: BatchHandler, idle_seconds: float | None = None
+    table: LiveTable,
+    stream: DataFrame,
+    changes: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+    idle_seconds: float | None = None,
 ) -> DataFrame:
-    """Run a stream whose batches each end in one revision of ``table``, and return that table.
-
-    ``revise`` saves the batch number as the table's position, so no batch is applied twice.
-    """
+    """Append each batch's ``changes`` to a live table, exactly once, and return that table."""
 
-    def revise_once(batch: DataFrame, batch_no: int) -> None:
-        if table.position() == batch_no:
+    def append_once(batch: DataFrame, batch_no: int) -> None:
+        if batch_no <= table.position():
             # Spark still needs the batch computed, to bring the stream's own state up to date.
             batch.count()
         else:
-            revise(batch, batch_no)
+            table.append(changes(batch, batch_no), batch_no)
 
-    run_stream(stream, revise_once, f"{table.path}/_checkpoint", idle_seconds)
+    run_stream(stream, append_once, f"{table.path}/_checkpoint", idle_seconds)
     return table.read()
 
 
 def maintain_by_key(
-    table: Table, aggregate: DataFrame, key: Sequence[str], idle_seconds: float | None = None
+    path: str, aggregate: DataFrame, key: Sequence[str], idle_seconds: float | None = None
 ) -> DataFrame:
-    """Mirror a streaming aggregation in ``table``: each changed row replaces that of its key."""
+    """Mirror a streaming aggregation at ``path``: each changed row replaces that of its key."""
 
-    def revise(changed: DataFrame, batch_no: int) -> None:
-        upsert(table, changed, key, position=batch_no)
+    def stamped(changed: DataFrame, batch_no: int) -> DataFrame:
+        return changed.withColumn("_batch", F.lit(batch_no).cast("long"))
 
-    return maintain(table.ensure(aggregate.schema), aggregate, revise, idle_seconds)
+    newest = partial(last_per_key, key=key, order=["_batch"])
+    table = LiveTable(aggregate.sparkSession, path, stamped(aggregate, 0).schema, newest)
+    return maintain(table, aggregate, stamped, idle_seconds).drop("_batch")
 
 
 def _wait_until_idle(query: StreamingQuery, idle_seconds: float, stop: Event) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalpost.functions.cells import is_entity_id
-from goalpost.functions.payloads import JsonField, with_json_object
+from goalpost.functions.payloads import JsonField, is_json_object, with_json_object
 from goalpost.vocabulary import EVENT_FIELDS, RATE_RANGE
 
 BLANK = "blank"
@@ -24,7 +24,7 @@ _NUMBER_COLUMNS = ("rate", "mean_score")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``event``: the ``payload`` as a JSON object, or null if it is anything else."""
+    """Parse each ``payload`` as a JSON object, under the name ``event``."""
     return with_json_object(lines, "payload", "event", EVENT_FIELDS)
 
 
@@ -33,7 +33,7 @@ def default_rules() -> dict[str, Column]:
     has_entity_id = is_entity_id(_field("id_municipio").text())
     has_rate = _field("taxa_alfabetizacao").number().between(*RATE_RANGE)
     return {
-        INVALID_JSON: F.isnull("event"),
+        INVALID_JSON: ~is_json_object("event"),
         **{MISSING_PREFIX + name: F.isnull(_field(name).text()) for name in REQUIRED_FIELDS},
         BAD_ENTITY_ID: ~has_entity_id,
         BAD_RATE: ~has_rate.eqNullSafe(True),

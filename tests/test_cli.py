@@ -17,7 +17,8 @@ def test_every_job_runs_and_the_gate_sets_the_exit_code(
     clean_delivery.write(delivery)
     (delivery / "area_target.csv").rename(delivery / "states.csv")
     late.mkdir()
-    (late / "a.csv").write_text("ano,id_municipio,serie,rede\n2026,1100015,2,3")
+    header = "ano,id_municipio,serie,rede,taxa_alfabetizacao,media_portugues"
+    (late / "a.csv").write_text(f"{header}\n2026,1100015,2,3,70,750")
 
     assert "|area_target|81|" in run("ingest", delivery, "--source", "area_target", "states.csv")
     assert "|entity_result|36|18|0|0|" in run("standardize")
@@ -26,11 +27,17 @@ def test_every_job_runs_and_the_gate_sets_the_exit_code(
     assert "|target_vs_result|12|true|3|3|" in run("marts")
     assert "|gold|period_evolution|written|4|" in run("batch", delivery, "--single-line")
     assert "|inserted|1|" in run("redeliver", late)
+    (late / "b.csv").write_text(f"{header}\n2025,1100015,2,3,999,750")
+    run("redeliver", late, exit_code=1)
+    assert "year=2025" in run("redeliver", late, "--withhold") + run("superseded")
+    run("sql", "SELECT * FROM area_result", "--store", "all_areas")
+    assert lake.report("all_areas").read().count() == 243
     assert "|37|" in run("sql", "SELECT count(*) FROM entity_result")
-    assert "|improved|" in run("report", awkward, "evolution_summary")
+    assert "|improved|" in run("report", "evolution_summary", "--exports", awkward)
+    assert "|1100023|2024|2025|2|" in run("report", "below_target_streaks")
     assert "|gold|" in run("volume")
 
     run("publish", topic)
-    assert "|1|4|0|4|0|4|1|" in run("consume", topic, "--idle-seconds", 0.1)
+    assert "|1|4|0|4|0|4|1|" in run("consume", topic, "--idle-seconds", 0.1, "--provisional")
     assert "recovered" in run("recover")
     assert "batch=" in run("compact")

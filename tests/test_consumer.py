@@ -1,6 +1,7 @@
 """The event consumer and producer. The corrupted lines are made up for the tests."""
 
 import json
+import os
 import random
 import re
 import threading
@@ -12,6 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from goalpost.functions.outsized_json import read_object
 from goalpost.sources.batch_log import BatchLog
 from goalpost.sources.table import MissingTableError
 from goalpost.sources.topic import Topic
@@ -64,6 +66,52 @@ def test_a_line_gets_the_first_reason_that_applies(spark):
     assert dict(rows_of(validation.validate_lines(lines), "payload", "outcome")) == expected
 
 
+def test_valid_events_beyond_the_limits_of_the_json_parser_are_judged_like_any(spark):
+    deep = "[" * 30_000 + "]" * 30_000
+    expected = {
+        event_line(extra=deep): "accepted",
+        event_line(extra="9" * 1100): "accepted",
+        event_line(**{"n" * 60_000: "true"}): "accepted",
+        event_line(origem=f'"{"x" * 21_000_000}"'): "accepted",
+        event_line(extra=deep, tipo="null"): "missing_tipo",
+        event_line(extra=deep, taxa_alfabetizacao='"50"'): "bad_rate",
+        event_line(extra=deep[:-1]): "invalid_json",
+    }
+    lines = frame(spark, "no int, payload string", enumerate(expected))
+    judged = validation.validate_lines(lines).withColumns(validation.decoded_fields())
+    rows = sorted(rows_of(judged.selectExpr("no", "outcome", "year", "length(origin)")))
+    assert [row[1] for row in rows] == list(expected.values()) and rows[3][2:] == (2028, 21_000_000)
+    census = health.field_census(lines.where("no < 2").selectExpr("*", "now() AS appended_at"))
+    extras = census.where("NOT declared").select("field_name", "json_type")
+    assert_same_rows(extras, [("extra", "array"), ("extra", "number")])
+
+
+def test_the_reader_of_outsized_json_is_as_strict_as_the_standard_one():
+    chance = random.Random(3)
+    sample = '{"a": [1, -2.5e3, {"b": null, "c": []}, "x\\n"], "b": {}, "c": true}'
+    for _ in range(20_000):
+        letters = list(sample)
+        for _ in range(chance.randint(0, 2)):
+            letters[chance.randrange(len(letters))] = chance.choice([*'{}[],:"0.eb- ', ""])
+        line = "".join(letters)
+        assert (read_object(line) is None) == (judge_in_python(line) == "invalid_json"), line
+
+
+def test_a_file_dated_a_year_back_lands_once_after_a_restart(topic, lake):
+    send(topic, GOOD)
+    consume(topic, lake, idle_seconds=None)
+    backfill = Path(topic.path, "backfill.jsonl")
+    backfill.write_text(f"{GOOD}\n" * 3)
+    os.utime(backfill, (0, time.time() - 365 * 24 * 3600))
+    assert [consume(topic, lake, idle_seconds=None).accepted for _ in range(2)] == [3, 0]
+
+
+def test_a_single_text_file_is_refused_as_a_topic(topic, lake):
+    Path(topic.path).write_text(GOOD)
+    with pytest.raises(NotADirectoryError, match="whole files"):
+        consume(topic, lake, idle_seconds=None)
+
+
 def judge_in_python(line):
     def refuse(text):
         raise ValueError(text)

@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from goalpost import duckdb_sql
 from goalpost.plans.from_exports import silver_of
+from goalpost.sources import topic
 from goalpost.sources.batch_log import BatchLog
 from goalpost.sources.exports import Exports
-from goalpost.sources.table import Table
+from goalpost.sources.live_table import LiveTable
 from goalpost.streaming import activity, health, live_tables
-from tests.support import assert_matches_sql, rows_of
+from goalpost.streaming.runner import run_stream
+from tests.support import assert_matches_sql, data_files, rows_of
 
 # For each statement: how to run its job on a feed, given the silver tables, areas and a path.
 JOBS = {
@@ -77,7 +79,7 @@ def test_three_batches_with_a_crash_equal_one(spark, awkward, areas, tmp_path, m
         return JOBS[name](feed, silver_of(spark, awkward), areas, str(tmp_path / "table"))
 
     appends = name in ("stream_dedup_updates", "stream_rate_jump_alerts")
-    crash_after_second(monkeypatch, *((BatchLog, "append") if appends else (Table, "revise")))
+    crash_after_second(monkeypatch, BatchLog if appends else LiveTable, "append")
     deliver_thirds(awkward, tmp_path, 0, 1)
     with pytest.raises(StreamingQueryException, match="crash"):
         run()
@@ -85,6 +87,43 @@ def test_three_batches_with_a_crash_equal_one(spark, awkward, areas, tmp_path, m
     assert_matches_sql(run(), duckdb_sql.statement(name), awkward)
 
 
+def test_a_batch_writes_only_its_own_rows_however_old_its_file(spark, awkward, tmp_path):
+    def run():
+        feed, result = Exports(spark, str(tmp_path)), silver_of(spark, awkward)["entity_result"]
+        current = live_tables.upsert_results(feed.update_stream(), result, str(tmp_path / "table"))
+        return current.count(), data_files(tmp_path / "table")
+
+    updates = pq.read_table(f"{awkward}/landed_updates.parquet").drop_null()
+    deliver(tmp_path, "landed_updates", 400 * 24 * 3600, updates)
+    rows_before, files_before = run()
+    place = updates.column_names.index("ano")
+    deliver(tmp_path, "landed_updates", 0, updates[:10].set_column(place, "ano", [range(10)]))
+    rows_after, files_after = run()
+    written = files_after.keys() - files_before.keys()
+    assert rows_after - rows_before == 10
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 10
+    assert len({file.parent for file in written}) == 2 and run() == (rows_after, files_after)
+
+
+def test_the_state_of_deduplication_holds_no_payload(spark, awkward, tmp_path, configure):
+    live_tables.deduplicate(Exports(spark, awkward).update_stream(), str(tmp_path))
+    for name, value in live_tables.STATE_ON_DISK.items():
+        configure(name, value)
+    state = spark.read.load(f"{tmp_path}/_checkpoint", "statestore")
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
+
+
+def test_a_large_unordered_export_streams_in_bounded_batches_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic, "BYTES_PER_BATCH", 300_000)
+    shuffled = spark.range(300_000, numPartitions=2).selectExpr("id * 7 % 300000 AS arrival_no")
+    shuffled.write.parquet(f"{tmp_path}/landed_updates.parquet")
+    batches, stream = [], Exports(spark, str(tmp_path)).updates_in_arrival_order()
+    position = f"{tmp_path}/position"
+    run_stream(stream, lambda rows, _: batches.append(rows_of(rows, "arrival_no")), position)
+    assert len(batches) > 1
+    assert [no for batch in batches for (no,) in sorted(batch)] == list(range(300_000))
+
+
 def test_unusable_updates_are_kept(spark, awkward, tmp_path):
     exports = Exports(spark, awkward)
     result = silver_of(spark, awkward)["entity_result"]
@@ -117,7 +156,7 @@ def test_busy_entities_stand_out_among_more_than_the_sketch_tracks(spark, tmp_pa
         stream = Exports(spark, str(tmp_path)).update_stream(1)
         return activity.track_busiest_entities(stream, str(tmp_path / "table"))
 
-    crash_after_second(monkeypatch, Table, "revise")
+    crash_after_second(monkeypatch, LiveTable, "append")
     with pytest.raises(StreamingQueryException, match="crash"):
         run()
     busiest = rows_of(run())

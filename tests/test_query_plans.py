@@ -6,6 +6,7 @@ import pytest
 
 from goalpost.analysis import queries as analysis
 from goalpost.analysis.progress import yearly_rates
+from goalpost.operators import joins
 from goalpost.plans import queries as plans
 from goalpost.quality import queries as quality
 from goalpost.sources.exports import Exports
@@ -18,14 +19,12 @@ from tests.support import plan_of
     ("query", "shuffles"),
     [
         (plans.silver_entity_result, 0),
-        (plans.entity_integrated, 0),
         (quality.segment_rate_pivot, 1),
         (quality.trajectory_defects, 0),
         (quality.quality_offenders, 2),
-        (analysis.attainment_rollup, 2),
+        (analysis.attainment_rollup, 4),
         (analysis.below_target_streaks, 2),
         (analysis.year_over_year_change, 2),
-        (event_field_census, 1),
     ],
 )
 def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, awkward, query, shuffles):
@@ -34,6 +33,24 @@ def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, awkward,
     assert plan.count("- Exchange ") == shuffles
 
 
+def test_a_large_target_table_costs_one_shuffle_of_each_side(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    plan = plan_of(plans.entity_integrated(spark, awkward), "simple")
+    assert plan.count("- Exchange ") == 2 and not re.search("Broadcast|Python", plan)
+
+
+def test_only_long_refused_lines_leave_the_jvm(spark, awkward):
+    plan = plan_of(event_field_census(spark, awkward), "simple")
+    (python_step,) = re.findall(".*(?:Python|Pandas).*", plan)
+    assert "octet_length" in python_step and plan.count("- Exchange ") == 1
+
+
+@pytest.mark.parametrize("query", [analysis.attainment_rollup, analysis.year_over_year_change])
+def test_an_analysis_of_a_lake_pushes_its_filters_to_stored_silver(spark, published, query):
+    result = query(spark, published.root)
+    assert "EqualTo(segment_code,3)" in plan_of(result) and not result.isEmpty()
+
+
 def test_unused_cells_are_neither_read_nor_typed(spark, awkward):
     plan = plan_of(analysis.year_over_year_change(spark, awkward))
     read = "struct<ano:string,id_municipio:string,rede:string,taxa_alfabetizacao:string>"

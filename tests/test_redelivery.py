@@ -13,8 +13,10 @@ from goalpost.plans import redelivery
 from goalpost.plans.gold import TARGET_VS_RESULT
 from goalpost.plans.silver import integrate_levels
 from goalpost.plans.volume import layer_volume
+from goalpost.quality.suite import default_suite
 from goalpost.sources.areas import area_dimension
 from goalpost.sources.exports import RESULT_FILE_SCHEMA
+from goalpost.sources.lake import Lake
 from goalpost.sources.scratch import materialize
 from tests.support import assert_same_rows, data_files, frame, rows_of
 
@@ -27,18 +29,27 @@ FILES = {
 }
 
 
-@pytest.fixture
-def redelivered(spark, published, lake):
-    shutil.copytree(published.root, lake.root)
-    files = [
+def result_files(spark, files):
+    rows = [
         (name, datetime(2028, 1, day), "\n".join([HEADER, *lines]))
-        for (name, day), lines in FILES.items()
+        for (name, day), lines in files.items()
     ]
-    redelivery.land_result_files(lake, frame(spark, RESULT_FILE_SCHEMA, files))
+    return frame(spark, RESULT_FILE_SCHEMA, rows)
+
+
+@pytest.fixture
+def copied(published, lake):
+    shutil.copytree(published.root, lake.root)
     return lake
 
 
-def test_the_latest_record_wins_and_applying_it_again_changes_nothing(redelivered):
+@pytest.fixture
+def redelivered(spark, copied):
+    redelivery.land_result_files(copied, result_files(spark, FILES))
+    return copied
+
+
+def test_the_latest_record_wins_and_applying_it_again_changes_nothing(spark, redelivered):
     redelivery.upsert_redeliveries(redelivered)
     changes = redelivery.merged_results(redelivered).where("action != 'kept'")
     assert_same_rows(
@@ -58,12 +69,13 @@ def test_the_latest_record_wins_and_applying_it_again_changes_nothing(redelivere
             ("c.csv", 3, "unknown_segment"),
         ],
     )
-    overlong = redelivered.quarantine(redelivery.OVERLONG).read()
+    overlong = redelivery.quarantined(redelivered, redelivery.OVERLONG)
     assert rows_of(overlong, "record") == [("1100023,2025,2,3,4,2,750",)]
 
     merged = rows_of(redelivered.silver("entity_result").read())
     assert len(merged) == 37
-    assert set(rows_of(redelivery.upsert_redeliveries(redelivered), "action")) == {("confirmed",)}
+    assert redelivery.land_result_files(redelivered, result_files(spark, FILES)).count() == 9
+    redelivery.upsert_redeliveries(redelivered)
     assert_same_rows(redelivered.silver("entity_result").read(), merged)
     stored_files = len(data_files(redelivered.path("silver")))
     assert rows_of(layer_volume(redelivered, ["silver"]), "file_count") == [(stored_files,)]
@@ -93,12 +105,50 @@ def test_refreshing_again_repairs_a_year_lost_in_the_final_swap(spark, redeliver
     assert_same_rows(mart.read(), refreshed)
 
 
+def test_files_in_any_order_equal_one_delivery(spark, published, redelivered, tmp_path):
+    areas, piecemeal = area_dimension(spark), Lake(spark, str(tmp_path / "piecemeal"))
+    shutil.copytree(published.root, piecemeal.root)
+    for names in ("b", "ac", "z"):
+        files = {key: lines for key, lines in FILES.items() if key[0][0] in names}
+        landed = redelivery.land_result_files(piecemeal, result_files(spark, files))
+        redelivery.upsert_redeliveries(piecemeal)
+    redelivery.upsert_redeliveries(redelivered)
+    for lake in (piecemeal, redelivered):
+        redelivery.refresh_target_mart(lake, areas)
+
+    assert landed.count() == 9
+    for view in (redelivery.merged_results, redelivery.unused_records):
+        assert_same_rows(view(piecemeal), rows_of(view(redelivered)))
+    marts = [TARGET_VS_RESULT.table(lake).read() for lake in (piecemeal, redelivered)]
+    assert_same_rows(marts[0], rows_of(marts[1]))
+
+
+def test_an_impossible_rate_shuts_the_gate_until_it_is_withheld(spark, copied):
+    def run(files, **options):
+        delivered, areas = result_files(spark, files), area_dimension(spark)
+        return redelivery.redeliver(copied, delivered, areas, default_suite(), **options).published
+
+    gold = data_files(copied.path("gold"))
+    lines = ["1100015,2025,2,3,999,750", "1100023,2024,2,3,40.5,750", "1100023,3000,2,3,-1,750"]
+    assert not run({("a.csv", 1): lines})
+    assert data_files(copied.path("gold")) == gold
+
+    assert run({}, withhold=True)
+    mart = copied.gold("entity_indicator").read().where("segment_code = 3")
+    rates = {row[:2]: row[2] for row in rows_of(mart, "entity_id", "year", "rate")}
+    assert (rates["1100015", 2025], rates["1100023", 2024], len(rates)) == (67.0, 40.5, 12)
+    assert_same_rows(
+        copied.report(redelivery.WITHHELD).read().select("year", "rule"),
+        [(2025, "out_of_range"), (2025, "pool_outside"), (3000, "out_of_range")],
+    )
+
+
 def test_any_cells_that_a_csv_writer_quotes_come_back_exactly(spark):
     chance = random.Random(13)
     files, expected = [], []
     for number in range(200):
         rows = [
-            ["".join(chance.choices('a", \\é\t', k=chance.randint(0, 5))) for _ in "xyz"]
+            ["".join(chance.choices('a", \\é\t\r\n', k=chance.randint(0, 5))) for _ in "xyz"]
             for _ in range(10)
         ]
         rows[0][0] = '""long, ' * 50_000 * (number == 0)

@@ -1,5 +1,7 @@
 """Rounding, and the labels that results get."""
 
+from itertools import permutations
+
 from datetime import date, datetime
 
 import numpy as np
@@ -28,15 +30,25 @@ def test_rounding_never_gives_negative_zero(spark):
         assert repr(column_of(spark.range(1), rounding(F.lit(-0.004)))) == "[0.0]"
 
 
+def exact_means(spark, groups):
+    table = frame(spark, "name string, x double", [(n, x) for n, xs in groups.items() for x in xs])
+    return numbers.exact_sums(table, ["name"], "x").groupBy("name").agg(numbers.exact_mean("x"))
+
+
 def test_exact_mean_rounds_the_decimal_mean(spark):
     groups = {"half": [1.0, 1.01], "minus": [-1.0, -1.01], "none": [None], "huge": [4e20, 0.0]}
-    table = frame(spark, "name string, x double", [(n, x) for n, xs in groups.items() for x in xs])
     assert_same_rows(
-        table.groupBy("name").agg(numbers.exact_mean(F.col("x"))),
+        exact_means(spark, groups),
         [("half", 1.01), ("minus", -1.01), ("none", None), ("huge", 2e20)],
     )
 
 
+def test_huge_values_that_cancel_leave_the_exact_mean_in_any_order(spark):
+    orders = [order for x in (1e13, 1e20, 1.7e308) for order in permutations([50.01, x, -x])]
+    means = exact_means(spark, {str(order): order for order in orders})
+    assert_same_rows(means, [(str(order), 16.67) for order in orders])
+
+
 def test_status_is_the_first_that_applies(spark):
     cases = [
         (2023, False, 50.0, None, "no_target"),

@@ -1,17 +1,18 @@
 """Stored tables, batch logs and the shared working folder."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from goalpost.operators.upsert import upsert
-from goalpost.sources import files, scratch
+from goalpost.operators.rows import last_per_key
+from goalpost.sources import files, live_table, scratch
 from goalpost.sources.batch_log import BatchLog
-from goalpost.sources.table import MissingTableError, Table
+from goalpost.sources.table import MissingTableError, Table, filed_by_year
 from goalpost.streaming.compaction import compact
-from tests.support import assert_same_rows, data_files, frame
+from tests.support import assert_same_rows, data_files, frame, plan_of
 
 SCHEMA = "year bigint, name string, rate double"
 ROWS = [(2023, "a", 1.0), (2024, "a", 2.0), (2024, "b", 3.0), (None, "c", 4.0)]
@@ -67,6 +68,17 @@ def test_revisions_replace_add_and_empty_partitions(spark, table):
     assert_same_rows(table.read(), [(2023, "a", 1.0), (2024, "z", 9.0), (None, "x", 7.0)])
     assert table.position() == 1
     assert before.items() <= data_files(table.path).items()
+    assert table.superseded() == [f"{table.path}/_revisions/_revision=1/year=2025"]
+    assert_same_rows(table.read(revised=False), ROWS)
+
+
+def test_odd_years_share_one_folder_and_come_back_as_they_were(spark, table):
+    rows = [*ROWS, *((year, "odd", 0.0) for year in (-1, 0, 2**63 - 1, *range(3000, 3300)))]
+    table.overwrite(filed_by_year(frame(spark, SCHEMA, rows)))
+    assert len({path.parent for path in data_files(table.path)}) == 4
+    assert_same_rows(Table(spark, table.path).read(), rows)
+    assert_same_rows(table.read().where("year IN (2023, 3001)"), [ROWS[0], (3001, "odd", 0.0)])
+    assert re.search(r"PartitionFilters: .*= 2023", plan_of(table.read().where("year = 2023")))
 
 
 def test_a_revision_that_stops_midway_changes_nothing(spark, table, monkeypatch):
@@ -84,10 +96,22 @@ def test_a_revision_with_the_wrong_row_count_is_not_published(spark, table):
     assert_same_rows(table.read(), ROWS)
 
 
-def test_upsert_keeps_the_newest_row_of_each_key(spark, table):
-    changes = frame(spark, SCHEMA, [(2024, "a", 1.5), (2024, "b", 9.0), (None, "d", 1.0)])
-    upsert(table, changes, ["year", "name"], newest_by=["rate"])
-    assert_same_rows(table.read(), [*ROWS[:2], (2024, "b", 9.0), ROWS[3], (None, "d", 1.0)])
+def test_a_live_table_keeps_the_newest_row_and_merges_its_runs(spark, tmp_path, monkeypatch):
+    def newest(rows):
+        return last_per_key(rows, ["year", "name"], ["rate"])
+
+    monkeypatch.setattr(live_table, "RUNS_PER_MERGE", 2)
+    first = frame(spark, SCHEMA, ROWS)
+    live = live_table.LiveTable(spark, str(tmp_path), first.schema, newest)
+    assert live.read().isEmpty() and live.append(first, 0) and not live.append(first, 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_before_the_manifest(patch)
+        live.append(frame(spark, SCHEMA, [(2023, "lost", 0.0)]), 1)
+    for batch_no, change in enumerate([(2024, "a", 1.5), (2024, "b", 9.0), (None, "d", 1.0)], 1):
+        live.append(frame(spark, SCHEMA, [change]), batch_no)
+    assert_same_rows(live.read(), [*ROWS[:2], (2024, "b", 9.0), ROWS[3], (None, "d", 1.0)])
+    assert {Path(file).parent.name for file in live.read().inputFiles()} == {"batches=0-3-2"}
+    assert len(live.superseded()) == 6
 
 
 def test_compaction_is_atomic_incremental_and_repeatable(spark, tmp_path, monkeypatch):

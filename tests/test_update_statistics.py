@@ -8,6 +8,7 @@ from itertools import product
 import pytest
 
 from goalpost.sources.exports import Exports
+from goalpost.streaming.queries import approx_busiest_entities
 from goalpost.updates import history, outliers, queries, traffic
 from tests.awkward_exports import START
 from tests.support import assert_same_rows, data_folder, frame, rows_of
@@ -88,3 +89,21 @@ def test_each_series_has_one_version_at_any_moment_after_its_first(spark, awkwar
     begun = versions.where(versions.valid_from <= START).select(*key).distinct()
     assert_same_rows(history.as_of(versions, START).select(*key), rows_of(begun))
     assert not begun.isEmpty()
+
+
+def test_the_screen_covers_every_municipal_series_of_the_stored_updates(spark, awkward):
+    updates = Exports(spark, awkward).updates().where("segment_code = 3 AND year IS NOT NULL")
+    series = defaultdict(list)
+    for *key, rate in rows_of(updates, "entity_id", "year", "rate"):
+        series[*key].append(rate)
+    expected = [(*key, *screen_exactly(rates)) for key, rates in series.items()]
+    assert_same_rows(queries.update_outlier_screen(spark, awkward), expected)
+
+
+def test_the_busiest_entities_of_the_stored_updates_are_reported(spark, folder):
+    counts = dict(rows_of(Exports(spark, folder).updates().groupBy("entity_id").count()))
+    total = sum(counts.values())
+    reported = dict(rows_of(approx_busiest_entities(spark, folder).drop("total_updates")))
+    assert {entity for entity, count in counts.items() if count >= total / 100} <= reported.keys()
+    for entity, estimate in reported.items():
+        assert counts[entity] >= total / 200 and abs(estimate - counts[entity]) <= total / 400
