@@ -146,8 +146,8 @@ class LineIndex:
     def _merged(self, runs: Sequence[dict], state: dict) -> DataFrame:
         if not runs:
             return empty_frame(self.spark, _RUN_SCHEMA)
-        # Totalling each run first changes no row. It keeps Spark from reading the runs as plain
-        # files under a union that it has already planned as bucketed, which splits equal hashes.
+        # Totalling each run first changes no row. Spark 4.1 plans a union of bare bucketed scans as
+        # bucketed but runs it file after file, which would leave equal hashes apart.
         return _totalled(union_all(_totalled(self._read(run, state)) for run in runs))
 
     # Spark knows buckets only through its catalog. A run is registered as an external table for

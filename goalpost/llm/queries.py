@@ -66,8 +66,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of SentencePiece ids, and digests of them and of their decoding."""
-    encoded = encode_with_digests(_texts(spark, sf_dir), PieceTokenizer(PIECE_MODEL), keep_ids=False)
-    return encoded.drop("text")
+    docs, tokenizer = _texts(spark, sf_dir), PieceTokenizer(PIECE_MODEL)
+    return encode_with_digests(docs, tokenizer, keep_ids=False).drop("text")
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,8 +36,9 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
         return [one.encode(texts).value_lengths().cast(pa.int64()) for one in tokenizers]
 
     columns = {f"count_{number}": one.version for number, one in enumerate(tokenizers)}
+    labels = [F.col(name).cast("string") for name in ("source", "lang")]
     counted = with_text_results(
-        docs.selectExpr("bigint(doc_id) doc_id", "string(source) source", "string(lang) lang", "text"),
+        docs.select(F.col("doc_id").cast("long"), *labels, "text"),
         count,
         ", ".join(f"{name} long" for name in columns),
         slice_bytes=ENCODING_SLICE_BYTES,
@@ -51,7 +52,7 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TokenLedger:
-    """The entries and totals stored at ``path``. A null source or language is a group of its own."""
+    """The entries and totals at ``path``. A null source or language is a group of its own."""
 
     spark: SparkSession
     path: str
@@ -104,11 +105,8 @@ class TokenLedger:
             touched.append(deletes.selectExpr("doc_id", "string(NULL) AS tokenizer"))
         if not touched or not earlier:
             return empty_frame(self.spark, _ENTRIES)
-        scopes = (
-            union_all(touched)
-            .groupBy("doc_id")
-            .agg(F.expr("bool_or(tokenizer IS NULL) gone"), F.collect_set("tokenizer").alias("redone"))
-        )
+        extent = ["bool_or(tokenizer IS NULL) AS gone", "collect_set(tokenizer) AS redone"]
+        scopes = union_all(touched).groupBy("doc_id").agg(*map(F.expr, extent))
         entries = self._read(earlier, _ENTRIES)
         hit = balanced_join(entries, materialize(scopes), ["doc_id"], null_safe=False)
         standing = _net(hit.where("gone OR array_contains(redone, tokenizer)"), ["doc_id", *GROUP])

@@ -257,7 +257,8 @@ def _telling_buckets(features: Features, positive: np.ndarray, used: np.ndarray)
     totals = np.array([[(used & ~positive).sum()], [(used & positive).sum()]])
     seen = np.stack([holders, totals - holders])
     expected = seen.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
-    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
+    surprise = np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))
+    evidence = 2 * (seen * surprise).sum(axis=(0, 1))
     evidence[holders[1] <= expected[0, 1]] = 0
     best = np.argsort(-evidence, kind="stable")[:_MAX_SELECTED]
     return candidates[best[evidence[best] >= _MIN_EVIDENCE]]
