@@ -29,6 +29,7 @@ from goalpost.llm.tokenizing import (
     UnitCache,
     append_id,
     cut_into_units,
+    id_lists,
     read_vocabulary,
 )
 
@@ -144,7 +145,7 @@ class PieceTokenizer:
         """The ids of each text, without start or end ids."""
         normalised = pa.array(map(self._library.normalize, texts.to_pylist()), pa.string())
         units = cut_into_units(normalised, self._cuts)
-        return self._cache.encode(units, lambda new: map(self._encode_unit, new))
+        return self._cache.encode(units, self._encode_units)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control ids vanish; stray bytes become U+FFFD each."""
@@ -153,6 +154,9 @@ class PieceTokenizer:
         texts = [self._finish(values[a:b], data[edges[a] : edges[b]]) for a, b in pairwise(offsets)]
         return pa.array(texts, pa.string())
 
+    def _encode_units(self, units: pa.Array) -> pa.ListArray:
+        return id_lists(map(self._encode_unit, units.to_pylist()))
+
     def _encode_unit(self, unit: str) -> list[int]:
         ids = []
         for piece in self._encoder.split(unit):

@@ -2,7 +2,8 @@
 
 Each block starts from an empty model and carries its own alphabet and checksums, so it can be
 decoded alone. Coding is serial within a block, so many blocks advance in step, one per lane of a
-numpy array. All arithmetic is on integers and gives the same bytes on every machine.
+numpy array. Only integer arithmetic and correctly rounded quotients are used, so every machine
+writes the same bytes. A difference shifted down to its sign is a mask for 'less than'.
 
 A block, little-endian::
 
@@ -28,12 +29,13 @@ _WIDE_GAP = 255
 _DIGIT_BITS = 32
 _FULL_RANGE = 1 << 60
 _LOW_RANGE = _FULL_RANGE >> _DIGIT_BITS
-_PAIR_SLOTS = 1024
-_SITUATIONS = 64
-_RECOUNT_AFTER = frozenset({64, 256, 512, 1024, 2048})
+_PAIR_SLOTS = 512
+_SITUATIONS = 32
+_RECOUNT_AFTER = (128, 512, 1024, 2048)
 
-# The weights of the three orders share one number, with 16 bits each.
-_ONE_WIN = 1 << 16 * np.arange(3)
+# The weights of the three orders share one number, with 16 bits each. This is what it gains
+# when neither guess, that of order 1, that of order 2 or both were right.
+_WIN = 1 << 16 * np.array([0, 1, 2, 2])
 
 
 class CorruptBlockError(ValueError):
@@ -51,36 +53,33 @@ class _Mixture:
     """The probabilities of the next symbol in each lane: a weighted sum of three predictions.
 
     Order 0 is the symbols' frequencies so far, recounted now and then. Orders 1 and 2 each guess
-    the symbol that last followed the same one or two, and know how often in a row it did, up to
-    3. The weights count how often each order was the highest to be right in the same situation:
-    the two run lengths, whether the guesses agree, and whether order 2 was right last time.
+    the symbol that last followed the same one or two, and note whether that guess is blank, new
+    or confirmed. The weights count how often each order was the highest to be right in the same
+    situation: those two notes, and whether the guesses agree.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
         lanes = np.arange(len(alphabet_sizes))
-        self._sizes = alphabet_sizes
         offsets = offsets_of(alphabet_sizes)
-        self._first = offsets[:-1]
+        self._sizes, self._first = alphabet_sizes, offsets[:-1]
         self._slot_base = np.stack([self._first, offsets[-1] + lanes * _PAIR_SLOTS])
         self._successors = np.zeros(offsets[-1] + len(lanes) * _PAIR_SLOTS, np.int16)
         self._contexts = np.zeros((2, len(lanes)), np.int16)
-        self._weights = np.full(len(lanes) * _SITUATIONS, _ONE_WIN @ [3, 1, 1], "<i8")
-        self._lanes = lanes
-        self._was_right = np.zeros(len(lanes), bool)
+        self._weights = np.full(len(lanes) * _SITUATIONS, _WIN @ [3, 1, 1, 0], "<i8")
+        self._weight_base = lanes * _SITUATIONS
         self._counts = np.ones(offsets[-1], np.int32)
-        self._uncounted, self._steps = [], 0
+        self._history = np.empty((_RECOUNT_AFTER[-1], len(lanes)), np.int16)
+        self._steps = self._counted = 0
         self._tabulate()
 
     def predict(self) -> np.ndarray:
         """Prepare the next step, and return the total that its intervals divide."""
-        self._slots = self._slot_base + self._contexts
-        self._entries = self._successors.take(self._slots)
-        guesses = self._guesses = self._entries >> 2
-        trust = self._trust = self._entries & 3
-        situation = ((trust[0] * 4 + trust[1]) * 2 + (guesses[0] == guesses[1])) * 2
-        situation = (situation + self._was_right).astype(np.int64)
-        self._weight_slots = situation * len(self._lanes) + self._lanes
-        self._wins = self._weights.take(self._weight_slots)
+        self._slots = (self._slot_base + self._contexts).ravel()
+        entries = self._successors.take(self._slots, mode="wrap").reshape(2, -1)
+        guesses, notes = entries >> 2, entries & 3
+        situation = notes[0] * 8 + notes[1] * 2 + (guesses[0] == guesses[1]).view(np.int8)
+        self._guesses, self._weight_slots = guesses, self._weight_base + situation
+        self._wins = self._weights.take(self._weight_slots, mode="wrap")
         weights = self._wins.view("<i2").reshape(-1, 4).T[:3].astype(np.int32, order="C")
         self._scale, self._boosts = weights[0], weights[1:] * self._count_total
         return self._scale * self._count_total + self._boosts[0] + self._boosts[1]
@@ -88,49 +87,48 @@ class _Mixture:
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds a point: take the guesses' shares out and look it up."""
         if self._by_count is None:
-            symbols = np.arange(len(self._counts)) - np.repeat(self._first, self._sizes)
-            self._by_count = np.repeat(symbols.astype(np.int16), self._counts)
+            symbols = np.concatenate([np.arange(size, dtype=np.int16) for size in self._sizes])
+            self._by_count = np.repeat(symbols, self._counts)
         guesses, boosts = self._guesses, self._boosts
-        starts = (self._spans.take(self._first + guesses) >> 16) * self._scale
-        swapped = guesses[1] < guesses[0]
-        starts[0] += boosts[1] * swapped
-        starts[1] += boosts[0] * ~swapped
-        passed = np.minimum(np.maximum(point - starts, 0), boosts)
+        beyond = point - (self._spans.take(self._first + guesses, mode="wrap") >> 16) * self._scale
+        swapped = (guesses[1] - guesses[0] >> 15).astype(np.int32)
+        beyond[0] -= boosts[1] & swapped
+        beyond[1] -= boosts[0] & ~swapped
+        passed = np.minimum(beyond & ~(beyond >> 31), boosts)
         plain = ((point - passed[0] - passed[1]) / self._scale).astype(np.int64)
         return self._by_count.take(self._count_base + plain)
 
     def take(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the interval of each lane's next symbol, which is then learnt."""
-        places = self._first + symbols
-        spans, right = self._spans.take(places), self._guesses == symbols
-        below, own = self._boosts * (self._guesses < symbols), self._boosts * right
+        spans = self._spans.take(self._first + symbols, mode="wrap")
+        right = (self._guesses == symbols).view(np.int8).astype(np.int16)
+        below, own = self._boosts & (self._guesses - symbols >> 15), self._boosts * right
         start = (spans >> 16) * self._scale + below[0] + below[1]
         width = (spans & 0xFFFF) * self._scale + own[0] + own[1]
-        self._learn(symbols, places, right)
+        self._learn(symbols, right)
         return start, width
 
-    def _learn(self, symbols: np.ndarray, places: np.ndarray, right: np.ndarray) -> None:
-        best_order = (right[0] | right[1]).view(np.int8) + right[1].view(np.int8)
-        self._weights[self._weight_slots] = self._wins + _ONE_WIN.take(best_order)
-        self._successors[self._slots] = (symbols << 2) + np.minimum(self._trust * right + 1, 3)
-        self._contexts[1] = (self._contexts[0] * 1597 + symbols) & (_PAIR_SLOTS - 1)
+    def _learn(self, symbols: np.ndarray, right: np.ndarray) -> None:
+        confirmed = right + right
+        self._weights[self._weight_slots] = self._wins + _WIN.take(right[0] + confirmed[1])
+        self._successors[self._slots] = (confirmed + (symbols * 4 + 1)).ravel()
+        self._contexts[1] = (self._contexts[0] * 157 + symbols) & (_PAIR_SLOTS - 1)
         self._contexts[0] = symbols
-        self._was_right = right[1]
+        if self._steps < len(self._history):
+            self._history[self._steps] = symbols
         self._steps += 1
-        if self._steps <= max(_RECOUNT_AFTER):
-            self._uncounted.append(places)
         if self._steps in _RECOUNT_AFTER:
-            by_lane = np.stack(self._uncounted, axis=1).ravel()
-            self._counts += np.bincount(by_lane, minlength=len(self._counts))
-            self._uncounted = []
+            recent = zip(self._history[self._counted : self._steps].T, self._sizes)
+            self._counts += np.concatenate([np.bincount(seen, None, size) for seen, size in recent])
+            self._counted = self._steps
             self._tabulate()
 
     def _tabulate(self) -> None:
         """Pack each symbol's count and the sum of the counts below it into one number."""
-        running = offsets_of(self._counts)[:-1]
-        self._count_base = running[self._first]
-        below = (running - np.repeat(self._count_base, self._sizes)).astype(np.int32)
+        running = np.cumsum(self._counts, dtype=np.int32) - self._counts
+        below = running - np.repeat(running[self._first], self._sizes)
         self._spans = below << 16 | self._counts
+        self._count_base = running[self._first].astype(np.int64)
         self._count_total = (self._sizes + self._steps).astype(np.int32)
         self._by_count = None
 
@@ -140,7 +138,7 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lengths = np.array([len(block) for block in blocks])
     if not all(0 < length <= BLOCK_IDS for length in lengths):
         raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids")
-    alphabets, symbols = [], np.zeros((len(blocks), lengths.max()), np.int16)
+    alphabets, symbols = [], np.zeros((lengths.max(), len(blocks) | 1), np.int16)
     symbol_of = np.empty(ID_LIMIT, np.int16)
     for lane, block in enumerate(blocks):
         ordered = np.sort(block)
@@ -148,7 +146,7 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
         if not 0 <= alphabet[0] <= alphabet[-1] < ID_LIMIT:
             raise ValueError(f"ids must lie from 0 to below {ID_LIMIT}")
         symbol_of[alphabet] = np.arange(len(alphabet))
-        symbols[lane, : len(block)] = symbol_of.take(block)
+        symbols[: len(block), lane] = symbol_of.take(block)
         alphabets.append(alphabet)
 
     model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
@@ -158,15 +156,15 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     cell, digit_counts = lanes + np.arange(lanes), np.zeros(lanes, int)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
     endings = set(lengths.tolist())
-    for done, column in enumerate(np.ascontiguousarray(symbols.T), start=1):
-        unit = span // model.predict()
+    for done, column in enumerate(symbols[:, :lanes], start=1):
+        unit = _share(span, model.predict())
         start, width = model.take(column)
         cells[cell] = low = low + unit * start
         span = unit * width
-        narrow = (span < _LOW_RANGE).astype(np.int64)
-        span <<= narrow * _DIGIT_BITS
-        low &= narrow - 1
-        cell += narrow * lanes
+        narrow = span - _LOW_RANGE >> 63
+        span <<= narrow & _DIGIT_BITS
+        low &= ~narrow
+        cell += narrow & lanes
         if done in endings:
             digit_counts[lengths == done] = cell[lengths == done] // lanes + 1
     digits = _carry(cells.reshape(-1, lanes)[: cell.max() // lanes + 1])
@@ -187,25 +185,29 @@ def decode_blocks(packed: Sequence[bytes]) -> list[np.ndarray]:
     symbols = np.empty((max(block.length for block in blocks), len(blocks)), np.int16)
     for column in symbols:
         total = model.predict()
-        unit = span // total
+        unit = _share(span, total)
         # Only a lane that has passed its block's end, and reads on, can need this limit.
         code = np.minimum(code, unit * total - 1)
         column[:] = model.symbol_at((code // unit).astype(np.int32))
         start, width = model.take(column)
         span = unit * width
-        narrow = (span < _LOW_RANGE).astype(np.int64)
-        shift = narrow * _DIGIT_BITS
-        code = (code - unit * start) << shift | digits.take(place, mode="clip") * narrow
+        narrow = span - _LOW_RANGE >> 63
+        shift = narrow & _DIGIT_BITS
+        code = (code - unit * start) << shift | digits.take(place, mode="wrap") & narrow
         span <<= shift
-        place += narrow
+        place -= narrow
 
-    lanes = zip(blocks, np.ascontiguousarray(symbols.T))
-    decoded = [block.alphabet.take(lane[: block.length]) for block, lane in lanes]
+    decoded = [block.alphabet.take(own[: block.length]) for block, own in zip(blocks, symbols.T)]
     if any(zlib.crc32(ids) != block.checksum for ids, block in zip(decoded, blocks)):
         raise CorruptBlockError("a block's ids do not match their checksum")
     return decoded
 
 
+def _share(span: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """A whole number at or just below ``span / total``; dividing doubles is much the faster."""
+    return (span * (1 - 2.0**-50) / total).astype(np.int64)
+
+
 def _carry(cells: np.ndarray) -> np.ndarray:
     """For each column, as a row, the digits of the number whose places hold these sums."""
     for place in range(len(cells) - 1, 0, -1):

@@ -58,7 +58,7 @@ def write_token_files(
     already holds files is refused.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 1
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[_Segment]:
@@ -73,11 +73,14 @@ def write_token_files(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for segments in _gathered(tokenize(batches), lambda segment: len(segment.ids)):
+            # The tokenizer's freed Arrow buffers are of no use to the coder's numpy arrays.
+            pa.default_memory_pool().release_unused()
             yield _compress(segments, TaskContext.get().partitionId(), offset)
             offset += sum(len(segment.ids) for segment in segments)
 
     shards = texts.repartitionByRange(math.ceil(text_bytes / shard_text_bytes), "doc_id")
-    segments = shards.sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, _SEGMENTS)
+    in_order = shards.sortWithinPartitions("doc_id", "text").select("doc_id", whole_text())
+    segments = in_order.mapInArrow(write_shard, _SEGMENTS)
     segments.write.parquet(f"{path}/segments", compression="none")
 
     sizes = dict(_segments(spark, path).groupBy("shard").sum("n_ids").collect())

@@ -2,23 +2,23 @@
 
 import hashlib
 import os
-import re
 from collections.abc import Callable, Iterable
-from itertools import product
+from itertools import chain, product
+from operator import attrgetter, methodcaller
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
-from goalpost.llm.arrays import utf8_bytes
+from goalpost.llm.arrays import list_parts, utf8_bytes
 
 IDS = pa.list_(pa.int32())
 ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 
 _CACHE_BYTES = 32 * 1024 * 1024
-_UNITS_AT_ONCE = 1024
 
 # Latin, Greek and Cyrillic letters; none of them combines with its neighbour when normalised.
 _PLAIN_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
@@ -73,24 +73,45 @@ class UnitCache:
         self._forget()
 
     def encode(
-        self, units: pa.ListArray, encode_new: Callable[[list[str]], Iterable[list[int]]]
+        self, units: pa.ListArray, encode_new: Callable[[pa.Array], pa.ListArray]
     ) -> pa.ListArray:
         """For each list of units, their ids end to end."""
-        known = len(self._units)
-        coded = pa.concat_arrays([self._units, units.flatten()]).dictionary_encode()
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        chunks = np.array_split(new, len(new) // _UNITS_AT_ONCE + 1)
-        new_ids = [pa.array(encode_new(some.tolist()), IDS) for some in chunks]
-        self._units, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        per_unit = self._ids.take(coded.indices[known:])
+        coded = units.flatten().dictionary_encode()
+        # The known units are looked up among the batch's, which are fewer and hash faster.
+        found = pc.index_in(self._units, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1)
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._units) + np.arange(len(new))
+        self._units = pa.concat_arrays([self._units, new])
+        self._ids = pa.concat_arrays([self._ids, encode_new(new)])
+        ids, edges = _take_lists(self._ids.take(slots), coded.indices)
         if self._units.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        return pa.ListArray.from_arrays(per_unit.offsets.take(units.offsets), per_unit.values)
+        return pa.ListArray.from_arrays(edges[units.offsets.to_numpy()], ids)
 
     def _forget(self) -> None:
         self._units, self._ids = pa.array([], pa.string()), pa.array([], IDS)
 
 
+def _take_lists(lists: pa.ListArray, places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of the lists at many places. Arrow copies them far faster as bytes."""
+    ids, offsets = list_parts(lists)
+    buffers = [None, pa.py_buffer(4 * offsets.astype(np.int64)), pa.py_buffer(ids)]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+    data, edges = utf8_bytes(packed.take(places))
+    return data.view(np.int32), edges >> 2
+
+
+def id_lists(lists: Iterable[Iterable[int]]) -> pa.ListArray:
+    """An Arrow array of lists of ids, built without holding a Python list for each."""
+    ids, offsets = [], [0]
+    for own in lists:
+        ids += own
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
+
+
 class JsonTokenizer:
     """A tokenizer file of the ``tokenizers`` library, giving that library's ids.
 
@@ -120,16 +141,16 @@ class JsonTokenizer:
         """The ids of each text, without added special tokens."""
         return self._cache.encode(cut_into_units(texts, self._cuts), self._encode_units)
 
-    def _encode_units(self, units: list[str]) -> list[list[int]]:
-        tokenize, respelling = self._load().model.tokenize, self._respelling
-        known = "".join(map(chr, respelling))
-        is_plain = re.compile(f"[{known}][{known.strip()}]+" if known.strip() else "(?!)").fullmatch
-        plain = list(map(is_plain, units))
-        others = iter(self._encode_whole([unit for unit, fits in zip(units, plain) if not fits]))
-        return [
-            [token.id for token in tokenize(unit.translate(respelling))] if fits else next(others)
-            for unit, fits in zip(units, plain)
-        ]
+    def _encode_units(self, units: pa.Array) -> pa.ListArray:
+        known = "".join(map(chr, self._respelling))
+        pattern = rf"\A[{known}][{known.strip()}]+\z" if known.strip() else r"\z."
+        is_plain = pc.match_substring_regex(units, pattern).to_numpy(zero_copy_only=False)
+        tokenize, id_of = self._load().model.tokenize, attrgetter("id")
+        words = map(methodcaller("translate", self._respelling), units.filter(is_plain).to_pylist())
+        plain = (map(id_of, tokens) for tokens in map(tokenize, words))
+        others = (self._encode_whole([unit])[0] for unit in units.filter(~is_plain).to_pylist())
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return id_lists(chain(plain, others)).take(places)
 
     def _encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self._load().encode_batch_fast(texts, add_special_tokens=False)]
@@ -147,7 +168,7 @@ class JsonTokenizer:
 
     def _load(self) -> tokenizers.Tokenizer:
         if self._library is None:
-            # A task owns one core, so the library must not start a thread for each of the machine's.
+            # A task owns one core, so the library must not start threads of its own.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._library = tokenizers.Tokenizer.from_buffer(self._content)
             self._library.encode_special_tokens = self._plain_specials
