@@ -23,18 +23,22 @@ from goalpost.sources.scratch import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the classifier chain on the labelled documents and drop those it finds abusive."""
     chain = toxicity_chain(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_toxicity(_with_original(docs), chain, reject_on=["abuse"])
-    return scored.where("NOT toxic").select("original.*")
+    # The row is set aside in a struct, where no column that the operator adds can replace its own.
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), chain, ["abuse"])
+    return scored.where("NOT toxic").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the long lines that five or more documents share, and correct ``n_chars``."""
-    shortened = F.col("original").withField("text", F.col("text"))
+    # The row is set aside with only the fact that it had a text, so no text is shuffled twice.
+    without_text = F.struct("*").withField("text", F.isnotnull("text")).alias("row")
+    deduplicated = deduplicate_lines(docs.select("doc_id", "text", without_text))
+    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", n_chars)
-    row = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("original"))
-    return deduplicate_lines(_with_original(docs)).select(row.alias("row")).select("row.*")
+        corrected = F.when(F.col("n_dropped") > 0, n_chars).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", corrected)
+    return deduplicated.select(row.alias("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +73,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
-
-
-def _with_original(docs: DataFrame) -> DataFrame:
-    """Set the whole row aside, where no column that an operator adds can replace a part of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("original"))
