@@ -31,12 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each id's higher neighbours to its lowest one."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    joined = balanced_join(edges, lowest, ["low"], "left", null_safe=False)
+    joined = balanced_join(edges, lowest, ["low"], "left", null_safe=False, right_is_unique=True)
     return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each id and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    joined = balanced_join(edges, lowest, ["high"], null_safe=False)
+    joined = balanced_join(edges, lowest, ["high"], null_safe=False, right_is_unique=True)
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")

@@ -14,7 +14,6 @@ Until step 3 only ids and hashes are shuffled, and after it only the texts of ca
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -30,9 +29,10 @@ from goalpost.sources.scratch import materialize
 
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 250_000
-PARTY_VISITORS = 2_000
+PARTY_VISITORS = 500
+TILE_ROWS_PER_LOT = 40_000
 
-_join = partial(balanced_join, null_safe=False)
+_join = partial(balanced_join, null_safe=False, right_is_unique=True)
 
 
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -92,8 +92,9 @@ def _similar_links(sketches: DataFrame, texts: DataFrame, forest: Forest) -> Dat
 
     sketches = sketches.select("doc_id", "n_shingles", "signature")
     profiles = materialize(_in_blocks(_join(sketches, homes, ["doc_id"]).distinct(), pivot_links))
-    visits = _leaf_visits(placed.select("doc_id", F.explode("nodes").alias("node")), profiles, forest)
-    return pivot_links.union(_confirm(materialize(visits), texts, forest))
+    members = placed.select("doc_id", F.explode("nodes").alias("node"))
+    visits = materialize(_leaf_visits(members, profiles, forest))
+    return pivot_links.union(_confirm(visits, texts, forest))
 
 
 def _descend(sketches: DataFrame, forest: Forest, nodes: Column) -> DataFrame:
@@ -165,10 +166,15 @@ def _leaf_visits(members: DataFrame, profiles: DataFrame, forest: Forest) -> Dat
             break
         crowded = _join(members.where(branches).select("doc_id", "node"), profiles, ["doc_id"])
         members = _descend(crowded, forest, F.array("node"))
+    # Tiles around one cluster hold much the same documents. They go to as few tasks as their rows
+    # allow, so that a task can drop the visits that it has already found in another tile.
+    tiled = materialize(union_all(tiles))
+    lots = tiled.groupBy("main").agg(F.ceil(F.count("*") / TILE_ROWS_PER_LOT).alias("lots"))
+    tiled = _join(tiled, lots.where("lots > 1"), ["main"], "left")
     return (
-        _join(union_all(tiles), profiles, ["doc_id"])
-        .repartition("tile")
-        .sortWithinPartitions("tile", "kin", "cluster", "block")
+        _join(tiled, profiles, ["doc_id"])
+        .repartition("main", F.pmod("tile", "lots"))
+        .sortWithinPartitions("main", "tile", "kin", "cluster", "block")
         .mapInArrow(partial(compare_signatures, min_agreement=forest.min_agreement()), VISITS)
         .distinct()
     )
@@ -191,7 +197,7 @@ def _tiled(members: DataFrame, leaf_size: int) -> DataFrame:
         return F.xxhash64("node", F.least(strip, partner), F.greatest(strip, partner))
 
     tiles = F.when(is_cut, F.transform(partners, tile)).otherwise(F.array("node"))
-    return members.select("doc_id", F.explode(tiles).alias("tile"))
+    return members.select("doc_id", "main", F.explode(tiles).alias("tile"))
 
 
 def _confirm(visits: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
@@ -206,8 +212,11 @@ def _confirm(visits: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     joins = F.when(F.col("is_host"), F.sequence(F.lit(0), parties - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("doc_id"), parties))
     )
-    guests = _join(visits, materialize(crowds), ["block"], "left").withColumn("no", F.explode(joins))
-    guests = guests.select(F.xxhash64("block", "no").alias("party"), "doc_id", "is_host")
+    guests = (
+        _join(visits, materialize(crowds), ["block"], "left")
+        .withColumn("party_no", F.explode(joins))
+        .select(F.xxhash64("block", "party_no").alias("party"), "doc_id", "is_host")
+    )
     return materialize(
         guests.join(texts.hint("merge"), "doc_id")
         .repartition("party")

@@ -12,15 +12,18 @@ from goalpost.llm.minhash import Forest, shingle_sets, signature_matrix
 VISITS = "block long, doc_id long, is_host boolean"
 LINKS = "doc_id long, host long"
 
+_REMEMBERED_VISITS = 200_000
+
 
 def compare_signatures(
     batches: Iterator[pa.RecordBatch], min_agreement: int
 ) -> Iterator[pa.RecordBatch]:
     """Compare, within each ``tile``, every row with all rows of each later ``cluster``.
 
-    Rows arrive sorted by tile and cluster. Pairs never leave the task: of two rows that agree,
+    Rows arrive grouped by tile and cluster. Pairs never leave the task: of two rows that agree,
     the later is named as a host in its own ``block`` and the earlier as a visitor to that block.
     """
+    reported = set()
     for rows in _whole_tiles(batches):
         tokens = signature_matrix(rows["signature"])
         tiles, clusters, blocks, doc_ids = (
@@ -44,7 +47,10 @@ def compare_signatures(
         hosts = np.flatnonzero(is_host)
         who, where = np.concatenate([hosts, *visitors]), np.concatenate([hosts, *visited])
         roles = np.arange(len(who)) < len(hosts)
-        yield pa.record_batch({"block": blocks[where], "doc_id": doc_ids[who], "is_host": roles})
+        visits = set(zip(blocks[where].tolist(), doc_ids[who].tolist(), roles.tolist())) - reported
+        reported = visits if len(reported) > _REMEMBERED_VISITS else reported | visits
+        if visits:
+            yield pa.record_batch(list(zip(*visits)), ["block", "doc_id", "is_host"])
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +59,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         rows = pa.concat_batches([*held, batch])
         tiles = rows["tile"].to_numpy()
-        last_start = np.searchsorted(tiles, tiles[-1])
+        last_start = np.argmax(tiles == tiles[-1])
         held = [rows[last_start:]]
         if last_start:
             yield rows[:last_start]
