@@ -54,8 +54,8 @@ def write_token_files(
 
     Texts are shuffled once, into ranges of ``doc_id``. Each task then tokenizes and compresses
     its shard as a stream. A null or empty text is just the end id. Rows without an id come
-    first, and rows that share one are all stored, in the order of their texts. A path that
-    already holds files is refused.
+    first, and rows that share one are all stored, ordered by a hash of their texts. A path
+    that already holds files is refused.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -78,8 +78,11 @@ def write_token_files(
             yield _compress(segments, TaskContext.get().partitionId(), offset)
             offset += sum(len(segment.ids) for segment in segments)
 
-    shards = texts.repartitionByRange(math.ceil(text_bytes / shard_text_bytes), "doc_id")
-    in_order = shards.sortWithinPartitions("doc_id", "text").select("doc_id", whole_text())
+    # The tie-breakers let even a third of all rows share one id, or be copies, and still spread.
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order, shard_count = ["doc_id", *ties], math.ceil(text_bytes / shard_text_bytes)
+    shards = texts.withColumns(ties).repartitionByRange(shard_count, *order)
+    in_order = shards.sortWithinPartitions(*order).select("doc_id", whole_text())
     segments = in_order.mapInArrow(write_shard, _SEGMENTS)
     segments.write.parquet(f"{path}/segments", compression="none")
 

@@ -126,7 +126,7 @@ class JsonTokenizer:
         self._plain_specials, self._library = plain_specials, None
         probes = ["".join(kinds) for kinds in product("sSé7.!' \n", repeat=4)]
         added = [token.content for token in self._load().get_added_tokens_decoder().values()]
-        probes += [f"a {token} a" for token in added]
+        probes += [f"a{gap}{token}{gap}a" for token in added for gap in (" ", "  ", "\n\n")]
         expected = self._encode_whole(probes)
         choices = [(_word_cuts, self._respellings()), (_word_cuts, {}), (lambda *_: False, {})]
         for self._cuts, self._respelling in choices:
@@ -179,8 +179,9 @@ class JsonTokenizer:
 
 def _word_cuts(before: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
     """A unit starts at the blank before a visible character, and at a mark after a letter."""
-    # The bytes C2 and E1 to E3 open, among others, the white space beyond ASCII.
-    is_visible = (after > 0x20) & (after != 0xC2) & (after - 0xE1 > 2)
+    # The bytes C2 and E1 to E3 open, among others, the white space beyond ASCII. A "<" may open a
+    # special token, before which white space is encoded as at the end of a text.
+    is_visible = (after > 0x20) & (after != 0xC2) & (after - 0xE1 > 2) & (after != ord("<"))
     is_letter = (before | 0x20) - ord("a") < 26
     is_blank = (at == ord(" ")) | (at == ord("\n"))
     return is_blank & is_visible | is_letter & (at >= ord("!")) & (at <= ord("/"))

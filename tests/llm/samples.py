@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "ÉCOLE Straße İstanbul ΟΔΟΣ é ﬁ",
     "日本語のテキスト、句読点。😀👩‍👩‍👧 \U000e0100",
     "nul\x00 no-break space   \x1c �",
-    "▁marks▁▁ <s> </s> <unk> <0x41> <|endoftext|> it's 3.14",
+    "▁marks▁▁ <s> </s> <unk> <0x41>\n\n<|endoftext|> it's 3.14",
     "ab" * 3000,
 ]
 

@@ -1,7 +1,7 @@
 """Token ids survive the range coder and the files exactly, and damage is noticed."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from goalpost.llm.range_coder import BLOCK_IDS, CorruptBlockError, decode_blocks
 from goalpost.llm.token_files import read_token_files, write_token_files
 from goalpost.llm.tokenizing import JsonTokenizer
 from tests.llm.samples import ODD_TEXTS, documents, library_ids, prose, stored_texts
-from tests.support import assert_same_rows, data_files, data_folder, frame
+from tests.support import assert_same_rows, data_files, data_folder, frame, rows_of
 
 
 def laid_out(rows):
@@ -100,7 +100,7 @@ def test_any_damaged_byte_or_lost_end_is_noticed():
 
 
 def test_odd_rows_come_back_in_order_from_several_shards(spark, tmp_path):
-    rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), (-5, "yet another")]
+    rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), (-4, "yet another")]
     rows += enumerate([*ODD_TEXTS, prose(120_000, 0), *(prose(40, seed) for seed in range(40))])
     docs = frame(spark, "doc_id long, text string", rows[::-1]).selectExpr("*", "1 AS start")
     path, tokenizer = str(tmp_path / "tokens"), JsonTokenizer(WORD_TOKENIZER)
@@ -116,6 +116,14 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, tmp_path):
         write_token_files(docs, path, tokenizer, end_id=1)
 
 
+def test_rows_that_share_an_id_are_spread_over_shards(spark, tmp_path):
+    docs = frame(spark, "doc_id long, text string", [(7, prose(20, seed)) for seed in range(90)])
+    manifest = write_token_files(docs, str(tmp_path), JsonTokenizer(WORD_TOKENIZER), 1, 4000)
+    places = sorted(rows_of(read_token_files(spark, str(tmp_path)), "start", "n_tokens"))
+    assert len(manifest["shard_starts"]) == 3 and len(places) == 90
+    assert all(start + length == after for (start, length), (after, _) in pairwise(places))
+
+
 def test_an_empty_table_is_an_empty_dataset(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), JsonTokenizer(WORD_TOKENIZER), end_id=1)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
