@@ -8,7 +8,7 @@ from goalpost.models import forecast, outlook, peers, profiles, risk, year_effec
 from goalpost.operators.rows import filter_slice
 from goalpost.plans.from_exports import silver_of
 from goalpost.sources.exports import Exports
-from goalpost.sources.reports import log_report
+from goalpost.sources.lake import Lake
 from goalpost.vocabulary import FIRST_TARGET_YEAR
 
 # The year that the predictive models do not learn from, and are judged on.
@@ -39,7 +39,7 @@ def miss_target_risk(spark: SparkSession, folder: str) -> DataFrame:
     silver, areas = silver_of(spark, folder), Exports(spark, folder).areas()
     gaps = yearly_gaps(silver["entity_result"], silver["entity_target"])
     scored = risk.score_miss_risk(gaps, yearly_rates(silver["entity_result"]), areas, HELD_OUT_YEAR)
-    log_report(f"risk model on {HELD_OUT_YEAR}", risk.risk_quality(scored))
+    Lake.scratch(spark).store_report("risk_quality", risk.risk_quality(scored))
     return scored
 
 
@@ -52,7 +52,7 @@ def next_year_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's 2028 rate with an 80% interval, forecast from the years before."""
     rates = yearly_rates(silver_of(spark, folder)["entity_result"])
     forecasts = forecast.forecast_rates(rates, Exports(spark, folder).areas(), HELD_OUT_YEAR)
-    log_report(f"forecast of {HELD_OUT_YEAR}", forecast.forecast_quality(forecasts))
+    Lake.scratch(spark).store_report("forecast_quality", forecast.forecast_quality(forecasts))
     return forecasts
 
 
@@ -64,7 +64,7 @@ def rate_forecast_quality(spark: SparkSession, folder: str) -> DataFrame:
 def level_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The entities' yearly results in five types, by how pupils spread over the levels."""
     clustered = _clustered(spark, folder)
-    log_report("profile types", profiles.describe_clusters(clustered))
+    Lake.scratch(spark).store_report("profile_types", profiles.describe_clusters(clustered))
     return clustered.drop("profile")
 
 

@@ -107,9 +107,9 @@ def _join_in_fixed_tasks(
 ) -> DataFrame:
     """A join whose tasks Spark may not merge for being small before their rows fan out."""
     tasks = spread_width(left.sparkSession)
-    shared_types = left.select(*on).union(right.select(*on)).dtypes
-    # Structs are equal also where their fields are null.
-    tile = F.struct(*[F.col(name).cast(kind).alias(name) for name, kind in shared_types])
+    # Structs are equal also where their fields are null. Both sides need exactly one type, since
+    # a cast in the join's condition would make Spark shuffle them again.
+    tile = F.struct(*on).cast(left.select(*on).union(right.select(*on)).schema.toNullable())
     right = right if null_safe else right.where(all_filled(*on))
     left, right = (df.withColumn("_tile", tile).repartition(tasks, "_tile") for df in (left, right))
     return left.join(right.drop(*on).hint("merge"), "_tile", how).drop("_tile")

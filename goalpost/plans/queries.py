@@ -134,8 +134,9 @@ def evolution_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_land_result_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all re-delivered files as stored in bronze, traced to file and position."""
-    files = Exports(spark, folder).result_files()
-    return redelivery.land_result_files(Lake.scratch(spark), files).drop("_ingested_at")
+    lake = Lake.scratch(spark)
+    redelivery.land_result_files(lake, Exports(spark, folder).result_files())
+    return redelivery.landed_records(lake).drop("_ingested_at")
 
 
 def redelivery_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,8 +88,8 @@ def redeliver(
     return gated_publish(lake, areas, checks, run)
 
 
-def land_result_files(lake: Lake, result_files: DataFrame) -> DataFrame:
-    """Add CSV files (``file_name``, ``delivered_at``, ``csv_text``) to bronze; return all it holds.
+def land_result_files(lake: Lake, result_files: DataFrame) -> None:
+    """Add CSV files (``file_name``, ``delivered_at``, ``csv_text``) to bronze as one delivery.
 
     A file whose name and time are known already is not landed again. A record with more cells
     than its header cannot be labelled, and goes to the quarantine instead. One without a usable
@@ -98,8 +98,8 @@ def land_result_files(lake: Lake, result_files: DataFrame) -> DataFrame:
     number = _delivery_count(lake) + 1
     new_files = result_files.withColumnRenamed("file_name", "_source_file")
     if number > 1:
-        known = union_all([_landed(lake), quarantined(lake, OVERLONG)]).select(*_FILE).distinct()
-        new_files = without_keys(new_files, known)
+        known = union_all([_usable(lake), *(quarantined(lake, n) for n in (OVERLONG, SET_ASIDE))])
+        new_files = without_keys(new_files, known.select(*_FILE).distinct())
     records = split_records(new_files, FILE_COLUMNS)
     records = materialize(records.withColumn("record", F.when(F.col("overlong"), F.col("record"))))
     origin = ["_source_file", "record_no", "delivered_at"]
@@ -119,7 +119,11 @@ def land_result_files(lake: Lake, result_files: DataFrame) -> DataFrame:
     )
     # A delivery counts once its bronze table exists, so that is written last.
     adaptive_partition_write(landed, lake.bronze(_numbered(REDELIVERED, number)))
-    return _landed(lake)
+
+
+def landed_records(lake: Lake) -> DataFrame:
+    """The text of all re-delivered records in bronze, each with its file and number."""
+    return union_all(read_bronze(lake.bronze(one)) for one in _deliveries(lake, REDELIVERED))
 
 
 def upsert_redeliveries(lake: Lake, withhold: bool = False) -> None:
@@ -268,10 +272,6 @@ def _deliveries(lake: Lake, name: str, after: int = 0) -> list[str]:
     return [_numbered(name, number + 1) for number in range(after, _delivery_count(lake))]
 
 
-def _landed(lake: Lake) -> DataFrame:
-    return union_all(read_bronze(lake.bronze(one)) for one in _deliveries(lake, REDELIVERED))
-
-
 def _usable(lake: Lake, after: int = 0) -> DataFrame:
     return _read_together([lake.silver(one) for one in _deliveries(lake, REDELIVERED, after)])
 

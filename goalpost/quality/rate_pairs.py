@@ -37,21 +37,22 @@ def count_pairs(
     each_tolerance = F.explode(F.lit([float(tolerance) for tolerance in tolerances]))
     groups = _summaries(rates)
     is_settled, is_beyond = ~F.col("varies"), F.col("max_distance") > F.col("tolerance")
-    parts = [
+    settled = (
         groups.withColumn("tolerance", each_tolerance)
         .withColumn("beyond", F.when(is_settled & is_beyond, F.col("rated_pairs")).otherwise(0))
         .withColumn("max_tolerated", F.when(is_settled & ~is_beyond, F.col("max_distance")))
-    ]
-    varied = materialize(groups.where("varies AND rated_pairs > 0").select(*_KEY, *_SEGMENTS))
-    if not varied.isEmpty():
-        parts.append(_counted_in_order(rates, varied, each_tolerance))
-    return (
-        union_all(parts)
-        .groupBy("year", *_SEGMENTS, "tolerance")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("pairs", "rated_pairs", "beyond")],
-            *[F.max(name).alias(name) for name in ("max_distance", "max_tolerated")],
-        )
+    )
+    totals = materialize(_totalled(settled))
+    if not totals.where("varies").isEmpty():
+        varied = materialize(groups.where("varies").select(*_KEY, *_SEGMENTS))
+        totals = _totalled(union_all([totals, _counted_in_order(rates, varied, each_tolerance)]))
+    return totals.drop("varies")
+
+
+def _totalled(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("year", *_SEGMENTS, "tolerance").agg(
+        *[F.sum(name).alias(name) for name in ("pairs", "rated_pairs", "beyond")],
+        *[F.max(name).alias(name) for name in ("max_distance", "max_tolerated", "varies")],
     )
 
 
@@ -74,7 +75,7 @@ def _summaries(rates: DataFrame) -> DataFrame:
             "t.rows * r.rows AS pairs",
             "t.rated * r.rated AS rated_pairs",
             "greatest(abs(t.high - r.low), abs(t.low - r.high)) AS max_distance",
-            "t.low < t.high OR r.low < r.high AS varies",
+            "t.rated * r.rated > 0 AND (t.low < t.high OR r.low < r.high) AS varies",
         )
     )
 

@@ -23,7 +23,9 @@ from goalpost.streaming.consumer import Tally, consume, landed_events
 from goalpost.vocabulary import ENTITY_LEVEL, MUNICIPAL
 
 _KEY = ["entity_id", "year"]
-_NEWEST = ["instant", "line_offset"]
+
+# The batch only parts an event from its own copy in a replay of the topic.
+_NEWEST = ["instant", "line_offset", "batch_no"]
 _BATCHES_PER_RUN = 10**10
 
 
@@ -65,7 +67,7 @@ class ProvisionalMarts:
         run, batch = divmod(streamed.position(), _BATCHES_PER_RUN)
         new = events.where(f"_run > {run} OR _run = {run} AND _batch > {batch}")
         if batch_no := new.agg(F.max("batch_no")).first()[0]:
-            streamed.append(self._compared(materialize(applicable_results(new))), batch_no)
+            streamed.append(self._compared(materialize(_applicable_results(new))), batch_no)
         if area_mart.position() != streamed.position():
             self._rank_areas(streamed)
 
@@ -108,7 +110,7 @@ class ProvisionalMarts:
         return LiveTable(self.lake.spark, path, schema, of_winners)
 
 
-def applicable_results(events: DataFrame) -> DataFrame:
+def _applicable_results(events: DataFrame) -> DataFrame:
     """Per year and entity, the municipal event that was published last, as a result row.
 
     An event without a year or without a real time of publication does not apply.

@@ -106,6 +106,7 @@ def test_provisional_marts_equal_marts_of_the_merged_results(spark, published, l
     ignored += [event("1100023", 2025, 99, "12-09T00:00:00Z", 2)]
     send(topic, *ignored, event("3500105", 2026, 14, "01-01T01:00:00+01:00"))
     provisional.follow(topic, idle_seconds=None)
+    provisional.follow(topic, idle_seconds=None, replay=True)
 
     tables = lake.silver_tables()
     schema = "entity_id string, year long, segment_code long, observed_rate double"
@@ -119,4 +120,4 @@ def test_provisional_marts_equal_marts_of_the_merged_results(spark, published, l
     streamed = {("RO", 2025), ("SP", 2026)}
     expected = [(*row, int((row[0], row[3]) in streamed)) for row in ranked]
     assert_same_rows(provisional.area_indicator(), expected)
-    assert stored_rows(lake) == (10, 1) and data_files(lake.path("gold")) == published_files
+    assert stored_rows(lake) == (20, 2) and data_files(lake.path("gold")) == published_files

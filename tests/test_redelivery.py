@@ -74,7 +74,8 @@ def test_the_latest_record_wins_and_applying_it_again_changes_nothing(spark, red
 
     merged = rows_of(redelivered.silver("entity_result").read())
     assert len(merged) == 37
-    assert redelivery.land_result_files(redelivered, result_files(spark, FILES)).count() == 9
+    redelivery.land_result_files(redelivered, result_files(spark, FILES))
+    assert redelivery.landed_records(redelivered).count() == 9
     redelivery.upsert_redeliveries(redelivered)
     assert_same_rows(redelivered.silver("entity_result").read(), merged)
     stored_files = len(data_files(redelivered.path("silver")))
@@ -110,13 +111,13 @@ def test_files_in_any_order_equal_one_delivery(spark, published, redelivered, tm
     shutil.copytree(published.root, piecemeal.root)
     for names in ("b", "ac", "z"):
         files = {key: lines for key, lines in FILES.items() if key[0][0] in names}
-        landed = redelivery.land_result_files(piecemeal, result_files(spark, files))
+        redelivery.land_result_files(piecemeal, result_files(spark, files))
         redelivery.upsert_redeliveries(piecemeal)
     redelivery.upsert_redeliveries(redelivered)
     for lake in (piecemeal, redelivered):
         redelivery.refresh_target_mart(lake, areas)
 
-    assert landed.count() == 9
+    assert redelivery.landed_records(piecemeal).count() == 9
     for view in (redelivery.merged_results, redelivery.unused_records):
         assert_same_rows(view(piecemeal), rows_of(view(redelivered)))
     marts = [TARGET_VS_RESULT.table(lake).read() for lake in (piecemeal, redelivered)]
