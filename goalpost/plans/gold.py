@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from goalpost.operators import marts
 from goalpost.operators.ordering import sort_by_key
 from goalpost.operators.rows import stack_labelled
-from goalpost.session import side_by_side
+from goalpost.session import side_by_side, together
 from goalpost.sources.lake import Lake
 from goalpost.sources.reports import log_report
 from goalpost.sources.table import Table
@@ -94,13 +94,16 @@ def build_marts(lake: Lake, areas: DataFrame) -> dict[str, int]:
 
     def publish(name: str) -> int:
         row_count = publish_mart(lake, MARTS[name], silver, areas)
-        if name == ENTITY_INDICATOR.name:
-            lake.areas().revise(areas)
         if name == PERIOD_EVOLUTION.name and log.isEnabledFor(logging.INFO):
             log_report("trends", marts.trend_distribution(lake.gold(name).read()))
         return row_count
 
-    return side_by_side(lake.spark, publish, MARTS)
+    row_counts, _ = together(
+        lake.spark,
+        lambda: side_by_side(lake.spark, publish, MARTS),
+        lambda: lake.areas().revise(areas),
+    )
+    return row_counts
 
 
 def mart_report(lake: Lake) -> DataFrame:

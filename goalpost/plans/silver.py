@@ -1,7 +1,7 @@
 """Building silver: five standardised tables, and two that set results against targets."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from goalpost.operators.joins import broadcast_if_small
 from goalpost.operators.ordering import sort_by_key
 from goalpost.operators.rows import (
     complete_cases,
+    filter_slice,
     missing_keys,
     presence,
     stack_labelled,
@@ -18,7 +19,7 @@ from goalpost.operators.rows import (
 )
 from goalpost.operators.standardize import standardize_table, unmapped_codes
 from goalpost.plans.bronze import read_bronze
-from goalpost.session import side_by_side
+from goalpost.session import side_by_side, together
 from goalpost.sources.lake import Lake, Tables
 from goalpost.sources.table import filed_by_year
 from goalpost.vocabulary import (
@@ -122,7 +123,7 @@ def _unknown_segment_rows(table: DataFrame) -> Column:
     return F.count_if(F.col("segment_code") == UNKNOWN_SEGMENT if has_segments else F.lit(False))
 
 
-def integrate_levels(lake: Lake, names: Iterable[str] = INTEGRATED) -> dict[str, int]:
+def integrate_levels(lake: Lake, names: Collection[str] = INTEGRATED) -> dict[str, int]:
     """Replace the integrated tables from stored silver and return the rows stored for each.
 
     The areas that have a target but no result are stored as a report.
@@ -134,11 +135,14 @@ def integrate_levels(lake: Lake, names: Iterable[str] = INTEGRATED) -> dict[str,
         table = lake.silver(name)
         row_count = table.overwrite(integrate_level(silver, INTEGRATED[name]))["row_count"]
         log.info("%s: %d rows", table.path, row_count)
-        if name == AREA_LEVEL.table:
-            lake.store_report("areas_without_result", areas_without_result(lake.silver_tables()))
         return row_count
 
-    return side_by_side(lake.spark, store, names)
+    def report() -> None:
+        if AREA_LEVEL.table in names:
+            lake.store_report("areas_without_result", areas_without_result(silver))
+
+    row_counts, _ = together(lake.spark, lambda: side_by_side(lake.spark, store, names), report)
+    return row_counts
 
 
 def integration_report(silver: Mapping[str, DataFrame]) -> DataFrame:
@@ -160,9 +164,10 @@ def integration_report(silver: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def areas_without_result(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """The areas that have a target but appear nowhere in the integrated area table."""
-    targets, integrated = silver[AREA_LEVEL.target.name], silver[AREA_LEVEL.table]
-    return missing_keys(targets, integrated, "area").coalesce(1).sortWithinPartitions("area")
+    """The areas that have a target but no result of the network that is compared with it."""
+    results = filter_slice(silver[AREA_LEVEL.result.name], segment_code=AREA_LEVEL.segment)
+    missing = missing_keys(silver[AREA_LEVEL.target.name], results, "area")
+    return missing.coalesce(1).sortWithinPartitions("area")
 
 
 def register_views(silver: Mapping[str, DataFrame], areas: DataFrame) -> None:

@@ -65,9 +65,9 @@ def side_by_side(
     return {item: future.result() for item, future in zip(items, running)}
 
 
-def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run different jobs ``side_by_side``."""
-    side_by_side(spark, lambda job: job(), jobs)
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run different jobs ``side_by_side`` and return their outcomes in order."""
+    return list(side_by_side(spark, lambda job: job(), jobs).values())
 
 
 def ship_with_tasks(module_name: str) -> None:

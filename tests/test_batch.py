@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from goalpost.plans.batch import run_batch
+from goalpost.plans.from_exports import lake_with_silver
 from goalpost.plans.silver import standardization_report
 from goalpost.plans.withdrawal import withdraw_offenders, withdrawn_table
 from goalpost.sources.csv_files import csv_text_scan
 from goalpost.sources.lake import Tables
 from goalpost.sources.table import MissingTableError
 from tests import clean_delivery
-from tests.support import data_files, rows_of
+from tests.support import assert_same_rows, data_files, rows_of
 
 REPEATED_KEY = "2024.0,1100015,2,Municipal,70,750"
 WITHOUT_TARGET = "2024,1200013,2,3,50,750"
@@ -115,3 +116,11 @@ def test_withdrawal_splits_a_delivery_without_changing_any_text(spark, lake, tmp
         ("2024.0", "1100015"),
     ]
     assert sorted(rows_of(kept) + rows_of(withdrawn)) == sorted(rows_of(raw["entity_result"]))
+
+
+def test_areas_with_a_target_but_no_result_are_stored_as_a_report(spark, awkward):
+    lake = lake_with_silver(spark, awkward, "area_integrated")
+    targets = set(rows_of(lake.silver("area_target").read(), "area"))
+    expected = targets - set(rows_of(lake.silver("area_integrated").read(), "area")) - {(None,)}
+    assert ("DD",) in expected
+    assert_same_rows(lake.report("areas_without_result").read(), expected)
