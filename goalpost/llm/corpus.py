@@ -55,6 +55,8 @@ def with_text_results(
                 results = zip(compute(*batch[rows].flatten()), fields, strict=True)
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        # The worker outlives the task, and would keep these pages while it idles.
+        pa.default_memory_pool().release_unused()
 
     # Spark would run a function that it takes for deterministic again for each filter on it.
     call = from_texts.asNondeterministic()(F.struct(whole_text(), *beside))

@@ -27,11 +27,14 @@ from goalpost.operators.joins import balanced_join
 from goalpost.operators.rows import union_all
 from goalpost.sources.scratch import materialize
 
+# These bound what one task holds or reads. Anything larger is split, never cut short.
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 250_000
 PARTY_VISITORS = 500
 TILE_ROWS_PER_LOT = 40_000
 
+_BRANCHED_AT_ONCE = 1_000
+
 _join = partial(balanced_join, null_safe=False, right_is_unique=True)
 
 
@@ -101,10 +104,12 @@ def _descend(sketches: DataFrame, forest: Forest, nodes: Column) -> DataFrame:
     """Each ``doc_id`` with every ``node`` that it reaches one stride below its ``nodes``."""
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            starts = batch["nodes"].flatten().to_numpy().reshape(len(batch), -1)
-            reached = forest.branch(signature_matrix(batch["signature"]), starts)
-            yield pa.record_batch([batch["doc_id"], reached], ["doc_id", "nodes"])
+        for batch in batches:
+            for first in range(0, len(batch), _BRANCHED_AT_ONCE):
+                some = batch.slice(first, _BRANCHED_AT_ONCE)
+                starts = some["nodes"].flatten().to_numpy().reshape(len(some), -1)
+                reached = forest.branch(signature_matrix(some["signature"]), starts)
+                yield pa.record_batch([some["doc_id"], reached], ["doc_id", "nodes"])
 
     rows = sketches.select("doc_id", "signature", nodes.alias("nodes"))
     reached = rows.mapInArrow(branch, "doc_id long, nodes array<long>")

@@ -131,13 +131,10 @@ def train_chain(
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if sample := list(filter(len, batches)):
-            sample = pa.concat_batches(sample)
-            buckets, offsets = list_parts(sample["buckets"])
-            features = Features(buckets, list_parts(sample["values"])[0], offsets)
-            targets = dict(zip(categories, np.array(sample["labels"].to_pylist(), float).T))
-            for link in fit_chain(features, targets, sample["text_hash"].to_numpy() % folds):
-                yield pa.record_batch({name: [value] for name, value in vars(link).items()})
+        chain = _fit_sample(list(filter(len, batches)), categories, folds)
+        pa.default_memory_pool().release_unused()
+        for link in chain:
+            yield pa.record_batch({name: [value] for name, value in vars(link).items()})
 
     sample = training_sample(docs, labels, categories, max_examples, max_feature_values)
     schema = "category string, buckets array<long>, weights array<double>"
@@ -223,6 +220,17 @@ def score_toxicity(
     return scored.withColumn("toxic", highest > threshold)
 
 
+def _fit_sample(batches: list[pa.RecordBatch], categories: Sequence[str], folds: int) -> list[Link]:
+    if not batches:
+        return []
+    sample = pa.concat_batches(batches)
+    batches.clear()
+    buckets, offsets = list_parts(sample["buckets"])
+    features = Features(buckets, list_parts(sample["values"])[0], offsets)
+    targets = dict(zip(categories, np.array(sample["labels"].to_pylist(), float).T))
+    return fit_chain(features, targets, sample["text_hash"].to_numpy() % folds)
+
+
 def _fit_link(
     category: str, features: Features, earlier: np.ndarray, positive: np.ndarray, used: np.ndarray
 ) -> Link:
