@@ -2,35 +2,56 @@
 
 Every rate is explained as an effect of its entity plus an effect of its year. Subtracting each
 entity's own mean removes the entity effects exactly. What remains per area is a linear system
-with one equation per year: Spark sums it up in one pass, and nothing has to be iterated.
+with one equation per year. With few years Spark sums it up in one pass and a task solves it.
+Years are not validated, so an area can have any number; such a system is never formed, and is
+solved by conjugate gradients on the rates themselves.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalpost.operators.joins import join_known_areas
+from goalpost.operators.joins import balanced_join, join_known_areas
 from goalpost.session import ship_with_tasks
+from goalpost.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+DIRECT_YEARS = 100
+
 _SCHEMA = "area string, year bigint, entities bigint, raw_mean double, adjusted_mean double"
+_YEAR = ["area", "year"]
+_RELATIVE_RESIDUAL = 1e-12
 
 
-def adjust_year_means(rates: DataFrame, areas: DataFrame) -> DataFrame:
+def adjust_year_means(
+    rates: DataFrame, areas: DataFrame, direct_years: int = DIRECT_YEARS
+) -> DataFrame:
     """Per area and year: the plain mean rate, and the first year's mean plus the year's effect.
 
-    The adjusted mean is null if no chain of entities links the year to the area's first.
+    The adjusted mean is null if no chain of entities links the year to the area's first. Areas
+    with more than ``direct_years`` years are solved by iteration, to the same result.
     """
-    histories = rates.groupBy("entity_id").agg(
+    known = join_known_areas(rates, areas).select("area", "entity_id", "year", "rate")
+    sizes = known.groupBy("area").agg(F.count_distinct("year").alias("years"))
+    wide = [row.area for row in sizes.where(F.col("years") > direct_years).collect()]
+    if not wide:
+        return _solve_directly(known)
+    is_wide = F.col("area").isin(wide)
+    iterated = _solve_by_iteration(materialize(known.where(is_wide)))
+    return _solve_directly(known.where(~is_wide)).unionByName(iterated)
+
+
+def _solve_directly(rates: DataFrame) -> DataFrame:
+    histories = rates.groupBy("area", "entity_id").agg(
         F.sort_array(F.collect_list(F.struct("year", "rate"))).alias("history"),
         F.avg("rate").alias("own_mean"),
     )
     # Entities that report in the same years have the same equations, so they are added first.
     by_pattern = (
-        join_known_areas(histories, areas)
-        .select("area", F.col("history.year").alias("years"), "own_mean", F.inline("history"))
+        histories.withColumn("years", F.col("history.year"))
+        .select("area", "years", "own_mean", F.inline("history"))
         .groupBy("area", "years", "year")
         .agg(
             F.count("*").alias("entities"),
@@ -64,3 +85,67 @@ def _solve_area(equations: pd.DataFrame) -> pd.DataFrame:
     return years[["area", "year", "entities"]].assign(
         raw_mean=raw_mean, adjusted_mean=raw_mean.iloc[0] + effects
     )
+
+
+def _solve_by_iteration(rates: DataFrame) -> DataFrame:
+    years = materialize(
+        rates.groupBy(*_YEAR)
+        .agg(F.count("*").alias("entities"), F.avg("rate").alias("raw_mean"))
+        .join(_entity_means_by_year(rates, "rate"), _YEAR)
+        .withColumn("residual", F.expr("entities * raw_mean - sum_of_means"))
+        .drop("sum_of_means")
+    )
+    effects = _effects(rates, years)
+    bases = effects.groupBy("area").agg(
+        F.min("year").alias("base_year"), F.expr("min_by(raw_mean - effect, year) AS level")
+    )
+    placed = _mark_linked(rates, effects.join(F.broadcast(bases), "area"))
+    adjusted = F.expr("IF(linked = 1, level + effect, NULL) AS adjusted_mean")
+    return placed.select(*_YEAR, "entities", "raw_mean", adjusted)
+
+
+def _effects(rates: DataFrame, years: DataFrame) -> DataFrame:
+    """Add each year's ``effect``, up to a constant that linked years share."""
+
+    def total(table: DataFrame, term: str) -> float:
+        return table.selectExpr(f"sum({term})").first()[0]
+
+    squared_residual = "residual * residual / entities"
+    settled = _RELATIVE_RESIDUAL**2 * total(rates, "rate * rate")
+    years = years.withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / entities")})
+    error = total(years, squared_residual)
+    while error > settled:
+        change = F.expr("entities * direction - sum_of_means")
+        years = _pass_through_entities(rates, years, "direction", change=change)
+        step = error / total(years, "direction * change")
+        years = years.withColumn("effect", F.col("effect") + step * F.col("direction"))
+        years = years.withColumn("residual", F.col("residual") - step * F.col("change"))
+        before, error = error, total(years, squared_residual)
+        turned = F.expr("residual / entities") + error / before * F.col("direction")
+        years = years.withColumn("direction", turned)
+    return years
+
+
+def _mark_linked(rates: DataFrame, years: DataFrame) -> DataFrame:
+    """Add ``linked``: 1 if a chain of entities leads from the ``base_year`` to the year."""
+    years, reached = years.withColumn("linked", F.expr("int(year = base_year)")), 0
+    while (count := years.where("linked = 1").count()) > reached:
+        linked = F.expr("int(sum_of_means > 0)")
+        years, reached = _pass_through_entities(rates, years, "linked", linked=linked), count
+    return years
+
+
+def _pass_through_entities(
+    rates: DataFrame, years: DataFrame, value: str, **outcomes: Column
+) -> DataFrame:
+    """Hand a ``value`` of the years to their entities, and store ``outcomes`` of their means."""
+    handed = balanced_join(rates.drop("rate"), years.select(*_YEAR, value), _YEAR, "left")
+    returned = years.join(_entity_means_by_year(handed, value), _YEAR)
+    return materialize(returned.withColumns(outcomes).drop("sum_of_means"))
+
+
+def _entity_means_by_year(rates: DataFrame, value: str) -> DataFrame:
+    """Per year, the ``sum_of_means`` of a value that its entities have over all their years."""
+    means = rates.groupBy("entity_id").agg(F.avg(value).alias("own_mean"))
+    beside = balanced_join(rates.select(*_YEAR, "entity_id"), means, ["entity_id"], "left")
+    return beside.groupBy(*_YEAR).agg(F.sum("own_mean").alias("sum_of_means"))

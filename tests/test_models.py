@@ -64,7 +64,8 @@ def test_the_peer_query_compares_the_municipal_profiles_of_2024(spark):
     assert_same_rows(queries.peer_entities(spark, folder), nearest_by_brute_force(points))
 
 
-def test_year_effects_equal_least_squares_on_dummies(spark, areas):
+@pytest.mark.parametrize("direct_years", [year_effects.DIRECT_YEARS, 1])
+def test_year_effects_equal_least_squares_on_dummies(spark, areas, direct_years):
     chance = random.Random(5)
     panel = [
         (f"01000{entity:02d}", year, 40 + entity + year % 10 + chance.random())
@@ -76,7 +77,7 @@ def test_year_effects_equal_least_squares_on_dummies(spark, areas):
     chained += [("0200002", 2023, 55.0), ("0200003", 2025, 70.0), ("0200003", 2026, 71.0)]
     others = [("6100001", 2024, 33.0), ("9900001", 2024, 1.0)]
     rates = frame(spark, RATE_SCHEMA, panel + chained + others)
-    adjusted = year_effects.adjust_year_means(rates, areas)
+    adjusted = year_effects.adjust_year_means(rates, areas, direct_years)
 
     table = pd.DataFrame(panel, columns=["entity", "year", "rate"])
     design = np.hstack([pd.get_dummies(table.year, drop_first=True), pd.get_dummies(table.entity)])
