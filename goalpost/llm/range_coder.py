@@ -14,6 +14,8 @@ A block, little-endian::
 import struct
 import zlib
 from collections.abc import Sequence
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -32,10 +34,23 @@ _LOW_RANGE = _FULL_RANGE >> _DIGIT_BITS
 _PAIR_SLOTS = 512
 _SITUATIONS = 32
 _RECOUNT_AFTER = (128, 512, 1024, 2048)
+_TILE = 112
 
-# The weights of the three orders share one number, with 16 bits each. This is what it gains
-# when neither guess, that of order 1, that of order 2 or both were right.
-_WIN = 1 << 16 * np.array([0, 1, 2, 2])
+# The operands of the inner loops are flat arrays of one type, constants included. Numpy then
+# starts a call in half the time, so it pays to run few lanes, whose tables stay in the cache.
+_int32 = partial(np.array, dtype=np.int32)
+_ONE, _SIGN = _int32(1), _int32(31)
+_COUNT_BITS, _COUNT_MASK = _int32(16), _int32(0xFFFF)
+_PAIR_FACTOR, _PAIR_MASK = _int32(157), _int32(_PAIR_SLOTS - 1)
+
+# A guess is stored above four bits of notes, two for each order. A new guess has none set.
+_NOTE_BITS, _NOTE_MASK, _GUESSES_DIFFER = _int32(4), _int32(15), _int32(16)
+_BLANK_1, _CONFIRMED_1, _BLANK_2, _CONFIRMED_2 = map(_int32, (1, 2, 4, 8))
+
+# The weights of the three orders share one number, with 16 bits each. This is what it gains for
+# each value of the notes: one for the highest order that was right.
+_WIN = 1 << 16 * np.array([2 if n & _CONFIRMED_2 else bool(n & _CONFIRMED_1) for n in range(16)])
+_FIRST_WEIGHTS = 3 | 1 << 16 | 1 << 32
 
 
 class CorruptBlockError(ValueError):
@@ -59,94 +74,112 @@ class _Mixture:
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
-        lanes = np.arange(len(alphabet_sizes))
+        lanes = np.arange(len(alphabet_sizes), dtype=np.int32)
         offsets = offsets_of(alphabet_sizes)
-        self._sizes, self._first = alphabet_sizes, offsets[:-1]
-        self._slot_base = np.stack([self._first, offsets[-1] + lanes * _PAIR_SLOTS])
-        self._successors = np.zeros(offsets[-1] + len(lanes) * _PAIR_SLOTS, np.int16)
-        self._contexts = np.zeros((2, len(lanes)), np.int16)
-        self._weights = np.full(len(lanes) * _SITUATIONS, _WIN @ [3, 1, 1, 0], "<i8")
-        self._weight_base = lanes * _SITUATIONS
+        self._sizes, self._first = alphabet_sizes, offsets[:-1].astype(np.int32)
+        self._pair_base, self._weight_base = lanes * _PAIR_SLOTS, lanes * _SITUATIONS
+        self._after_one = np.full(offsets[-1], _BLANK_1, np.uint16)
+        self._after_two = np.full(len(lanes) * _PAIR_SLOTS, _BLANK_2, np.uint16)
+        self._slot1, self._slot2 = self._first, self._pair_base
+        self._last = self._zeros = np.zeros_like(lanes)
+        self._weights = np.full(len(lanes) * _SITUATIONS, _FIRST_WEIGHTS, "<i8")
+        self._wins = np.empty(len(lanes), "<i8")
+        self._wins_by_order = [self._wins.view("<i2")[order::4] for order in range(3)]
         self._counts = np.ones(offsets[-1], np.int32)
-        self._history = np.empty((_RECOUNT_AFTER[-1], len(lanes)), np.int16)
-        self._steps = self._counted = 0
+        self._steps = 0
         self._tabulate()
 
     def predict(self) -> np.ndarray:
         """Prepare the next step, and return the total that its intervals divide."""
-        self._slots = (self._slot_base + self._contexts).ravel()
-        entries = self._successors.take(self._slots, mode="wrap").reshape(2, -1)
-        guesses, notes = entries >> 2, entries & 3
-        situation = notes[0] * 8 + notes[1] * 2 + (guesses[0] == guesses[1]).view(np.int8)
-        self._guesses, self._weight_slots = guesses, self._weight_base + situation
-        self._wins = self._weights.take(self._weight_slots, mode="wrap")
-        weights = self._wins.view("<i2").reshape(-1, 4).T[:3].astype(np.int32, order="C")
-        self._scale, self._boosts = weights[0], weights[1:] * self._count_total
-        return self._scale * self._count_total + self._boosts[0] + self._boosts[1]
+        entry1 = self._after_one.take(self._slot1, mode="wrap").astype(np.int32)
+        entry2 = self._after_two.take(self._slot2, mode="wrap").astype(np.int32)
+        self._guess1, self._guess2 = entry1 >> _NOTE_BITS, entry2 >> _NOTE_BITS
+        unlike = entry1 ^ entry2
+        situation = np.minimum(unlike, unlike & _NOTE_MASK | _GUESSES_DIFFER)
+        self._weight_slots = (self._weight_base + situation).astype(np.intp)
+        self._weights.take(self._weight_slots, out=self._wins, mode="wrap")
+        self._scale, weight1, weight2 = [wins.astype(np.int32) for wins in self._wins_by_order]
+        self._boost1, self._boost2 = weight1 * self._count_total, weight2 * self._count_total
+        return self._scale * self._count_total + self._boost1 + self._boost2
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds a point: take the guesses' shares out and look it up."""
         if self._by_count is None:
-            symbols = np.concatenate([np.arange(size, dtype=np.int16) for size in self._sizes])
-            self._by_count = np.repeat(symbols, self._counts)
-        guesses, boosts = self._guesses, self._boosts
-        beyond = point - (self._spans.take(self._first + guesses, mode="wrap") >> 16) * self._scale
-        swapped = (guesses[1] - guesses[0] >> 15).astype(np.int32)
-        beyond[0] -= boosts[1] & swapped
-        beyond[1] -= boosts[0] & ~swapped
-        passed = np.minimum(beyond & ~(beyond >> 31), boosts)
-        plain = ((point - passed[0] - passed[1]) / self._scale).astype(np.int64)
-        return self._by_count.take(self._count_base + plain)
+            self._by_count = self._symbols_by_count()
+        swapped = self._guess2 - self._guess1 >> _SIGN
+        passed1 = self._passed(point - (self._boost2 & swapped), self._guess1, self._boost1)
+        passed2 = self._passed(point - (self._boost1 & ~swapped), self._guess2, self._boost2)
+        plain = (point - passed1 - passed2).astype(float) / self._scale.astype(float)
+        places = self._count_base + plain.astype(np.intp)
+        return self._by_count.take(places, mode="wrap").astype(np.int32)
 
     def take(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the interval of each lane's next symbol, which is then learnt."""
-        spans = self._spans.take(self._first + symbols, mode="wrap")
-        right = (self._guesses == symbols).view(np.int8).astype(np.int16)
-        below, own = self._boosts & (self._guesses - symbols >> 15), self._boosts * right
-        start = (spans >> 16) * self._scale + below[0] + below[1]
-        width = (spans & 0xFFFF) * self._scale + own[0] + own[1]
-        self._learn(symbols, right)
-        return start, width
-
-    def _learn(self, symbols: np.ndarray, right: np.ndarray) -> None:
-        confirmed = right + right
-        self._weights[self._weight_slots] = self._wins + _WIN.take(right[0] + confirmed[1])
-        self._successors[self._slots] = (confirmed + (symbols * 4 + 1)).ravel()
-        self._contexts[1] = (self._contexts[0] * 157 + symbols) & (_PAIR_SLOTS - 1)
-        self._contexts[0] = symbols
-        if self._steps < len(self._history):
-            self._history[self._steps] = symbols
+        slots = (self._first + symbols).astype(np.intp)
+        spans, following = self._spans.take(slots, mode="wrap"), symbols + _ONE
+        below1, below2 = self._guess1 - symbols >> _SIGN, self._guess2 - symbols >> _SIGN
+        right1 = (self._guess1 - following >> _SIGN) ^ below1
+        right2 = (self._guess2 - following >> _SIGN) ^ below2
+        start, width = (spans >> _COUNT_BITS) * self._scale, (spans & _COUNT_MASK) * self._scale
+        start += (self._boost1 & below1) + (self._boost2 & below2)
+        width += (self._boost1 & right1) + (self._boost2 & right2)
+        self._learn(symbols, slots, right1 & _CONFIRMED_1, right2 & _CONFIRMED_2)
+        return start.astype(np.int64), width.astype(np.int64)
+
+    def _passed(self, point: np.ndarray, guess: np.ndarray, boost: np.ndarray) -> np.ndarray:
+        """How much of a guess's share lies below a point."""
+        spans = self._spans.take((self._first + guess).astype(np.intp), mode="wrap")
+        beyond = point - (spans >> _COUNT_BITS) * self._scale
+        return np.minimum(np.maximum(beyond, self._zeros), boost)
+
+    def _learn(
+        self, symbols: np.ndarray, slots: np.ndarray, note1: np.ndarray, note2: np.ndarray
+    ) -> None:
+        self._weights[self._weight_slots] = self._wins + _WIN.take(note1 | note2, mode="wrap")
+        entry = symbols << _NOTE_BITS
+        self._after_one[self._slot1] = (entry | note1).astype(np.uint16)
+        self._after_two[self._slot2] = (entry | note2).astype(np.uint16)
+        pair = (self._last * _PAIR_FACTOR + symbols) & _PAIR_MASK
+        self._slot1, self._slot2 = slots, (self._pair_base + pair).astype(np.intp)
+        self._last = symbols
         self._steps += 1
+        if self._steps <= _RECOUNT_AFTER[-1]:
+            np.add.at(self._counts, slots, _ONE)
         if self._steps in _RECOUNT_AFTER:
-            recent = zip(self._history[self._counted : self._steps].T, self._sizes)
-            self._counts += np.concatenate([np.bincount(seen, None, size) for seen, size in recent])
-            self._counted = self._steps
             self._tabulate()
 
     def _tabulate(self) -> None:
         """Pack each symbol's count and the sum of the counts below it into one number."""
-        running = np.cumsum(self._counts, dtype=np.int32) - self._counts
-        below = running - np.repeat(running[self._first], self._sizes)
-        self._spans = below << 16 | self._counts
-        self._count_base = running[self._first].astype(np.int64)
+        self._running = np.cumsum(self._counts, dtype=np.int32) - self._counts
+        lane_starts = self._running[self._first]
+        below = self._running - np.repeat(lane_starts, self._sizes)
+        self._spans = below << _COUNT_BITS | self._counts
+        self._count_base = lane_starts.astype(np.intp)
         self._count_total = (self._sizes + self._steps).astype(np.int32)
         self._by_count = None
 
+    def _symbols_by_count(self) -> np.ndarray:
+        """Each lane's symbols in order, each as often as it was counted."""
+        rises = np.zeros(self._count_total.sum(), np.int16)
+        rises[self._running[1:]] = 1
+        rises[self._count_base[1:]] = 1 - self._sizes[:-1]
+        return np.cumsum(rises, dtype=np.int16)
+
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Compress blocks of 1 to ``BLOCK_IDS`` ids each. A block's bytes depend on it alone."""
     lengths = np.array([len(block) for block in blocks])
     if not all(0 < length <= BLOCK_IDS for length in lengths):
         raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids")
-    alphabets, symbols = [], np.zeros((lengths.max(), len(blocks) | 1), np.int16)
+    alphabets, symbols = [], np.zeros((len(blocks), lengths.max()), np.int16)
     symbol_of = np.empty(ID_LIMIT, np.int16)
     for lane, block in enumerate(blocks):
         ordered = np.sort(block)
-        alphabet = np.append(ordered[:-1][ordered[1:] != ordered[:-1]], ordered[-1])
+        alphabet = np.concatenate([ordered.compress(ordered[1:] != ordered[:-1]), ordered[-1:]])
         if not 0 <= alphabet[0] <= alphabet[-1] < ID_LIMIT:
             raise ValueError(f"ids must lie from 0 to below {ID_LIMIT}")
         symbol_of[alphabet] = np.arange(len(alphabet))
-        symbols[: len(block), lane] = symbol_of.take(block)
+        symbols[lane, : len(block)] = symbol_of.take(block)
         alphabets.append(alphabet)
 
     model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
@@ -156,17 +189,19 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     cell, digit_counts = lanes + np.arange(lanes), np.zeros(lanes, int)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
     endings = set(lengths.tolist())
-    for done, column in enumerate(symbols[:, :lanes], start=1):
+    for done, column in enumerate(_transposed(symbols), start=1):
         unit = _share(span, model.predict())
-        start, width = model.take(column)
-        cells[cell] = low = low + unit * start
+        start, width = model.take(column.astype(np.int32))
+        low += unit * start
         span = unit * width
-        narrow = span - _LOW_RANGE >> 63
-        span <<= narrow & _DIGIT_BITS
-        low &= ~narrow
-        cell += narrow & lanes
+        (narrow,) = (span < _LOW_RANGE).nonzero()
+        filled = cell[narrow]
+        cells[filled], cell[narrow] = low[narrow], filled + lanes
+        low[narrow] = 0
+        span[narrow] <<= _DIGIT_BITS
         if done in endings:
             digit_counts[lengths == done] = cell[lengths == done] // lanes + 1
+    cells[cell] = low
     digits = _carry(cells.reshape(-1, lanes)[: cell.max() // lanes + 1])
     return [
         _pack(block, alphabet, own[:count])
@@ -186,18 +221,21 @@ def decode_blocks(packed: Sequence[bytes]) -> list[np.ndarray]:
     for column in symbols:
         total = model.predict()
         unit = _share(span, total)
+        point = (code.view(np.uint64) // unit.view(np.uint64)).astype(np.uint32)
         # Only a lane that has passed its block's end, and reads on, can need this limit.
-        code = np.minimum(code, unit * total - 1)
-        column[:] = model.symbol_at((code // unit).astype(np.int32))
-        start, width = model.take(column)
+        point = np.minimum(point, (total - _ONE).view(np.uint32))
+        column[:] = found = model.symbol_at(point.view(np.int32))
+        start, width = model.take(found)
+        code -= unit * start
         span = unit * width
-        narrow = span - _LOW_RANGE >> 63
-        shift = narrow & _DIGIT_BITS
-        code = (code - unit * start) << shift | digits.take(place, mode="wrap") & narrow
-        span <<= shift
-        place -= narrow
-
-    decoded = [block.alphabet.take(own[: block.length]) for block, own in zip(blocks, symbols.T)]
+        (narrow,) = (span < _LOW_RANGE).nonzero()
+        unread = place[narrow]
+        code[narrow] = code[narrow] << _DIGIT_BITS | digits.take(unread, mode="wrap")
+        span[narrow] <<= _DIGIT_BITS
+        place[narrow] = unread + 1
+
+    by_lane = zip(blocks, _transposed(symbols))
+    decoded = [block.alphabet.take(own[: block.length]) for block, own in by_lane]
     if any(zlib.crc32(ids) != block.checksum for ids, block in zip(decoded, blocks)):
         raise CorruptBlockError("a block's ids do not match their checksum")
     return decoded
@@ -205,14 +243,24 @@ def decode_blocks(packed: Sequence[bytes]) -> list[np.ndarray]:
 
 def _share(span: np.ndarray, total: np.ndarray) -> np.ndarray:
     """A whole number at or just below ``span / total``; dividing doubles is much the faster."""
-    return (span * (1 - 2.0**-50) / total).astype(np.int64)
+    return (span.astype(float) * (1 - 2.0**-50) / total.astype(float)).astype(np.int64)
 
 
 def _carry(cells: np.ndarray) -> np.ndarray:
     """For each column, as a row, the digits of the number whose places hold these sums."""
     for place in range(len(cells) - 1, 0, -1):
         cells[place - 1] += cells[place] >> _DIGIT_BITS
-    return cells.T.astype("<u4", order="C")
+    return _transposed(cells.astype("<u4"))
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in tiles that stay in the processor's cache."""
+    rows, columns = matrix.shape
+    turned = np.empty((columns, rows), matrix.dtype)
+    for row, column in product(range(0, rows, _TILE), range(0, columns, _TILE)):
+        tile = matrix[row : row + _TILE, column : column + _TILE].copy()
+        turned[column : column + _TILE, row : row + _TILE] = tile.T
+    return turned
 
 
 def _pack(ids: np.ndarray, alphabet: np.ndarray, digits: np.ndarray) -> bytes:

@@ -28,7 +28,7 @@ FORMAT = "mixed-range-1"
 SHARD_TEXT_BYTES = 80 * 1024 * 1024
 
 _SEGMENT_IDS = 64 * BLOCK_IDS
-_IDS_AT_ONCE = 2048 * BLOCK_IDS
+_IDS_AT_ONCE = 1024 * BLOCK_IDS
 _SEGMENTS = """
     shard long, offset long, n_ids long, first_doc_id long, last_doc_id long,
     doc_ids array<long>, lengths array<long>, blocks array<binary>

@@ -78,6 +78,13 @@ def test_short_blocks_make_the_round_trip_alone_and_together(lists):
     assert packed[0] == encode_blocks([np.array(lists[0])])[0]
 
 
+def test_hundreds_of_uneven_blocks_make_the_round_trip():
+    chance = np.random.default_rng(2)
+    blocks = [chance.zipf(1.3, length) % 50_000 for length in chance.integers(1, BLOCK_IDS, 300)]
+    for block, decoded in zip(blocks, decode_blocks(encode_blocks(blocks)), strict=True):
+        assert np.array_equal(decoded, block)
+
+
 def test_each_order_of_context_pays_off():
     chance = np.random.default_rng(1)
     uniform = chance.integers(0, 32, BLOCK_IDS)
